@@ -1,0 +1,65 @@
+"""Names and keywords from a pretrained spaCy pipeline. spaCy is an optional dependency."""
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+from functools import partial
+from importlib import import_module
+from importlib.util import find_spec
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+from newsloom.operators.enrich import ENTITY_LABELS, as_lists
+from newsloom.operators.keywords import KEYWORD_TAGS
+from newsloom.operators.text_model import BatchModel, Outputs, with_batch_outputs
+
+DEFAULT_MODEL = "en_core_web_sm"
+
+_FINDINGS = "mentions array<struct<entity: string, label: string>>, keywords array<string>"
+
+
+def is_installed(model: str = DEFAULT_MODEL) -> bool:
+    """Tell whether spaCy and the package of this model can be imported."""
+    return all(find_spec(package) is not None for package in ("spacy", model))
+
+
+@dataclass(frozen=True)
+class PretrainedAnnotator:
+    """Annotates with a pipeline that ``load_pipeline`` loads on the executors.
+
+    All four lists come from a single pass of the pipeline over each text.
+    """
+
+    load_pipeline: Callable[[], Any]
+    labels: Mapping[str, tuple[str, ...]] = field(default_factory=ENTITY_LABELS.copy)
+
+    @classmethod
+    def named(cls, model: str = DEFAULT_MODEL) -> "PretrainedAnnotator":
+        """Use the spaCy model with this package name or folder, present on every executor."""
+        return cls(partial(_load_spacy, model))
+
+    def annotate(self, articles: DataFrame) -> DataFrame:
+        """Add the lists of companies, people, places and keywords in ``summary``."""
+        load_model = partial(_load_model, self.load_pipeline)
+        return as_lists(with_batch_outputs(articles, load_model, _FINDINGS), self.labels)
+
+
+def _load_spacy(model: str) -> Any:
+    return import_module("spacy").load(model, exclude=["parser", "lemmatizer"])
+
+
+def _load_model(load_pipeline: Callable[[], Any]) -> BatchModel:
+    pipeline = load_pipeline()
+
+    def model(texts):
+        pipeline.max_length = max([pipeline.max_length, *map(len, texts)])
+        return [_findings(document) for document in pipeline.pipe(texts)]
+
+    return model
+
+
+def _findings(document: Any) -> Outputs:
+    return {
+        "mentions": [{"entity": span.text, "label": span.label_} for span in document.ents],
+        "keywords": [token.text for token in document if token.pos_ in KEYWORD_TAGS],
+    }

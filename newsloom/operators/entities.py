@@ -24,6 +24,18 @@ COMPANY, PERSON, PLACE, TOWN = "ORG", "PERSON", "LOC", "GPE"
 MENTIONED_NAMES = """array_distinct(
     transform(mentions, found -> named_struct('entity', found.entity, 'label', found.label)))"""
 
+# The ``mentions`` that are left when, from left to right, the longest one that fits is taken.
+LONGEST_SPANS = let(
+    "preferred",
+    """sort_array(transform(mentions, found -> named_struct(
+        'token_start', found.pos + 1L, 'shortness', -found.length,
+        'token_count', bigint(found.length), 'label', found.label, 'entity', found.entity)))""",
+    """aggregate(preferred, slice(preferred, 1, 1), (taken, span) -> if(
+        span.token_start >= element_at(taken, -1).token_start + element_at(taken, -1).token_count,
+        concat(taken, array(span)),
+        taken))""",
+)
+
 _NAMES = "array<struct<length: int, label: string, entity: string>>"
 
 # Possessive, because Java would otherwise recurse once per word of a long upper-case text.
@@ -107,17 +119,7 @@ def entity_spans(articles: DataFrame, gazetteer: Gazetteer) -> DataFrame:
 
     Names with equal tokens go by label, then spelling. ``token_start`` counts from 1.
     """
-    spans = let(
-        "preferred",
-        """sort_array(transform(mentions, found -> named_struct(
-            'token_start', found.pos + 1L, 'shortness', -found.length,
-            'token_count', bigint(found.length), 'label', found.label, 'entity', found.entity)))""",
-        """aggregate(preferred, slice(preferred, 1, 1), (taken, span) -> if(
-            span.token_start >= element_at(taken, -1).token_start + element_at(taken, -1).token_count,
-            concat(taken, array(span)),
-            taken))""",
-    )
-    located = gazetteer.with_mentions(articles).selectExpr("id", f"inline({spans})")
+    located = gazetteer.with_mentions(articles).selectExpr("id", f"inline({LONGEST_SPANS})")
     return located.select("id", "token_start", "token_count", "entity", "label")
 
 
