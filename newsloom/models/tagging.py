@@ -3,20 +3,30 @@
 Each token is classified from its own spelling and that of its neighbours, so
 the tagger also finds words that it never saw. Offsets count code points from
 0, the end excluded.
+
+Training is a Spark ML job over one row per annotated token. Applying the model
+makes no such rows and shuffles nothing: every task scores its own texts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import partial
+from itertools import batched
+from typing import NamedTuple, Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString
+from pyspark.ml.feature import IndexToString
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from newsloom.functions.columns import indexes_where, let, literal, once
-from newsloom.functions.text import TOKEN, TOKEN_CHAR, lowered, tokens
+from newsloom.functions.columns import literal
+from newsloom.models.token_features import FEATURES, TokenBatch
 from newsloom.operators.enrich import ENTITY_LABELS, as_lists
 from newsloom.operators.entities import COMPANY, PERSON, PLACE, TOWN
 from newsloom.operators.keywords import KEYWORD_TAGS
@@ -27,32 +37,16 @@ NAME_TAGS = (COMPANY, PERSON, PLACE, TOWN)
 # A token is outside any span, is a keyword, or begins ('B-') or continues ('I-') a name.
 _OUTSIDE, _KEYWORD = "O", "KEYWORD"
 
-_SHAPES = """transform(tokens, (token, pos) -> CASE
-    WHEN token = words[pos] THEN if(token < 'A', '0', 'a')
-    WHEN token = upper(token) THEN if(length(token) = 1, 'A', 'AA')
-    ELSE 'Aa' END)"""
-
+_FINDINGS = """
+    mentions array<struct<char_start: bigint, char_end: bigint, entity: string, label: string>>,
+    keywords array<string>"""
 
-def _near(values: str, step: int) -> str:
-    return f"coalesce(get({values}, pos + {step}), '')"
+# Hash buckets per feature. The upper end bounds the broadcast weights to 35 MB.
+_FEWEST_BUCKETS, _MOST_BUCKETS = 2_000, 65_000
+_BYTES_PER_BUCKET = 256
 
-
-# ``gaps`` holds the text before each token and, last, the text after all of them.
-_FEATURES = (
-    [_near("words", 0)],
-    [_near("shapes", 0), f"right({_near('words', 0)}, 2)"],
-    [_near("shapes", 0), f"right({_near('words', 0)}, 3)"],
-    [_near("shapes", 0), f"left({_near('words', 0)}, 2)"],
-    [_near("shapes", 0), _near("gaps", 0), _near("words", -1)],
-    [_near("shapes", 0), _near("gaps", 1), _near("words", 1)],
-    [_near("shapes", 0), _near("shapes", -1), _near("words", -2)],
-    [_near("shapes", 0), _near("shapes", 1), _near("words", 2)],
-    [_near("shapes", 0), _near("gaps", 0), f"right({_near('words', -1)}, 2)"],
-    [_near("shapes", 0), _near("gaps", 1), f"right({_near('words', 1)}, 2)"],
-    [_near("shapes", -1), _near("gaps", 0), _near("shapes", 0)],
-    [_near("shapes", 0), _near("gaps", 1), _near("shapes", 1)],
-    [_near("shapes", step) for step in range(-2, 3)],
-)
+# Keeps a task's arrays small even when all its texts are long.
+_TEXTS_AT_A_TIME = 2048
 
 
 class Quality(NamedTuple):
@@ -71,109 +65,136 @@ class TokenTagger:
     @classmethod
     def train(
         cls, annotated: DataFrame, tags: Sequence[str], folder: str, iterations: int = 20
-    ) -> "TokenTagger | None":
+    ) -> Self | None:
         """Learn the ``spans`` with these tags, save to a new ``folder`` and return what was saved.
 
         Without any token to learn from there is no tagger.
         """
+        texts = store(annotated.select("id", "summary", "spans"))
+        buckets = min(max(texts.size // _BYTES_PER_BUCKET, _FEWEST_BUCKETS), _MOST_BUCKETS)
         classes = [_OUTSIDE, _KEYWORD]
         classes += [f"{part}-{tag}" for tag in tags if tag not in KEYWORD_TAGS for part in "BI"]
         label = f"double(array_position({literal(classes, 'array<string>')}, class) - 1) AS label"
-        examples = store(_classed_tokens(annotated, tags).selectExpr("traits", label))
+        examples = store(_classed_tokens(texts.frame, tags, buckets).selectExpr("features", label))
         if not examples.rows:
             return None
-        stages = [
-            HashingTF(inputCol="traits", outputCol="features", numFeatures=_buckets(examples.rows)),
-            LogisticRegression(
-                maxIter=iterations,
-                regParam=0.3 / examples.rows,
-                standardization=False,
-                rawPredictionCol="",
-                probabilityCol="",
-            ),
-            IndexToString(inputCol="prediction", outputCol="class", labels=classes),
-        ]
-        Pipeline(stages=stages).fit(examples.frame).save(folder)
+        regression = LogisticRegression(
+            family="multinomial",
+            maxIter=iterations,
+            regParam=0.3 / examples.rows,
+            standardization=False,
+        )
+        naming = IndexToString(inputCol="prediction", outputCol="class", labels=classes)
+        Pipeline(stages=[regression, naming]).fit(examples.frame).save(folder)
         return cls.load(folder)
 
     @classmethod
-    def load(cls, folder: str) -> "TokenTagger":
+    def load(cls, folder: str) -> Self:
         """Load a saved tagger."""
         return cls(PipelineModel.load(folder))
 
-    def findings(self, articles: DataFrame) -> DataFrame:
-        """``id``, ``mentions`` and ``keywords`` of the articles in which anything is found.
+    def with_findings(self, articles: DataFrame) -> DataFrame:
+        """Add the ``mentions`` and ``keywords`` of ``summary``.
 
         A mention has ``char_start``, ``char_end``, ``entity`` and the ``label`` of its first token.
         """
-        opens = "startswith(element.class, 'B-') OR NOT get(parts, place - 1).pos + 1 <=> element.pos"
-        mention = let(
-            "run",
-            "transform(sequence(start, coalesce(get(starts, n + 1), size(parts)) - 1), i -> parts[i])",
-            """named_struct(
-                'char_start', run[0].char_start,
-                'char_end', element_at(run, -1).char_end,
-                'entity', array_join(transform(run, (part, i) -> if(i = 0, '', part.gap) || part.token), ''),
-                'label', substr(run[0].class, 3))""",
-        )
-        mentions = let("starts", indexes_where("parts", opens), f"transform(starts, (start, n) -> {mention})")
-        part = "struct(pos, char_start, char_end, gap, token, class)"
-        return (
-            self.pipeline.transform(_token_rows(articles))
-            .withColumn("class", F.expr(once("class")))
-            .where(f"class != '{_OUTSIDE}'")
-            .groupBy("id")
-            .agg(
-                F.expr(f"sort_array(collect_list({part}) FILTER (WHERE class != '{_KEYWORD}')) AS parts"),
-                F.expr(f"collect_list(token) FILTER (WHERE class = '{_KEYWORD}') AS keywords"),
-            )
-            .selectExpr("id", f"{once(mentions)} AS mentions", "keywords")
-        )
+        regression, naming = self.pipeline.stages
+        weights = np.ascontiguousarray(regression.coefficientMatrix.toArray().T, np.float32)
+        model = _Model(weights, regression.interceptVector.toArray(), np.array(naming.getLabels()))
+        shared = articles.sparkSession.sparkContext.broadcast(tuple(model))
+
+        def tag(summaries: pa.Array) -> pa.Array:
+            parts = batched(summaries.fill_null("").to_pylist(), _TEXTS_AT_A_TIME)
+            return pa.concat_arrays([_findings(texts, _Model(*shared.value)) for texts in parts])
+
+        tagged = articles.withColumn("_found", F.arrow_udf(tag, _FINDINGS)("summary"))
+        return tagged.selectExpr("* EXCEPT (_found)", "_found.*")
+
+    def names(self, articles: DataFrame) -> DataFrame:
+        """One row per article ``id`` and mention."""
+        return self.with_findings(articles).selectExpr("id", "inline_outer(mentions)").dropna()
 
     def annotate(self, articles: DataFrame) -> DataFrame:
-        """Add the lists of companies, people, places and keywords; ``id`` must be unique."""
-        return as_lists(articles.join(self.findings(articles), "id", "left"), ENTITY_LABELS)
+        """Add the lists of companies, people, places and keywords in ``summary``."""
+        return as_lists(self.with_findings(articles), ENTITY_LABELS)
 
     def name_quality(self, annotated: DataFrame) -> Quality:
         """Compare the names found with those marked; offsets and label must match exactly."""
-        found = self.findings(annotated).selectExpr("id", "inline(mentions)").drop("entity")
-        return _quality(found, _valid_spans(annotated, NAME_TAGS))
+        return _quality(self.names(annotated).drop("entity"), _valid_spans(annotated, NAME_TAGS))
 
     def keyword_quality(self, annotated: DataFrame) -> Quality:
         """Compare each article's distinct keywords with those marked."""
         marked = _classed_tokens(annotated, KEYWORD_TAGS).where(f"class = '{_KEYWORD}'")
-        found = self.findings(annotated).selectExpr("id", "explode(keywords)")
+        found = self.with_findings(annotated).selectExpr("id", "explode(keywords)")
         return _quality(found, marked.select("id", "token"))
 
 
-def _buckets(examples: int) -> int:
-    """A power of two for the number of hashed features that grows with the training set."""
-    return 1 << min(max(examples.bit_length() - 2, 13), 20)
+class _Model(NamedTuple):
+    weights: np.ndarray
+    intercepts: np.ndarray
+    classes: np.ndarray
 
 
-def _token_rows(articles: DataFrame) -> DataFrame:
-    """One row per token with its offsets, the ``gap`` before it and its ``traits``."""
-    # Every code point becomes one character, and a token's first one becomes '^'.
-    marked = f"regexp_replace(replace(summary, '^', ' '), r'(?<!{TOKEN_CHAR}){TOKEN_CHAR}', '^')"
-    starts = indexes_where(f"split({marked}, '')", "element = '^'")
-    traits = (f"hash({n}, {', '.join(parts)})" for n, parts in enumerate(_FEATURES))
-    return (
-        articles.selectExpr("id", "summary", f"{once(tokens('summary'))} AS tokens")
-        .selectExpr("*", f"{lowered('tokens')} AS words", f"split(summary, r'{TOKEN}') AS gaps")
-        .selectExpr("*", f"{_SHAPES} AS shapes", f"{starts} AS starts")
-        .selectExpr("*", "posexplode(tokens) AS (pos, token)")
-        .selectExpr(
-            "id",
-            "pos",
-            "token",
-            "gaps[pos] AS gap",
-            "bigint(starts[pos]) AS char_start",
-            "bigint(starts[pos]) + length(token) AS char_end",
-            f"array({', '.join(traits)}) AS traits",
-        )
+def _findings(texts: Sequence[str], model: _Model) -> pa.Array:
+    batch = TokenBatch(texts)
+    features = batch.features(buckets=len(model.weights) // len(FEATURES))
+    scores = sum(model.weights.take(indexes, axis=0) for indexes in features)
+    classes = model.classes[np.argmax(scores + model.intercepts, axis=1)]
+
+    is_keyword = classes == _KEYWORD
+    in_name = ~is_keyword & (classes != _OUTSIDE)
+    follows_name = np.roll(in_name, 1) & (np.diff(batch.text_no, prepend=-1) == 0)
+    continues = follows_name & np.char.startswith(classes, "I-")
+    opens, closes = in_name & ~continues, in_name & ~np.roll(continues, -1)
+
+    owners, starts, ends = batch.text_no[opens], batch.start[opens], batch.end[closes]
+    spans = zip(owners.tolist(), starts.tolist(), ends.tolist(), strict=True)
+    entities = pa.array((texts[owner][start:end] for owner, start, end in spans), pa.string())
+    labels = pa.array((name[2:] for name in classes[opens].tolist()), pa.string())
+    mentions = pa.StructArray.from_arrays(
+        [starts, ends, entities, labels], ["char_start", "char_end", "entity", "label"]
+    )
+
+    def per_text(values: pa.Array, chosen: np.ndarray) -> pa.Array:
+        offsets = np.searchsorted(batch.text_no[chosen], np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(offsets, values)
+
+    return pa.StructArray.from_arrays(
+        [per_text(mentions, opens), per_text(batch.tokens.filter(is_keyword), is_keyword)],
+        ["mentions", "keywords"],
     )
 
 
+def _token_rows(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """One row per token with its article's id, its offsets and its ``features``."""
+    for whole in batches:
+        for rows in pa.Table.from_batches([whole]).to_batches(_TEXTS_AT_A_TIME):
+            batch = TokenBatch(rows["summary"].to_pylist())
+            yield pa.record_batch(
+                {
+                    "id": rows["id"].take(batch.text_no),
+                    "token": batch.tokens,
+                    "char_start": batch.start,
+                    "char_end": batch.end,
+                    "features": _sparse_vectors(batch.features(buckets).T, buckets * len(FEATURES)),
+                }
+            )
+
+
+def _sparse_vectors(indexes: np.ndarray, size: int) -> pa.Array:
+    """Spark ML vectors that hold a one at each row's ascending ``indexes``."""
+    rows, width = indexes.shape
+    offsets = np.arange(rows + 1) * width
+    fields = [
+        np.zeros(rows, np.int8),
+        np.full(rows, size, np.int32),
+        pa.ListArray.from_arrays(offsets, indexes.ravel()),
+        pa.ListArray.from_arrays(offsets, np.ones(indexes.size)),
+    ]
+    vector = to_arrow_type(VectorUDT())
+    return pa.StructArray.from_arrays(fields, vector.names).cast(vector)
+
+
 def _valid_spans(annotated: DataFrame, tags: Sequence[str]) -> DataFrame:
     return (
         annotated.selectExpr("id", "length(summary) AS size", "inline(spans)")
@@ -183,8 +204,13 @@ def _valid_spans(annotated: DataFrame, tags: Sequence[str]) -> DataFrame:
     )
 
 
-def _classed_tokens(annotated: DataFrame, tags: Sequence[str]) -> DataFrame:
-    """Token rows with their true ``class``. Where spans overlap, the one that starts first counts."""
+def _classed_tokens(annotated: DataFrame, tags: Sequence[str], buckets: int = 1) -> DataFrame:
+    """Token rows with their true ``class``. Of overlapping spans the earliest counts."""
+    schema = StructType.fromDDL("id bigint, token string, char_start bigint, char_end bigint")
+    texts = annotated.select("id", "summary").dropna()
+    rows = texts.mapInArrow(
+        partial(_token_rows, buckets=buckets), schema.add("features", VectorUDT())
+    )
     covering = (
         _valid_spans(annotated, tags)
         .selectExpr(
@@ -196,15 +222,11 @@ def _classed_tokens(annotated: DataFrame, tags: Sequence[str]) -> DataFrame:
         .agg(F.expr("min(span) AS span"))
     )
     is_word = f"array_contains({literal(KEYWORD_TAGS, 'array<string>')}, span.tag)"
-    return (
-        _token_rows(annotated)
-        .join(covering, ["id", "char_start"], "left")
-        .selectExpr(
-            "* EXCEPT (span)",
-            f"""CASE WHEN NOT {is_word} THEN if(span.char_start = char_start, 'B-', 'I-') || span.tag
-                     WHEN span.char_start = char_start AND span.char_end = char_end THEN '{_KEYWORD}'
-                     ELSE '{_OUTSIDE}' END AS class""",
-        )
+    return rows.join(covering, ["id", "char_start"], "left").selectExpr(
+        "* EXCEPT (span)",
+        f"""CASE WHEN NOT {is_word} THEN if(span.char_start = char_start, 'B-', 'I-') || span.tag
+                 WHEN span.char_start = char_start AND span.char_end = char_end THEN '{_KEYWORD}'
+                 ELSE '{_OUTSIDE}' END AS class""",
     )
 
 
@@ -213,5 +235,8 @@ def _quality(found: DataFrame, marked: DataFrame) -> Quality:
     items = sides.groupBy(*found.columns).agg(
         F.expr("bool_or(is_found) AS found"), F.expr("bool_or(NOT is_found) AS marked")
     )
-    rates = (f"try_divide(count_if(found AND marked), count_if({side}))" for side in ("found", "marked"))
-    return Quality(*items.selectExpr(*rates).first())
+    rates = items.selectExpr(
+        "try_divide(count_if(found AND marked), count_if(found))",
+        "try_divide(count_if(found AND marked), count_if(marked))",
+    )
+    return Quality(*rates.first())

@@ -48,7 +48,7 @@ def learn_entity_recognizer(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame([], _SPANS)
     quality = tagger.name_quality(_annotated(tables).where("holdout"))
     log.info("Name recognizer on the holdout articles: precision %s, recall %s", *quality)
-    return tagger.findings(tables.for_text_work()).selectExpr("id", "inline(mentions)")
+    return tagger.names(tables.for_text_work())
 
 
 def learn_keyword_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
