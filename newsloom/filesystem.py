@@ -1,5 +1,7 @@
 """Folder listings and marker files on whatever file system Spark reads from."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +25,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The size in bytes of a file that ``DataFrame.inputFiles`` listed."""
+    file_system, hadoop_path = resolve(spark, unquote(uri))
+    return file_system.getFileStatus(hadoop_path).getLen()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Having no content, it cannot be half written."""
     file_system, hadoop_path = resolve(spark, path)

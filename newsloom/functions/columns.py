@@ -31,11 +31,6 @@ def length_of(values: str) -> str:
     return f"bigint(array_size({values}))"
 
 
-def indexes_where(values: str, test: str) -> str:
-    """The zero-based indexes that pass ``test``, a condition on ``element`` and ``place``."""
-    return f"array_remove(transform({values}, (element, place) -> if({test}, place, -1)), -1)"
-
-
 def most_frequent(value: str, count: str) -> str:
     """Aggregate: the non-null ``value`` with the highest ``count``, the lowest one on ties."""
     return f"min_by({value}, if({value} IS NOT NULL, struct(-{count}, {value}), NULL))"

@@ -15,9 +15,9 @@ def parse_object(text: str) -> str:
     """
     seal = f"xxhash64({text})"
     unsealed = let(
-        "sealed",
+        "pair",
         f"try_parse_json(concat('[', {text}, ',', string({seal}), ']'))",
-        f"if(try_variant_get(sealed, '$[1]', 'bigint') = {seal}, variant_get(sealed, '$[0]'), NULL)",
+        f"if(try_variant_get(pair, '$[1]', 'bigint') = {seal}, variant_get(pair, '$[0]'), NULL)",
     )
     return rf"if({text} RLIKE r'\A\s*\{{', {unsealed}, NULL)"
 

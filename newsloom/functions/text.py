@@ -1,7 +1,5 @@
 """Tokens and word lists. A token is a maximal run of Unicode letters and numbers."""
 
-from newsloom.functions.columns import let
-
 TOKEN_CHAR = r"[\p{L}\p{N}]"
 
 # The middle part changes no match; it skips the Unicode tables for the commonest characters.
@@ -16,17 +14,21 @@ def tokens(text: str) -> str:
     return f"regexp_extract_all(coalesce({text}, ''), r'{TOKEN}', 0)"
 
 
-def lowered(words: str) -> str:
-    """An array of words in lower case."""
-    return f"transform({words}, word -> lower(word))"
+def spaced_tokens(text: str) -> str:
+    """The tokens joined by single spaces."""
+    return f"array_join({tokens(text)}, ' ')"
 
 
 def lower_tokens(text: str) -> str:
     """The tokens, each lowercased after the text was split."""
-    return lowered(tokens(text))
+    return f"transform({tokens(text)}, word -> lower(word))"
 
 
 def joined_set(values: str) -> str:
-    """The distinct values in code point order joined by ', ', or 'None' without any."""
-    joined = f"array_join(sort_array(array_distinct({values})), ', ')"
-    return let("joined", joined, f"if(joined != '', joined, '{NOTHING_FOUND}')")
+    """The distinct values in code point order joined by ', '."""
+    return f"array_join(sort_array(array_distinct({values})), ', ')"
+
+
+def or_nothing_found(text: str) -> str:
+    """The text, or 'None' if it is null or empty."""
+    return f"coalesce(nullif({text}, ''), '{NOTHING_FOUND}')"

@@ -28,7 +28,10 @@ def land_pages(pages: DataFrame, landing: str) -> LandingReport:
     the write, so the bodies are parsed in full only once.
     """
     parsed = parse_pages(pages)
-    page_counts = [F.expr("count(*) AS pages"), F.expr("count_if(results IS NULL) AS unusable_pages")]
+    page_counts = (
+        F.expr("count(*) AS pages"),
+        F.expr("count_if(results IS NULL) AS unusable_pages"),
+    )
     if records(parsed).isEmpty():
         report = LandingReport(*parsed.agg(*page_counts).first(), unique_records=0)
         log.warning("The extract has no record; %s stays as it is", landing)

@@ -1,6 +1,7 @@
 """A category classifier learned from the editors' labels."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
@@ -28,7 +29,7 @@ class CategoryClassifier:
     @classmethod
     def train(
         cls, labelled: DataFrame, folder: str, vocabulary_size: int = 1 << 18
-    ) -> "CategoryClassifier | None":
+    ) -> Self | None:
         """Learn ``editor_category``, save to a new ``folder`` and return what was saved.
 
         Without any example there is no classifier.
@@ -37,7 +38,7 @@ class CategoryClassifier:
         if not examples.rows:
             return None
         stages = [
-            StringIndexer(inputCol="editor_category", outputCol="_label", stringOrderType="alphabetAsc"),
+            StringIndexer(inputCol="editor_category", outputCol="_label"),
             CountVectorizer(inputCol="_words", outputCol="_features", vocabSize=vocabulary_size),
             NaiveBayes(featuresCol="_features", labelCol="_label", modelType="complement"),
         ]
@@ -47,7 +48,7 @@ class CategoryClassifier:
         return cls.load(folder)
 
     @classmethod
-    def load(cls, folder: str) -> "CategoryClassifier":
+    def load(cls, folder: str) -> Self:
         """Load a saved classifier."""
         return cls(PipelineModel.load(folder))
 

@@ -30,6 +30,7 @@ from newsloom.models.token_features import FEATURES, TokenBatch
 from newsloom.operators.enrich import ENTITY_LABELS, as_lists
 from newsloom.operators.entities import COMPANY, PERSON, PLACE, TOWN
 from newsloom.operators.keywords import KEYWORD_TAGS
+from newsloom.operators.text_model import with_fields
 from newsloom.workspace import store
 
 NAME_TAGS = (COMPANY, PERSON, PLACE, TOWN)
@@ -107,12 +108,11 @@ class TokenTagger:
             parts = batched(summaries.fill_null("").to_pylist(), _TEXTS_AT_A_TIME)
             return pa.concat_arrays([_findings(texts, _Model(*shared.value)) for texts in parts])
 
-        tagged = articles.withColumn("_found", F.arrow_udf(tag, _FINDINGS)("summary"))
-        return tagged.selectExpr("* EXCEPT (_found)", "_found.*")
+        return with_fields(articles, F.arrow_udf(tag, _FINDINGS)("summary"))
 
     def names(self, articles: DataFrame) -> DataFrame:
         """One row per article ``id`` and mention."""
-        return self.with_findings(articles).selectExpr("id", "inline_outer(mentions)").dropna()
+        return self.with_findings(articles).selectExpr("id", "inline(mentions)")
 
     def annotate(self, articles: DataFrame) -> DataFrame:
         """Add the lists of companies, people, places and keywords in ``summary``."""

@@ -30,7 +30,8 @@ def assign_topics(
     hashing = HashingTF(inputCol="keywords", outputCol="counts", numFeatures=_HASHED_FEATURES)
     # Counting one text without keywords keeps every weight, and so every vector, above zero.
     blank = articles.sparkSession.range(1).selectExpr("id", "array() AS keywords")
-    rarity = IDF(inputCol="counts", outputCol="features").fit(hashing.transform(texts.frame.union(blank)))
+    padded = hashing.transform(texts.frame.union(blank))
+    rarity = IDF(inputCol="counts", outputCol="features").fit(padded)
     vectors = rarity.transform(hashing.transform(texts.frame))
     clustering = KMeans(k=topics, maxIter=iterations, seed=seed, distanceMeasure="cosine")
     clustered = clustering.fit(vectors).transform(vectors)

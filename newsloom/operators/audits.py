@@ -63,12 +63,13 @@ def history_summary(history: DataFrame) -> DataFrame:
         "place_rows": "entity_place",
         "keyword_rows": "key_words",
     }
+    filled = (f"count_if({found} != '{NOTHING_FOUND}') AS {name}" for name, found in lists.items())
     return history.groupBy("year").agg(
         F.expr("count(*) AS row_count"),
         F.expr("count(DISTINCT id) AS article_count"),
         F.expr("min(published_at) AS first_published"),
         F.expr("max(published_at) AS last_published"),
-        *(F.expr(f"count_if({found} != '{NOTHING_FOUND}') AS {name}") for name, found in lists.items()),
+        *map(F.expr, filled),
         F.expr("count_if(category != '') AS categorized_rows"),
     )
 

@@ -5,78 +5,76 @@ token contains, both lowercased. The category with most hits wins. Ties, also
 at zero, go to the category listed first; a null or empty text gets ''.
 """
 
-from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Mapping, Sequence
 from functools import cached_property
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.functions.columns import indexes_where, let, literal, once
-from newsloom.functions.text import joined_set, lower_tokens, tokens
+from newsloom.functions.columns import let, literal, once
+from newsloom.functions.text import joined_set, lower_tokens
 from newsloom.operators import word_lists
+from newsloom.operators.hits import InlineMatcher, JoinMatcher
 from newsloom.operators.joins import lookup
+from newsloom.schemas import DICTIONARY
 
 # Up to this many entries are compared one by one with a token known to hold a keyword.
 _MAX_INLINE_ENTRIES = 1000
 
-# Lowercasing 'İ' leaves a combining dot inside the token, and 'Σ' depends on its
-# neighbours. A text without these three can be lowercased before it is split.
-_DOT_ABOVE = "\u0307"
-_LOWER_TOKEN_CHAR = rf"[\p{{L}}\p{{N}}{_DOT_ABOVE}]"
-_SPLIT_FIRST = " OR ".join(f"contains(summary, '{char}')" for char in ("İ", "Σ", _DOT_ABOVE))
-_LOWER_SUMMARY = (
-    f"lower(if({_SPLIT_FIRST}, array_join({tokens('summary')}, ' '), coalesce(summary, '')))"
-)
-
-_ENTRIES = "array<struct<term: string, place: bigint, category: string, rest: array<string>>>"
-
 
 class CategoryDictionary:
-    """A table of ``entry_no``, ``category`` and ``keyword``, prepared for matching.
-
-    A hit is a struct of the ``term`` found, its ``category``, the category's
-    ``place`` in the dictionary and the ``rest`` of the keyword's words.
-    """
+    """A table of ``entry_no``, ``category`` and ``keyword``, prepared for matching."""
 
     def __init__(self, entries: DataFrame):
         self.entries = entries
-        words = lower_tokens("keyword")
-        self._prepared = entries.selectExpr(
+        self._readings = entries.selectExpr(
             "entry_no",
             "category",
-            "lower(keyword) AS whole_keyword",
-            f"get({words}, 0) AS first_word",
-            f"filter({words}, (word, pos) -> pos > 0) AS rest",
+            "array(lower(keyword)) AS whole",
+            f"{lower_tokens('keyword')} AS phrase",
         )
-        self._rows = word_lists.rows_if_short(self._prepared, _MAX_INLINE_ENTRIES)
+        self._in_order = self._readings.orderBy("entry_no")
+        self._rows = word_lists.collect_if_short(self._in_order, _MAX_INLINE_ENTRIES)
+
+    @classmethod
+    def from_mapping(cls, spark: SparkSession, keywords: Mapping[str, Sequence[str]]) -> Self:
+        """Make a dictionary of each category's keywords, in the mapping's order."""
+        pairs = [(category, word) for category, words in keywords.items() for word in words]
+        numbered = [(entry_no, *pair) for entry_no, pair in enumerate(pairs, start=1)]
+        return cls(spark.createDataFrame(numbered, DICTIONARY))
 
     @cached_property
     def first_category(self) -> str | None:
         """The category of texts without any hit."""
-        rows = self._rows if self._rows is not None else self._prepared.orderBy("entry_no").take(1)
-        return min(rows).category if rows else None
+        rows = self._in_order.limit(1).toArrow() if self._rows is None else self._rows
+        return rows["category"][0].as_py() if rows else None
+
+    @cached_property
+    def matcher(self) -> InlineMatcher | JoinMatcher:
+        """Finds the hits. A keyword must lie in one token, so one of several words never hits."""
+        return self._matcher("whole")
 
     def classify(
         self, articles: DataFrame, name: str = "category", score: str | None = None
     ) -> DataFrame:
         """Add the category of ``summary`` as column ``name`` and, if asked for, its ``score``."""
         added = [f"_best.category AS {name}", *([f"_best.score AS {score}"] if score else [])]
-        decided = self.with_hits(articles).selectExpr("*", f"{once(self._best('hits'))} AS _best")
-        return decided.selectExpr("* EXCEPT (hits, _best)", *added)
+        return (
+            self.matcher.in_summary(articles)
+            .selectExpr("*", f"{once(self._best('hits'))} AS _best")
+            .selectExpr("* EXCEPT (hits, _best)", *added)
+        )
 
     def classify_with_phrases(self, articles: DataFrame) -> DataFrame:
         """Classify so that keywords of several words hit runs of consecutive tokens.
 
         ``word_category`` is what the one-word entries alone would choose.
         """
-        misses = "filter(hit.rest, (word, step) -> contains(get(_tokens, hit.pos + 1 + step), word) IS NOT TRUE)"
-        word_hits = "filter(hits, hit -> size(hit.rest) = 0)"
-        split = articles.selectExpr("*", f"{once(lower_tokens('summary'))} AS _tokens")
         return (
-            self.with_token_hits(split, "_tokens", term="first_word")
-            .selectExpr("id", "summary", f"filter(hits, hit -> size({misses}) = 0) AS hits")
-            .selectExpr("*", f"{word_hits} AS word_hits")
+            self._matcher("phrase")
+            .in_summary(articles)
+            .selectExpr("*", "filter(hits, hit -> size(hit.rest) = 0) AS word_hits")
             .selectExpr(
                 "id",
                 f"inline(array({self._best('hits')}))",
@@ -88,7 +86,7 @@ class CategoryDictionary:
         """List every category in which an article has hits, ranked, with the keywords that hit."""
         own_terms = "filter(hits, hit -> hit.place = standing.place).term"
         return (
-            self.with_hits(articles)
+            self.matcher.in_summary(articles)
             .selectExpr("*", f"posexplode(sort_array({_standings('hits')})) AS (pos, standing)")
             .selectExpr(
                 "id",
@@ -100,68 +98,25 @@ class CategoryDictionary:
             )
         )
 
-    def with_hits(self, articles: DataFrame) -> DataFrame:
-        """Add the ``hits`` of ``summary``.
-
-        One pattern finds the few tokens that hold any keyword, from the first
-        keyword to the token's end. Most such tails are just a keyword, whose
-        hits are known beforehand; the others are compared with the entries.
-        """
-        if self._rows is None:
-            split = articles.selectExpr("*", f"{once(lower_tokens('summary'))} AS _tokens")
-            return self.with_token_hits(split, "_tokens").drop("_tokens")
-        entries = self._matchable_entries("whole_keyword")
-        terms = {entry["term"] for entry in entries}
-        known = {term: [entry for entry in entries if entry["term"] in term] for term in terms}
-        hits = f"""flatten(transform(
-            regexp_extract_all({_LOWER_SUMMARY}, r'{_keyword_tail(terms)}', 0),
-            tail -> coalesce(
-                {word_lists.inline_lookup(known, _ENTRIES, "tail")},
-                filter({literal(entries, _ENTRIES)}, entry -> contains(tail, entry.term)))))"""
-        return articles.selectExpr("*", f"{once(hits)} AS hits")
-
-    def with_token_hits(self, texts: DataFrame, split: str, term: str = "whole_keyword") -> DataFrame:
-        """Add the ``hits`` in the lower-case token array ``split``, each with its token's ``pos``.
-
-        ``term`` says what a token must contain: the 'whole_keyword' or only its 'first_word'.
-        """
+    def _matcher(self, reading: str) -> InlineMatcher | JoinMatcher:
+        """A matcher that reads each keyword as a 'whole' or as a 'phrase' of tokens."""
         if self._rows is None:
-            return self._hits_by_join(texts, split, term)
-        entries = self._matchable_entries(term)
-        pattern = _keyword_tail({entry["term"] for entry in entries})
-        marked = f"split(regexp_replace(array_join({split}, ' '), r'{pattern}', '#'), ' ')"
-        hits = f"""flatten(transform(
-            {indexes_where(marked, "endswith(element, '#')")},
-            pos -> transform(
-                filter({literal(entries, _ENTRIES)}, entry -> contains({split}[pos], entry.term)),
-                entry -> named_struct('pos', pos, 'term', entry.term, 'place', entry.place,
-                                      'category', entry.category, 'rest', entry.rest))))"""
-        return texts.selectExpr("*", f"{once(hits)} AS hits")
-
-    def _matchable_entries(self, term: str) -> list[dict]:
-        places: dict[str, int] = {}
+            places = self._readings.groupBy("category").agg(F.expr("min(entry_no) AS place"))
+            table = lookup(self._readings, places, ["category"]).selectExpr(
+                f"get({reading}, 0) AS term",
+                f"filter({reading}, (word, pos) -> pos > 0) AS rest",
+                "category",
+                "place",
+            )
+            return JoinMatcher(table)
+        first_entries: dict[str, int] = {}
         entries = []
-        for row in sorted(self._rows):
-            place = places.setdefault(row.category, row.entry_no)
-            text = row[term]
-            if text is not None and all(char.isalnum() or char == _DOT_ABOVE for char in text):
-                entries.append(
-                    {"term": text, "place": place, "category": row.category, "rest": row.rest}
-                )
-        return entries
-
-    def _hits_by_join(self, texts: DataFrame, split: str, term: str) -> DataFrame:
-        """Containment as an equi-join on each token's substrings of the keywords' lengths."""
-        places = self._prepared.groupBy("category").agg(F.expr("min(entry_no) AS place"))
-        table = (
-            lookup(self._prepared, places, ["category"])
-            .selectExpr(f"{term} AS term", "place", "category", "rest")
-            .where(rf"term RLIKE r'\A{_LOWER_TOKEN_CHAR}*\z'")
-        )
-        substrings = f"""array_distinct(flatten(transform(
-            filter({word_lists.distinct_lengths(table, "length(term)")}, n -> n <= length(token)),
-            n -> transform(sequence(1, length(token) - n + 1), i -> substr(token, i, n)))))"""
-        return word_lists.match_by_join(texts, split, substrings, table, "hits")
+        for row in self._rows.to_pylist():
+            category = row["category"]
+            place = first_entries.setdefault(category, row["entry_no"])
+            term, *rest = row[reading] or [None]
+            entries.append({"term": term, "rest": rest, "category": category, "place": place})
+        return InlineMatcher(entries)
 
     def _best(self, hits: str) -> str:
         fallback = f"if(summary != '', {literal(self.first_category, 'string')}, '')"
@@ -183,21 +138,3 @@ def _standings(hits: str) -> str:
             'place', own,
             'category', element_at({hits}, int(array_position(places, own))).category))""",
     )
-
-
-def _keyword_tail(words: Collection[str]) -> str:
-    """A pattern that reaches from any of these alphanumeric words to the end of its token.
-
-    Java tries alternatives one by one. So a lookahead first tests the opening
-    characters, and the alternatives are grouped by their first character.
-    """
-    if not words:
-        return "(?!)"
-    if "" in words:
-        return f"{_LOWER_TOKEN_CHAR}+"
-    opening = "".join(f"[{''.join(sorted(set(chars)))}]" for chars in zip(*words, strict=False))
-    endings = defaultdict(list)
-    for word in sorted(words):
-        endings[word[0]].append(word[1:])
-    groups = "|".join(f"{first}(?:{'|'.join(rest)})" for first, rest in endings.items())
-    return f"(?={opening})(?:{groups}){_LOWER_TOKEN_CHAR}*"

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.columns import most_frequent, once
-from newsloom.functions.text import TOKEN_CHAR, lower_tokens
+from newsloom.functions.columns import most_frequent
+from newsloom.functions.text import TOKEN_CHAR, tokens
 from newsloom.operators.bylines import BYLINE_COUNT
 from newsloom.operators.categories import CategoryDictionary
 from newsloom.operators.joins import lookup
@@ -12,6 +12,9 @@ from newsloom.operators.keywords import KEYWORD_SET, Lexicon
 from newsloom.operators.ordering import top_per_group
 from newsloom.workspace import store
 
+# Entries that share a keyword share its hits.
+_DISTINCT_TERMS = "explode(array_distinct(hits.term)) AS term"
+
 
 def category_moves(
     articles: DataFrame, current: CategoryDictionary, draft: CategoryDictionary
@@ -26,31 +29,34 @@ def category_moves(
 
 
 def hit_audit(articles: DataFrame, dictionary: CategoryDictionary) -> DataFrame:
-    """Show for every entry how often it hits, how often as a whole word, and in which token most."""
-    split = articles.selectExpr(f"{once(lower_tokens('summary'))} AS words")
-    # Entries that share a keyword share its hits. Besides these, an article gives one
-    # row without a token for each keyword that it has.
-    distinct_hits = "array_distinct(transform(hits, hit -> struct(hit.term AS term, hit.pos AS pos)))"
-    sightings = f"""inline(concat(
-        transform({distinct_hits}, hit -> named_struct('term', hit.term, 'token', words[hit.pos])),
-        transform(array_distinct(hits.term), term -> named_struct('term', term, 'token', NULL))))"""
-    totals = (
-        dictionary.with_token_hits(split, "words")
-        .selectExpr(sightings)
+    """Show how often each entry hits, how often as a whole word, and in which token most."""
+    spellings = articles.selectExpr(f"explode({tokens('summary')}) AS word").groupBy("word").count()
+    vocabulary = spellings.selectExpr("lower(word) AS token", "count")
+    in_tokens = (
+        dictionary.matcher.in_word(vocabulary, "token")
+        .selectExpr(_DISTINCT_TERMS, "token", "count")
         .groupBy("term", "token")
-        .count()
+        .agg(F.expr("sum(count) AS count"))
         .groupBy("term")
         .agg(
-            F.expr("sum(count) FILTER (WHERE token IS NOT NULL) AS hit_count"),
+            F.expr("sum(count) AS hit_count"),
             F.expr("sum(count) FILTER (WHERE token = term) AS whole_hits"),
-            F.expr("sum(count) FILTER (WHERE token IS NULL) AS article_count"),
             F.expr(f"{most_frequent('token', 'count')} AS top_token"),
         )
     )
+    in_articles = (
+        dictionary.matcher.in_summary(articles)
+        .selectExpr(_DISTINCT_TERMS)
+        .groupBy("term")
+        .agg(F.expr("count(*) AS article_count"))
+    )
+    totals = in_tokens.join(in_articles, "term")
+    counts = ["hit_count", "whole_hits", "article_count"]
+    can_match = rf"keyword RLIKE r'\A{TOKEN_CHAR}*\z' AS can_match"
     return (
         dictionary.entries.join(totals, F.expr("lower(keyword) = term"), "left")
-        .fillna(0, ["hit_count", "whole_hits", "article_count"])
-        .selectExpr("* EXCEPT (term)", rf"keyword RLIKE r'\A{TOKEN_CHAR}*\z' AS can_match")
+        .fillna(0, counts)
+        .selectExpr("entry_no", "category", "keyword", *counts, "top_token", can_match)
     )
 
 
@@ -101,9 +107,8 @@ def suggest_keywords(
         counts.frame.where("keyword IS NOT NULL")
         .selectExpr("*", "sum(article_count) OVER (PARTITION BY keyword) AS reach")
         .where(f"article_count >= {min_articles}")
-        .selectExpr("*", "array(keyword) AS words")
     )
-    uncaught = dictionary.with_token_hits(candidates, "words").where("size(hits) = 0")
+    uncaught = dictionary.matcher.in_word(candidates, "keyword").where("size(hits) = 0")
     scored = lookup(uncaught, sizes, ["category"], size_bound=counts.size).selectExpr(
         "*", "article_count / (reach + size - article_count) AS score"
     )

@@ -6,8 +6,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from newsloom.functions.columns import once
-from newsloom.functions.text import joined_set, tokens
+from newsloom.functions.text import joined_set, or_nothing_found
 from newsloom.operators.bylines import bylines
 from newsloom.operators.categories import CategoryDictionary
 from newsloom.operators.entities import COMPANY, PERSON, PLACE, Gazetteer, entities_labelled
@@ -28,7 +27,7 @@ class Annotator(Protocol):
 
 @dataclass(frozen=True)
 class WordListAnnotator:
-    """Finds names with a gazetteer and keywords with a lexicon, splitting each text once.
+    """Finds names with a gazetteer and keywords with a lexicon.
 
     ``labels`` says which gazetteer labels feed which column; add 'GPE' to
     ``entity_place`` to count towns and countries as places.
@@ -40,20 +39,18 @@ class WordListAnnotator:
 
     def annotate(self, articles: DataFrame) -> DataFrame:
         """Add the lists of companies, people, places and keywords in ``summary``."""
-        split = articles.selectExpr("*", f"{once(tokens('summary'))} AS _tokens")
-        found = self.gazetteer.with_mentions(self.lexicon.with_keywords(split, "_tokens"), "_tokens")
-        return as_lists(found.drop("_tokens"), self.labels)
+        tagged = self.lexicon.with_keywords(articles, keep_case=True)
+        return as_lists(self.gazetteer.with_mentions(tagged), self.labels)
 
 
 def as_lists(found: DataFrame, labels: Mapping[str, tuple[str, ...]]) -> DataFrame:
     """Turn the arrays ``mentions`` and ``keywords`` into ``ANNOTATION_COLUMNS``."""
-    names = (
-        f"{joined_set(entities_labelled('mentions', wanted))} AS {column}"
-        for column, wanted in labels.items()
-    )
-    return found.selectExpr(
-        "* EXCEPT (mentions, keywords)", *names, f"{joined_set('keywords')} AS key_words"
+    lists = {column: entities_labelled("mentions", wanted) for column, wanted in labels.items()}
+    joined = (
+        f"{or_nothing_found(joined_set(values))} AS {column}"
+        for column, values in (lists | {"key_words": "keywords"}).items()
     )
+    return found.selectExpr("* EXCEPT (mentions, keywords)", *joined)
 
 
 @dataclass(frozen=True)

@@ -4,18 +4,20 @@ A text mentions an entity where the entity's tokens occur consecutively among
 its own, case-sensitively, whatever stands between them.
 """
 
-from collections import defaultdict
 from collections.abc import Collection
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.columns import indexes_where, let, literal, once
-from newsloom.functions.text import TOKEN_CHAR, tokens
+from newsloom.functions.columns import let, literal
+from newsloom.functions.text import TOKEN_CHAR, spaced_tokens, tokens
 from newsloom.operators import word_lists
 from newsloom.operators.arrays import cooccurrences, count_elements
 from newsloom.operators.joins import lookup
+from newsloom.operators.token_arrays import beginnings_of, listed_phrases
 from newsloom.workspace import store
 
 COMPANY, PERSON, PLACE, TOWN = "ORG", "PERSON", "LOC", "GPE"
@@ -36,7 +38,7 @@ LONGEST_SPANS = let(
         taken))""",
 )
 
-_NAMES = "array<struct<length: int, label: string, entity: string>>"
+_MENTIONS = "array<struct<pos: bigint, length: int, label: string, entity: string>>"
 
 # Possessive, because Java would otherwise recurse once per word of a long upper-case text.
 _CAPITALIZED = rf"\p{{Lu}}{TOKEN_CHAR}*+"
@@ -50,25 +52,26 @@ class Gazetteer:
         if labels is not None:
             entries = entries.where(F.col("label").isin(*labels))
         self.names = entries.where(f"entity RLIKE r'{TOKEN_CHAR}'").selectExpr(
-            f"array_join({tokens('entity')}, ' ') AS term",
+            f"{spaced_tokens('entity')} AS term",
             f"size({tokens('entity')}) AS length",
             "label",
             "entity",
         )
 
-    def with_mentions(self, articles: DataFrame, split: str | None = None) -> DataFrame:
+    def with_mentions(self, articles: DataFrame) -> DataFrame:
         """Add ``mentions``: ``pos``, ``length``, ``label`` and ``entity`` of every match.
 
-        Nested and repeated matches all count. ``split`` names a column that
-        already holds the tokens of ``summary``.
+        Nested and repeated matches in ``summary`` all count.
         """
-        if split is None:
-            texts = articles.selectExpr("*", f"{once(tokens('summary'))} AS _tokens")
-            return self.with_mentions(texts, "_tokens").drop("_tokens")
-        if self._rows is not None:
-            return articles.selectExpr("*", f"{once(self._inline_mentions(split))} AS mentions")
-        phrases = _phrases(split, word_lists.distinct_lengths(self.names, "length"))
-        return word_lists.match_by_join(articles, split, phrases, self.names.distinct(), "mentions")
+        names = self._broadcast
+        if names is None:
+            return self._mentions_by_join(articles)
+
+        def mentions(spaced: pa.Array) -> pa.Array:
+            return listed_phrases(spaced, *names.value)
+
+        find = F.arrow_udf(mentions, _MENTIONS)
+        return articles.withColumn("mentions", find(F.expr(spaced_tokens("summary"))))
 
     def mentioned(self, articles: DataFrame) -> DataFrame:
         """One row per article and distinct ``entity`` and ``label`` that it mentions."""
@@ -77,35 +80,23 @@ class Gazetteer:
         )
 
     @cached_property
-    def _rows(self) -> list[Row] | None:
-        return word_lists.rows_if_short(self.names)
-
-    def _inline_mentions(self, split: str) -> str:
-        """Build phrases only at tokens that begin a name, and only of those names' lengths."""
-        lengths, names = defaultdict(list), defaultdict(list)
-        for term, length, label, entity in sorted(set(self._rows)):
-            names[term].append({"length": length, "label": label, "entity": entity})
-            after_first_word = lengths[term.partition(" ")[0]]
-            if length not in after_first_word:
-                after_first_word.append(length)
-        initials = ", ".join(sorted({f"'{word[0]}'" for word in lengths})) or "NULL"
-        phrases = _phrases(split, word_lists.inline_lookup(lengths, "array<int>", f"{split}[pos]"))
-        listed = word_lists.inline_lookup(names, _NAMES, "phrase")
-        found = f"flatten(transform({phrases}, phrase -> coalesce({listed}, array())))"
-        return f"""flatten(transform(
-            {indexes_where(split, f"left(element, 1) IN ({initials})")},
-            pos -> transform(coalesce({found}, array()), name -> named_struct(
-                'pos', pos, 'length', name.length, 'label', name.label, 'entity', name.entity))))"""
-
-
-def _phrases(split: str, lengths: str) -> str:
-    """The phrases of the given lengths that start at token ``pos``.
-
-    ``slice`` is avoided: inside a lambda it copies the whole array on every call.
-    """
-    return f"""transform(
-        filter({lengths}, n -> pos + n <= size({split})),
-        n -> array_join(transform(array_repeat(pos, n), (start, step) -> {split}[start + step]), ' '))"""
+    def _broadcast(self) -> Broadcast | None:
+        entries = word_lists.collect_if_short(self.names)
+        if entries is None:
+            return None
+        names = entries.group_by(entries.column_names).aggregate([])
+        return self.names.sparkSession.sparkContext.broadcast((names, beginnings_of(names)))
+
+    def _mentions_by_join(self, articles: DataFrame) -> DataFrame:
+        # ``slice`` is avoided: inside a lambda it copies the whole array on every call.
+        lengths = word_lists.distinct_lengths(self.names, "length")
+        phrases = f"""transform(
+            filter({lengths}, n -> pos + n <= size(_words)),
+            n -> array_join(transform(sequence(pos, pos + n - 1), i -> _words[i]), ' '))"""
+        found = word_lists.match_by_join(
+            articles, tokens("summary"), phrases, self.names.distinct(), "mentions"
+        )
+        return found.drop("_words")
 
 
 def entities_labelled(mentions: str, labels: Collection[str]) -> str:
@@ -119,8 +110,11 @@ def entity_spans(articles: DataFrame, gazetteer: Gazetteer) -> DataFrame:
 
     Names with equal tokens go by label, then spelling. ``token_start`` counts from 1.
     """
-    located = gazetteer.with_mentions(articles).selectExpr("id", f"inline({LONGEST_SPANS})")
-    return located.select("id", "token_start", "token_count", "entity", "label")
+    return (
+        gazetteer.with_mentions(articles)
+        .selectExpr("id", f"inline({LONGEST_SPANS})")
+        .select("id", "token_start", "token_count", "entity", "label")
+    )
 
 
 def unlisted_names(articles: DataFrame, gazetteer: Gazetteer, min_articles: int = 2) -> DataFrame:

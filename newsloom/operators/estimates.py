@@ -27,12 +27,15 @@ def author_sketches(articles: DataFrame) -> DataFrame:
         articles.where("published IS NOT NULL")
         .selectExpr(f"{month_of('published')} AS month", f"explode({REAL_NAMES}) AS name")
         .groupBy("month")
-        .agg(F.expr("count(*) AS byline_count"), F.expr(f"hll_sketch_agg(name, {_HLL_BITS}) AS sketch"))
+        .agg(
+            F.expr("count(*) AS byline_count"),
+            F.expr(f"hll_sketch_agg(name, {_HLL_BITS}) AS sketch"),
+        )
     )
 
 
 def distinct_authors(sketches: DataFrame) -> DataFrame:
-    """Estimate the distinct authors of every month, every year and 'all' from the sketches alone."""
+    """Estimate the distinct authors of each month, each year and 'all' from the sketches alone."""
     periods = "array(left(string(month), 7), left(string(month), 4), 'all')"
     return (
         sketches.selectExpr("*", f"explode({periods}) AS period")
@@ -62,7 +65,9 @@ def frequent_keywords(articles: DataFrame, lexicon: Lexicon, support: float = 0.
             F.expr(f"approx_top_k_accumulate(keyword, {counters}) AS sketch"),
             F.expr("count(*) AS pairs"),
         )
-        .selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(pairs) AS total_pairs")
+        .selectExpr(
+            f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(pairs) AS total_pairs"
+        )
         .selectExpr(
             f"inline(approx_top_k_estimate(sketch, {reportable})) AS (keyword, approx_articles)",
             "total_pairs",
@@ -72,14 +77,16 @@ def frequent_keywords(articles: DataFrame, lexicon: Lexicon, support: float = 0.
 
 
 def update_lags(articles: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Estimate each site's median, 90th and 99th percentile of seconds from publication to update."""
-    quantiles = f"percentile_approx(bigint(lag), array(0.5, 0.9, 0.99), {math.ceil(1 / rank_error)})"
+    """Estimate each site's median, 90th and 99th percentile of the seconds until an update."""
+    accuracy = math.ceil(1 / rank_error)
+    quantiles = f"percentile_approx(bigint(lag), array(0.5, 0.9, 0.99), {accuracy})"
     return (
         articles.selectExpr("news_site", f"{once(f'{UPDATED} - {PUBLISHED}')} AS lag")
         .where("lag >= INTERVAL 0 SECONDS")
         .groupBy("news_site")
         .agg(F.expr("count(*) AS article_count"), F.expr(f"{quantiles} AS lags"))
-        .selectExpr("* EXCEPT (lags)", "lags[0] AS lag_p50", "lags[1] AS lag_p90", "lags[2] AS lag_p99")
+        .selectExpr("*", "lags[0] AS lag_p50", "lags[1] AS lag_p90", "lags[2] AS lag_p99")
+        .drop("lags")
     )
 
 

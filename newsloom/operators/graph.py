@@ -1,11 +1,23 @@
 """Iterative graph algorithms. Every step is a partial aggregate or a skew-safe join."""
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.joins import lookup
 from newsloom.workspace import Stored, store
 
+# Edges are contracted this many Arrow batches at a time, by default a million edges.
+_CONTRACTED_BATCHES = 100
+
+# PageRank cuts its lineage after this many iterations.
+_ITERATIONS_PER_CUT = 5
+
 
 def connected_components(edges: DataFrame) -> Stored:
     """Map each ``node`` to the lowest node of its component, its ``root``.
@@ -13,11 +25,13 @@ def connected_components(edges: DataFrame) -> Stored:
     ``edges`` has the columns ``node`` and ``other``, in either direction. Roots
     themselves get no row.
 
-    This alternates the large-star and small-star steps of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (2014). The edges never grow
-    in number, and even long chains take only polylogarithmically many steps.
+    Every task first contracts its own share of the edges. What still connects
+    the shares is settled by the large-star and small-star steps of Kiveris et
+    al., "Connected Components in MapReduce and Beyond" (2014). The edges never
+    grow in number, and even long chains take only polylogarithmically many steps.
     """
-    links = _links(edges.selectExpr("greatest(node, other) AS node", "least(node, other) AS root"))
+    pairs = _links(edges.selectExpr("greatest(node, other) AS node", "least(node, other) AS root"))
+    links = store(pairs.mapInArrow(_contract, pairs.schema))
     while True:
         ends = links.frame.selectExpr("stack(2, node, root, root, node) AS (node, neighbour)")
         lowest = store(
@@ -36,48 +50,71 @@ def _large_star(links: Stored, lowest: Stored) -> Stored:
     """Hang every node's higher neighbours on its lowest one."""
     targets = lowest.frame.selectExpr("node AS root", "lowest")
     moved = lookup(links.frame, targets, ["root"], size_bound=lowest.size)
-    return _links(moved.selectExpr("node", "lowest AS root"))
+    return store(_links(moved.selectExpr("node", "lowest AS root")))
 
 
 def _small_star(links: Stored) -> Stored:
     """Hang every node and its lower neighbours on the lowest of them."""
     targets = links.frame.groupBy("node").agg(F.expr("min(root) AS lowest"))
     moved = lookup(links.frame, targets, ["node"], size_bound=links.size)
-    return _links(moved.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root"))
+    rehung = moved.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
+    return store(_links(rehung))
+
 
+def _links(pairs: DataFrame) -> DataFrame:
+    return pairs.where("node != root").distinct()
 
-def _links(pairs: DataFrame) -> Stored:
-    return store(pairs.where("node != root").distinct())
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace links by one from each of their nodes to the lowest node that they connect it to."""
+    for some in batched(batches, _CONTRACTED_BATCHES):
+        ends = pa.chunked_array([batch[side] for side in ("node", "root") for batch in some])
+        nodes = ends.unique().sort()
+        left, right = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+        roots = np.arange(len(nodes))
+        while (left != right).any():
+            np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+            left, right = roots[left], roots[right]
+        stars = pa.record_batch({"node": nodes, "root": nodes.take(roots)})
+        yield stars.filter(roots != np.arange(len(nodes)))
 
 
 def page_rank(
     nodes: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
-    """Score each ``node`` over links of ``source``, ``target`` and ``weight``.
+    """Score each non-null ``node`` over links of ``source``, ``target`` and ``weight``.
 
     Scores start even and add up to 1. A node without links gives to all evenly.
-    Each score is what the node received over links plus a ``base`` that all
-    share, and the base is whatever the received parts lack of 1.
+
+    Each score is what the node received over links plus a base that all share,
+    and the base is whatever the received parts lack of 1. The null node carries
+    the base: its links are the subtotals of the others. So an iteration is one
+    join and one aggregate, and nothing has to be collected in between.
     """
-    everyone = store(nodes)
+    everyone = store(nodes.selectExpr("node", "0d AS amount"))
+    even_share = 1 / max(everyone.rows, 1)
     weighted = store(links)
     given = weighted.frame.groupBy("source").agg(F.expr("sum(weight) AS given"))
     shares = store(
-        lookup(weighted.frame, given, ["source"], size_bound=weighted.size).selectExpr(
-            "source AS node", "target", f"{damping}d * weight / given AS share"
-        )
+        lookup(weighted.frame, given, ["source"], size_bound=weighted.size)
+        .cube(F.expr("source AS node"), "target")
+        .agg(F.expr(f"sum({damping}d * weight / given) AS share"))
     ).frame
 
-    received, size = everyone.frame.selectExpr("node", "0d AS received").limit(0), 0
-    base = 1 / max(everyone.rows, 1)
-    for _ in range(iterations):
-        step = store(
-            lookup(shares, received, ["node"], "left", size)
-            .groupBy(F.expr("target AS node"))
-            .agg(F.expr(f"sum(share * (coalesce(received, 0) + {base!r}d)) AS received")),
-            total=F.expr("coalesce(sum(received), 0)"),
-        )
-        received, size = step.frame, step.size
-        base = (1 - step.totals["total"]) / max(everyone.rows, 1)
-    scored = lookup(everyone.frame, received, ["node"], "left", size)
-    return scored.selectExpr("node", f"coalesce(received, 0) + {base!r}d AS score")
+    inflow = "sum(share * amount)"
+    amount = F.expr(f"if(target IS NULL, (1 - {inflow}) * {even_share!r}d, {inflow}) AS amount")
+    flows = shares.where("node IS NULL").withColumn("amount", F.lit(even_share))
+    for iteration in range(1, iterations):
+        amounts = flows.groupBy("target").agg(amount).toDF("node", "amount")
+        if iteration % _ITERATIONS_PER_CUT == 0:
+            amounts = store(amounts).frame
+        flows = lookup(shares, amounts, ["node"], size_bound=everyone.size)
+
+    final = store(
+        flows.groupBy("target").agg(amount).toDF("node", "amount"),
+        base=F.expr(f"coalesce(max(if(node IS NULL, amount, NULL)), {even_share!r}d)"),
+    )
+    scored = lookup(everyone.frame.select("node"), final.frame, ["node"], "left", final.size)
+    return scored.selectExpr("node", f"coalesce(amount, 0) + {final.totals['base']!r}d AS score")

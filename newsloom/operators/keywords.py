@@ -3,22 +3,23 @@
 from collections.abc import Collection
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.columns import once
-from newsloom.functions.text import lower_tokens, lowered, tokens
+from newsloom.functions.text import lower_tokens, spaced_tokens, tokens
 from newsloom.operators import word_lists
 from newsloom.operators.arrays import count_elements
 from newsloom.operators.joins import lookup
 from newsloom.operators.ordering import top_per_group
+from newsloom.operators.token_arrays import listed_tokens
 from newsloom.workspace import store
 
 KEYWORD_TAGS = ("NOUN", "ADJ")
 
-# An article's ``keywords`` in lower case: in text order with repeats, and without repeats.
-KEYWORD_SEQUENCE = lowered("keywords")
-KEYWORD_SET = f"array_distinct({KEYWORD_SEQUENCE})"
+# An article's ``keywords`` without repeats.
+KEYWORD_SET = "array_distinct(keywords)"
 
 
 class Lexicon:
@@ -28,27 +29,33 @@ class Lexicon:
         self.entries = entries.withColumn("is_keyword", F.col("pos").isin(*tags))
         self._terms = self.entries.where("is_keyword").selectExpr("word AS term")
 
-    def with_keywords(self, articles: DataFrame, split: str | None = None) -> DataFrame:
-        """Add ``keywords``: the tokens that are keywords, case, order and repeats kept.
+    def with_keywords(self, articles: DataFrame, keep_case: bool = False) -> DataFrame:
+        """Add ``keywords``: the tokens of ``summary`` that are keywords, in order with repeats.
 
-        ``split`` names a column that already holds the tokens of ``summary``.
+        They are lowercased unless ``keep_case`` is set.
         """
-        if self._rows is not None:
-            terms = {term: True for (term,) in self._rows}
-            is_listed = word_lists.inline_lookup(terms, "boolean", "lower(token)")
-            keywords = f"filter({split or tokens('summary')}, token -> {is_listed})"
-            return articles.selectExpr("*", f"{once(keywords)} AS keywords")
-        if split is None:
-            texts = articles.selectExpr("*", f"{once(tokens('summary'))} AS _tokens")
-            return self.with_keywords(texts, "_tokens").drop("_tokens")
-        found = word_lists.match_by_join(
-            articles, split, "array(lower(token))", self._terms.distinct(), "keywords"
-        )
-        return found.withColumn("keywords", F.expr(f"transform(keywords.pos, pos -> {split}[pos])"))
+        words = self._broadcast
+        if words is None:
+            return self._keywords_by_join(articles, keep_case)
+
+        def keywords(spaced: pa.Array) -> pa.Array:
+            return listed_tokens(spaced, words.value, keep_case)
+
+        find = F.arrow_udf(keywords, "array<string>")
+        return articles.withColumn("keywords", find(F.expr(spaced_tokens("summary"))))
 
     @cached_property
-    def _rows(self) -> list[Row] | None:
-        return word_lists.rows_if_short(self._terms)
+    def _broadcast(self) -> Broadcast | None:
+        terms = word_lists.collect_if_short(self._terms)
+        context = self._terms.sparkSession.sparkContext
+        return None if terms is None else context.broadcast(terms["term"].unique())
+
+    def _keywords_by_join(self, articles: DataFrame, keep_case: bool) -> DataFrame:
+        found = word_lists.match_by_join(
+            articles, tokens("summary"), "array(lower(token))", self._terms.distinct(), "_found"
+        )
+        spelled = "transform(_found.pos, pos -> _words[pos])" if keep_case else "_found.term"
+        return found.selectExpr("* EXCEPT (_words, _found)", f"{spelled} AS keywords")
 
 
 def vocabulary(articles: DataFrame, lexicon: Lexicon) -> DataFrame:

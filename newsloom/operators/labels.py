@@ -14,6 +14,9 @@ from newsloom.workspace import Stored, store
 IS_LABELLED = "editor_category IS NOT NULL"
 IN_TRAINING = f"{IS_LABELLED} AND NOT holdout"
 
+# An article that has no category yet but can still get one.
+_IS_OPEN = "category IS NULL AND size(entities) > 0"
+
 
 def with_labels(articles: DataFrame, labels: DataFrame) -> DataFrame:
     """Add the columns of a table with at most one row per ``article_id``, null without one."""
@@ -39,7 +42,7 @@ def spread_categories(articles: DataFrame, labels: DataFrame, gazetteer: Gazette
     settled = []
     for step_no in count():
         is_last = not step.totals["reached"] or not step.totals["open"]
-        done = step.frame if is_last else step.frame.where("category IS NOT NULL OR size(entities) = 0")
+        done = step.frame if is_last else step.frame.where(f"NOT ({_IS_OPEN})")
         settled.append(
             done.selectExpr("id", "category", f"if(category IS NULL, NULL, {step_no}L) AS round_no")
         )
@@ -53,7 +56,7 @@ def _stored_step(articles: DataFrame) -> Stored:
     return store(
         articles,
         reached=F.expr("count(category)"),
-        open=F.expr("count_if(category IS NULL AND size(entities) > 0)"),
+        open=F.expr(f"count_if({_IS_OPEN})"),
     )
 
 

@@ -33,8 +33,10 @@ def _pick(rows: DataFrame, keys: Sequence[str], order: str, aggregate: str) -> D
     return rows.groupBy(*keys).agg(picked).selectExpr(*columns)
 
 
-def top_per_group(rows: DataFrame, groups: Sequence[str], order: str, k: int, rank: str) -> DataFrame:
-    """Keep each group's first ``k`` rows by an SQL ``order``, numbered from 1 in column ``rank``."""
+def top_per_group(
+    rows: DataFrame, groups: Sequence[str], order: str, k: int, rank: str
+) -> DataFrame:
+    """Keep each group's first ``k`` rows by an SQL ``order``, numbered from 1 as ``rank``."""
     window = f"PARTITION BY {', '.join(groups)} ORDER BY {order}"
     top = rows.selectExpr("*", f"row_number() OVER ({window}) AS {rank}").where(f"{rank} <= {k}")
     return top.withColumn(rank, F.expr(f"bigint({rank})"))

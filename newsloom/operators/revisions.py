@@ -38,8 +38,8 @@ def superseding(feed: DataFrame, stored: DataFrame) -> DataFrame:
     filter them before anything is shuffled.
     """
     latest = store(last_per_key(feed, ["id"], RECENCY))
-    ids = latest.frame.select("id")
-    rivals = lookup(stored.select("id", "updated_at", "delivery_no"), ids, ["id"], "semi", latest.size)
+    narrow = stored.select("id", "updated_at", "delivery_no")
+    rivals = lookup(narrow, latest.frame.select("id"), ["id"], "semi", latest.size)
     return (
         latest.frame.join(rivals.selectExpr("id", f"{RECENCY} AS rival"), "id", "left")
         .where(f"rival IS NULL OR {RECENCY} > rival")
@@ -67,18 +67,26 @@ def versions(articles: DataFrame, feed: DataFrame) -> DataFrame:
     """Every version of each article with its ``CONTENT`` and the period in which it was valid.
 
     A row starts a version if its content differs from that of the row before
-    it by ``updated_at``. So that an id with very many rows is not sorted in one
-    task, versions are found day by day and the days are then stitched together.
+    it by ``updated_at``. Articles that the feed never mentions have just one
+    and skip the search.
     """
-    rows = (
-        undelivered(articles)
-        .unionByName(feed.select(*ARTICLE_FIELDS, "delivery_no"))
-        .selectExpr("id", "delivery_no", *CONTENT, f"{once(UPDATED)} AS valid_from")
-        .where("valid_from IS NOT NULL")
+    columns = ("id", "delivery_no", *CONTENT, f"{once(UPDATED)} AS valid_from")
+    stored = undelivered(articles).selectExpr(*columns).where("valid_from IS NOT NULL")
+    delivered = feed.selectExpr(*columns).where("valid_from IS NOT NULL")
+    ids = store(feed.select("id").distinct())
+    untouched = lookup(stored, ids.frame, ["id"], "anti", ids.size).selectExpr(
+        "* EXCEPT (delivery_no)", "1L AS version_no"
     )
-    starts = store(_starts_within_days(last_per_key(rows, ["id", "valid_from"], "delivery_no"))).frame
+    revised = lookup(stored, ids.frame, ["id"], "semi", ids.size).unionByName(delivered)
+    found = _versions_of(last_per_key(revised, ["id", "valid_from"], "delivery_no"))
+    return found.unionByName(untouched, allowMissingColumns=True)
+
+
+def _versions_of(states: DataFrame) -> DataFrame:
+    """Find versions day by day and stitch the days, so that no task sorts all of a busy id."""
+    starts = store(_starts_within_days(states))
     return (
-        starts.join(_day_seams(starts), ["id", "day"])
+        lookup(starts.frame, _day_seams(starts.frame), ["id", "day"], size_bound=starts.size)
         .where("place > continued")
         .selectExpr(
             "id",
@@ -110,9 +118,10 @@ def _starts_within_days(states: DataFrame) -> DataFrame:
 
 
 def _day_seams(starts: DataFrame) -> DataFrame:
-    """Per id and day: whether it opens with the earlier version, and what comes before and after."""
+    """Per id and day: whether it opens with the earlier version, and what surrounds it."""
     days = "PARTITION BY id ORDER BY day"
     others = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    first_start = "if(continued = 1, next_start, valid_from)"
     return (
         starts.where("place = 1")
         .selectExpr("*", f"int(digest <=> lag(closing_digest) OVER ({days})) AS continued")
@@ -121,7 +130,7 @@ def _day_seams(starts: DataFrame) -> DataFrame:
             "day",
             "continued",
             f"coalesce(sum(day_starts - continued) OVER ({days} {others}), 0) AS versions_before",
-            f"min(if(continued = 1, next_start, valid_from)) OVER ({days} DESC {others}) AS later_start",
+            f"min({first_start}) OVER ({days} DESC {others}) AS later_start",
         )
     )
 
@@ -132,7 +141,7 @@ def as_of(version_rows: DataFrame, time: str) -> DataFrame:
 
 
 def load_changes(articles: DataFrame, feed: DataFrame, late_days: int = 30) -> DataFrame:
-    """Count per load the ids that are new, revised, stale or known, and the new ones that are late."""
+    """Count per load the ids that are new, revised, stale or known, and the late new ones."""
     kept = (
         feed.selectExpr(
             "bigint(load_no)",

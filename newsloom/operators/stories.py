@@ -14,13 +14,12 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.columns import literal, once
-from newsloom.functions.text import tokens
+from newsloom.functions.columns import literal
 from newsloom.functions.times import month_of
 from newsloom.operators.entities import LONGEST_SPANS, Gazetteer
 from newsloom.operators.graph import connected_components
 from newsloom.operators.joins import lookup
-from newsloom.operators.keywords import KEYWORD_SEQUENCE, Lexicon
+from newsloom.operators.keywords import Lexicon
 from newsloom.workspace import store
 
 RAREST_TERMS = 5
@@ -57,7 +56,7 @@ def group_stories(articles: DataFrame, gazetteer: Gazetteer, lexicon: Lexicon) -
 
 
 def story_trend(stories: DataFrame, classified_articles: DataFrame) -> DataFrame:
-    """Count stories per month of their start and category of their first id, beside their articles."""
+    """Count stories and their articles by the month they start in and their first id's category."""
     leads = stories.where("id = story_id AND story_start IS NOT NULL")
     return (
         leads.join(classified_articles.select("id", "category"), "id")
@@ -71,9 +70,8 @@ def story_trend(stories: DataFrame, classified_articles: DataFrame) -> DataFrame
 
 
 def _signatures(articles: DataFrame, gazetteer: Gazetteer, lexicon: Lexicon) -> DataFrame:
-    split = articles.selectExpr("id", "published", f"{once(tokens('summary'))} AS words")
-    found = gazetteer.with_mentions(lexicon.with_keywords(split, "words"), "words")
-    terms = f"array_union({LONGEST_SPANS}.entity, {KEYWORD_SEQUENCE}) AS terms"
+    found = gazetteer.with_mentions(lexicon.with_keywords(articles))
+    terms = f"array_union({LONGEST_SPANS}.entity, keywords) AS terms"
     pairs = store(found.selectExpr("id", "published", terms)).frame.selectExpr(
         "id", "published", "explode(terms) AS term"
     )
@@ -103,9 +101,11 @@ def _links(signatures: DataFrame) -> DataFrame:
             F.expr("min(published) AS earliest"),
             F.expr("max(published) AS latest"),
         )
-        .selectExpr("* EXCEPT (earliest, latest)", f"if({follows}, lag(head) {before}, NULL) AS previous")
+        .selectExpr("*", f"if({follows}, lag(head) {before}, NULL) AS previous")
         .where("is_shared OR previous IS NOT NULL")
+        .drop("earliest", "latest")
     )
-    within = lookup(signatures, days.frame.where("is_shared"), ["signature", "day"], size_bound=days.size)
+    shared_days = days.frame.where("is_shared")
+    within = lookup(signatures, shared_days, ["signature", "day"], size_bound=days.size)
     across = days.frame.where("previous IS NOT NULL").select("head", "previous")
     return within.selectExpr("id AS node", "head AS other").union(across)

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -56,5 +56,9 @@ def with_batch_outputs(
             outputs = dict(zip(distinct, model(distinct), strict=True))
             yield pa.array([outputs.get(text, when_empty) for text in values], arrow_type)
 
-    applied = texts.withColumn("_outputs", F.arrow_udf(apply, output_type)(column))
-    return applied.selectExpr("* EXCEPT (_outputs)", "_outputs.*")
+    return with_fields(texts, F.arrow_udf(apply, output_type)(column))
+
+
+def with_fields(rows: DataFrame, costly_struct: Column) -> DataFrame:
+    """Add a struct's fields as columns, such that no later filter on them computes it again."""
+    return rows.select("*", F.inline(F.array(costly_struct)))

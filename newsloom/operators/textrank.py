@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.operators.keywords import KEYWORD_SEQUENCE, Lexicon
+from newsloom.operators.keywords import Lexicon
 
 _RANKED = "array<struct<keyword: string, neighbour_count: bigint, score: double>>"
 
@@ -22,7 +22,7 @@ def textrank(
     def rank(sequences: pa.Array) -> pa.Array:
         return _rank_batch(sequences, iterations, damping)
 
-    ranked = F.arrow_udf(rank, _RANKED)(F.expr(KEYWORD_SEQUENCE))
+    ranked = F.arrow_udf(rank, _RANKED)("keywords")
     return lexicon.with_keywords(articles).select("id", F.inline(ranked))
 
 

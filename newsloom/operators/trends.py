@@ -83,13 +83,14 @@ def forecast_volume(articles: DataFrame, months: int = 36, ahead: int = 3) -> Da
     """
     counts = _stored_monthly_counts(articles)
     last = literal(counts.totals["last"], "date")
+    moment = f"sum(({months - 1} - 2 * age) * article_count)"
     return (
         counts.frame.selectExpr("*", f"int(months_between({last}, month)) AS age")
         .where(f"age < {months}")
         .groupBy("category")
         .agg(
             F.expr(f"sum(article_count) / {months} AS level"),
-            F.expr(f"6 * sum(({months - 1} - 2 * age) * article_count) / {months**3 - months} AS slope"),
+            F.expr(f"6 * {moment} / {months**3 - months} AS slope"),
         )
         .selectExpr("*", f"explode(sequence(1, {ahead})) AS step")
         .selectExpr("*", f"level + slope * ({months - 1} / 2 + step) AS line")

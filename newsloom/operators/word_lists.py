@@ -1,62 +1,53 @@
 """The two ways in which texts are matched against a word list.
 
-A list of checked, small size becomes a constant inside the expressions, so
-that matching needs no shuffle and no Python. A longer list stays a table and
-is joined to the words of the texts. Both ways give the same rows.
+A list of checked, small size goes to every task, so that matching needs no
+shuffle. A longer list stays a table and is joined to the words of the texts.
+Both ways give the same rows.
 """
 
-import zlib
-from collections.abc import Mapping
-from typing import Any
-
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.columns import literal
+from newsloom.functions.columns import literal, once
 from newsloom.operators.joins import lookup
-from newsloom.settings import INLINE_ENTRIES
+from newsloom.settings import BROADCAST_BYTES, BROADCAST_ENTRIES
 
 
-def rows_if_short(table: DataFrame, at_most: int | None = None) -> list[Row] | None:
-    """Return all rows of a list that is short enough to inline, else None."""
-    limit = INLINE_ENTRIES.of(table.sparkSession)
+def collect_if_short(table: DataFrame, at_most: int | None = None) -> pa.Table | None:
+    """Return a whole list that is short enough to send to every task, else None."""
+    spark = table.sparkSession
+    limit = BROADCAST_ENTRIES.of(spark)
     limit = limit if at_most is None else min(limit, at_most)
-    rows = table.take(limit + 1)
-    return rows if len(rows) <= limit else None
-
-
-def inline_lookup(entries: Mapping[str, Any], value_type: str, term: str) -> str:
-    """An expression for the value that ``entries`` holds for ``term``, null if there is none.
-
-    Spark searches a map from end to end, so the entries are sharded into many tiny maps.
-    """
-    mask = (1 << len(entries).bit_length()) - 1
-    shards: list[dict[str, Any]] = [{} for _ in range(mask + 1)]
-    for key, value in entries.items():
-        shards[zlib.crc32(key.encode()) & mask][key] = value
-    constant = literal([shard or None for shard in shards], f"array<map<string, {value_type}>>")
-    return f"get({constant}, int(crc32(binary({term})) & {mask}))[{term}]"
+    entries = table.limit(limit + 1).toArrow()
+    fits = len(entries) <= limit and entries.nbytes <= BROADCAST_BYTES.of(spark)
+    return entries if fits else None
 
 
 def distinct_lengths(table: DataFrame, length: str) -> str:
-    """The lengths that occur in a word list, as a constant; its longest entry bounds their number."""
+    """The lengths in a word list, as a constant; the longest entry bounds their number."""
     return literal(table.selectExpr(f"collect_set({length})").first()[0], "array<int>")
 
 
-def match_by_join(texts: DataFrame, split: str, terms: str, table: DataFrame, name: str) -> DataFrame:
+def match_by_join(
+    texts: DataFrame, split: str, terms: str, table: DataFrame, name: str
+) -> DataFrame:
     """Add column ``name``: the rows of ``table`` whose ``term`` is found, each with its ``pos``.
 
-    ``terms`` gives the array of terms to look for at each ``token`` and ``pos``
-    of the token array ``split``. Copies of a text are matched once.
+    ``split`` gives each text's tokens, which are added as ``_words``. ``terms``
+    gives the array of terms to look for at each ``token`` and its ``pos``.
+    Copies of a text are matched once.
     """
     if texts.isStreaming:
-        raise ValueError("This word list is too long to inline; match it inside foreachBatch")
-    keyed = texts.selectExpr("*", f"sha2(array_join({split}, ' '), 256) AS _text_key")
+        raise ValueError("This word list is too long to broadcast; match it inside foreachBatch")
+    keyed = texts.selectExpr("*", f"{once(split)} AS _words").selectExpr(
+        "*", "sha2(array_join(_words, ' '), 256) AS _text_key"
+    )
     probes = (
-        keyed.select("_text_key", split)
+        keyed.select("_text_key", "_words")
         .distinct()
-        .selectExpr("*", f"posexplode({split}) AS (pos, token)")
-        .selectExpr("_text_key", "pos", f"explode({terms}) AS term")
+        .selectExpr("_text_key", f"posexplode(transform(_words, (token, pos) -> {terms}))")
+        .selectExpr("_text_key", "pos", "explode(col) AS term")
     )
     found = (
         lookup(probes, table, ["term"])

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from newsloom.functions.columns import literal
 from newsloom.jobs import merges
 from newsloom.jobs.loads import LoadedFacts, append_loads
+from newsloom.jobs.warehouse import read_star, save_star
 from newsloom.operators import revisions, sites
 from newsloom.operators.bylines import bylines
-from newsloom.operators.star import AUTHOR, fact_counts
+from newsloom.operators.ordering import first_per_key
+from newsloom.operators.star import AUTHOR, GRAIN, KEYS, build_star, fact_counts
 from newsloom.sinks.history import History, in_years
 from newsloom.sinks.stores import ParquetStore
 from newsloom.sources.tables import Tables
@@ -22,7 +24,7 @@ class _RehearsedStop(Exception):
 
 
 def upsert_latest_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into the stored articles: insert new ids, apply revisions, skip stale copies."""
+    """Merge the feed into the stored articles: add new ids, apply revisions, skip stale rows."""
     tables = Tables(spark, data_dir)
     table = merges.article_table(spark, new_folder(spark, "articles"))
     table.apply(revisions.undelivered(tables.read("articles")))
@@ -45,8 +47,25 @@ def assign_author_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read(AUTHOR.name).withColumn("is_new", F.col("id_autor") > highest)
 
 
+def extend_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star, append the feed's new articles under lasting keys, and sum both loads."""
+    tables = Tables(spark, data_dir)
+    articles, dictionary = tables.for_text_work(), tables.dictionary()
+    firsts = first_per_key(tables.read("article_feed"), ["id"], "delivery_no")
+    arrivals = firsts.join(tables.read("articles"), "id", "anti")
+    target = ParquetStore(spark, new_folder(spark, "star"))
+    save_star(build_star(bylines(dictionary.classify(articles))), target)
+    save_star(build_star(bylines(dictionary.classify(arrivals))), target, keep_keys=True)
+    return (
+        read_star(target)
+        .named_fact()
+        .groupBy(*KEYS, *GRAIN)
+        .agg(F.expr("sum(cantidad_noticias_autor) AS byline_count"), F.expr("count(*) AS loads"))
+    )
+
+
 def merge_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the stored fact counts up to date with the feed; return the inserts, updates and deletes."""
+    """Apply the feed to the stored fact counts and return the inserts, updates and deletes."""
     tables = Tables(spark, data_dir)
     dictionary = tables.dictionary()
     fact = merges.fact_table(spark, new_folder(spark, "fact"))
@@ -86,7 +105,7 @@ def article_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_activity_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rerun the bylines per site on the versions that were valid when the feed's first load began."""
+    """Count the bylines per site as they stood when the feed's first load began."""
     tables = Tables(spark, data_dir)
     feed = tables.read("article_feed")
     began = literal(feed.selectExpr("min(fetched_at)").first()[0], "timestamp_ntz")

@@ -1,6 +1,6 @@
 """What the queries in ``changes`` return, in DuckDB's SQL."""
 
-from newsloom.plans.shared_sql import bylines, current, fact_counts, utc
+from newsloom.plans.shared_sql import bylines, classified, current, fact_counts, utc
 
 _ALL_ROWS = "(SELECT * FROM articles UNION ALL BY NAME SELECT * FROM article_feed)"
 
@@ -34,6 +34,25 @@ SELECT (SELECT coalesce(max(id_autor), 0) FROM author_keys)
 FROM (SELECT author_name FROM {bylines()} EXCEPT SELECT author_name FROM author_keys)
 """
 
+EXTEND_STAR_SCHEMA = f"""
+WITH loaded AS (
+    SELECT *, delivery_no IS NOT NULL AS is_later FROM {_ALL_ROWS}
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY delivery_no NULLS FIRST) = 1),
+debuts AS (
+    SELECT *, min(is_later) OVER (PARTITION BY author_name) AS new_author,
+        min(is_later) OVER (PARTITION BY news_site) AS new_site,
+        min(is_later) OVER (PARTITION BY category) AS new_category
+    FROM {bylines(classified("loaded"))})
+SELECT id_autor, id_site, id_category, author_name, news_site, category,
+    count(*) AS byline_count, count(DISTINCT is_later) AS loads
+FROM (
+    SELECT *, dense_rank() OVER (ORDER BY new_author, author_name NULLS FIRST) AS id_autor,
+        dense_rank() OVER (ORDER BY new_site, news_site NULLS FIRST) AS id_site,
+        dense_rank() OVER (ORDER BY new_category, category NULLS FIRST) AS id_category
+    FROM debuts)
+WHERE author_name IS NOT NULL AND news_site IS NOT NULL GROUP BY ALL
+"""
+
 MERGE_FACT_CHANGES = f"""
 SELECT author_name, news_site, category, coalesce(earlier.byline_count, 0) AS old_count,
     coalesce(later.byline_count, 0) AS new_count,
@@ -47,7 +66,8 @@ WHERE old_count != new_count
 REFRESH_HISTORY_YEARS = f"""
 WITH latest AS {current(_ALL_ROWS)}
 SELECT year({utc("published_at")}) AS year, count(*) FILTER (NOT is_after) AS rows_before,
-    count(*) FILTER (is_after) AS rows_after, count(DISTINCT id) FILTER (is_after) AS articles_after,
+    count(*) FILTER (is_after) AS rows_after,
+    count(DISTINCT id) FILTER (is_after) AS articles_after,
     bool_or(id IN (SELECT id FROM latest WHERE delivery_no IS NOT NULL)) AS rewritten
 FROM (
     SELECT id, published_at, false AS is_after FROM {bylines()}
@@ -73,12 +93,14 @@ WITH seen AS (
 compared AS (
     SELECT *, (
         SELECT max(updated) FROM seen other
-        WHERE other.id = kept.id AND (other.load_no IS NULL OR other.load_no < kept.load_no)) AS known
+        WHERE other.id = kept.id AND (other.load_no IS NULL OR other.load_no < kept.load_no)
+    ) AS known
     FROM seen kept WHERE load_no IS NOT NULL)
 SELECT load_no::bigint AS load_no, delivered_rows, count(*) AS unique_ids,
     count(*) FILTER (known IS NULL) AS new_ids, count(*) FILTER (updated > known) AS revised,
     count(*) FILTER (updated < known) AS stale, count(*) FILTER (updated = known) AS same_time,
-    count(*) FILTER (known IS NULL AND {utc("published_at")} + INTERVAL 30 DAY < fetched_at) AS late_new
+    count(*) FILTER (
+        known IS NULL AND {utc("published_at")} + INTERVAL 30 DAY < fetched_at) AS late_new
 FROM compared
 JOIN (SELECT load_no, count(*) AS delivered_rows FROM article_feed GROUP BY load_no) USING (load_no)
 GROUP BY ALL

@@ -1,7 +1,5 @@
 """From the web service to the landing folder and its catalog table."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.functions.columns import length_of
@@ -11,7 +9,7 @@ from newsloom.operators import audits
 from newsloom.sinks.landing import append_lines, quarantine
 from newsloom.sources import crawler
 from newsloom.sources.catalog import read_table
-from newsloom.sources.landing import decode_lines, read_lines, register_lines
+from newsloom.sources.landing import decode_lines, read_lines, register_landing
 from newsloom.sources.pages import fields, parse_pages, records, slice_listing
 from newsloom.sources.recorded import replay_extract
 from newsloom.sources.service import windows_over
@@ -19,8 +17,6 @@ from newsloom.sources.tables import Tables
 from newsloom.streaming.landing import BookmarkedReader
 from newsloom.workspace import new_folder
 
-log = logging.getLogger(__name__)
-
 _TEXTS = ("title", "summary", "news_site", "published_at", "updated_at")
 _AUTHOR_COUNT = f"{length_of('authors')} AS author_count"
 
@@ -28,9 +24,7 @@ _AUTHOR_COUNT = f"{length_of('authors')} AS author_count"
 def paged_source_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all collections window by window, with retries, from the recorded responses."""
     extract = replay_extract(Tables(spark, data_dir).read("api_pages"))
-    if extract.failed_count:
-        examples = extract.failed_windows().select("endpoint", "page_offset", "page_limit").take(10)
-        log.warning("%d windows failed, among them %s", extract.failed_count, list(map(tuple, examples)))
+    extract.report_failures()
     return extract.listing().select(
         "endpoint", "page_no", "listing_position", "attempts", "id", "title"
     )
@@ -56,7 +50,8 @@ def refetch_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each repeated record its copies, its versions and whether a newer one is dropped."""
     found = records(parse_pages(Tables(spark, data_dir).for_text_work("api_pages")))
-    return audits.duplicate_records(found.selectExpr("*", *fields("title", "summary", "updated_at")))
+    decoded = found.selectExpr("*", *fields("title", "summary", "updated_at"))
+    return audits.duplicate_records(decoded)
 
 
 def land_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,18 +74,17 @@ def land_all_collections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_landing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the fields of the landed files and register or refresh ``crawled_landing`` over them."""
+    """Infer the landed files' fields and register or refresh ``crawled_landing`` over them."""
     return crawler.crawl(spark, _landed_files(spark, data_dir), "crawled_landing")
 
 
 def read_landing_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the landed files through the catalog and quarantine lines that are no articles."""
-    register_lines(spark, "landed_lines", _landed_files(spark, data_dir))
-    decoded = decode_lines(read_table(spark, "landed_lines"))
+    register_landing(spark, "landed_records", _landed_files(spark, data_dir))
+    decoded = read_table(spark, "landed_records")
     quarantine(decoded, new_folder(spark, "quarantine"))
-    accepted = (
-        f"if(status = 'ok', {name}, NULL) AS {name}" for name in ("id", *_TEXTS, "type", "author_count")
-    )
+    shown = ("id", *_TEXTS, "type", "author_count")
+    accepted = (f"if(status = 'ok', {name}, NULL) AS {name}" for name in shown)
     return decoded.selectExpr("*", _AUTHOR_COUNT).selectExpr("load_no", "status", *accepted)
 
 

@@ -20,7 +20,8 @@ _YIELDED_PAGES = f"""(
         FROM {PAGES}
         WINDOW so_far AS (PARTITION BY endpoint, page_offset, page_limit ORDER BY page_no))
     WHERE results IS NOT NULL AND tries <= 3
-    QUALIFY row_number() OVER (PARTITION BY endpoint, page_offset, page_limit ORDER BY page_no) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY endpoint, page_offset, page_limit ORDER BY page_no) = 1)"""
 
 PAGED_SOURCE_READ = f"""
 SELECT endpoint, page_no, page_offset + place AS listing_position, attempts, id,
@@ -99,7 +100,8 @@ paths AS (
     SELECT field_path, min(ancestors) AS ancestors,
         count(DISTINCT line_no) FILTER (kind IS NOT NULL) AS lines_filled,
         CASE WHEN min(kind) = max(kind) THEN replace(min(kind), 'varchar', 'string')
-             WHEN bool_and(kind IN ('bigint', 'double')) THEN 'double' ELSE 'string' END AS data_type
+             WHEN bool_and(kind IN ('bigint', 'double')) THEN 'double'
+             ELSE 'string' END AS data_type
     FROM kinds GROUP BY field_path)
 SELECT field_path, data_type, lines_filled FROM paths p
 WHERE NOT EXISTS (

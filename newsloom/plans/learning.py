@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsloom.functions.text import NOTHING_FOUND
 from newsloom.models import pretrained, topics
@@ -37,7 +38,9 @@ def learn_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         accuracy = classifier.accuracy(articles.where(f"{IS_LABELLED} AND holdout"))
         log.info("Category classifier on the holdout articles: accuracy %s", accuracy)
         predicted = classifier.predict(articles)
-    return predicted.selectExpr("id", "predicted_category", "confidence", f"{IN_TRAINING} AS in_training")
+    return predicted.selectExpr(
+        "id", "predicted_category", "confidence", f"{IN_TRAINING} AS in_training"
+    )
 
 
 def learn_entity_recognizer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,11 +77,12 @@ def pretrained_model_enrichment(spark: SparkSession, data_dir: str) -> DataFrame
     else:
         log.warning("%s is not installed; training a tagger in its place", pretrained.DEFAULT_MODEL)
         name, annotator = "trained_tagger", _trained_tagger(tables, NAME_TAGS + KEYWORD_TAGS)
-    return _annotations(tables, annotator).selectExpr("id", *ANNOTATION_COLUMNS, f"'{name}' AS model")
+    annotated = _annotations(tables, annotator)
+    return annotated.selectExpr("id", *ANNOTATION_COLUMNS, f"'{name}' AS model")
 
 
 def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn eleven topics without labels, save their word weights, and set the editors' labels beside."""
+    """Learn eleven topics without labels, save their word weights, and add the editors' labels."""
     tables = Tables(spark, data_dir)
     assigned = topics.assign_topics(tables.for_text_work(), tables.lexicon())
     saved = ParquetStore(spark, new_folder(spark, "model"))
@@ -92,7 +96,8 @@ def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_articles_into_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group articles that share their rarest names and keywords within days into stories."""
     tables = Tables(spark, data_dir)
-    return stories.group_stories(timed(tables.for_text_work()), tables.gazetteer(), tables.lexicon())
+    articles = timed(tables.for_text_work())
+    return stories.group_stories(articles, tables.gazetteer(), tables.lexicon())
 
 
 def story_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +107,7 @@ def story_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _annotated(tables: Tables) -> DataFrame:
-    return with_labels(tables.for_text_work(), tables.read("summary_annotations"))
+    return with_labels(tables.read("articles"), tables.read("summary_annotations"))
 
 
 def _trained_tagger(tables: Tables, tags: Sequence[str]) -> TokenTagger | None:
@@ -113,5 +118,5 @@ def _trained_tagger(tables: Tables, tags: Sequence[str]) -> TokenTagger | None:
 def _annotations(tables: Tables, annotator: Annotator | None) -> DataFrame:
     articles = tables.for_text_work().select("id", "summary")
     if annotator is None:
-        return articles.selectExpr("*", *(f"'{NOTHING_FOUND}' AS {name}" for name in ANNOTATION_COLUMNS))
+        return articles.withColumns(dict.fromkeys(ANNOTATION_COLUMNS, F.lit(NOTHING_FOUND)))
     return annotator.annotate(articles)

@@ -31,7 +31,8 @@ CATEGORY_TREND_CHANGE = f"""
 WITH counts AS {_MONTHLY_COUNTS},
 grid AS (
     SELECT category, unnest((
-        SELECT generate_series(min(month), max(month), INTERVAL 1 MONTH) FROM counts))::date AS month
+        SELECT generate_series(min(month), max(month), INTERVAL 1 MONTH) FROM counts
+    ))::date AS month
     FROM (SELECT DISTINCT category FROM counts))
 SELECT category, month, coalesce(articles, 0) AS article_count,
     article_count - lag(article_count, 1) OVER series AS month_change,
@@ -133,8 +134,8 @@ GROUP BY author_name
 AUTHOR_NAME_VARIANTS = rf"""
 WITH spellings AS (
     SELECT author_name, trim(regexp_replace(
-            lower(nfc_normalize(author_name)), '[\p{{Z}}\t-\r\x{{85}}]+', ' ', 'g'), ' ') AS normal_name,
-        count(*) AS article_count
+            lower(nfc_normalize(author_name)), '[\p{{Z}}\t-\r\x{{85}}]+', ' ', 'g'), ' '
+        ) AS normal_name, count(*) AS article_count
     FROM {_CREDITS} GROUP BY author_name)
 SELECT *, first(author_name) OVER (
     PARTITION BY normal_name ORDER BY article_count DESC, author_name) AS preferred_name

@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL that several statements share. They state each rule as plainly as possible."""
+"""Pieces of DuckDB SQL that several statements share. They state each rule plainly."""
 
 
 def tokens(text: str) -> str:
@@ -10,7 +10,8 @@ def utc(text: str) -> str:
     """An ISO-8601 text as a UTC timestamp, null if invalid."""
     wall = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
     return rf"""CASE
-        WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d|{wall}') THEN try_cast({text} AS timestamp)
+        WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d|{wall}')
+            THEN try_cast({text} AS timestamp)
         WHEN regexp_full_match({text}, '{wall}(Z|[+-]\d\d(:?\d\d)?)')
             THEN make_timestamp(epoch_us(try_cast({text} AS timestamptz))) END"""
 
@@ -39,7 +40,7 @@ def texts(record: str, *names: str) -> str:
 
 
 def words(source: str = "articles") -> str:
-    """Every ``token`` of every distinct ``summary``, with its ``pos`` from 1 and lower-case ``word``."""
+    """Each distinct ``summary`` with every ``token``, its ``pos`` and its lower-case ``word``."""
     return f"""(
         SELECT *, lower(token) AS word FROM (
             SELECT summary, unnest(split) AS token, generate_subscripts(split, 1) AS pos
@@ -56,7 +57,8 @@ def classified(source: str = "articles", dictionary: str = "category_keywords")
     return f"""(
         SELECT a.*, {utc("a.published_at")} AS published, coalesce(best.score, 0) AS score,
             CASE WHEN coalesce(a.summary, '') = '' THEN '' ELSE coalesce(
-                best.category, (SELECT arg_min(category, entry_no) FROM {dictionary})) END AS category
+                best.category, (SELECT arg_min(category, entry_no) FROM {dictionary}))
+            END AS category
         FROM {source} a LEFT JOIN (
             SELECT summary, category, count(*) AS score
             FROM {words(source)} JOIN {places(dictionary)} ON contains(word, lower(keyword))
@@ -93,7 +95,8 @@ IS_KEYWORD = "word IN (SELECT word FROM lexicon WHERE pos IN ('NOUN', 'ADJ'))"
 # The articles with each of their distinct lower-case keywords.
 KEYWORDS = f"""(
     SELECT * FROM articles
-    JOIN (SELECT DISTINCT summary, word AS keyword FROM {words()} WHERE {IS_KEYWORD}) USING (summary))"""
+    JOIN (SELECT DISTINCT summary, word AS keyword FROM {words()} WHERE {IS_KEYWORD})
+        USING (summary))"""
 
 
 def enriched(source: str = "articles") -> str:
@@ -141,7 +144,7 @@ PAGES = f"""(
 
 
 def elements(pages: str = PAGES) -> str:
-    """Every ``record`` of the pages with its ``place`` from 0 and its ``id``, if that is an integer."""
+    """Every ``record`` of the pages with its ``place`` from 0 and its integer ``id``, if any."""
     return f"""(
         SELECT *, {integer_id("record")} AS id FROM (
             SELECT * EXCLUDE (results), unnest(results) AS record,

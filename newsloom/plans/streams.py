@@ -39,9 +39,8 @@ def stream_enrich_history(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     history = DeliveryHistory(spark, new_folder(spark, "history"), tables.enricher())
     _replay_feed(tables, history.writer)
-    return history.read().select(
-        "delivery_no", "author_position", "id", "author_name", "year", *ANNOTATION_COLUMNS, "category"
-    )
+    byline = ("delivery_no", "author_position", "id", "author_name", "year")
+    return history.read().select(*byline, *ANNOTATION_COLUMNS, "category")
 
 
 def stream_topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +54,9 @@ def stream_topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_source_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each site's output over sliding seven-day windows."""
+    tables = Tables(spark, data_dir)
     table = counts.activity_table(spark, new_folder(spark, "activity"))
-    _replay_feed(Tables(spark, data_dir), lambda feed: counts.mirror(counts.sliding_activity(feed), table))
+    _replay_feed(tables, lambda feed: counts.mirror(counts.sliding_activity(feed), table))
     return table.read()
 
 

@@ -30,7 +30,9 @@ FROM {classified("article_feed")} WHERE published IS NOT NULL GROUP BY ALL
 STREAM_SOURCE_ACTIVITY = f"""
 SELECT window_start, news_site, count(DISTINCT id) AS article_count,
     count(DISTINCT delivery_no) AS delivery_count
-FROM (SELECT *, ({utc("published_at")})::date - unnest(range(7))::int AS window_start FROM article_feed)
+FROM (
+    SELECT *, ({utc("published_at")})::date - unnest(range(7))::int AS window_start
+    FROM article_feed)
 WHERE window_start IS NOT NULL AND news_site IS NOT NULL GROUP BY ALL
 """
 

@@ -52,13 +52,16 @@ def dictionary_vs_editors(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_category_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose ten new keywords per category from the articles that editors put in it."""
     tables = Tables(spark, data_dir)
-    return dictionary_care.suggest_keywords(_labelled(tables), tables.lexicon(), tables.dictionary())
+    return dictionary_care.suggest_keywords(
+        _labelled(tables), tables.lexicon(), tables.dictionary()
+    )
 
 
 def spread_editor_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread the editors' categories to other articles through the entities they share."""
     tables = Tables(spark, data_dir)
-    return spread_categories(tables.for_text_work(), tables.read("article_labels"), tables.gazetteer())
+    labels = tables.read("article_labels")
+    return spread_categories(tables.for_text_work(), labels, tables.gazetteer())
 
 
 def extract_entity_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +103,9 @@ def textrank_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_text_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a Python model with several outputs, here the token statistics, over every summary."""
     texts = Tables(spark, data_dir).for_text_work().select("id", "summary")
-    applied = with_model_outputs(texts, token_stats.load, token_stats.SCHEMA, token_stats.WHEN_EMPTY)
-    return applied.drop("summary")
+    return with_model_outputs(
+        texts, token_stats.load, token_stats.SCHEMA, token_stats.WHEN_EMPTY
+    ).drop("summary")
 
 
 def _labelled(tables: Tables) -> DataFrame:

@@ -14,7 +14,8 @@ from newsloom.plans.shared_sql import (
 _ARTICLE_WORDS = f"(SELECT * FROM articles JOIN {words()} USING (summary))"
 
 _LABELS = """(
-    SELECT article_id AS id, editor_category FROM article_labels WHERE editor_category IS NOT NULL)"""
+    SELECT article_id AS id, editor_category FROM article_labels
+    WHERE editor_category IS NOT NULL)"""
 
 CLASSIFY_ARTICLES = f"SELECT id, category, score FROM {classified()}"
 
@@ -38,14 +39,15 @@ hits AS (
 best AS (
     SELECT summary, first(category ORDER BY hits DESC, place) AS category, max(hits) AS score,
         first(category ORDER BY word_hits DESC, place) FILTER (word_hits > 0) AS word_category
-    FROM (SELECT summary, category, place, count(*) AS hits, count(*) FILTER (length = 1) AS word_hits
-          FROM hits GROUP BY ALL)
+    FROM (
+        SELECT summary, category, place, count(*) AS hits, count(*) FILTER (length = 1) AS word_hits
+        FROM hits GROUP BY ALL)
     GROUP BY summary)
 SELECT id, coalesce(category, fallback) AS category, coalesce(score, 0) AS score,
     coalesce(word_category, fallback) AS word_category
 FROM (
-    SELECT *, CASE WHEN summary != '' THEN (SELECT arg_min(category, entry_no) FROM category_keywords)
-        ELSE '' END AS fallback
+    SELECT *, CASE WHEN summary != ''
+        THEN (SELECT arg_min(category, entry_no) FROM category_keywords) ELSE '' END AS fallback
     FROM articles)
 LEFT JOIN best USING (summary)
 """
@@ -82,14 +84,16 @@ GROUP BY name
 SUGGEST_CATEGORY_KEYWORDS = f"""
 WITH sized AS (SELECT *, count(*) OVER (PARTITION BY editor_category) AS size
                FROM {_LABELS} SEMI JOIN articles USING (id)),
-pairs AS (SELECT *, count(*) OVER (PARTITION BY keyword) AS reach FROM {KEYWORDS} JOIN sized USING (id)),
+pairs AS (
+    SELECT *, count(*) OVER (PARTITION BY keyword) AS reach FROM {KEYWORDS} JOIN sized USING (id)),
 scored AS (
     SELECT editor_category AS category, keyword, count(*) AS article_count,
         count(*) / (size + reach - count(*)) AS score
     FROM pairs WHERE NOT EXISTS (
         SELECT 1 FROM category_keywords known WHERE contains(pairs.keyword, lower(known.keyword)))
     GROUP BY editor_category, keyword, size, reach HAVING count(*) >= 2)
-SELECT category, row_number() OVER (PARTITION BY category ORDER BY score DESC, keyword) AS keyword_rank,
+SELECT category,
+    row_number() OVER (PARTITION BY category ORDER BY score DESC, keyword) AS keyword_rank,
     keyword, article_count, score
 FROM scored QUALIFY keyword_rank <= 10
 """

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from newsloom.jobs.warehouse import Targets, read_star, run_flow, run_warehouse, save_star
 from newsloom.operators import audits, sites, star
 from newsloom.operators.bylines import author_bridge, bylines
+from newsloom.schemas import ARTICLE
 from newsloom.sinks.history import History
 from newsloom.sinks.stores import JdbcStore, ParquetStore
-from newsloom.schemas import ARTICLE
 from newsloom.sources.catalog import register_table
 from newsloom.sources.tables import Tables
 from newsloom.workspace import new_folder
@@ -38,7 +38,7 @@ def write_year_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_year_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each site's latest year with the one before, reading only these two of the history."""
+    """Compare each site's latest year with the one before, reading no other of the history."""
     rows = bylines(Tables(spark, data_dir).read("articles"))
     history = History.write(rows, new_folder(spark, "history"))
     return sites.year_on_year(history.read(), history.latest_year())
@@ -107,7 +107,7 @@ def landing_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_loss_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per year where articles are multiplied by their authors or lost on the way to the fact."""
+    """Show per year where articles are multiplied by their authors or lost before the fact."""
     return audits.reconcile_rows(Tables(spark, data_dir).read("articles"))
 
 

@@ -1,7 +1,15 @@
 """What the queries in ``warehouse`` return, in DuckDB's SQL."""
 
 from newsloom.plans import reports_sql
-from newsloom.plans.shared_sql import bylines, classified, enriched, first_records, texts, tokens, utc
+from newsloom.plans.shared_sql import (
+    bylines,
+    classified,
+    enriched,
+    first_records,
+    texts,
+    tokens,
+    utc,
+)
 
 
 def _named_fact(source: str) -> str:
@@ -81,7 +89,8 @@ FROM articles LEFT JOIN (SELECT id, author_position, author_name FROM {bylines()
 
 RUN_WAREHOUSE_JOB = f"""
 SELECT output_name, row_count, byline_total::bigint AS byline_total FROM (
-    SELECT 'history' AS output_name, count(*) AS row_count, count(*) AS byline_total FROM {bylines()}
+    SELECT 'history' AS output_name, count(*) AS row_count, count(*) AS byline_total
+        FROM {bylines()}
     UNION ALL SELECT dimension, count(member_key), NULL
         FROM (SELECT unnest(['autor', 'site', 'category']) AS dimension)
         LEFT JOIN ({BUILD_DIMENSIONS}) USING (dimension) GROUP BY dimension
@@ -112,7 +121,7 @@ SELECT news_site, count(*) AS article_count,
     count(*) FILTER (len({tokens("summary")}) = 0) AS no_text,
     count(*) FILTER (authors IS NULL OR len(authors) = 0) AS no_authors,
     count(*) FILTER (id IN (
-        SELECT id FROM {bylines()} WHERE author_name IS NULL OR author_name = '')) AS nameless_author,
+        SELECT id FROM {bylines()} WHERE coalesce(author_name, '') = '')) AS nameless_author,
     count(*) FILTER (id IN (
         SELECT id FROM {bylines()} WHERE author_name != ''
         GROUP BY id, author_name HAVING count(*) > 1)) AS repeated_author,

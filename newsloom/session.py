@@ -21,8 +21,12 @@ _DEFAULTS = {
 def build_session(
     app_name: str, master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without ``master`` the one from spark-submit applies."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(options or {}))
+    """Start or reuse a session. Without ``master`` the one from spark-submit applies.
+
+    Spark's web page stays off unless ``options`` turn it on.
+    """
+    settings = {"spark.ui.enabled": "false", **(options or {})}
+    builder = SparkSession.builder.appName(app_name).config(map=settings)
     spark = (builder.master(master) if master else builder).getOrCreate()
     given: SparkConf = spark.sparkContext.getConf()
     for key, value in _DEFAULTS.items():

@@ -20,8 +20,8 @@ class Limit:
 # Largest measured, uncompressed size of a table that is broadcast.
 BROADCAST_BYTES = Limit("spark.newsloom.broadcastBytes", 64 << 20)
 
-# Largest word list that is compiled into expressions; longer ones are joined.
-INLINE_ENTRIES = Limit("spark.newsloom.inlineEntries", 50_000)
+# Longest word list that is sent to every task; longer ones are joined.
+BROADCAST_ENTRIES = Limit("spark.newsloom.broadcastEntries", 250_000)
 
 # A join key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.newsloom.hotKeyRows", 500_000)

@@ -1,6 +1,7 @@
 """The history: bylines as Parquet, one folder per year of publication."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ class History:
     schema: StructType
 
     @classmethod
-    def write(cls, rows: DataFrame, folder: str) -> "History":
+    def write(cls, rows: DataFrame, folder: str) -> Self:
         """Store ``rows`` in place of everything in ``folder``, other years included."""
         history = dated(rows)
         writer = history.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -44,7 +45,7 @@ class History:
         return cls(rows.sparkSession, folder, history.schema)
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "History":
+    def open(cls, spark: SparkSession, folder: str) -> Self:
         """Open a history that an earlier run wrote."""
         rows = spark.read.parquet(folder).withColumn("year", F.expr("bigint(year)"))
         return cls(spark, folder, rows.schema)
@@ -55,7 +56,8 @@ class History:
 
     def latest_year(self) -> int | None:
         """The highest year with rows, found without reading any earlier year."""
-        names = (name.removeprefix("year=") for name in filesystem.children(self.spark, self.folder))
+        folders = filesystem.children(self.spark, self.folder)
+        names = (folder.removeprefix("year=") for folder in folders)
         years = sorted((int(name) for name in names if name.lstrip("-").isdigit()), reverse=True)
         rows = self.read()
         return next((year for year in years if not rows.where(f"year = {year}").isEmpty()), None)
@@ -71,7 +73,8 @@ class History:
         outgoing = lookup(self.read(), changed.frame, ["id"], "semi", changed.size)
         touched = _years(outgoing.select("year").unionByName(incoming.select("year")))
 
-        staying = lookup(self.read().where(in_years(touched)), changed.frame, ["id"], "anti", changed.size)
+        stored = self.read().where(in_years(touched))
+        staying = lookup(stored, changed.frame, ["id"], "anti", changed.size)
         content = staying.unionByName(incoming)
         emptied = touched - _years(content)
         writer = content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -20,7 +20,7 @@ _MARKER = re.compile(r"(snapshot|changes)-(\d+)")
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table in ``folder`` with one row per value of its never-null ``keys``. One writer at a time."""
+    """A table in ``folder`` with one row per value of its never-null ``keys``, and one writer."""
 
     spark: SparkSession
     folder: str
@@ -43,7 +43,9 @@ class KeyedTable:
         unchanged = rows.join(changes, list(self.keys), "anti").select(*rows.columns)
         return unchanged.unionByName(latest.where("NOT deleted").select(*rows.columns))
 
-    def apply(self, changes: DataFrame, deleted: str = "false", commit_no: int | None = None) -> None:
+    def apply(
+        self, changes: DataFrame, deleted: str = "false", commit_no: int | None = None
+    ) -> None:
         """Upsert ``changes``, one row per key, or delete those that satisfy ``deleted``.
 
         A stream passes its batch number as ``commit_no``, so that a replayed

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.functions.columns import literal
 from newsloom.functions.json_values import kind_of, members
 from newsloom.operators.joins import lookup
 from newsloom.sources.catalog import register_table
@@ -18,7 +19,14 @@ from newsloom.workspace import store
 # More paths than this mean that member names are data; no usable table can declare them.
 MAX_TABLE_PATHS = 10_000
 
-_TYPES = {bool: "boolean", int: "bigint", float: "double", str: "string", list: "array", dict: "struct"}
+_TYPES = {
+    bool: "boolean",
+    int: "bigint",
+    float: "double",
+    str: "string",
+    list: "array",
+    dict: "struct",
+}
 _PATHS = "array<struct<field_path: string, ancestors: array<string>, kinds: array<string>>>"
 
 
@@ -28,17 +36,8 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     ``data_type`` follows from all the path's non-null values; integers mixed
     with other numbers are 'double', and any other mix is 'string' and hides the
     paths below it. ``lines_filled`` counts the lines with a non-null value.
-
-    Spark first reduces the lines to their distinct shapes, so that Python walks
-    only one example of each.
     """
-    shapes = (
-        parse_lines(lines)
-        .where("record IS NOT NULL")
-        .groupBy(F.schema_of_variant("record"))
-        .agg(F.expr("min(line) AS example"), F.expr("count(*) AS line_count"))
-    )
-    paths = shapes.select("line_count", F.inline(F.arrow_udf(_paths_of, _PATHS)("example")))
+    paths = _shapes(lines).select("line_count", F.inline(F.arrow_udf(_paths_of, _PATHS)("line")))
     typed = store(
         paths.selectExpr("*", "posexplode_outer(kinds) AS (pos, kind)")
         .groupBy("field_path")
@@ -80,23 +79,22 @@ def crawl(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def schema_drift(lines: DataFrame) -> DataFrame:
     """List the top-level fields that are 'added', 'removed' or 'retyped' from load to load."""
     kinds = store(
-        parse_lines(lines)
-        .where("record IS NOT NULL")
+        parse_lines(_shapes(lines, "load_no"))
         .selectExpr("bigint(load_no)", f"explode_outer({members('record')}) AS (field_name, value)")
-        .selectExpr("load_no", "field_name", f"{kind_of('value')} AS kind")
-        .distinct()
         .groupBy("load_no", "field_name")
-        .agg(F.expr("array_join(sort_array(collect_list(kind)), ',') AS kinds"))
-    ).frame
-    successions = kinds.selectExpr("sort_array(collect_set(load_no)) AS loads").selectExpr(
-        "inline(transform(loads, (load_no, i) -> (load_no, get(loads, i + 1)))) AS (load_no, next_no)"
+        .agg(F.expr(f"array_join(sort_array(collect_set({kind_of('value')})), ',') AS kinds")),
+        loads=F.expr("to_json(sort_array(collect_set(load_no)))"),
     )
-    named = kinds.where("field_name IS NOT NULL")
-    before = named.join(successions.where("next_no IS NOT NULL"), "load_no").selectExpr(
-        "next_no AS load_no", "field_name", "kinds AS old_kinds"
+    loads = literal(json.loads(kinds.totals["loads"]), "array<bigint>")
+    named = kinds.frame.where("field_name IS NOT NULL")
+    before = named.selectExpr(
+        f"get({loads}, int(array_position({loads}, load_no))) AS load_no",
+        "field_name",
+        "kinds AS old_kinds",
     )
     return (
-        before.join(named.withColumnRenamed("kinds", "new_kinds"), ["load_no", "field_name"], "full")
+        before.where("load_no IS NOT NULL")
+        .join(named.withColumnRenamed("kinds", "new_kinds"), ["load_no", "field_name"], "full")
         .where("NOT old_kinds <=> new_kinds")
         .selectExpr(
             "load_no",
@@ -109,6 +107,19 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     )
 
 
+def _shapes(lines: DataFrame, *keys: str) -> DataFrame:
+    """One example ``line`` and the ``line_count`` of all objects with equal fields and types.
+
+    Only the examples then have to be taken apart.
+    """
+    return (
+        parse_lines(lines)
+        .where("record IS NOT NULL")
+        .groupBy(*keys, F.expr("schema_of_variant(record) AS shape"))
+        .agg(F.expr("min(line) AS line"), F.expr("count(*) AS line_count"))
+    )
+
+
 def _paths_of(examples: pa.Array) -> pa.Array:
     texts = pa.list_(pa.string())
     path = pa.struct({"field_path": pa.string(), "ancestors": texts, "kinds": texts})
@@ -119,7 +130,8 @@ def _paths(record: dict) -> list[dict]:
     found: dict[str, dict] = {}
     for name, member_value in record.items():
         for (*ancestors, path), value in _walk([name], member_value):
-            entry = found.setdefault(path, {"field_path": path, "ancestors": ancestors, "kinds": []})
+            blank = {"field_path": path, "ancestors": ancestors, "kinds": []}
+            entry = found.setdefault(path, blank)
             if value is not None and _TYPES[type(value)] not in entry["kinds"]:
                 entry["kinds"].append(_TYPES[type(value)])
     return list(found.values())

@@ -6,7 +6,7 @@ from newsloom import filesystem
 from newsloom.functions.columns import once
 from newsloom.functions.json_values import member, parse_object
 from newsloom.schemas import RECORD_FIELDS
-from newsloom.sources.catalog import register_table
+from newsloom.sources.catalog import read_table, register_table
 
 # Without this a carriage return inside a line would end it.
 LINE_OPTIONS = {"lineSep": "\n"}
@@ -28,11 +28,16 @@ def read_lines(spark: SparkSession, *folders: str) -> DataFrame:
     return reader.text(present)
 
 
-def register_lines(spark: SparkSession, name: str, folder: str) -> None:
-    """Register a landing with one folder per load as a table of ``line`` and ``load_no``."""
-    register_table(
-        spark, name, folder, "text", "line string, load_no bigint", ["load_no"], LINE_OPTIONS
-    )
+def register_landing(spark: SparkSession, name: str, folder: str) -> None:
+    """Register a landing with one folder per load under the declared record schema.
+
+    Spark's JSON reader would take a list or a line with trailing text for
+    records. So the table ``<name>_lines`` holds the raw lines, and ``name`` is
+    this session's view that decodes them as ``decode_lines`` describes.
+    """
+    lines, schema = f"{name}_lines", "line string, load_no bigint"
+    register_table(spark, lines, folder, "text", schema, ["load_no"], LINE_OPTIONS)
+    decode_lines(read_table(spark, lines)).createOrReplaceTempView(name)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def elements(parsed: DataFrame) -> DataFrame:
-    """One row per element of ``results``: its zero-based ``place``, the ``record`` and its ``id``."""
+    """One row per element of ``results``: its zero-based ``place``, ``record`` and ``id``."""
     listed = parsed.selectExpr("* EXCEPT (body, results)", "posexplode(results) AS (place, record)")
     return listed.selectExpr("*", *fields("id"))
 

@@ -34,10 +34,11 @@ def _recorded_windows(log: DataFrame, tries: int) -> DataFrame:
         .agg(F.expr(f"count_if({is_limit} AND (page_no > answer_no) IS NOT TRUE) AS limits_so_far"))
     )
     answered = waits.join(log.selectExpr("page_no AS answer_no", "status", "body"), "answer_no")
+    answer = "struct(answer_no, limits_so_far, status, body)"
     return (
         answered.unionByName(waits.where("answer_no IS NULL"), allowMissingColumns=True)
         .groupBy(*_WINDOW)
-        .agg(F.expr("sort_array(collect_list(struct(answer_no, limits_so_far, status, body))) AS answers"))
+        .agg(F.expr(f"sort_array(collect_list({answer})) AS answers"))
     )
 
 

@@ -7,6 +7,7 @@ request is only made when the next answer is asked for.
 
 import http.client
 import json
+import logging
 import time
 import urllib.error
 import urllib.parse
@@ -27,6 +28,13 @@ from newsloom.schemas import PAGE, RECORD_FIELDS
 from newsloom.sources.pages import elements, fields, parse_pages
 from newsloom.workspace import store
 
+log = logging.getLogger(__name__)
+
+ENDPOINTS = ("articles", "blogs", "reports")
+
+# The most records that are asked for in one request.
+FULL_PAGE = 2553
+
 RATE_LIMITED = 429
 
 _OUTCOME = f"{PAGE}, attempts bigint, usable boolean"
@@ -48,6 +56,10 @@ _ARROW_OUTCOME = pa.schema(
 _PAGES_PER_BATCH = 64
 
 
+class IncompleteExtractError(RuntimeError):
+    """Some windows failed on every try."""
+
+
 class Answer(NamedTuple):
     """One response; ``status`` is None after a timeout. ``page_no`` defaults to the window's."""
 
@@ -79,7 +91,7 @@ class HttpFetcher:
 
     def __call__(self, window: Mapping[str, Any]) -> Iterator[Answer]:
         """Repeat the window's request for as long as answers are asked for."""
-        query = urllib.parse.urlencode({"limit": window["page_limit"], "offset": window["page_offset"]})
+        query = f"limit={window['page_limit']:d}&offset={window['page_offset']:d}"
         while True:
             yield self.get(f"{urllib.parse.quote(window['endpoint'])}?{query}")
 
@@ -106,6 +118,19 @@ class Extract:
         """The windows without a usable page; they can be handed to ``fetch_windows`` again."""
         return self.pages.where("NOT usable").drop("body", "usable")
 
+    def report_failures(self, examples: int = 10) -> None:
+        """Log how many windows failed, if any did, and name some of them."""
+        if self.failed_count:
+            windows = self.failed_windows().select("endpoint", "page_offset", "page_limit")
+            named = [tuple(window) for window in windows.take(examples)]
+            log.warning("%d windows failed, among them %s", self.failed_count, named)
+
+    def require_complete(self) -> None:
+        """Raise if any window failed, so that a partial extract never replaces a whole one."""
+        self.report_failures()
+        if self.failed_count:
+            raise IncompleteExtractError(f"{self.failed_count} windows gave no usable page")
+
     def listing(self) -> DataFrame:
         """Every element of the usable pages with its ``listing_position`` and declared fields."""
         declared = (name for name in RECORD_FIELDS if name != "type")
@@ -124,7 +149,7 @@ def fetch_windows(
     policy: RetryPolicy | None = None,
     connections: int | None = None,
 ) -> Extract:
-    """Request every window over at most ``connections`` tasks, by default one per core."""
+    """Request every window, over ``connections`` tasks or else as ``windows`` is partitioned."""
     policy = policy or RetryPolicy()
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,8 +158,7 @@ def fetch_windows(
             outcomes = [_settle(window, fetcher, policy) for window in some]
             yield pa.RecordBatch.from_pylist(outcomes, _ARROW_OUTCOME)
 
-    tasks = connections or windows.sparkSession.sparkContext.defaultParallelism
-    dealt = windows.repartition(tasks, "endpoint", "page_offset")
+    dealt = windows.repartition(connections, "endpoint", "page_offset") if connections else windows
     stored = store(dealt.mapInArrow(fetch, _OUTCOME), failed=F.expr("count_if(NOT usable)"))
     return Extract(stored.frame, stored.totals["failed"])
 
@@ -143,9 +167,9 @@ def fetch_collections(
     spark: SparkSession,
     fetcher: PageFetcher,
     endpoints: Sequence[str],
-    page_limit: int,
+    page_limit: int = FULL_PAGE,
+    connections: int = 8,
     policy: RetryPolicy | None = None,
-    connections: int | None = None,
 ) -> Extract:
     """Read whole collections: each first page tells how many more windows there are."""
     openers = spark.range(1).selectExpr(

@@ -9,6 +9,7 @@ from newsloom.operators.categories import CategoryDictionary
 from newsloom.operators.enrich import Enricher, WordListAnnotator
 from newsloom.operators.entities import COMPANY, PERSON, PLACE, Gazetteer
 from newsloom.operators.keywords import Lexicon
+from newsloom.operators.partitions import spread_if_small
 from newsloom.schemas import INPUT_TABLES
 
 
@@ -28,16 +29,9 @@ class Tables:
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
 
     def for_text_work(self, name: str = "articles") -> DataFrame:
-        """Read a table whose rows are costly to process.
-
-        An input with too few splits to occupy the cores is dealt out to all of
-        them. A large input is never shuffled for this.
-        """
+        """Read a table whose rows are costly to process, so that it occupies all cores."""
         table = self.read(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        if 2 * table.rdd.getNumPartitions() > cores:
-            return table
-        return table.repartition(cores, table.columns[0])
+        return spread_if_small(table, key=table.columns[0])
 
     def dictionary(self, name: str = "category_keywords") -> CategoryDictionary:
         """The category dictionary in use, or another one by name."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from newsloom.functions.columns import literal
 from newsloom.operators.entities import Gazetteer
 from newsloom.operators.joins import lookup
 from newsloom.operators.trends import timed
@@ -34,7 +35,8 @@ class BurstTracker:
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         """The stream that follows ``feed``."""
-        return feed.select("id", "summary", "published_at").writeStream.foreachBatch(self.apply_batch)
+        needed = feed.select("id", "summary", "published_at")
+        return needed.writeStream.foreachBatch(self.apply_batch)
 
     def apply_batch(self, deliveries: DataFrame, batch_no: int) -> None:
         """Add one batch's events; a late one can extend a burst or join two."""
@@ -47,12 +49,12 @@ class BurstTracker:
             absorbed = spans.frame.where("NOT is_new AND start > burst_start").selectExpr(
                 "entity", "start AS burst_start"
             )
-            changed = _counted(spans.frame, events.where(f"batch_no <= {batch_no}"))
+            changed = _counted(spans, events.where(f"batch_no <= {batch_no}"))
             changes = changed.unionByName(absorbed, allowMissingColumns=True)
             self.bursts.apply(changes, "article_count IS NULL", batch_no)
 
     def _merged_spans(self, new_events: DataFrame, batch_no: int) -> Stored:
-        """The new days and the stored bursts that they touch, each with the burst it is now in."""
+        """The new days and the stored bursts they touch, each with the burst it is now in."""
         days = new_events.groupBy("entity", "day").agg(F.min("published"), F.max("published"))
         spans = (
             self.bursts.read(before=batch_no)
@@ -70,17 +72,22 @@ class BurstTracker:
                 f"max(stop) OVER ({whole_burst}) AS burst_end",
                 f"bool_or(is_new) OVER ({whole_burst}) AS is_changed",
             )
-            .where("is_changed")
+            .where("is_changed"),
+            earliest=F.expr("string(date(min(burst_start)))"),
         )
 
 
-def _counted(spans: DataFrame, events: DataFrame) -> DataFrame:
-    """The spans' bursts with their distinct ids. Counts cannot be added up, as an id can recur."""
+def _counted(spans: Stored, events: DataFrame) -> DataFrame:
+    """The spans' bursts with their distinct ids; counts cannot be added up, as an id can recur.
+
+    Files that hold only events from before these bursts are skipped by their statistics.
+    """
     burst = ["entity", "burst_start", "burst_end"]
     days = (
-        spans.select(*burst)
+        spans.frame.select(*burst)
         .distinct()
         .selectExpr("*", "explode(sequence(date(burst_start), date(burst_end))) AS day")
     )
-    inside = lookup(events, days, ["entity", "day"])
+    recent = events.where(f"published >= {literal(spans.totals['earliest'], 'timestamp_ntz')}")
+    inside = lookup(recent, days, ["entity", "day"])
     return inside.groupBy(*burst).agg(F.expr("count(DISTINCT id) AS article_count"))

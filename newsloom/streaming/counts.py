@@ -33,24 +33,42 @@ def daily_topics(feed: DataFrame, dictionary: CategoryDictionary) -> DataFrame:
 
 
 def sliding_activity(feed: DataFrame, days: int = 7) -> DataFrame:
-    """Count each site's distinct ids and deliveries in windows of ``days`` that start every midnight.
+    """Count each site's distinct ids and deliveries in windows of ``days`` from every midnight.
 
     A stream cannot count distinct values. So ids and delivery numbers become
-    rows of their own, lose their repeats, and are then simply counted.
+    rows of their own, lose their repeats, and are then simply counted. An id is
+    remembered per window, since it can move; a delivery is remembered once.
     """
+    windows = f"sequence(day - {days - 1}, day)"
     return (
         timed(feed)
         .where("published IS NOT NULL AND news_site IS NOT NULL")
-        .selectExpr("*", f"explode(sequence(date(published) - {days - 1}, date(published))) AS window_start")
-        .selectExpr("window_start", "news_site", "stack(2, true, id, false, delivery_no) AS (is_id, value)")
+        .selectExpr("*", "date(published) AS day")
+        .selectExpr("*", f"explode(array_append({windows}, NULL)) AS start")
+        .selectExpr(
+            "news_site",
+            "coalesce(start, day) AS day",
+            "start IS NOT NULL AS is_id",
+            "if(start IS NULL, delivery_no, id) AS value",
+        )
         .dropDuplicates()
+        .selectExpr("*", f"explode(if(is_id, array(day), {windows})) AS window_start")
         .groupBy("window_start", "news_site")
-        .agg(F.expr("count_if(is_id) AS article_count"), F.expr("count_if(NOT is_id) AS delivery_count"))
+        .agg(
+            F.expr("count_if(is_id) AS article_count"),
+            F.expr("count_if(NOT is_id) AS delivery_count"),
+        )
     )
 
 
 def mirror(counts: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """The stream that upserts into ``table`` the counts that each batch changed."""
-    return counts.writeStream.outputMode("update").foreachBatch(
-        lambda changed, batch_no: table.apply(changed, commit_no=batch_no)
-    )
+
+    def apply_batch(changed: DataFrame, batch_no: int) -> None:
+        if batch_no > table.last_commit():
+            table.apply(changed, commit_no=batch_no)
+        else:
+            # The table has this batch already, but Spark's state only advances if it is read.
+            changed.write.format("noop").mode("overwrite").save()
+
+    return counts.writeStream.outputMode("update").foreachBatch(apply_batch)

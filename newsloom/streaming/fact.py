@@ -40,7 +40,8 @@ class LiveFact:
         """Apply one batch."""
         with scratch_scope(self.spark):
             known = self._contributions.read(before=batch_no)
-            current = store(self.dictionary.classify(superseding(deliveries, known)).drop("summary"))
+            classified = self.dictionary.classify(superseding(deliveries, known))
+            current = store(classified.drop("summary"))
             replaced = lookup(known, current.frame.select("id"), ["id"], "semi", current.size)
             move_counts(self.fact, replaced, current.frame, batch_no)
             self._contributions.apply(current.frame, commit_no=batch_no)

@@ -22,7 +22,7 @@ _COLUMNS = dict.fromkeys(ENRICHED_COLUMNS, "string") | {
 
 @dataclass(frozen=True)
 class DeliveryHistory:
-    """Enriched bylines of every delivery, exactly once, as Parquet partitioned by batch and year."""
+    """Every delivery's enriched bylines, exactly once, as Parquet by batch and year."""
 
     spark: SparkSession
     folder: str
@@ -40,5 +40,6 @@ class DeliveryHistory:
     def apply_batch(self, deliveries: DataFrame, batch_no: int) -> None:
         """Append one batch of new deliveries. Running it again replaces its own files."""
         with scratch_scope(self.spark):
-            writer = dated(self.enricher.bylines(deliveries)).select(*_COLUMNS).write
-            writer.mode("overwrite").partitionBy("year").parquet(f"{self.folder}/batch_no={batch_no}")
+            rows = dated(self.enricher.bylines(deliveries)).select(*_COLUMNS)
+            writer = rows.write.mode("overwrite").partitionBy("year")
+            writer.parquet(f"{self.folder}/batch_no={batch_no}")

@@ -76,7 +76,8 @@ class BookmarkedReader:
         lines = reader.options(recursiveFileLookup=True, **LINE_OPTIONS).text(self.landing)
         found = decode_lines(lines).where("id IS NOT NULL")
         tagged = found.selectExpr(*RECORD_FIELDS, f"{run_no}L AS run_no")
-        run_available(tagged.writeStream.format("parquet").option("path", self.table_folder), self.bookmark)
+        writer = tagged.writeStream.format("parquet").option("path", self.table_folder)
+        run_available(writer, self.bookmark)
 
     def read(self) -> DataFrame:
         """The stored records."""

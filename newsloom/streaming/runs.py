@@ -14,11 +14,17 @@ MAX_BYTES_PER_BATCH = 16 << 30
 
 def run_available(writer: DataStreamWriter, progress: str) -> None:
     """Start from the progress saved in a folder, process what is there now, and stop."""
-    writer.option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()
+    query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def replay(
-    table: DataFrame, order: str, job: StreamJob, folder: str, arrivals: int = 3, in_order: bool = False
+    table: DataFrame,
+    order: str,
+    job: StreamJob,
+    folder: str,
+    arrivals: int = 3,
+    in_order: bool = False,
 ) -> None:
     """Feed a stored table to a streaming job, for a backfill or a rehearsal.
 
@@ -35,5 +41,6 @@ def replay(
         reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     bounds = sorted({low + (high + 1 - low) * part // arrivals for part in range(arrivals + 1)})
     for first, following in pairwise(bounds):
-        table.where(f"{order} BETWEEN {first} AND {following - 1}").write.mode("append").parquet(inbox)
+        arrival = table.where(f"{order} BETWEEN {first} AND {following - 1}")
+        arrival.write.mode("append").parquet(inbox)
         run_available(job(reader.parquet(inbox)), f"{folder}/progress")

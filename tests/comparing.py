@@ -1,29 +1,34 @@
 """Comparing a DataFrame with expected rows or with the result of DuckDB SQL."""
 
+import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
-import pytest
 from pyspark.sql import DataFrame
 
 from newsloom.schemas import INPUT_TABLES
 
+_SQL_TYPES = {"string": "VARCHAR", "timestamp_ntz": "TIMESTAMP"}
+
 
 def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
     """Compare in any order; only floating-point values may differ, by rounding."""
     actual = sorted(map(tuple, frame.collect()), key=_sort_key)
-    wanted = [tuple(map(_tolerant, row)) for row in sorted(expected, key=_sort_key)]
-    assert actual == wanted
+    wanted = sorted(expected, key=_sort_key)
+    if len(actual) != len(wanted) or not all(map(_are_close, actual, wanted)):
+        assert actual == wanted
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """Compare columns and rows with those of ``sql`` over the tables in ``data_dir``."""
+    """Compare columns, types and rows with those of ``sql`` over the tables in ``data_dir``."""
+    columns = [(name, _SQL_TYPES.get(kind, kind.upper())) for name, kind in frame.dtypes]
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for name in INPUT_TABLES:
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         result = database.execute(sql)
-        assert frame.columns == [column[0] for column in result.description]
+        assert columns == [(name, str(kind)) for name, kind, *_ in result.description]
         assert_rows(frame, result.fetchall())
 
 
@@ -32,9 +37,20 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def data_files(folder: Path) -> dict[Path, int]:
+    """The data files below a folder, each with the time it was last written."""
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("part-*")}
+
+
 def _sort_key(row: tuple) -> list:
-    return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]
+    rounded = (round(value, 6) if isinstance(value, float) else value for value in row)
+    return [(value is None, value) for value in rounded]
 
 
-def _tolerant(value):
-    return pytest.approx(value, rel=1e-9, abs=1e-12) if isinstance(value, float) else value
+def _are_close(row: tuple, other: tuple) -> bool:
+    return all(
+        math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
+        if isinstance(left, float) and right is not None
+        else left == right
+        for left, right in zip(row, other, strict=True)
+    )

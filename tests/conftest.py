@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from newsloom.session import build_session
+from newsloom.sources.tables import Tables
 from tests import odd_tables
 
 
@@ -12,16 +13,19 @@ def spark(tmp_path_factory):
     options = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.default.parallelism": "3",
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "4g",
+        # The jobs are too short to repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.host": "127.0.0.1",
         "spark.driver.bindAddress": "127.0.0.1",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("tests", "local[4]", options)
+    session = build_session("tests", "local[8]", options)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -33,6 +37,11 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def generated_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd_rows() -> dict[str, list[dict]]:
     return odd_tables.build()
@@ -43,23 +52,11 @@ def odd_dir(spark, odd_rows, tmp_path_factory) -> str:
     return odd_tables.write(odd_rows, tmp_path_factory.mktemp("odd"))
 
 
-@pytest.fixture
-def set_conf(spark):
-    """Change session settings for one test."""
-    changed = set()
-
-    def change(key: str, value) -> None:
-        changed.add(key)
-        spark.conf.set(key, str(value))
-
-    yield change
-    for key in changed:
-        spark.conf.unset(key)
+@pytest.fixture(scope="session")
+def odd(spark, odd_dir) -> Tables:
+    return Tables(spark, odd_dir)
 
 
-@pytest.fixture
-def nothing_is_small(set_conf):
-    """Force the plans for large inputs: no broadcast, no inlined word list, salted hot keys."""
-    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
-    set_conf("spark.newsloom.inlineEntries", 0)
-    set_conf("spark.newsloom.hotKeyRows", 2)
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return odd_tables.write({}, tmp_path_factory.mktemp("empty"))
