@@ -26,7 +26,7 @@ def assign_topics(
         .where("size(keywords) > 0")
     )
     if not texts.rows:
-        return texts.frame.selectExpr("*", "1L AS topic_no")
+        return texts.frame.selectExpr("*", "1L AS topic_no").limit(0)
     hashing = HashingTF(inputCol="keywords", outputCol="counts", numFeatures=_HASHED_FEATURES)
     # Counting one text without keywords keeps every weight, and so every vector, above zero.
     blank = articles.sparkSession.range(1).selectExpr("id", "array() AS keywords")

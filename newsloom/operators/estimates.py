@@ -65,8 +65,11 @@ def frequent_keywords(articles: DataFrame, lexicon: Lexicon, support: float = 0.
             F.expr(f"approx_top_k_accumulate(keyword, {counters}) AS sketch"),
             F.expr("count(*) AS pairs"),
         )
-        .selectExpr(
-            f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(pairs) AS total_pairs"
+        # With a key, no input gives no group; Spark fails on combining no sketches.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+            F.expr("sum(pairs) AS total_pairs"),
         )
         .selectExpr(
             f"inline(approx_top_k_estimate(sketch, {reportable})) AS (keyword, approx_articles)",

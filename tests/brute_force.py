@@ -34,7 +34,8 @@ def author_names(article: dict) -> list[str]:
 
 def keywords_by_id(data_dir: str) -> dict[int, list[str]]:
     """Each article's lower-case nouns and adjectives, in order and with repeats."""
-    listed = {row["word"] for row in read_rows(data_dir, "lexicon") if row["pos"] in ("NOUN", "ADJ")}
+    lexicon = read_rows(data_dir, "lexicon")
+    listed = {row["word"] for row in lexicon if row["pos"] in ("NOUN", "ADJ")}
     return {
         row["id"]: [word for word in map(str.lower, tokens(row["summary"])) if word in listed]
         for row in read_rows(data_dir, "articles")

@@ -132,7 +132,7 @@ def odd_stories(odd_dir) -> list[tuple]:
     terms = {number: set(words) for number, words in brute_force.keywords_by_id(odd_dir).items()}
     for number, found in brute_force.matches_by_id(odd_dir).items():
         free_from = 0
-        for start, length, _, entity in sorted(found, key=lambda match: (match[0], -match[1], match)):
+        for start, length, _, entity in sorted(found, key=lambda span: (span[0], -span[1], span)):
             if start >= free_from:
                 terms[number].add(entity)
                 free_from = start + length

@@ -66,7 +66,8 @@ def test_rejected_lines_are_quarantined_with_their_text(spark, tmp_path):
 def test_a_crawl_refreshes_the_table_when_fields_change(spark, tmp_path):
     write_lines(tmp_path / "a.json", {"id": 1, "tags": [{"name": "x"}]})
     crawl(spark, str(tmp_path), "drifting")
-    assert spark.table("drifting").dtypes == [("id", "bigint"), ("tags", "array<struct<name:string>>")]
+    columns = dict(spark.table("drifting").dtypes)
+    assert columns == {"id": "bigint", "tags": "array<struct<name:string>>"}
     write_lines(tmp_path / "b.json", {"id": "two", "odd name": 0.5})
     crawl(spark, str(tmp_path), "drifting")
     assert_rows(spark.table("drifting").select("id", "odd name"), [("1", None), ("two", 0.5)])

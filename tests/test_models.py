@@ -15,6 +15,7 @@ from newsloom.plans import learning
 from tests import brute_force, odd_tables
 from tests.brute_force import read_rows
 from tests.comparing import assert_rows
+from tests.sessions import settings
 
 
 def f1(found: set, marked: set) -> float:
@@ -43,7 +44,8 @@ def assert_proper_spans(rows: list, texts: dict[int, str]) -> None:
 def test_classifier_accuracy_on_holdout(spark, data_root, caplog, scale, accuracy):
     data_dir = str(data_root / scale)
     with caplog.at_level(logging.INFO, "newsloom"):
-        rows = {row.id: row for row in learning.learn_category_classifier(spark, data_dir).collect()}
+        predicted = learning.learn_category_classifier(spark, data_dir)
+    rows = {row.id: row for row in predicted.collect()}
     labels = read_rows(data_dir, "article_labels")
     decided = [label for label in labels if label["editor_category"] is not None]
     hits = [
