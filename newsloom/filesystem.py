@@ -11,6 +11,12 @@ def resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
     file_system, hadoop_path = resolve(spark, path)
@@ -43,10 +49,7 @@ def require_apart(spark: SparkSession, **folders: str) -> None:
     Replacing an outer folder would wipe the inner one, and a reader of the
     outer one would pick up the inner one's files.
     """
-    full = {}
-    for name, path in folders.items():
-        file_system, hadoop_path = resolve(spark, path)
-        full[name] = file_system.makeQualified(hadoop_path).toString().rstrip("/") + "/"
+    full = {name: qualified(spark, path).rstrip("/") + "/" for name, path in folders.items()}
     for inner, inner_path in full.items():
         for outer, outer_path in full.items():
             if inner != outer and inner_path.startswith(outer_path):

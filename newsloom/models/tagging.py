@@ -8,6 +8,7 @@ Training is a Spark ML job over one row per annotated token. Applying the model
 makes no such rows and shuffles nothing: every task scores its own texts.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -42,9 +43,9 @@ _FINDINGS = """
     mentions array<struct<char_start: bigint, char_end: bigint, entity: string, label: string>>,
     keywords array<string>"""
 
-# Hash buckets per feature. The upper end bounds the broadcast weights to 35 MB.
+# Like a vocabulary, the hash buckets per feature grow with the square root of the
+# training text. The upper end bounds the broadcast weights to 35 MB.
 _FEWEST_BUCKETS, _MOST_BUCKETS = 2_000, 65_000
-_BYTES_PER_BUCKET = 256
 
 # Keeps a task's arrays small even when all its texts are long.
 _TEXTS_AT_A_TIME = 2048
@@ -72,7 +73,7 @@ class TokenTagger:
         Without any token to learn from there is no tagger.
         """
         texts = store(annotated.select("id", "summary", "spans"))
-        buckets = min(max(texts.size // _BYTES_PER_BUCKET, _FEWEST_BUCKETS), _MOST_BUCKETS)
+        buckets = min(max(4 * math.isqrt(texts.size), _FEWEST_BUCKETS), _MOST_BUCKETS)
         classes = [_OUTSIDE, _KEYWORD]
         classes += [f"{part}-{tag}" for tag in tags if tag not in KEYWORD_TAGS for part in "BI"]
         label = f"double(array_position({literal(classes, 'array<string>')}, class) - 1) AS label"

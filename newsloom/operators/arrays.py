@@ -12,20 +12,19 @@ TILE_SIDE = 64
 def count_elements(rows: DataFrame, values: str, name: str, keep: list[str]) -> DataFrame:
     """One row per input row and distinct element of ``values``, null included.
 
-    Returns the columns ``keep``, the element as ``name``, its ``occurrences``
-    in the row, and ``is_last``, which is true for one element of each row.
+    Returns the columns ``keep``, the element as ``name`` and its ``occurrences``
+    in the row, which is the length of its run in the sorted array.
     """
-    first_pos = f"coalesce(array_position(_sorted, {name}), 1) - 1"
+    run_starts = """array_remove(
+        transform(_sorted, (value, i) -> if(i > 0 AND value <=> _sorted[i - 1], -1, i)), -1)"""
     return (
-        rows.selectExpr(*keep, f"{once(f'sort_array({values})')} AS _sorted")
-        .selectExpr("*", f"posexplode(_sorted) AS (_pos, {name})")
-        .selectExpr("*", "_pos + 1 = size(_sorted) AS is_last")
-        .where(f"is_last OR NOT {name} <=> get(_sorted, _pos + 1)")
+        rows.selectExpr(*keep, f"sort_array({values}) AS _sorted")
+        .selectExpr("*", f"{once(run_starts)} AS _starts")
+        .selectExpr("*", "posexplode(_starts) AS (_run, _start)")
         .selectExpr(
             *keep,
-            name,
-            f"if({name} <=> get(_sorted, _pos - 1), _pos + 1 - ({first_pos}), 1) AS occurrences",
-            "is_last",
+            f"_sorted[_start] AS {name}",
+            "coalesce(get(_starts, _run + 1), size(_sorted)) - _start AS occurrences",
         )
     )
 

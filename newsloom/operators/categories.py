@@ -16,7 +16,6 @@ from newsloom.functions.columns import let, literal, once
 from newsloom.functions.text import joined_set, lower_tokens
 from newsloom.operators import word_lists
 from newsloom.operators.hits import InlineMatcher, JoinMatcher
-from newsloom.operators.joins import lookup
 from newsloom.schemas import DICTIONARY
 
 # Up to this many entries are compared one by one with a token known to hold a keyword.
@@ -102,7 +101,7 @@ class CategoryDictionary:
         """A matcher that reads each keyword as a 'whole' or as a 'phrase' of tokens."""
         if self._rows is None:
             places = self._readings.groupBy("category").agg(F.expr("min(entry_no) AS place"))
-            table = lookup(self._readings, places, ["category"]).selectExpr(
+            table = self._readings.join(places, "category").selectExpr(
                 f"get({reading}, 0) AS term",
                 f"filter({reading}, (word, pos) -> pos > 0) AS rest",
                 "category",

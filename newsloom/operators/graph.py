@@ -25,40 +25,41 @@ def connected_components(edges: DataFrame) -> Stored:
     ``edges`` has the columns ``node`` and ``other``, in either direction. Roots
     themselves get no row.
 
-    Every task first contracts its own share of the edges. What still connects
-    the shares is settled by the large-star and small-star steps of Kiveris et
-    al., "Connected Components in MapReduce and Beyond" (2014). The edges never
-    grow in number, and even long chains take only polylogarithmically many steps.
+    Every task contracts its own share of the edges. If the shares are still
+    connected, the leaves are set aside and the rest goes to the next level after
+    a large-star and a small-star step (Kiveris et al., "Connected Components in
+    MapReduce and Beyond", 2014), which keep the levels few even for long chains.
     """
     pairs = _links(edges.selectExpr("greatest(node, other) AS node", "least(node, other) AS root"))
     links = store(pairs.mapInArrow(_contract, pairs.schema))
-    while True:
-        ends = links.frame.selectExpr("stack(2, node, root, root, node) AS (node, neighbour)")
-        lowest = store(
-            ends.groupBy("node").agg(
-                F.expr("least(node, min(neighbour)) AS lowest"),
-                F.expr("min(neighbour) < node AND count(*) > 1 AS unsettled"),
-            ),
-            unsettled=F.expr("count_if(unsettled)"),
-        )
-        if not lowest.totals["unsettled"]:
-            return links
-        links = _small_star(_large_star(links, lowest))
-
-
-def _large_star(links: Stored, lowest: Stored) -> Stored:
+    nodes = store(
+        links.frame.selectExpr("stack(2, node, root, root, node) AS (node, neighbour)")
+        .groupBy("node")
+        .agg(F.expr("least(node, min(neighbour)) AS lowest"), F.expr("count(*) AS degree")),
+        unsettled=F.expr("count_if(lowest < node AND degree > 1)"),
+    )
+    if not nodes.totals["unsettled"]:
+        return links
+
+    leaves = nodes.frame.where("lowest < node AND degree = 1")
+    core = lookup(links.frame, leaves.select("node"), ["node"], "anti", nodes.size)
+    roots = connected_components(_small_star(_large_star(core, nodes)))
+    hung = lookup(leaves, roots.frame.toDF("lowest", "root"), ["lowest"], "left", roots.size)
+    return store(roots.frame.union(hung.selectExpr("node", "coalesce(root, lowest)")))
+
+
+def _large_star(links: DataFrame, nodes: Stored) -> Stored:
     """Hang every node's higher neighbours on its lowest one."""
-    targets = lowest.frame.selectExpr("node AS root", "lowest")
-    moved = lookup(links.frame, targets, ["root"], size_bound=lowest.size)
+    targets = nodes.frame.selectExpr("node AS root", "lowest")
+    moved = lookup(links, targets, ["root"], size_bound=nodes.size)
     return store(_links(moved.selectExpr("node", "lowest AS root")))
 
 
-def _small_star(links: Stored) -> Stored:
+def _small_star(links: Stored) -> DataFrame:
     """Hang every node and its lower neighbours on the lowest of them."""
     targets = links.frame.groupBy("node").agg(F.expr("min(root) AS lowest"))
     moved = lookup(links.frame, targets, ["node"], size_bound=links.size)
-    rehung = moved.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
-    return store(_links(rehung))
+    return moved.selectExpr("if(root = lowest, node, root) AS node", "lowest AS other")
 
 
 def _links(pairs: DataFrame) -> DataFrame:

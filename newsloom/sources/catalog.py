@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsloom import filesystem
 from newsloom.schemas import ARTICLE_FIELDS, AUTHORS
 
 
@@ -29,7 +30,9 @@ def register_table(
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
         spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
-    clauses = [f"({schema}) USING {file_format} LOCATION {_quoted(folder)}"]
+    # The catalog would take a relative path to lie inside its own folder.
+    location = _quoted(filesystem.qualified(spark, folder))
+    clauses = [f"({schema}) USING {file_format} LOCATION {location}"]
     if options:
         pairs = (f"{_quoted(key)} = {_quoted(value)}" for key, value in options.items())
         clauses.append(f"OPTIONS ({', '.join(pairs)})")

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from newsloom.operators.categories import CategoryDictionary
 from newsloom.operators.trends import timed
 from newsloom.sinks.keyed_table import KeyedTable
+from newsloom.streaming.repeats import drop_repeats
 
 
 def topic_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -23,10 +24,9 @@ def activity_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def daily_topics(feed: DataFrame, dictionary: CategoryDictionary) -> DataFrame:
     """Count the distinct ids per day of publication and category."""
+    classified = dictionary.classify(timed(feed).where("published IS NOT NULL"))
     return (
-        dictionary.classify(timed(feed).where("published IS NOT NULL"))
-        .selectExpr("date(published) AS published_day", "category", "id")
-        .dropDuplicates()
+        drop_repeats(classified.selectExpr("date(published) AS published_day", "category", "id"))
         .groupBy("published_day", "category")
         .agg(F.expr("count(*) AS article_count"))
     )
@@ -40,7 +40,7 @@ def sliding_activity(feed: DataFrame, days: int = 7) -> DataFrame:
     remembered per window, since it can move; a delivery is remembered once.
     """
     windows = f"sequence(day - {days - 1}, day)"
-    return (
+    values = (
         timed(feed)
         .where("published IS NOT NULL AND news_site IS NOT NULL")
         .selectExpr("*", "date(published) AS day")
@@ -51,7 +51,9 @@ def sliding_activity(feed: DataFrame, days: int = 7) -> DataFrame:
             "start IS NOT NULL AS is_id",
             "if(start IS NULL, delivery_no, id) AS value",
         )
-        .dropDuplicates()
+    )
+    return (
+        drop_repeats(values)
         .selectExpr("*", f"explode(if(is_id, array(day), {windows})) AS window_start")
         .groupBy("window_start", "news_site")
         .agg(

@@ -9,6 +9,7 @@ from newsloom.operators.enrich import ENRICHED_COLUMNS, Enricher
 from newsloom.schemas import ddl
 from newsloom.sinks.history import dated
 from newsloom.streaming.batch_log import read_if_written
+from newsloom.streaming.repeats import drop_repeats
 from newsloom.workspace import scratch_scope
 
 _COLUMNS = dict.fromkeys(ENRICHED_COLUMNS, "string") | {
@@ -30,7 +31,7 @@ class DeliveryHistory:
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         """The stream that appends ``feed``. Its state holds only the delivery numbers seen."""
-        return feed.dropDuplicates(["delivery_no"]).writeStream.foreachBatch(self.apply_batch)
+        return drop_repeats(feed, ["delivery_no"]).writeStream.foreachBatch(self.apply_batch)
 
     def read(self) -> DataFrame:
         """The stored history."""
