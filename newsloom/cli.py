@@ -106,7 +106,7 @@ def _annotator(spark: SparkSession, args: Namespace) -> Annotator:
     if args.word_lists:
         return Tables(spark, args.word_lists).annotator()
     if args.tagger:
-        return TokenTagger.load(args.tagger)
+        return TokenTagger.load(spark, args.tagger)
     return PretrainedAnnotator.named(args.spacy_model)
 
 

@@ -4,29 +4,24 @@ Each token is classified from its own spelling and that of its neighbours, so
 the tagger also finds words that it never saw. Offsets count code points from
 0, the end excluded.
 
-Training is a Spark ML job over one row per annotated token. Applying the model
-makes no such rows and shuffles nothing: every task scores its own texts.
+Training works on one row per annotated token. Applying the model makes no such
+rows and shuffles nothing: every task scores its own texts.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 from itertools import batched
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from newsloom.functions.columns import literal
+from newsloom.models.linear import LinearModel, as_list_array
 from newsloom.models.token_features import FEATURES, TokenBatch
 from newsloom.operators.enrich import ENTITY_LABELS, as_lists
 from newsloom.operators.entities import COMPANY, PERSON, PLACE, TOWN
@@ -39,6 +34,7 @@ NAME_TAGS = (COMPANY, PERSON, PLACE, TOWN)
 # A token is outside any span, is a keyword, or begins ('B-') or continues ('I-') a name.
 _OUTSIDE, _KEYWORD = "O", "KEYWORD"
 
+_TOKEN_ROW = "id bigint, token string, char_start bigint, char_end bigint, features array<int>"
 _FINDINGS = """
     mentions array<struct<char_start: bigint, char_end: bigint, entity: string, label: string>>,
     keywords array<string>"""
@@ -62,12 +58,10 @@ class Quality(NamedTuple):
 class TokenTagger:
     """Logistic regression over token features. It can stand in for gazetteer and lexicon."""
 
-    pipeline: PipelineModel
+    model: LinearModel
 
     @classmethod
-    def train(
-        cls, annotated: DataFrame, tags: Sequence[str], folder: str, iterations: int = 20
-    ) -> Self | None:
+    def train(cls, annotated: DataFrame, tags: Sequence[str], folder: str) -> Self | None:
         """Learn the ``spans`` with these tags, save to a new ``folder`` and return what was saved.
 
         Without any token to learn from there is no tagger.
@@ -76,38 +70,33 @@ class TokenTagger:
         buckets = min(max(4 * math.isqrt(texts.size), _FEWEST_BUCKETS), _MOST_BUCKETS)
         classes = [_OUTSIDE, _KEYWORD]
         classes += [f"{part}-{tag}" for tag in tags if tag not in KEYWORD_TAGS for part in "BI"]
-        label = f"double(array_position({literal(classes, 'array<string>')}, class) - 1) AS label"
-        examples = store(_classed_tokens(texts.frame, tags, buckets).selectExpr("features", label))
+        examples = store(
+            _classed_tokens(texts.frame, tags, buckets).selectExpr(
+                "features",
+                f"array_position({literal(classes, 'array<string>')}, class) - 1 AS label",
+                "xxhash64(id, char_start) AS lot",
+            )
+        )
         if not examples.rows:
             return None
-        regression = LogisticRegression(
-            family="multinomial",
-            maxIter=iterations,
-            regParam=0.3 / examples.rows,
-            standardization=False,
-        )
-        naming = IndexToString(inputCol="prediction", outputCol="class", labels=classes)
-        Pipeline(stages=[regression, naming]).fit(examples.frame).save(folder)
-        return cls.load(folder)
+        return cls(LinearModel.train(examples, classes, buckets * len(FEATURES), folder))
 
     @classmethod
-    def load(cls, folder: str) -> Self:
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         """Load a saved tagger."""
-        return cls(PipelineModel.load(folder))
+        return cls(LinearModel.load(spark, folder))
 
     def with_findings(self, articles: DataFrame) -> DataFrame:
         """Add the ``mentions`` and ``keywords`` of ``summary``.
 
         A mention has ``char_start``, ``char_end``, ``entity`` and the ``label`` of its first token.
         """
-        regression, naming = self.pipeline.stages
-        weights = np.ascontiguousarray(regression.coefficientMatrix.toArray().T, np.float32)
-        model = _Model(weights, regression.interceptVector.toArray(), np.array(naming.getLabels()))
-        shared = articles.sparkSession.sparkContext.broadcast(tuple(model))
+        shared = articles.sparkSession.sparkContext.broadcast(astuple(self.model))
 
         def tag(summaries: pa.Array) -> pa.Array:
+            model = LinearModel(*shared.value)
             parts = batched(summaries.fill_null("").to_pylist(), _TEXTS_AT_A_TIME)
-            return pa.concat_arrays([_findings(texts, _Model(*shared.value)) for texts in parts])
+            return pa.concat_arrays([_findings(texts, model) for texts in parts])
 
         return with_fields(articles, F.arrow_udf(tag, _FINDINGS)("summary"))
 
@@ -130,17 +119,10 @@ class TokenTagger:
         return _quality(found, marked.select("id", "token"))
 
 
-class _Model(NamedTuple):
-    weights: np.ndarray
-    intercepts: np.ndarray
-    classes: np.ndarray
-
-
-def _findings(texts: Sequence[str], model: _Model) -> pa.Array:
+def _findings(texts: Sequence[str], model: LinearModel) -> pa.Array:
     batch = TokenBatch(texts)
     features = batch.features(buckets=len(model.weights) // len(FEATURES))
-    scores = sum(model.weights.take(indexes, axis=0) for indexes in features)
-    classes = model.classes[np.argmax(scores + model.intercepts, axis=1)]
+    classes = np.array(model.classes)[model.predict(features)]
 
     is_keyword = classes == _KEYWORD
     in_name = ~is_keyword & (classes != _OUTSIDE)
@@ -177,25 +159,11 @@ def _token_rows(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.
                     "token": batch.tokens,
                     "char_start": batch.start,
                     "char_end": batch.end,
-                    "features": _sparse_vectors(batch.features(buckets).T, buckets * len(FEATURES)),
+                    "features": as_list_array(batch.features(buckets)),
                 }
             )
 
 
-def _sparse_vectors(indexes: np.ndarray, size: int) -> pa.Array:
-    """Spark ML vectors that hold a one at each row's ascending ``indexes``."""
-    rows, width = indexes.shape
-    offsets = np.arange(rows + 1) * width
-    fields = [
-        np.zeros(rows, np.int8),
-        np.full(rows, size, np.int32),
-        pa.ListArray.from_arrays(offsets, indexes.ravel()),
-        pa.ListArray.from_arrays(offsets, np.ones(indexes.size)),
-    ]
-    vector = to_arrow_type(VectorUDT())
-    return pa.StructArray.from_arrays(fields, vector.names).cast(vector)
-
-
 def _valid_spans(annotated: DataFrame, tags: Sequence[str]) -> DataFrame:
     return (
         annotated.selectExpr("id", "length(summary) AS size", "inline(spans)")
@@ -207,11 +175,8 @@ def _valid_spans(annotated: DataFrame, tags: Sequence[str]) -> DataFrame:
 
 def _classed_tokens(annotated: DataFrame, tags: Sequence[str], buckets: int = 1) -> DataFrame:
     """Token rows with their true ``class``. Of overlapping spans the earliest counts."""
-    schema = StructType.fromDDL("id bigint, token string, char_start bigint, char_end bigint")
     texts = annotated.select("id", "summary").dropna()
-    rows = texts.mapInArrow(
-        partial(_token_rows, buckets=buckets), schema.add("features", VectorUDT())
-    )
+    rows = texts.mapInArrow(partial(_token_rows, buckets=buckets), _TOKEN_ROW)
     covering = (
         _valid_spans(annotated, tags)
         .selectExpr(

@@ -60,7 +60,7 @@ class TokenBatch:
         self.tokens = encoded.dictionary.take(self._pieces[self._places])
 
     def features(self, buckets: int) -> np.ndarray:
-        """One row per feature with every token's index; each feature has ``buckets`` of its own."""
+        """One row of feature indexes per token; each feature has ``buckets`` of its own."""
         steps = range(_TWO_BEFORE, _TWO_AFTER + 1)
         near = {step: self._pieces[self._places + step] for step in steps}
         hashes = np.zeros((len(FEATURES), len(self._places)), np.uint32)
@@ -69,7 +69,7 @@ class TokenBatch:
                 hashed *= 1_000_003
                 hashed += self._views[view].take(near[step])
         first_buckets = buckets * np.arange(len(FEATURES), dtype=np.int32)
-        return (hashes % buckets).astype(np.int32) + first_buckets[:, None]
+        return (hashes % buckets).astype(np.int32).T + first_buckets
 
 
 def _views(piece: str) -> list[int]:

@@ -141,8 +141,8 @@ def test_token_features_ignore_the_other_texts_of_a_batch():
     places = zip(batch.text_no, batch.start, batch.end, strict=True)
     cut = [texts[number][start:end] for number, start, end in places]
     assert cut == batch.tokens.to_pylist() == ["𐐀𐐨", "Labs", "x", "go", "Acme"]
-    alone = [row for text in texts for row in TokenBatch([text]).features(999).T.tolist()]
-    assert batch.features(999).T.tolist() == alone
+    alone = [row for text in texts for row in TokenBatch([text]).features(999).tolist()]
+    assert batch.features(999).tolist() == alone
 
 
 def test_a_model_is_loaded_once_per_task_and_never_sees_an_empty_text(spark):
