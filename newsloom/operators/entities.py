@@ -12,12 +12,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.columns import let, literal
+from newsloom.functions.columns import literal, once
 from newsloom.functions.text import TOKEN_CHAR, spaced_tokens, tokens
 from newsloom.operators import word_lists
 from newsloom.operators.arrays import cooccurrences, count_elements
 from newsloom.operators.joins import lookup
-from newsloom.operators.token_arrays import beginnings_of, listed_phrases
+from newsloom.operators.token_arrays import beginnings_of, listed_phrases, without_overlaps
 from newsloom.workspace import store
 
 COMPANY, PERSON, PLACE, TOWN = "ORG", "PERSON", "LOC", "GPE"
@@ -26,19 +26,7 @@ COMPANY, PERSON, PLACE, TOWN = "ORG", "PERSON", "LOC", "GPE"
 MENTIONED_NAMES = """array_distinct(
     transform(mentions, found -> named_struct('entity', found.entity, 'label', found.label)))"""
 
-# The ``mentions`` that are left when, from left to right, the longest one that fits is taken.
-LONGEST_SPANS = let(
-    "preferred",
-    """sort_array(transform(mentions, found -> named_struct(
-        'token_start', found.pos + 1L, 'shortness', -found.length,
-        'token_count', bigint(found.length), 'label', found.label, 'entity', found.entity)))""",
-    """aggregate(preferred, slice(preferred, 1, 1), (taken, span) -> if(
-        span.token_start >= element_at(taken, -1).token_start + element_at(taken, -1).token_count,
-        concat(taken, array(span)),
-        taken))""",
-)
-
-_MENTIONS = "array<struct<pos: bigint, length: int, label: string, entity: string>>"
+_MENTIONS = "array<struct<pos: int, length: int, label: string, entity: string>>"
 
 # Possessive, because Java would otherwise recurse once per word of a long upper-case text.
 _CAPITALIZED = rf"\p{{Lu}}{TOKEN_CHAR}*+"
@@ -73,6 +61,14 @@ class Gazetteer:
         find = F.arrow_udf(mentions, _MENTIONS)
         return articles.withColumn("mentions", find(F.expr(spaced_tokens("summary"))))
 
+    def with_spans(self, articles: DataFrame) -> DataFrame:
+        """Add ``mentions`` that do not overlap: from left to right, the longest name first.
+
+        Names with equal tokens go by label, then spelling.
+        """
+        choose = F.arrow_udf(without_overlaps, _MENTIONS)
+        return self.with_mentions(articles).withColumn("mentions", choose("mentions"))
+
     def mentioned(self, articles: DataFrame) -> DataFrame:
         """One row per article and distinct ``entity`` and ``label`` that it mentions."""
         return self.with_mentions(articles).selectExpr(
@@ -106,14 +102,14 @@ def entities_labelled(mentions: str, labels: Collection[str]) -> str:
 
 
 def entity_spans(articles: DataFrame, gazetteer: Gazetteer) -> DataFrame:
-    """Locate non-overlapping mentions from left to right, the longest name first.
-
-    Names with equal tokens go by label, then spelling. ``token_start`` counts from 1.
-    """
+    """One row per mention that ``Gazetteer.with_spans`` takes; ``token_start`` counts from 1."""
     return (
-        gazetteer.with_mentions(articles)
-        .selectExpr("id", f"inline({LONGEST_SPANS})")
-        .select("id", "token_start", "token_count", "entity", "label")
+        gazetteer.with_spans(articles)
+        .selectExpr("id", f"{once('mentions')} AS mentions")
+        .selectExpr("id", "inline(mentions)")
+        .selectExpr(
+            "id", "pos + 1L AS token_start", "bigint(length) AS token_count", "entity", "label"
+        )
     )
 
 

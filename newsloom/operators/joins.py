@@ -11,6 +11,8 @@ from newsloom.workspace import store
 # Any key that is not among this many heaviest ones has under a thousandth of the rows.
 _SALTED_KEYS = 1000
 
+_SIGHTINGS_OF_A_HOT_KEY = 100
+
 
 def lookup(
     rows: DataFrame,
@@ -49,8 +51,11 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
 
 
 def _heavy_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    counts = rows.groupBy(F.xxhash64(*on).alias("key_hash")).count()
-    heavy = counts.where(F.col("count") > HOT_KEY_ROWS.of(rows.sparkSession))
+    """Estimate which keys are hot. A wrong guess changes the join's balance, never its rows."""
+    threshold = HOT_KEY_ROWS.of(rows.sparkSession)
+    fraction = _SIGHTINGS_OF_A_HOT_KEY / max(threshold, _SIGHTINGS_OF_A_HOT_KEY)
+    hashes = rows.select(F.xxhash64(*on).alias("key_hash")).sample(fraction, seed=0)
+    heavy = hashes.groupBy("key_hash").count().where(F.col("count") > threshold * fraction)
     return [row.key_hash for row in heavy.orderBy(F.desc("count")).take(_SALTED_KEYS)]
 
 

@@ -7,13 +7,19 @@ from newsloom import filesystem
 # Spark gives a task at least 4 MB of a file, so less than this per core idles half of them.
 _BYTES_PER_CORE = 2 << 20
 
+# Less than this is not worth a task of its own.
+_BYTES_PER_TASK = 256 << 10
+
 
 def spread_if_small(table: DataFrame, key: str) -> DataFrame:
-    """Deal a table of a few small files out to all cores. A larger one is never shuffled."""
+    """Deal a table of a few small files out to more tasks. A larger one is never shuffled."""
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = table.inputFiles()
     if 2 * len(files) > cores:
         return table
     size = sum(filesystem.size(spark, file) for file in files)
-    return table.repartition(cores, key) if size < cores * _BYTES_PER_CORE else table
+    tasks = min(size // _BYTES_PER_TASK, cores)
+    if tasks <= len(files) or size >= cores * _BYTES_PER_CORE:
+        return table
+    return table.repartition(tasks, key)

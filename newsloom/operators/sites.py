@@ -91,7 +91,7 @@ def publishing_rhythm(articles: DataFrame) -> DataFrame:
             F.expr("max(days) AS longest_streak"),
             F.expr("coalesce(max(gap), 0) AS longest_gap"),
         ),
-        latest=F.max("last_day"),
+        latest=F.expr("string(max(last_day))"),
     )
     latest = literal(rhythm.totals["latest"], "date")
     return rhythm.frame.selectExpr("*", f"bigint(datediff({latest}, last_day)) AS days_silent")

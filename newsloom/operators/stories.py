@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.columns import literal
 from newsloom.functions.times import month_of
-from newsloom.operators.entities import LONGEST_SPANS, Gazetteer
+from newsloom.operators.entities import Gazetteer
 from newsloom.operators.graph import connected_components
 from newsloom.operators.joins import lookup
 from newsloom.operators.keywords import Lexicon
@@ -70,8 +70,8 @@ def story_trend(stories: DataFrame, classified_articles: DataFrame) -> DataFrame
 
 
 def _signatures(articles: DataFrame, gazetteer: Gazetteer, lexicon: Lexicon) -> DataFrame:
-    found = gazetteer.with_mentions(lexicon.with_keywords(articles))
-    terms = f"array_union({LONGEST_SPANS}.entity, keywords) AS terms"
+    found = gazetteer.with_spans(lexicon.with_keywords(articles))
+    terms = "array_union(mentions.entity, keywords) AS terms"
     pairs = store(found.selectExpr("id", "published", terms)).frame.selectExpr(
         "id", "published", "explode(terms) AS term"
     )

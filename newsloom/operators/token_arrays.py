@@ -38,7 +38,8 @@ def listed_phrases(spaced: pa.Array, phrases: pa.Table, beginnings: pa.Array) ->
         begun = pc.is_in(runs, beginnings).to_numpy(zero_copy_only=False)
         runs, places = runs.filter(begun), places[begun]
         text_no = np.searchsorted(bounds, places, side="right") - 1
-        found.append(pa.table({"term": runs, "place": places, "pos": places - bounds[text_no]}))
+        pos = (places - bounds[text_no]).astype(np.int32)
+        found.append(pa.table({"term": runs, "place": places, "pos": pos}))
         fits = places + length < bounds[text_no + 1]
         if not fits.any():
             break
@@ -46,15 +47,39 @@ def listed_phrases(spaced: pa.Array, phrases: pa.Table, beginnings: pa.Array) ->
         runs = pc.binary_join_element_wise(runs.filter(fits), tokens.take(places + length), " ")
     matches = pa.concat_tables(found).join(phrases, "term", join_type="inner", use_threads=False)
     matches = matches.sort_by("place")
-    structs = matches.drop_columns(["term", "place"]).to_struct_array().combine_chunks()
+    structs = _as_structs(matches.drop_columns(["term", "place"]))
     return _per_text(structs, matches["place"].to_numpy(), bounds)
 
 
+def without_overlaps(mentions: pa.Array) -> pa.Array:
+    """Of each text's mentions, take from left to right the longest one that still fits.
+
+    Mentions of equal tokens go by ``label``, then ``entity``.
+    """
+    found = pa.table(mentions.flatten()).append_column("text_no", mentions.value_parent_indices())
+    keys = dict.fromkeys(("text_no", "pos", "length", "label", "entity"), "ascending")
+    found = found.sort_by(list((keys | {"length": "descending"}).items()))
+    starts = found["text_no"].to_numpy() << 32 | found["pos"].to_numpy()
+    ends = starts + found["length"].to_numpy()
+    is_taken, free_from = np.zeros(len(found), bool), 0
+    for index, (start, end) in enumerate(zip(starts.tolist(), ends.tolist(), strict=True)):
+        if start >= free_from:
+            is_taken[index], free_from = True, end
+    taken = found.filter(is_taken)
+    structs = _as_structs(taken.select(["pos", "length", "label", "entity"]))
+    return _per_text(structs, taken["text_no"].to_numpy(), np.arange(len(mentions) + 1))
+
+
 def _tokens(spaced: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All tokens of the texts in one array, and the indexes that bound each text's share."""
     split = pc.split_pattern(pc.if_else(pc.equal(spaced, ""), None, spaced), " ")
     return split.flatten(), split.offsets.to_numpy()
 
 
+def _as_structs(rows: pa.Table) -> pa.Array:
+    columns = [column.combine_chunks() for column in rows.columns]
+    return pa.StructArray.from_arrays(columns, rows.column_names)
+
+
 def _per_text(values: pa.Array, places: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.searchsorted(places, bounds), values)

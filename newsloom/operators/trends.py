@@ -163,4 +163,8 @@ def _monthly_counts(articles: DataFrame) -> DataFrame:
 
 
 def _stored_monthly_counts(articles: DataFrame) -> Stored:
-    return store(_monthly_counts(articles), first=F.min("month"), last=F.max("month"))
+    return store(
+        _monthly_counts(articles),
+        first=F.expr("string(min(month))"),
+        last=F.expr("string(max(month))"),
+    )

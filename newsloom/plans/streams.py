@@ -21,7 +21,7 @@ def stream_land_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land article pages as they arrive, letting each id through once."""
     landing = PageLanding(spark, new_folder(spark, "landing"))
     replay(
-        Tables(spark, data_dir).read("api_pages"),
+        Tables(spark, data_dir).for_text_work("api_pages"),
         "page_no",
         lambda pages: landing.writer(pages.where("endpoint = 'articles'")),
         new_folder(spark, "stream"),
@@ -38,7 +38,7 @@ def stream_enrich_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich deliveries as they arrive and append each to the history exactly once."""
     tables = Tables(spark, data_dir)
     history = DeliveryHistory(spark, new_folder(spark, "history"), tables.enricher())
-    _replay_feed(tables, history.writer)
+    _replay_feed(tables.read("article_feed"), history.writer)
     byline = ("delivery_no", "author_position", "id", "author_name", "year")
     return history.read().select(*byline, *ANNOTATION_COLUMNS, "category")
 
@@ -48,15 +48,20 @@ def stream_topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     dictionary = tables.dictionary()
     table = counts.topic_table(spark, new_folder(spark, "topics"))
-    _replay_feed(tables, lambda feed: counts.mirror(counts.daily_topics(feed, dictionary), table))
+    _replay_feed(
+        tables.for_text_work("article_feed"),
+        lambda feed: counts.mirror(counts.daily_topics(feed, dictionary), table),
+    )
     return table.read()
 
 
 def stream_source_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each site's output over sliding seven-day windows."""
-    tables = Tables(spark, data_dir)
     table = counts.activity_table(spark, new_folder(spark, "activity"))
-    _replay_feed(tables, lambda feed: counts.mirror(counts.sliding_activity(feed), table))
+    _replay_feed(
+        Tables(spark, data_dir).read("article_feed"),
+        lambda feed: counts.mirror(counts.sliding_activity(feed), table),
+    )
     return table.read()
 
 
@@ -64,7 +69,7 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the fact counts, taking back what an article contributed when it is revised."""
     tables = Tables(spark, data_dir)
     live = LiveFact(spark, new_folder(spark, "fact"), tables.dictionary())
-    _replay_feed(tables, live.writer)
+    _replay_feed(tables.read("article_feed"), live.writer)
     return live.fact.read()
 
 
@@ -72,9 +77,9 @@ def stream_entity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect runs of mentions of a company without a pause of over 48 hours."""
     tables = Tables(spark, data_dir)
     tracker = BurstTracker(spark, new_folder(spark, "bursts"), tables.gazetteer([COMPANY]))
-    _replay_feed(tables, tracker.writer)
+    _replay_feed(tables.for_text_work("article_feed"), tracker.writer)
     return tracker.bursts.read()
 
 
-def _replay_feed(tables: Tables, job: StreamJob) -> None:
-    replay(tables.read("article_feed"), "delivery_no", job, new_folder(tables.spark, "stream"))
+def _replay_feed(feed: DataFrame, job: StreamJob) -> None:
+    replay(feed, "delivery_no", job, new_folder(feed.sparkSession, "stream"))

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from newsloom import filesystem
 from newsloom.functions.times import PUBLISHED, year_of
 from newsloom.operators.joins import lookup
-from newsloom.workspace import store
+from newsloom.workspace import Stored, store
 
 _NULL_YEAR = "__HIVE_DEFAULT_PARTITION__"
 
@@ -70,22 +70,29 @@ class History:
         """
         changed = store(ids.select("id"))
         incoming = dated(rows).select(*self.schema.names)
-        outgoing = lookup(self.read(), changed.frame, ["id"], "semi", changed.size)
-        touched = _years(outgoing.select("year").unionByName(incoming.select("year")))
+        keeps_rows = self._touched_years(changed, incoming)
 
-        stored = self.read().where(in_years(touched))
+        stored = self.read().where(in_years(set(keeps_rows)))
         staying = lookup(stored, changed.frame, ["id"], "anti", changed.size)
-        content = staying.unionByName(incoming)
-        emptied = touched - _years(content)
-        writer = content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("year").parquet(self.folder)
+        writer = staying.unionByName(incoming).write.option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").partitionBy("year").parquet(self.folder)
         # A dynamic overwrite passes over a year for which it has no rows.
-        for year in emptied:
+        for year in (year for year, has_rows in keeps_rows.items() if not has_rows):
             folder = f"{self.folder}/year={_NULL_YEAR if year is None else year}"
             incoming.drop("year").limit(0).write.mode("overwrite").parquet(folder)
-        return touched
+        return set(keeps_rows)
 
+    def _touched_years(self, ids: Stored, incoming: DataFrame) -> dict[int | None, bool]:
+        """The years that lose or gain a row, and whether they have any afterwards.
 
-def _years(rows: DataFrame) -> set[int | None]:
-    """Years have four digits, which bounds what is collected."""
-    return {row.year for row in rows.select("year").distinct().collect()}
+        Years have four digits, which bounds what is collected.
+        """
+        leaving = ids.frame.withColumn("leaves", F.lit(True))
+        years = (
+            lookup(self.read().select("id", "year"), leaving, ["id"], "left", ids.size)
+            .selectExpr("year", "leaves IS NOT NULL AS changes", "leaves IS NULL AS remains")
+            .union(incoming.selectExpr("year", "true", "true"))
+            .groupBy("year")
+            .agg(F.expr("bool_or(changes) AS changes"), F.expr("bool_or(remains) AS remains"))
+        )
+        return {row.year: row.remains for row in years.where("changes").collect()}

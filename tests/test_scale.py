@@ -89,9 +89,10 @@ def test_gaps_do_not_depend_on_the_block_size(odd):
     assert_rows(audits.page_gaps(parsed, block_size=2), in_one_block)
 
 
-@pytest.mark.parametrize(("files", "is_spread"), [(1, True), (4, False)])
-def test_only_an_input_that_would_idle_cores_is_spread(spark, tmp_path, files, is_spread):
+@pytest.mark.parametrize(("rows", "is_spread"), [(100, False), (20_000, True), (200_000, False)])
+def test_only_an_input_that_would_idle_cores_is_spread(spark, tmp_path, rows, is_spread):
     folder = f"{tmp_path}/100% odd name"
-    spark.range(0, 100, 1, files).write.parquet(folder)
+    texts = spark.range(rows, numPartitions=1).selectExpr("id", "sha2(string(id), 256) AS text")
+    texts.write.parquet(folder)
     plan = physical_plan(spread_if_small(spark.read.parquet(folder), "id"))
     assert ("Exchange" in plan) == is_spread

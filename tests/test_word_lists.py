@@ -43,6 +43,15 @@ def test_a_name_does_not_run_on_into_the_next_text(spark, odd):
     assert_rows(spans, [(1, 1, 1, "Acme", "ORG"), (4, 1, 2, "Port Vela", "GPE")])
 
 
+def test_texts_without_any_name_give_no_spans(spark, odd):
+    assert entity_spans(texts(spark, None, "no names"), odd.gazetteer()).isEmpty()
+
+
+def test_a_long_chain_of_overlapping_names_is_resolved(spark, odd):
+    spans = entity_spans(texts(spark, "Bo " * 50_001), odd.gazetteer())
+    assert_rows(spans.select("token_start"), zip(range(1, 50_000, 2)))
+
+
 def test_a_long_text_is_read_to_its_end(spark, odd):
     rows = texts(spark, "THE " * 60_000 + "start of Port Vela")
     towns_too = ENTITY_LABELS | {"entity_place": ("LOC", "GPE")}
