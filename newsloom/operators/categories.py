@@ -46,8 +46,8 @@ class CategoryDictionary:
     @cached_property
     def first_category(self) -> str | None:
         """The category of texts without any hit."""
-        rows = self._in_order.limit(1).toArrow() if self._rows is None else self._rows
-        return rows["category"][0].as_py() if rows else None
+        rows = self._in_order.take(1) if self._rows is None else self._rows.to_pylist()
+        return rows[0]["category"] if rows else None
 
     @cached_property
     def matcher(self) -> InlineMatcher | JoinMatcher:

@@ -84,14 +84,19 @@ class Gazetteer:
         return self.names.sparkSession.sparkContext.broadcast((names, beginnings_of(names)))
 
     def _mentions_by_join(self, articles: DataFrame) -> DataFrame:
-        # ``slice`` is avoided: inside a lambda it copies the whole array on every call.
-        lengths = word_lists.distinct_lengths(self.names, "length")
-        phrases = f"""transform(
-            filter({lengths}, n -> pos + n <= size(_words)),
-            n -> array_join(transform(sequence(pos, pos + n - 1), i -> _words[i]), ' '))"""
-        found = word_lists.match_by_join(
-            articles, tokens("summary"), phrases, self.names.distinct(), "mentions"
-        )
+        """Join on first words, and build phrases only there and only of those names' lengths."""
+        names = store(self.names.distinct(), longest=F.expr("coalesce(max(length), 1)"))
+        openings = names.frame.selectExpr("substring_index(term, ' ', 1) AS token", "length")
+        run = f"array_join(slice(_words, pos + 1, {names.totals['longest']}), ' ') AS run"
+
+        def match(words: DataFrame) -> DataFrame:
+            runs = words.selectExpr("_text_key", "pos", "token", run)
+            phrases = lookup(runs, openings.distinct(), ["token"]).selectExpr(
+                "_text_key", "pos", "length", "substring_index(run, ' ', length) AS term"
+            )
+            return lookup(phrases, names.frame, ["term", "length"], size_bound=names.size)
+
+        found = word_lists.match_by_join(articles, tokens("summary"), match, "mentions")
         return found.drop("_words")
 
 

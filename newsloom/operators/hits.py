@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from newsloom.functions.columns import literal, once
 from newsloom.functions.text import lower_tokens, spaced_tokens
 from newsloom.operators import word_lists
+from newsloom.operators.joins import lookup
 
 _ENTRIES = "array<struct<term: string, rest: array<string>, category: string, place: bigint>>"
 
@@ -75,28 +76,30 @@ class InlineMatcher:
 class JoinMatcher:
     """Matches a dictionary of any size.
 
-    Containment becomes an equi-join on each token's substrings of the terms' lengths.
+    Containment becomes an equi-join on the distinct tokens' substrings of the terms' lengths.
     """
 
     def __init__(self, entries: DataFrame):
         self._entries = entries.where(rf"term RLIKE r'\A{_INSIDE}*\z'")
-        self._lengths = word_lists.distinct_lengths(self._entries, "length(term)")
+        self._lengths = self._entries.selectExpr("collect_set(length(term))").first()[0]
 
     def in_summary(self, articles: DataFrame) -> DataFrame:
         """Add the ``hits`` of ``summary``."""
+        found = word_lists.match_by_join(articles, lower_tokens("summary"), self._match, "hits")
         completed = f"filter(hits, hit -> {_goes_on('_words', 'hit.pos')}) AS hits"
-        found = self._in_words(articles, lower_tokens("summary"))
         return found.selectExpr("* EXCEPT (_words, hits)", completed)
 
     def in_word(self, rows: DataFrame, word: str) -> DataFrame:
         """Add as ``hits`` the entries whose term the lower-case column ``word`` contains."""
-        return self._in_words(rows, f"array({word})").drop("_words")
+        return word_lists.match_by_join(rows, f"array({word})", self._match, "hits").drop("_words")
 
-    def _in_words(self, rows: DataFrame, words: str) -> DataFrame:
+    def _match(self, words: DataFrame) -> DataFrame:
         substrings = f"""array_distinct(flatten(transform(
-            filter({self._lengths}, n -> n <= length(token)),
+            filter({literal(self._lengths, "array<int>")}, n -> n <= length(token)),
             n -> transform(sequence(1, length(token) - n + 1), i -> substr(token, i, n)))))"""
-        return word_lists.match_by_join(rows, words, substrings, self._entries, "hits")
+        parts = words.select("token").distinct().selectExpr("*", f"explode({substrings}) AS term")
+        hits = lookup(parts, self._entries, ["term"])
+        return lookup(words.select("_text_key", "pos", "token"), hits, ["token"]).drop("token")
 
 
 def _fits_in_token(term: str | None) -> bool:

@@ -51,9 +51,11 @@ class Lexicon:
         return None if terms is None else context.broadcast(terms["term"].unique())
 
     def _keywords_by_join(self, articles: DataFrame, keep_case: bool) -> DataFrame:
-        found = word_lists.match_by_join(
-            articles, tokens("summary"), "array(lower(token))", self._terms.distinct(), "_found"
-        )
+        def match(words: DataFrame) -> DataFrame:
+            terms = words.selectExpr("_text_key", "pos", "lower(token) AS term")
+            return lookup(terms, self._terms.distinct(), ["term"], "semi")
+
+        found = word_lists.match_by_join(articles, tokens("summary"), match, "_found")
         spelled = "transform(_found.pos, pos -> _words[pos])" if keep_case else "_found.term"
         return found.selectExpr("* EXCEPT (_words, _found)", f"{spelled} AS keywords")
 

@@ -5,11 +5,14 @@ shuffle. A longer list stays a table and is joined to the words of the texts.
 Both ways give the same rows.
 """
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from newsloom.functions.columns import literal, once
+from newsloom.functions.columns import once
 from newsloom.operators.joins import lookup
 from newsloom.settings import BROADCAST_BYTES, BROADCAST_ENTRIES
 
@@ -19,40 +22,30 @@ def collect_if_short(table: DataFrame, at_most: int | None = None) -> pa.Table |
     spark = table.sparkSession
     limit = BROADCAST_ENTRIES.of(spark)
     limit = limit if at_most is None else min(limit, at_most)
-    entries = table.limit(limit + 1).toArrow()
-    fits = len(entries) <= limit and entries.nbytes <= BROADCAST_BYTES.of(spark)
-    return entries if fits else None
-
-
-def distinct_lengths(table: DataFrame, length: str) -> str:
-    """The lengths in a word list, as a constant; the longest entry bounds their number."""
-    return literal(table.selectExpr(f"collect_set({length})").first()[0], "array<int>")
+    rows = table.take(limit + 1)
+    if len(rows) > limit:
+        return None
+    entries = pa.Table.from_pylist([row.asDict() for row in rows], to_arrow_schema(table.schema))
+    return entries if entries.nbytes <= BROADCAST_BYTES.of(spark) else None
 
 
 def match_by_join(
-    texts: DataFrame, split: str, terms: str, table: DataFrame, name: str
+    texts: DataFrame, split: str, match: Callable[[DataFrame], DataFrame], name: str
 ) -> DataFrame:
-    """Add column ``name``: the rows of ``table`` whose ``term`` is found, each with its ``pos``.
+    """Add each text's tokens, given by ``split``, as ``_words`` and their matches as ``name``.
 
-    ``split`` gives each text's tokens, which are added as ``_words``. ``terms``
-    gives the array of terms to look for at each ``token`` and its ``pos``.
-    Copies of a text are matched once.
+    ``match`` receives one row per ``token`` with its ``pos``, ``_words`` and
+    ``_text_key``. It returns one row per match with ``_text_key`` and the fields
+    to collect. Copies of a text are matched once.
     """
     if texts.isStreaming:
         raise ValueError("This word list is too long to broadcast; match it inside foreachBatch")
     keyed = texts.selectExpr("*", f"{once(split)} AS _words").selectExpr(
-        "*", "sha2(array_join(_words, ' '), 256) AS _text_key"
-    )
-    probes = (
-        keyed.select("_text_key", "_words")
-        .distinct()
-        .selectExpr("_text_key", f"posexplode(transform(_words, (token, pos) -> {terms}))")
-        .selectExpr("_text_key", "pos", "explode(col) AS term")
-    )
-    found = (
-        lookup(probes, table, ["term"])
-        .groupBy("_text_key")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", *table.columns))).alias(name))
+        "*", "unhex(sha2(array_join(_words, ' '), 224)) AS _text_key"
     )
+    distinct = keyed.select("_text_key", "_words").distinct()
+    matches = match(distinct.selectExpr("*", "posexplode(_words) AS (pos, token)"))
+    fields = F.struct(*matches.drop("_text_key").columns)
+    found = matches.groupBy("_text_key").agg(F.sort_array(F.collect_list(fields)).alias(name))
     matched = lookup(keyed, found, ["_text_key"], "left").drop("_text_key")
     return matched.withColumn(name, F.coalesce(name, F.array()))

@@ -42,6 +42,11 @@ def generated_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_rows() -> dict[str, list[dict]]:
     return odd_tables.build()

@@ -1,9 +1,15 @@
-"""Changing session settings for the length of a test."""
+"""Changing the session's settings for a while, and running many queries in it at once."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from newsloom.plans.index import Query
+from newsloom.workspace import store
+
+QUERIES_AT_ONCE = 6
 
 # Forces the plans for large inputs: nothing is broadcast or merged, and hot keys are salted.
 NOTHING_IS_SMALL = {
@@ -25,3 +31,18 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
     finally:
         for key in values:
             spark.conf.unset(key)
+
+
+class Results:
+    """Queries run side by side, because on small tables each leaves most cores idle."""
+
+    def __init__(self, spark: SparkSession, runs: Iterable[tuple[Query, str]]):
+        def compute(query: Query, data_dir: str) -> DataFrame:
+            return store(query(spark, data_dir)).frame
+
+        with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+            self._runs: dict[tuple, Future] = {run: pool.submit(compute, *run) for run in runs}
+
+    def of(self, query: Query, data_dir: str) -> DataFrame:
+        """The result of one run; a run that failed raises here."""
+        return self._runs[query, data_dir].result()

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
@@ -14,12 +15,25 @@ from newsloom.sources.tables import Tables
 from tests import brute_force
 from tests.brute_force import read_rows, utc
 from tests.comparing import assert_rows
+from tests.sessions import Results
 
 
-@pytest.fixture(params=["odd", "large"])
-def data_dir(request, odd_dir, data_root) -> str:
-    """Odd rows, and a table large enough that sketches and samples are no longer exact."""
-    return odd_dir if request.param == "odd" else str(data_root / "sf0.1")
+@pytest.fixture(params=["odd_dir", "large_dir"])
+def data_dir(request) -> str:
+    """Odd rows, and tables large enough that sketches and samples are no longer exact."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, odd_dir, large_dir) -> Results:
+    queries = (
+        estimates.approx_category_shares,
+        estimates.approx_distinct_authors,
+        estimates.approx_frequent_keywords,
+        estimates.approx_update_lag,
+        text.classify_articles,
+    )
+    return Results(spark, product(queries, [odd_dir, large_dir]))
 
 
 def assert_frequent(result, exact: Counter, support: float) -> None:
@@ -32,10 +46,10 @@ def assert_frequent(result, exact: Counter, support: float) -> None:
         assert abs(estimate - exact[word]) <= support * total / 4
 
 
-def test_frequent_keywords(spark, data_dir):
+def test_frequent_keywords(results, data_dir):
     keywords = brute_force.keywords_by_id(data_dir).values()
     exact = Counter(word for words in keywords for word in set(words))
-    assert_frequent(estimates.approx_frequent_keywords(spark, data_dir), exact, support=0.001)
+    assert_frequent(results.of(estimates.approx_frequent_keywords, data_dir), exact, support=0.001)
 
 
 def test_frequent_keywords_among_more_words_than_counters(spark):
@@ -46,27 +60,27 @@ def test_frequent_keywords_among_more_words_than_counters(spark):
     assert_frequent(frequent_keywords(texts, lexicon, support=0.02), Counter(words), support=0.02)
 
 
-def test_distinct_authors(spark, data_dir):
+def test_distinct_authors(results, data_dir):
     names = defaultdict(list)
     for row in read_rows(data_dir, "articles"):
         time, own = utc(row["published_at"]), brute_force.author_names(row)
         if time and own:
             for period in (f"{time:%Y-%m}", f"{time:%Y}", "all"):
                 names[period] += own
-    rows = estimates.approx_distinct_authors(spark, data_dir).collect()
+    rows = results.of(estimates.approx_distinct_authors, data_dir).collect()
     assert sorted(row.period for row in rows) == sorted(names)
     for period, bylines, authors in rows:
         assert bylines == len(names[period])
         assert authors == pytest.approx(len(set(names[period])), rel=0.05, abs=2)
 
 
-def test_update_lag_quantiles(spark, data_dir):
+def test_update_lag_quantiles(results, data_dir):
     lags = defaultdict(list)
     for row in read_rows(data_dir, "articles"):
         published, updated = utc(row["published_at"]), utc(row["updated_at"])
         if published and updated and updated >= published:
             lags[row["news_site"]].append(math.floor((updated - published).total_seconds()))
-    rows = estimates.approx_update_lag(spark, data_dir).collect()
+    rows = results.of(estimates.approx_update_lag, data_dir).collect()
     assert Counter(row.news_site for row in rows) == Counter(lags.keys())
     for site, count, *quantiles in rows:
         assert count == len(lags[site])
@@ -76,14 +90,14 @@ def test_update_lag_quantiles(spark, data_dir):
             assert lag in sorted(lags[site])[max(first - 1, 0) : last]
 
 
-def test_category_shares(spark, data_dir):
-    category = {row.id: row.category for row in text.classify_articles(spark, data_dir).collect()}
+def test_category_shares(results, data_dir):
+    category = {row.id: row.category for row in results.of(text.classify_articles, data_dir).collect()}
     exact = defaultdict(Counter)
     for row in read_rows(data_dir, "articles"):
         if time := utc(row["published_at"]):
             exact[time.year][category[row["id"]]] += 1
     listed = {row["category"] for row in read_rows(data_dir, "category_keywords")} | {""}
-    rows = estimates.approx_category_shares(spark, data_dir).collect()
+    rows = results.of(estimates.approx_category_shares, data_dir).collect()
     assert len(rows) == len(exact) * len(listed)
     for year, counts in exact.items():
         own = [row for row in rows if row.year == year]

@@ -3,7 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import combinations, count, pairwise
+from itertools import combinations, count, pairwise, product
 
 import pytest
 
@@ -13,7 +13,7 @@ from newsloom.plans import learning, reports, text
 from tests import brute_force
 from tests.brute_force import read_rows, utc
 from tests.comparing import assert_rows
-from tests.sessions import NOTHING_IS_SMALL, settings
+from tests.sessions import NOTHING_IS_SMALL, Results, settings
 
 
 @pytest.fixture(params=["odd_dir", "generated_dir"])
@@ -21,6 +21,23 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def results(spark, odd_dir, generated_dir) -> Results:
+    on_both = (
+        reports.source_influence_rank,
+        reports.coauthor_groups,
+        text.spread_editor_categories,
+        text.textrank_keywords,
+    )
+    on_odd = (
+        learning.group_articles_into_stories,
+        learning.story_trend_by_month,
+        text.classify_articles,
+    )
+    runs = [*product(on_both, [odd_dir, generated_dir]), *product(on_odd, [odd_dir])]
+    return Results(spark, runs)
+
+
 def test_components_that_span_tasks_are_joined(spark):
     rng = random.Random(3)
     chain = list(pairwise(rng.sample(range(150), 150)))
@@ -34,11 +51,11 @@ def test_components_that_span_tasks_are_joined(spark):
     assert_rows(roots, [(node, root) for node, root in lowest.items() if node != root])
 
 
-def test_coauthor_groups(spark, data_dir):
+def test_coauthor_groups(results, data_dir):
     teams = map(brute_force.author_names, read_rows(data_dir, "articles"))
     groups = brute_force.components(teams)
     expected = [(name, min(group), len(group)) for name, group in groups.items()]
-    assert_rows(reports.coauthor_groups(spark, data_dir), expected)
+    assert_rows(results.of(reports.coauthor_groups, data_dir), expected)
 
 
 def plain_page_rank(nodes: set, links: Counter, iterations: int = 20) -> dict:
@@ -63,7 +80,7 @@ def test_page_rank_without_broadcasts(spark, links):
         assert_rows(ranks, plain_page_rank(set("abcd"), Counter(links), iterations=3).items())
 
 
-def test_source_influence(spark, data_dir):
+def test_source_influence(results, data_dir):
     matches = brute_force.matches_by_id(data_dir)
     sites, coverage = set(), defaultdict(list)
     for row in read_rows(data_dir, "articles"):
@@ -79,10 +96,10 @@ def test_source_influence(spark, data_dir):
         links.update({(site, leader) for *_, site in sightings if site != leader})
     assert links
     expected = plain_page_rank(sites, links)
-    assert_rows(reports.source_influence_rank(spark, data_dir), expected.items())
+    assert_rows(results.of(reports.source_influence_rank, data_dir), expected.items())
 
 
-def test_spread_of_editor_categories(spark, data_dir):
+def test_spread_of_editor_categories(results, data_dir):
     matches = brute_force.matches_by_id(data_dir)
     entities = {number: {entity for *_, entity in found} for number, found in matches.items()}
     reached = {
@@ -105,10 +122,10 @@ def test_spread_of_editor_categories(spark, data_dir):
             break
         reached |= added
     expected = [(number, *reached.get(number, (None, None))) for number in entities]
-    assert_rows(text.spread_editor_categories(spark, data_dir), expected)
+    assert_rows(results.of(text.spread_editor_categories, data_dir), expected)
 
 
-def test_textrank(spark, data_dir):
+def test_textrank(results, data_dir):
     expected = []
     for number, words in brute_force.keywords_by_id(data_dir).items():
         near = {word: set() for word in words}
@@ -123,7 +140,7 @@ def test_textrank(spark, data_dir):
                 for word, others in near.items()
             }
         expected += [(number, word, len(near[word]), score) for word, score in scores.items()]
-    assert_rows(text.textrank_keywords(spark, data_dir), expected)
+    assert_rows(results.of(text.textrank_keywords, data_dir), expected)
 
 
 @pytest.fixture(scope="module")
@@ -162,15 +179,15 @@ def odd_stories(odd_dir) -> list[tuple]:
     ]
 
 
-def test_stories(spark, odd_dir, odd_stories):
-    assert_rows(learning.group_articles_into_stories(spark, odd_dir), odd_stories)
+def test_stories(results, odd_dir, odd_stories):
+    assert_rows(results.of(learning.group_articles_into_stories, odd_dir), odd_stories)
 
 
-def test_story_trend(spark, odd_dir, odd_stories):
-    category = {row.id: row.category for row in text.classify_articles(spark, odd_dir).collect()}
+def test_story_trend(results, odd_dir, odd_stories):
+    category = {row.id: row.category for row in results.of(text.classify_articles, odd_dir).collect()}
     cells = defaultdict(list)
     for number, story_id, size, sites, start in odd_stories:
         if number == story_id and start is not None:
             cells[start.date().replace(day=1), category[number]].append((1, sites > 1, size))
     expected = [(*cell, *map(sum, zip(*own, strict=True))) for cell, own in cells.items()]
-    assert_rows(learning.story_trend_by_month(spark, odd_dir), expected)
+    assert_rows(results.of(learning.story_trend_by_month, odd_dir), expected)

@@ -40,29 +40,54 @@ def assert_proper_spans(rows: list, texts: dict[int, str]) -> None:
         assert one.id != following.id or one.char_end <= following.char_start
 
 
-@pytest.mark.parametrize(("scale", "accuracy"), [("sf0.01", 0.4), ("sf0.1", 0.65)])
-def test_classifier_accuracy_on_holdout(spark, data_root, caplog, scale, accuracy):
-    data_dir = str(data_root / scale)
-    with caplog.at_level(logging.INFO, "newsloom"):
-        predicted = learning.learn_category_classifier(spark, data_dir)
-    rows = {row.id: row for row in predicted.collect()}
-    labels = read_rows(data_dir, "article_labels")
-    decided = [label for label in labels if label["editor_category"] is not None]
+@pytest.fixture(scope="module")
+def no_holdout_dir(spark, odd_rows, tmp_path_factory) -> str:
+    kept = {
+        name: [row for row in odd_rows[name] if not row["holdout"]]
+        for name in ("article_labels", "summary_annotations")
+    }
+    return odd_tables.write(odd_rows | kept, tmp_path_factory.mktemp("no_holdout"))
+
+
+@pytest.fixture(scope="module")
+def results(spark, odd_dir, no_holdout_dir, generated_dir, large_dir) -> Results:
+    inputs = {
+        learning.discover_topics: [large_dir, odd_dir],
+        learning.learn_category_classifier: [large_dir, generated_dir, no_holdout_dir],
+        learning.learn_entity_recognizer: [generated_dir, odd_dir, no_holdout_dir],
+        learning.learn_keyword_tagger: [generated_dir],
+        learning.pretrained_model_enrichment: [odd_dir],
+    }
+    return Results(spark, [(query, folder) for query in inputs for folder in inputs[query]])
+
+
+def holdout_accuracy(predictions: list, data_dir: str) -> float:
+    predicted = {row.id: row.predicted_category for row in predictions}
     hits = [
-        rows[label["article_id"]].predicted_category == label["editor_category"]
-        for label in decided
-        if label["holdout"]
+        predicted[row["article_id"]] == row["editor_category"]
+        for row in read_rows(data_dir, "article_labels")
+        if row["holdout"] and row["editor_category"] is not None and row["article_id"] in predicted
     ]
-    assert sum(hits) / len(hits) >= accuracy
-    assert f"accuracy {sum(hits) / len(hits)}" in caplog.text
-    assert rows.keys() == summaries(data_dir).keys()
-    assert all(0 <= row.confidence <= 1 for row in rows.values())
-    training = {label["article_id"] for label in decided if not label["holdout"]}
-    assert all(row.in_training is (number in training) for number, row in rows.items())
+    return sum(hits) / len(hits)
+
+
+@pytest.mark.parametrize(("tables", "accuracy"), [("generated_dir", 0.4), ("large_dir", 0.65)])
+def test_classifier_accuracy_on_holdout(results, request, tables, accuracy):
+    data_dir = request.getfixturevalue(tables)
+    rows = results.of(learning.learn_category_classifier, data_dir).collect()
+    assert holdout_accuracy(rows, data_dir) >= accuracy
+    assert sorted(row.id for row in rows) == sorted(summaries(data_dir))
+    assert all(0 <= row.confidence <= 1 for row in rows)
+    training = {
+        row["article_id"]
+        for row in read_rows(data_dir, "article_labels")
+        if row["editor_category"] is not None and not row["holdout"]
+    }
+    assert all(row.in_training is (row.id in training) for row in rows)
 
 
-def test_recognizer_quality_on_holdout(spark, generated_dir):
-    rows = learning.learn_entity_recognizer(spark, generated_dir).collect()
+def test_recognizer_quality_on_holdout(results, generated_dir):
+    rows = results.of(learning.learn_entity_recognizer, generated_dir).collect()
     assert_proper_spans(rows, summaries(generated_dir))
     holdout = holdout_spans(generated_dir, ("ORG", "PERSON", "LOC", "GPE"))
     marked = {(number, *span.values()) for number, spans in holdout.items() for span in spans}
@@ -70,8 +95,8 @@ def test_recognizer_quality_on_holdout(spark, generated_dir):
     assert f1(found, marked) >= 0.8
 
 
-def test_keyword_tagger_quality_on_holdout(spark, generated_dir):
-    listed = dict(learning.learn_keyword_tagger(spark, generated_dir).collect())
+def test_keyword_tagger_quality_on_holdout(results, generated_dir):
+    listed = dict(results.of(learning.learn_keyword_tagger, generated_dir).collect())
     texts, holdout = summaries(generated_dir), holdout_spans(generated_dir, ("NOUN", "ADJ"))
     marked = {
         (number, texts[number][span["char_start"] : span["char_end"]])
@@ -84,30 +109,24 @@ def test_keyword_tagger_quality_on_holdout(spark, generated_dir):
     assert {listed[number] for number, text in texts.items() if not text} == {"None"}
 
 
-@pytest.fixture(scope="module")
-def no_holdout_dir(spark, odd_rows, tmp_path_factory) -> str:
-    kept = {
-        name: [row for row in odd_rows[name] if not row["holdout"]]
-        for name in ("article_labels", "summary_annotations")
-    }
-    return odd_tables.write(odd_rows | kept, tmp_path_factory.mktemp("no_holdout"))
-
-
-def test_holdout_labels_do_not_reach_the_classifier(spark, odd_dir, no_holdout_dir):
-    rows = learning.learn_category_classifier(spark, odd_dir).collect()
+def test_holdout_labels_are_scored_but_not_learned(spark, results, odd_dir, no_holdout_dir, caplog):
+    with caplog.at_level(logging.INFO, "newsloom"):
+        rows = learning.learn_category_classifier(spark, odd_dir).collect()
+    assert f"accuracy {holdout_accuracy(rows, odd_dir)}" in caplog.text
     assert len(rows) == len(summaries(odd_dir))
-    assert_rows(learning.learn_category_classifier(spark, no_holdout_dir), map(tuple, rows))
+    assert_rows(results.of(learning.learn_category_classifier, no_holdout_dir), map(tuple, rows))
 
 
-def test_holdout_spans_do_not_reach_the_recognizer(spark, odd_dir, no_holdout_dir):
-    rows = learning.learn_entity_recognizer(spark, odd_dir).collect()
+def test_holdout_spans_do_not_reach_the_recognizer(results, odd_dir, no_holdout_dir):
+    rows = results.of(learning.learn_entity_recognizer, odd_dir).collect()
     assert_proper_spans(rows, summaries(odd_dir))
     assert ("de Øst", "PERSON") in {(row.entity, row.label) for row in rows}
-    assert_rows(learning.learn_entity_recognizer(spark, no_holdout_dir), map(tuple, rows))
+    assert_rows(results.of(learning.learn_entity_recognizer, no_holdout_dir), map(tuple, rows))
 
 
-def test_model_enrichment_lists_only_pieces_of_the_summary(spark, odd_dir):
-    rows, texts = learning.pretrained_model_enrichment(spark, odd_dir).collect(), summaries(odd_dir)
+def test_model_enrichment_lists_only_pieces_of_the_summary(results, odd_dir):
+    rows = results.of(learning.pretrained_model_enrichment, odd_dir).collect()
+    texts = summaries(odd_dir)
     assert sorted(row.id for row in rows) == sorted(texts)
     lists = [(row.id, row[name]) for row in rows for name in ANNOTATION_COLUMNS]
     filled = [(number, listed) for number, listed in lists if listed != "None"]
@@ -115,9 +134,9 @@ def test_model_enrichment_lists_only_pieces_of_the_summary(spark, odd_dir):
     assert all(item in texts[number] for number, listed in filled for item in listed.split(", "))
 
 
-def test_topics_resemble_the_editors_categories(spark, data_root):
+def test_topics_resemble_the_editors_categories(results, data_root):
     data_dir = str(data_root / "sf0.1")
-    rows = learning.discover_topics(spark, data_dir).collect()
+    rows = results.of(learning.discover_topics, data_dir).collect()
     labels = defaultdict(Counter)
     for row in rows:
         if row.editor_category is not None:
@@ -129,10 +148,10 @@ def test_topics_resemble_the_editors_categories(spark, data_root):
     assert all(len(set(words.split(", "))) == 10 for _, words in topics)
 
 
-def test_every_article_with_a_keyword_gets_a_topic(spark, odd_dir):
+def test_every_article_with_a_keyword_gets_a_topic(results, odd_dir):
     keywords = brute_force.keywords_by_id(odd_dir)
     expected = [(number,) for number, words in keywords.items() if words]
-    assert_rows(learning.discover_topics(spark, odd_dir).select("id"), expected)
+    assert_rows(results.of(learning.discover_topics, odd_dir).select("id"), expected)
 
 
 def test_token_features_ignore_the_other_texts_of_a_batch():

@@ -8,7 +8,7 @@ import pytest
 
 from newsloom.plans.index import all_queries
 from tests.comparing import assert_matches_sql, physical_plan
-from tests.sessions import NOTHING_IS_SMALL, settings
+from tests.sessions import NOTHING_IS_SMALL, QUERIES_AT_ONCE, settings
 
 QUERIES = all_queries()
 
@@ -54,7 +54,8 @@ def checks(request, spark) -> dict[str, Future]:
     data_dir = request.getfixturevalue(request.cls.tables)
     selected = [item for item in request.session.items if item.cls is request.cls]
     names = [item.callspec.params["name"] for item in selected]
-    with settings(spark, getattr(request.cls, "conf", {})), ThreadPoolExecutor(6) as pool:
+    conf = getattr(request.cls, "conf", {})
+    with settings(spark, conf), ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
         return {name: pool.submit(check, spark, name, data_dir) for name in names}
 
 

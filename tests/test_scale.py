@@ -14,6 +14,7 @@ from newsloom.operators.ordering import first_per_key, number_rows, top_per_grou
 from newsloom.operators.partitions import spread_if_small
 from newsloom.plans import reports
 from newsloom.sources.pages import parse_pages
+from newsloom.streaming.repeats import drop_repeats
 from tests.comparing import assert_rows, physical_plan
 from tests.sessions import NOTHING_IS_SMALL, settings
 
@@ -50,6 +51,17 @@ def test_hot_groups_shrink_before_the_shuffle(skewed):
     assert re.search("WindowGroupLimit.*Partial", physical_plan(top))
 
 
+def test_copies_are_thinned_out_before_they_reach_a_streams_state(spark, skewed, tmp_path):
+    skewed.write.parquet(f"{tmp_path}/inbox")
+    stream = spark.readStream.schema(skewed.schema).parquet(f"{tmp_path}/inbox")
+    writer = drop_repeats(stream, ["key"]).writeStream.format("noop").trigger(availableNow=True)
+    query = writer.start(checkpointLocation=f"{tmp_path}/progress")
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 6001
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_table_is_broadcast_only_below_its_measured_size(spark, skewed):
     table = spark.range(100).selectExpr("id AS key", "repeat('x', 1000) AS text")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):

@@ -6,6 +6,7 @@ from newsloom.operators.categories import CategoryDictionary
 from newsloom.operators.enrich import ENTITY_LABELS, WordListAnnotator
 from newsloom.operators.entities import entity_spans
 from newsloom.operators.keywords import Lexicon
+from newsloom.workspace import scratch_scope
 from tests.comparing import assert_rows
 from tests.sessions import settings
 
@@ -37,6 +38,13 @@ def test_an_empty_keyword_hits_every_token(spark):
     assert_rows(classified.select("category", "score"), [("b", 3), ("a", 0)])
 
 
+def test_a_dictionary_outlives_the_scratch_tables_of_its_first_use(spark, odd):
+    dictionary = odd.dictionary()
+    for _ in range(2):
+        with scratch_scope(spark):
+            assert dictionary.classify(texts(spark, "rocket")).first().category == "alpha"
+
+
 def test_a_name_does_not_run_on_into_the_next_text(spark, odd):
     rows = texts(spark, None, "Acme", "", "Space", "Port Vela", "Space").coalesce(1)
     spans = entity_spans(rows, odd.gazetteer())
