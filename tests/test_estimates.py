@@ -91,7 +91,7 @@ def test_update_lag_quantiles(results, data_dir):
 
 
 def test_category_shares(results, data_dir):
-    category = {row.id: row.category for row in results.of(text.classify_articles, data_dir).collect()}
+    category = dict(results.of(text.classify_articles, data_dir).drop("score").collect())
     exact = defaultdict(Counter)
     for row in read_rows(data_dir, "articles"):
         if time := utc(row["published_at"]):

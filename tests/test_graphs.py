@@ -184,7 +184,7 @@ def test_stories(results, odd_dir, odd_stories):
 
 
 def test_story_trend(results, odd_dir, odd_stories):
-    category = {row.id: row.category for row in results.of(text.classify_articles, odd_dir).collect()}
+    category = dict(results.of(text.classify_articles, odd_dir).drop("score").collect())
     cells = defaultdict(list)
     for number, story_id, size, sites, start in odd_stories:
         if number == story_id and start is not None:

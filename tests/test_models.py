@@ -15,7 +15,7 @@ from newsloom.plans import learning
 from tests import brute_force, odd_tables
 from tests.brute_force import read_rows
 from tests.comparing import assert_rows
-from tests.sessions import settings
+from tests.sessions import Results, settings
 
 
 def f1(found: set, marked: set) -> float:
@@ -134,9 +134,8 @@ def test_model_enrichment_lists_only_pieces_of_the_summary(results, odd_dir):
     assert all(item in texts[number] for number, listed in filled for item in listed.split(", "))
 
 
-def test_topics_resemble_the_editors_categories(results, data_root):
-    data_dir = str(data_root / "sf0.1")
-    rows = results.of(learning.discover_topics, data_dir).collect()
+def test_topics_resemble_the_editors_categories(results, large_dir):
+    rows = results.of(learning.discover_topics, large_dir).collect()
     labels = defaultdict(Counter)
     for row in rows:
         if row.editor_category is not None:
