@@ -14,7 +14,7 @@ from newsloom.default_dictionary import SPACE_NEWS
 from newsloom.jobs.landing import land_pages
 from newsloom.jobs.warehouse import Targets, run_flow, run_warehouse
 from newsloom.models.pretrained import DEFAULT_MODEL, PretrainedAnnotator
-from newsloom.models.tagging import TokenTagger
+from newsloom.models.tagging import ALL_TAGS, TokenTagger
 from newsloom.operators.categories import CategoryDictionary
 from newsloom.operators.enrich import Annotator, Enricher
 from newsloom.plans.index import all_queries
@@ -81,6 +81,17 @@ def _flow(spark: SparkSession, args: Namespace) -> None:
     run_flow(pages, args.job_name, args.landing, args.table, enricher, targets)
 
 
+def _train_tagger(spark: SparkSession, args: Namespace) -> None:
+    """Train a tagger for names and keywords, and report its quality on the holdout articles."""
+    annotated = Tables(spark, args.data).annotated_articles()
+    tagger = TokenTagger.train(annotated.where("NOT holdout"), ALL_TAGS, args.tagger)
+    if tagger is None:
+        raise ValueError(f"{args.data} holds no annotated text to learn from")
+    holdout = annotated.where("holdout")
+    log.info("Names: %s", tagger.name_quality(holdout))
+    log.info("Keywords: %s", tagger.keyword_quality(holdout))
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
     result = all_queries()[args.name](spark, args.data)
@@ -155,6 +166,10 @@ def _parser() -> ArgumentParser:
     flow.add_argument("--landing", required=True, help="the landing folder")
     _add_warehouse_options(flow)
 
+    training = command("train-tagger", _train_tagger)
+    training.add_argument("--data", required=True, help="the folder of input tables")
+    training.add_argument("--tagger", required=True, help="a new folder for the tagger")
+
     _add_query_options(command("query", _query))
     return parser
 

@@ -30,6 +30,7 @@ from newsloom.operators.text_model import with_fields
 from newsloom.workspace import store
 
 NAME_TAGS = (COMPANY, PERSON, PLACE, TOWN)
+ALL_TAGS = NAME_TAGS + KEYWORD_TAGS
 
 # A token is outside any span, is a keyword, or begins ('B-') or continues ('I-') a name.
 _OUTSIDE, _KEYWORD = "O", "KEYWORD"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.text import NOTHING_FOUND
 from newsloom.models import pretrained, topics
 from newsloom.models.categories import CategoryClassifier
-from newsloom.models.tagging import NAME_TAGS, TokenTagger
+from newsloom.models.tagging import ALL_TAGS, NAME_TAGS, TokenTagger
 from newsloom.operators import stories
 from newsloom.operators.enrich import ANNOTATION_COLUMNS, Annotator
 from newsloom.operators.joins import lookup
@@ -49,7 +49,7 @@ def learn_entity_recognizer(spark: SparkSession, data_dir: str) -> DataFrame:
     tagger = _trained_tagger(tables, NAME_TAGS)
     if tagger is None:
         return spark.createDataFrame([], _SPANS)
-    quality = tagger.name_quality(_annotated(tables).where("holdout"))
+    quality = tagger.name_quality(tables.annotated_articles().where("holdout"))
     log.info("Name recognizer on the holdout articles: precision %s, recall %s", *quality)
     return tagger.names(tables.for_text_work())
 
@@ -59,7 +59,7 @@ def learn_keyword_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     tagger = _trained_tagger(tables, KEYWORD_TAGS)
     if tagger is not None:
-        quality = tagger.keyword_quality(_annotated(tables).where("holdout"))
+        quality = tagger.keyword_quality(tables.annotated_articles().where("holdout"))
         log.info("Keyword tagger on the holdout articles: precision %s, recall %s", *quality)
     return _annotations(tables, tagger).select("id", "key_words")
 
@@ -76,7 +76,7 @@ def pretrained_model_enrichment(spark: SparkSession, data_dir: str) -> DataFrame
         name, annotator = pretrained.DEFAULT_MODEL, pretrained.PretrainedAnnotator.named()
     else:
         log.warning("%s is not installed; training a tagger in its place", pretrained.DEFAULT_MODEL)
-        name, annotator = "trained_tagger", _trained_tagger(tables, NAME_TAGS + KEYWORD_TAGS)
+        name, annotator = "trained_tagger", _trained_tagger(tables, ALL_TAGS)
     annotated = _annotations(tables, annotator)
     return annotated.selectExpr("id", *ANNOTATION_COLUMNS, f"'{name}' AS model")
 
@@ -106,13 +106,9 @@ def story_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return stories.story_trend(group_articles_into_stories(spark, data_dir), classified)
 
 
-def _annotated(tables: Tables) -> DataFrame:
-    return with_labels(tables.read("articles"), tables.read("summary_annotations"))
-
-
 def _trained_tagger(tables: Tables, tags: Sequence[str]) -> TokenTagger | None:
     folder = new_folder(tables.spark, "model")
-    return TokenTagger.train(_annotated(tables).where("NOT holdout"), tags, folder)
+    return TokenTagger.train(tables.annotated_articles().where("NOT holdout"), tags, folder)
 
 
 def _annotations(tables: Tables, annotator: Annotator | None) -> DataFrame:

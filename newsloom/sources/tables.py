@@ -9,6 +9,7 @@ from newsloom.operators.categories import CategoryDictionary
 from newsloom.operators.enrich import Enricher, WordListAnnotator
 from newsloom.operators.entities import COMPANY, PERSON, PLACE, Gazetteer
 from newsloom.operators.keywords import Lexicon
+from newsloom.operators.labels import with_labels
 from newsloom.operators.partitions import spread_if_small
 from newsloom.schemas import INPUT_TABLES
 
@@ -53,6 +54,10 @@ class Tables:
         """An enricher on the three word lists."""
         return Enricher(self.dictionary(), self.annotator())
 
+    def annotated_articles(self) -> DataFrame:
+        """The articles with their hand-marked ``spans`` and ``holdout`` flag, null without any."""
+        return with_labels(self.read("articles"), self.read("summary_annotations"))
+
     def classified_articles(self) -> DataFrame:
         """The articles with their dictionary ``category``."""
         return self.dictionary().classify(self.for_text_work())

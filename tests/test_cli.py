@@ -77,6 +77,14 @@ def test_the_flow_loads_a_database_from_the_service(spark, service_url, job, tmp
     assert "count_sources=4" in caplog.text
 
 
+def test_the_flow_runs_on_a_trained_tagger(spark, flow, odd_dir, tmp_path):
+    tagger = ["--tagger", f"{tmp_path}/tagger"]
+    assert cli.main(["train-tagger", "--data", odd_dir, *tagger]) == 0
+    without_lists = [option for option in flow if option not in ("--word-lists", odd_dir)]
+    assert cli.main([*without_lists, *tagger, "--star", f"{tmp_path}/star"]) == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/history").select("key_words"), [("rocket",)])
+
+
 def test_no_stage_follows_a_failed_write(flow, tmp_path):
     connection = tmp_path / "database.json"
     connection.write_text(json.dumps({"url": "jdbc:unknown:news"}))

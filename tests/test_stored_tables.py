@@ -1,4 +1,4 @@
-"""The history, keyed tables and the load ledger under reruns and failures."""
+"""The history, keyed tables, the database and the load ledger under reruns and failures."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from newsloom.operators.revisions import undelivered
 from newsloom.operators.sites import year_on_year
 from newsloom.sinks.history import History
 from newsloom.sinks.keyed_table import KeyedTable
+from newsloom.sinks.stores import JdbcStore
 from tests.builders import article, articles, feed
 from tests.comparing import assert_rows, data_files
 
@@ -87,6 +88,33 @@ def test_a_failed_commit_leaves_the_earlier_state(spark, table):
     assert_rows(table.read(), [("a", 2)])
 
 
+def test_a_task_that_commits_twice_does_not_double_a_database_append(spark, monkeypatch):
+    save, doubled = JdbcStore._save, []
+
+    def save_with_one_repeat(self, rows, table, mode):
+        save(self, rows, table, mode)
+        if mode == "overwrite" and not doubled:
+            doubled.append(table)
+            save(self, spark.range(1), table, "append")
+
+    monkeypatch.setattr(JdbcStore, "_save", save_with_one_repeat)
+    database = JdbcStore.for_trial(spark)
+    database.write(spark.range(4).selectExpr("id % 3 AS id"), "numbers", "append")
+    assert doubled
+    assert_rows(database.read("numbers", split_by="id"), [(0,), (0,), (1,), (2,)])
+
+
+def test_a_failed_database_append_leaves_nothing_behind(spark):
+    database = JdbcStore.for_trial(spark)
+    database.write(spark.range(1), "numbers", "append")
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('lost on purpose')) AS id")
+    with pytest.raises(Exception, match="lost on purpose"):
+        database.write(failing, "numbers", "append")
+    assert_rows(database.read("numbers"), [(0,)])
+    tables = database.read("sys.systables").where("tabletype = 'T'")
+    assert_rows(tables.select("tablename"), [("NUMBERS",)])
+
+
 def test_loads_can_be_merged_in_any_order_and_again(spark, odd, tmp_path):
     deliveries = odd.read("article_feed")
     at_once, by_load = (merges.article_table(spark, f"{tmp_path}/{name}") for name in "ab")
