@@ -1,5 +1,6 @@
 """Builders of Spark SQL expressions, for ``selectExpr``, ``where`` and ``F.expr``.
 
-Each takes column names or other expressions as text and returns text. All of
-it is evaluated inside the JVM.
+Each takes column names or other expressions as text and returns text, which
+reaches the JVM in one call where a chain of ``Column`` objects needs dozens.
+Values from data or from a caller enter an expression through ``columns.literal``.
 """

@@ -58,6 +58,7 @@ class BurstTracker:
         days = new_events.groupBy("entity", "day").agg(F.min("published"), F.max("published"))
         spans = (
             self.bursts.read(before=batch_no)
+            .join(new_events.select("entity").distinct(), "entity", "semi")
             .selectExpr("entity", "burst_start AS start", "burst_end AS stop", "false AS is_new")
             .union(days.drop("day").selectExpr("*", "true"))
         )

@@ -6,6 +6,7 @@ from newsloom.operators.categories import CategoryDictionary
 from newsloom.operators.enrich import ENTITY_LABELS, WordListAnnotator
 from newsloom.operators.entities import entity_spans
 from newsloom.operators.keywords import Lexicon
+from newsloom.sources.tables import Tables
 from newsloom.workspace import scratch_scope
 from tests.comparing import assert_rows
 from tests.sessions import settings
@@ -55,6 +56,11 @@ def test_texts_without_any_name_give_no_spans(spark, odd):
     assert entity_spans(texts(spark, None, "no names"), odd.gazetteer()).isEmpty()
 
 
+def test_empty_word_lists_find_nothing(spark, empty_dir):
+    annotated = Tables(spark, empty_dir).annotator().annotate(texts(spark, "Acme rocket"))
+    assert_rows(annotated, [(0, "Acme rocket", "None", "None", "None", "None")])
+
+
 def test_a_long_chain_of_overlapping_names_is_resolved(spark, odd):
     spans = entity_spans(texts(spark, "Bo " * 50_001), odd.gazetteer())
     assert_rows(spans.select("token_start"), zip(range(1, 50_000, 2)))
