@@ -3,7 +3,7 @@
 Every commit is a new folder that counts only once its marker file exists, so
 a failed write leaves the earlier state readable and a repeated commit number
 is ignored. A commit holds only the changed rows; every few commits the whole
-table is written instead, which keeps reads cheap.
+table is written as well, which keeps reads cheap.
 """
 
 import re
@@ -49,7 +49,8 @@ class KeyedTable:
         """Upsert ``changes``, one row per key, or delete those that satisfy ``deleted``.
 
         A stream passes its batch number as ``commit_no``, so that a replayed
-        batch is applied once.
+        batch is applied once. ``changes`` is computed only once, as a stateful
+        stream requires.
         """
         last = self.last_commit()
         commit_no = last + 1 if commit_no is None else commit_no
@@ -58,18 +59,19 @@ class KeyedTable:
         columns = self._parquet([], self.schema).columns
         marked = changes.selectExpr(*columns, f"{deleted} AS deleted", f"{commit_no}L AS commit_no")
         snapshots, change_sets = self._live_folders()
-        if snapshots and len(change_sets) < self.changes_per_snapshot:
-            self._commit(marked, f"changes-{commit_no}")
-        else:
-            unchanged = self.read().join(marked, list(self.keys), "anti")
-            kept = marked.where("NOT deleted").select(*columns)
-            self._commit(kept.unionByName(unchanged), f"snapshot-{commit_no}")
+        if not snapshots:
+            self._commit(marked.where("NOT deleted").select(*columns), f"snapshot-{commit_no}")
+            return
+        self._commit(marked, f"changes-{commit_no}")
+        if len(change_sets) >= self.changes_per_snapshot:
+            self._commit(self.read(), f"snapshot-{commit_no}")
 
     def _commit(self, rows: DataFrame, name: str) -> None:
         rows.write.mode("overwrite").parquet(f"{self.folder}/{name}")
         filesystem.touch(self.spark, f"{self.folder}/commits/{name}")
 
     def _commits(self) -> dict[int, str]:
+        """The kind of every commit. Names come sorted, so a snapshot wins over its changes."""
         names = filesystem.children(self.spark, f"{self.folder}/commits")
         markers = filter(None, map(_MARKER.fullmatch, names))
         return {int(marker[2]): marker[1] for marker in markers}

@@ -1,5 +1,7 @@
 """The history, keyed tables, the database and the load ledger under reruns and failures."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +74,20 @@ def test_a_keyed_table_follows_upserts_and_deletes_across_snapshots(spark, table
         assert_rows(table.read(before=table.last_commit()), earlier.items())
 
 
+def test_changes_are_computed_once_even_when_a_snapshot_is_due(spark, table):
+    runs = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        runs.add(1)
+        return batches
+
+    changes = spark.range(1, numPartitions=1).selectExpr("'a' AS key", "1 AS n")
+    for _ in range(5):
+        table.apply(changes.mapInPandas(counted, table.schema))
+    assert runs.value == 5
+    assert len(list(Path(table.folder).glob("snapshot-*"))) == 2
+
+
 def test_a_repeated_commit_is_ignored(spark, table):
     for n in (1, 2):
         table.apply(spark.createDataFrame([("a", n)], table.schema), commit_no=7)
