@@ -4,12 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, VariantType
 
 from newsloom.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 from newsloom.workspace import store
 
-# Any key that is not among this many heaviest ones has under a thousandth of the rows.
-_SALTED_KEYS = 1000
+# This many key hashes and salt counts take 24 MB. A key that is not among so many
+# heaviest ones has less than a two-millionth of the rows, far below one task's share.
+_SALTED_KEYS = 2_000_000
 
 _SIGHTINGS_OF_A_HOT_KEY = 100
 
@@ -38,25 +40,46 @@ def lookup(
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    heavy = _heavy_key_hashes(rows, on)
-    if not heavy:
+    heavy = store(_heavy_keys(rows, on))
+    if not heavy.rows:
         return _null_safe_join(rows, table, on, how)
+    salts = heavy.frame
+    if heavy.rows > _SALTED_KEYS:
+        salts = store(salts.orderBy(F.desc("_salts")).limit(_SALTED_KEYS)).frame
     key_types = dict(rows.dtypes)
     key_hash = F.xxhash64(*(F.col(key).cast(key_types[key]) for key in on))
-    salts = F.when(key_hash.isin(heavy), SHUFFLE_PARTITIONS.of(rows.sparkSession)).otherwise(1)
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        found = side.join(F.broadcast(salts), key_hash == F.col("_key_hash"), "left")
+        return found.drop("_key_hash").fillna(1, "_salts")
+
     # The salt follows from the row, so a retried task sends it to the same place.
-    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _null_safe_join(salted_rows, copies, [*on, "_salt"], how).drop("_salt")
+    row_hash = F.hash(key_hash, *_plain_columns(rows))
+    salted = with_salts(rows).withColumn("_salt", F.pmod(row_hash, "_salts")).drop("_salts")
+    copies = with_salts(table).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
+    return _null_safe_join(salted, copies.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+
 
+def _plain_columns(rows: DataFrame) -> list[str]:
+    """The columns that are cheap to hash; maps and variants cannot be hashed at all."""
+    return [
+        f"`{field.name}`"
+        for field in rows.schema
+        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
+    ]
 
-def _heavy_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """Estimate which keys are hot. A wrong guess changes the join's balance, never its rows."""
+
+def _heavy_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Estimate which keys are hot and over how many tasks each must be spread.
+
+    A wrong guess changes the join's balance, never its rows.
+    """
     threshold = HOT_KEY_ROWS.of(rows.sparkSession)
     fraction = _SIGHTINGS_OF_A_HOT_KEY / max(threshold, _SIGHTINGS_OF_A_HOT_KEY)
-    hashes = rows.select(F.xxhash64(*on).alias("key_hash")).sample(fraction, seed=0)
-    heavy = hashes.groupBy("key_hash").count().where(F.col("count") > threshold * fraction)
-    return [row.key_hash for row in heavy.orderBy(F.desc("count")).take(_SALTED_KEYS)]
+    hashes = rows.select(F.xxhash64(*on).alias("_key_hash")).sample(fraction, seed=0)
+    tasks = F.ceil(F.count("*") / (threshold * fraction))
+    salts = F.least(tasks, F.lit(SHUFFLE_PARTITIONS.of(rows.sparkSession))).cast("int")
+    return hashes.groupBy("_key_hash").agg(salts.alias("_salts")).where("_salts > 1")
 
 
 def _null_safe_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
