@@ -1,7 +1,7 @@
 """Iterative graph algorithms. Every step is a partial aggregate or a skew-safe join."""
 
 from collections.abc import Iterator
-from itertools import batched
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,30 +12,39 @@ from pyspark.sql import functions as F
 from newsloom.operators.joins import lookup
 from newsloom.workspace import Stored, store
 
-# Edges are contracted this many Arrow batches at a time, by default a million edges.
-_CONTRACTED_BATCHES = 100
+# A task contracts this many edges at a time.
+_SHARE_EDGES = 500_000
 
 # PageRank cuts its lineage after this many iterations.
 _ITERATIONS_PER_CUT = 5
 
 
-def connected_components(edges: DataFrame) -> Stored:
+def connected_components(
+    edges: DataFrame, source_size: int | None = None, share_edges: int = _SHARE_EDGES
+) -> Stored:
     """Map each ``node`` to the lowest node of its component, its ``root``.
 
     ``edges`` has the columns ``node`` and ``other``, in either direction. Roots
-    themselves get no row.
+    themselves get no row. ``source_size`` is as for ``store``.
 
-    Every task contracts its own share of the edges. If the shares are still
+    Every task contracts a bounded share of the edges. If several shares are still
     connected, the leaves are set aside and the rest goes to the next level after
     a large-star and a small-star step (Kiveris et al., "Connected Components in
     MapReduce and Beyond", 2014), which keep the levels few even for long chains.
     """
-    pairs = _links(edges.selectExpr("greatest(node, other) AS node", "least(node, other) AS root"))
-    links = store(pairs.mapInArrow(_contract, pairs.schema))
+    ordered = edges.selectExpr("greatest(node, other) AS node", "least(node, other) AS root")
+    pairs = store(_links(ordered), source_size)
+    shares = pairs.rows // share_edges + 1
+    contract = partial(_contract, share_edges)
+    links = store(pairs.frame.coalesce(shares).mapInArrow(contract, pairs.frame.schema))
+    if shares == 1:
+        return links
+
     nodes = store(
         links.frame.selectExpr("stack(2, node, root, root, node) AS (node, neighbour)")
         .groupBy("node")
         .agg(F.expr("least(node, min(neighbour)) AS lowest"), F.expr("count(*) AS degree")),
+        links.size,
         unsettled=F.expr("count_if(lowest < node AND degree > 1)"),
     )
     if not nodes.totals["unsettled"]:
@@ -43,7 +52,7 @@ def connected_components(edges: DataFrame) -> Stored:
 
     leaves = nodes.frame.where("lowest < node AND degree = 1")
     core = lookup(links.frame, leaves.select("node"), ["node"], "anti", nodes.size)
-    roots = connected_components(_small_star(_large_star(core, nodes)))
+    roots = connected_components(_small_star(_large_star(core, nodes)), links.size, share_edges)
     hung = lookup(leaves, roots.frame.toDF("lowest", "root"), ["lowest"], "left", roots.size)
     return store(roots.frame.union(hung.selectExpr("node", "coalesce(root, lowest)")))
 
@@ -52,7 +61,7 @@ def _large_star(links: DataFrame, nodes: Stored) -> Stored:
     """Hang every node's higher neighbours on its lowest one."""
     targets = nodes.frame.selectExpr("node AS root", "lowest")
     moved = lookup(links, targets, ["root"], size_bound=nodes.size)
-    return store(_links(moved.selectExpr("node", "lowest AS root")))
+    return store(_links(moved.selectExpr("node", "lowest AS root")), nodes.size)
 
 
 def _small_star(links: Stored) -> DataFrame:
@@ -66,9 +75,9 @@ def _links(pairs: DataFrame) -> DataFrame:
     return pairs.where("node != root").distinct()
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contract(share_edges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace links by one from each of their nodes to the lowest node that they connect it to."""
-    for some in batched(batches, _CONTRACTED_BATCHES):
+    for some in _shares(batches, share_edges):
         ends = pa.chunked_array([batch[side] for side in ("node", "root") for batch in some])
         nodes = ends.unique().sort()
         left, right = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
@@ -82,6 +91,18 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield stars.filter(roots != np.arange(len(nodes)))
 
 
+def _shares(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[list[pa.RecordBatch]]:
+    share, held = [], 0
+    for batch in batches:
+        share.append(batch)
+        held += len(batch)
+        if held >= rows:
+            yield share
+            share, held = [], 0
+    if share:
+        yield share
+
+
 def page_rank(
     nodes: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:

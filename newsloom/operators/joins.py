@@ -32,7 +32,7 @@ def lookup(
     """
     limit = BROADCAST_BYTES.of(rows.sparkSession)
     if size_bound is None or size_bound > limit:
-        stored = store(table)
+        stored = store(table, size_bound)
         table, size_bound = stored.frame, stored.size
     if size_bound <= limit:
         return _null_safe_join(rows, F.broadcast(table), on, how)

@@ -21,6 +21,7 @@ from newsloom import filesystem
 from newsloom.settings import is_single_process
 
 _FIELD_OVERHEAD_BYTES = 16
+_BYTES_PER_FILE = 16 << 20
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -76,12 +77,17 @@ class Stored:
     totals: dict[str, Any]
 
 
-def store(frame: DataFrame, **totals: Column) -> Stored:
+def store(frame: DataFrame, source_size: int | None = None, **totals: Column) -> Stored:
     """Compute ``frame`` once and keep it in the shared folder.
 
     ``totals`` are aggregates over all rows that come for free with the write.
+    ``source_size`` is the measured size of what the frame is made from. With it,
+    a small table is written as one file per core instead of one per shuffle partition.
     """
     spark = frame.sparkSession
+    if source_size is not None:
+        cores = spark.sparkContext.defaultParallelism
+        frame = frame.coalesce(max(cores, source_size // _BYTES_PER_FILE))
     folder = new_folder(spark, "table")
     observation = Observation()
     frame.observe(
