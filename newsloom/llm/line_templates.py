@@ -63,7 +63,7 @@ def remove_template_lines(documents: DataFrame, tree: TemplateTree = TemplateTre
     rows = packed(documents, "doc_id", f"{TEXT_DIGEST} AS digest")
     kept = "transform(array_except(sequence(0, size(lines) - 1), doomed), i -> lines[i])"
     cleaned = (
-        lookup(rows, doomed, ["digest"], "left")
+        join_stored(rows, store(doomed, lines.size), ["digest"], "left")
         .selectExpr("row", "row.text", "doomed")
         .selectExpr("*", f"{once(f'if(doomed IS NULL, NULL, {_LINES})')} AS lines")
         .selectExpr(
@@ -82,10 +82,11 @@ def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
 def _templated_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template`` of each line (``digest``, ``line_no``) that might recur."""
-    lines = _lines_of_busy_leaves(documents, tree).frame
-    forms = lines.groupBy("form_id", "leaf", "form").agg(F.count("*").alias("texts"))
-    places = lines.selectExpr("form_id", "digest", "explode(line_nos) AS line_no")
-    return lookup(places, _templates(store(forms).frame, tree), ["form_id"]).drop("form_id")
+    lines = _lines_of_busy_leaves(documents, tree)
+    forms = lines.frame.groupBy("form_id", "leaf", "form").agg(F.count("*").alias("texts"))
+    templates = _templates(store(forms, lines.size), tree)
+    places = lines.frame.selectExpr("form_id", "digest", "explode(line_nos) AS line_no")
+    return join_stored(places, templates, ["form_id"]).drop("form_id")
 
 
 def _lines_of_busy_leaves(documents: DataFrame, tree: TemplateTree) -> Stored:
@@ -119,10 +120,10 @@ def _masked(token: str) -> str:
     return f"if({token} RLIKE '{_FIELD}', '{WILDCARD}', {token})"
 
 
-def _templates(forms: DataFrame, tree: TemplateTree) -> DataFrame:
+def _templates(forms: Stored, tree: TemplateTree) -> Stored:
     """Generalise each distinct line. One with too few frequent tokens gets no template."""
     tokens = (
-        forms.selectExpr("form_id", "leaf", "texts", f"{once("split(form, ' ')")} AS tokens")
+        forms.frame.selectExpr("form_id", "leaf", "texts", f"{once("split(form, ' ')")} AS tokens")
         .selectExpr("*", "size(tokens) AS width", "posexplode(tokens) AS (position, token)")
         .withColumn("slot", F.xxhash64("leaf", "position", "token"))
         .drop("leaf", "tokens")
@@ -130,7 +131,8 @@ def _templates(forms: DataFrame, tree: TemplateTree) -> DataFrame:
     frequent = store(
         tokens.groupBy("slot")
         .agg(F.sum("texts").alias("support"))
-        .where(F.col("support") >= tree.min_texts)
+        .where(F.col("support") >= tree.min_texts),
+        forms.size,
     )
     variable = f"greatest(width - {tree.leading_tokens}, 0) * (1 - {tree.similarity!r}BD)"
     weakest = "sort_array(supported.support, false)[needed - 1]"
@@ -138,7 +140,7 @@ def _templates(forms: DataFrame, tree: TemplateTree) -> DataFrame:
     pieces = f"""transform(constants, (constant, i) ->
                            concat(repeat('{WILDCARD} ', {gap}), constant.token))"""
     tail = f"repeat(' {WILDCARD}', width - element_at(constants, -1).position - 1)"
-    return (
+    templates = (
         join_stored(tokens, frequent, ["slot"])
         .groupBy("form_id", "width")
         .agg(F.expr("sort_array(collect_list(struct(position, token, support))) AS supported"))
@@ -148,3 +150,4 @@ def _templates(forms: DataFrame, tree: TemplateTree) -> DataFrame:
         .selectExpr("*", f"{once('filter(supported, t -> t.support >= weakest)')} AS constants")
         .selectExpr("form_id", f"concat(array_join({pieces}, ' '), {tail}) AS template")
     )
+    return store(templates, forms.size)

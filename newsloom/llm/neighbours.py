@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.columns import literal
 from newsloom.llm.dimension_scan import DimensionScan, Quantizer, nearest, squared_distances
-from newsloom.workspace import store
+from newsloom.operators.joins import lookup
+from newsloom.workspace import Stored, store
 
 _USABLE = """vec_id IS NOT NULL AND exists(vector, x -> x != 0)
              AND forall(vector, x -> coalesce(abs(x) < double('inf'), false))"""
@@ -59,25 +60,30 @@ def nearest_neighbours(
     non-finite value, or has another length than most. Of rows with one id, the lowest vector
     counts. Without usable vectors or queries the result is empty.
     """
-    usable = store(_usable(vectors)).frame
-    lengths = usable.groupBy(F.size("vector").alias("length")).count()
+    usable = store(_usable(vectors))
+    lengths = usable.frame.groupBy(F.size("vector").alias("length")).count()
     commonest = lengths.orderBy(F.desc("count"), "length").first()
     if commonest is None:
         return vectors.sparkSession.createDataFrame([], _RESULT)
-    fits = F.size("vector") == commonest.length
-    index = _Index.build(usable.where(fits), commonest["count"], search)
-    asked = store(_usable(queries).where(fits).withColumnRenamed("vec_id", "query_id")).frame
+    index = _Index.build(_one_per_id(usable, commonest.length), search)
+    asked = _one_per_id(store(_usable(queries)), commonest.length)
+    asking = asked.frame.withColumnRenamed("vec_id", "query_id")
 
-    unbounded = asked.withColumn("radius", F.lit(math.inf))
-    close = store(_best(index.search(unbounded, closest=True), search.k).drop("rank")).frame
+    found = index.search(asking.withColumn("radius", F.lit(math.inf)), closest=True)
+    close = store(_best(found, search.k).drop("rank"), asked.size).frame
     radii = close.groupBy("query_id").agg(F.max("score").alias("radius"))
-    farther = index.search(asked.join(radii, "query_id"), closest=False)
-    return _best(close.union(farther), search.k)
+    bounded = lookup(asking, radii, ["query_id"], size_bound=asked.size)
+    return _best(close.union(index.search(bounded, closest=False)), search.k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.selectExpr("bigint(vec_id)", "CAST(embedding AS array<double>) AS vector")
-    return rows.where(_USABLE).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    return rows.where(_USABLE)
+
+
+def _one_per_id(vectors: Stored, length: int) -> Stored:
+    fitting = vectors.frame.where(F.size("vector") == length)
+    return store(fitting.groupBy("vec_id").agg(F.min("vector").alias("vector")), vectors.size)
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
@@ -95,18 +101,18 @@ class _Index:
     shards: DataFrame
 
     @classmethod
-    def build(cls, vectors: DataFrame, rows: int, search: Search) -> "_Index":
+    def build(cls, vectors: Stored, search: Search) -> "_Index":
         """Fit the quantizer on a sample and file every vector."""
-        by_chance = vectors.orderBy(F.xxhash64("vec_id", F.lit(search.seed)))
+        by_chance = vectors.frame.orderBy(F.xxhash64("vec_id", F.lit(search.seed)))
         sample = _matrix(by_chance.limit(search.sample_rows).toArrow()["vector"].combine_chunks())
-        lists = min(math.isqrt(rows), search.max_lists)
+        lists = min(math.isqrt(vectors.rows), search.max_lists)
         quantizer = Quantizer.fit(sample, lists, search.k, search.recall, search.seed)
 
         @F.arrow_udf("long")
         def list_of(vector: pa.Array) -> pa.Array:
             return pa.array(nearest(_matrix(vector), quantizer.centroids))
 
-        filed = store(vectors.withColumn("list", list_of("vector"))).frame
+        filed = store(vectors.frame.withColumn("list", list_of("vector"))).frame
         sizes = _rows_per_list(filed, quantizer)
         shard = F.pmod(F.xxhash64("vec_id"), _parts_of_list(sizes, search.shard_rows))
         shards = (
@@ -114,7 +120,7 @@ class _Index:
             .agg(F.collect_list(F.struct("vec_id", "vector")).alias("members"))
             .mapInArrow(partial(_pack_shards, quantizer.rotation, search.scan), _SHARD)
         )
-        return cls(search, quantizer, sizes, store(shards).frame)
+        return cls(search, quantizer, sizes, store(shards, vectors.size).frame)
 
     def search(self, queries: DataFrame, closest: bool) -> DataFrame:
         """Search either the closest lists that together hold ``k`` others, or the other probes."""
