@@ -37,6 +37,8 @@ BLOCK_TEXTS = 512
 # A longer text takes one place in its block for every so many shingles.
 _SHINGLES_PER_PLACE = 1024
 
+_BYTES_PER_WORD = 8
+
 
 def near_duplicate_classes(
     documents: DataFrame, method: OrderMinHash = OrderMinHash(), block_texts: int = BLOCK_TEXTS
@@ -89,48 +91,49 @@ def _classes(documents: DataFrame, method: OrderMinHash, block_texts: int) -> St
         )
         .select("node", "doc_id", "copies", "sketch.*")
     )
-    roots = _linked_texts(documents, texts.frame, method, block_texts)
+    roots = _linked_texts(documents, texts, method, block_texts)
     rooted = _with_roots(texts.frame.select("node", "doc_id", "copies"), roots)
     classes = rooted.groupBy("root").agg(
         F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, node)) AS leader"),
         F.expr("sum(copies) AS class_size"),
     )
+    plural = store(classes.where("class_size > 1"), texts.size)
     return store(
-        lookup(rooted, classes.where("class_size > 1"), ["root"]).selectExpr(
+        join_stored(rooted, plural, ["root"]).selectExpr(
             "node", "leader.doc_id AS class_id", "class_size", "node = leader.node AS leads"
         )
     )
 
 
 def _linked_texts(
-    documents: DataFrame, texts: DataFrame, method: OrderMinHash, block_texts: int
+    documents: DataFrame, texts: Stored, method: OrderMinHash, block_texts: int
 ) -> Stored:
     """Map each linked text to the ``root`` of its component."""
     members = _bucket_members(texts, block_texts)
     every_text = documents.selectExpr("doc_id", f"{TEXT_DIGEST} AS node", "text")
     candidates = members.frame.select("node").distinct()
     wanted = lookup(every_text, candidates, ["node"], "semi", members.size)
-    bodies = store(wanted.select("node", "text").dropDuplicates(["node"])).frame
+    bodies = store(wanted.select("node", "text").dropDuplicates(["node"]), members.totals["bytes"])
 
     tile = "xxhash64(bucket, pmod(xxhash64(node, bucket), blocks)) AS tile"
     within_blocks = members.frame.selectExpr("node", "node AS root", tile)
-    roots = connected_components(_verified_links(within_blocks, bodies, method))
+    seated = lookup(bodies.frame, within_blocks, ["node"], size_bound=members.size)
+    roots = connected_components(_verified_links(seated, method), members.size)
     if not members.totals["crowded"]:
         return roots
 
-    crowded = _with_roots(members.frame.where("blocks > 1"), roots)
-    undecided = store(_within_reach_of_other_classes(crowded, bodies, method))
-    if not undecided.rows:
-        return roots
-    further = store(_verified_links(_across_blocks(undecided, block_texts), bodies, method))
-    if not further.rows:
+    crowded = store(_with_roots(members.frame.where("blocks > 1"), roots), members.size)
+    undecided = _within_reach_of_other_classes(crowded, bodies, method)
+    seats = store(_across_blocks(undecided, block_texts))
+    if not seats.rows:
         return roots
-    return connected_components(further.frame.union(roots.frame))
+    links = _verified_links(join_stored(bodies.frame, seats, ["node"]), method)
+    return connected_components(links.union(roots.frame), seats.size + roots.size)
 
 
-def _bucket_members(texts: DataFrame, block_texts: int) -> Stored:
+def _bucket_members(texts: Stored, block_texts: int) -> Stored:
     """The texts of each bucket that has several. Of buckets with equal members one is kept."""
-    members = texts.selectExpr(
+    members = texts.frame.selectExpr(
         "explode(buckets) AS bucket",
         "node",
         "shingles",
@@ -149,7 +152,12 @@ def _bucket_members(texts: DataFrame, block_texts: int) -> Stored:
         .agg(F.expr("min(bucket) AS bucket"))
         .drop("membership")
     )
-    return store(lookup(members, buckets, ["bucket"]), crowded=F.expr("count_if(blocks > 1)"))
+    return store(
+        join_stored(members, store(buckets, texts.size), ["bucket"]),
+        texts.size,
+        crowded=F.expr("count_if(blocks > 1)"),
+        bytes=F.expr(f"coalesce(sum(shingles), 0) * {_BYTES_PER_WORD}"),
+    )
 
 
 def _with_roots(nodes: DataFrame, roots: Stored) -> DataFrame:
@@ -157,17 +165,16 @@ def _with_roots(nodes: DataFrame, roots: Stored) -> DataFrame:
     return rooted.withColumn("root", F.coalesce("root", "node"))
 
 
-def _within_reach_of_other_classes(
-    members: DataFrame, bodies: DataFrame, method: OrderMinHash
-) -> DataFrame:
+def _within_reach_of_other_classes(members: Stored, bodies: Stored, method: OrderMinHash) -> Stored:
     """Leave out the members that provably have no link outside their class.
 
     A text can share with a text of another class only those shingles that occur in several
     classes. So texts that met over a common passage are dismissed in linear time.
     """
     labelled = map_texts(partial(_shingler, method), "array<bigint>")
-    occurrences = bodies.join(members.select("node", "root").distinct(), "node").select(
-        "node", F.xxhash64("root").alias("owner"), F.explode_outer(labelled).alias("shingle")
+    classes = members.frame.select("node", F.xxhash64("root").alias("owner")).distinct()
+    occurrences = join_stored(bodies.frame, store(classes, members.size), ["node"]).select(
+        "node", "owner", F.explode_outer(labelled).alias("shingle")
     )
     in_several = (
         occurrences.groupBy("shingle")
@@ -175,10 +182,10 @@ def _within_reach_of_other_classes(
         .where("in_several")
         .select("shingle")
     )
-    shared = lookup(occurrences, in_several, ["shingle"], "semi").groupBy("node").count()
+    shared = join_stored(occurrences, store(in_several, bodies.size), ["shingle"], "semi")
     best_case = "count / (shingles + greatest(fewest - count, 0))"
-    return (
-        members.join(shared, "node")
+    return store(
+        lookup(members.frame, shared.groupBy("node").count(), ["node"], size_bound=members.size)
         .where(F.expr(best_case) >= method.similarity - ROUNDING)
         .select("bucket", "node", "root", "places")
     )
@@ -212,10 +219,9 @@ def _across_blocks(members: Stored, block_texts: int) -> DataFrame:
     )
 
 
-def _verified_links(seats: DataFrame, bodies: DataFrame, method: OrderMinHash) -> DataFrame:
+def _verified_links(seated: DataFrame, method: OrderMinHash) -> DataFrame:
     return (
-        seats.join(bodies, "node")
-        .selectExpr("tile", "root", "binary(text) AS text")
+        seated.selectExpr("tile", "root", "binary(text) AS text")
         .repartition("tile")
         .sortWithinPartitions("tile")
         .mapInArrow(partial(_link_tiles, method), "node binary, other binary")
