@@ -5,7 +5,7 @@ from typing import Self
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
@@ -27,24 +27,20 @@ class CategoryClassifier:
     pipeline: PipelineModel
 
     @classmethod
-    def train(
-        cls, labelled: DataFrame, folder: str, vocabulary_size: int = 1 << 18
-    ) -> Self | None:
+    def train(cls, labelled: DataFrame, folder: str, features: int = 1 << 16) -> Self | None:
         """Learn ``editor_category``, save to a new ``folder`` and return what was saved.
 
-        Without any example there is no classifier.
+        Every word counts, hashed to one of ``features``. Without examples there is no classifier.
         """
         examples = store(labelled.selectExpr("editor_category", _WORDS))
         if not examples.rows:
             return None
         stages = [
             StringIndexer(inputCol="editor_category", outputCol="_label"),
-            CountVectorizer(inputCol="_words", outputCol="_features", vocabSize=vocabulary_size),
+            HashingTF(inputCol="_words", outputCol="_features", numFeatures=features),
             NaiveBayes(featuresCol="_features", labelCol="_label", modelType="complement"),
         ]
-        # The empty word keeps the vocabulary from being empty when no example has a text.
-        padded = examples.frame.selectExpr("editor_category", "array_append(_words, '') AS _words")
-        Pipeline(stages=stages).fit(padded).save(folder)
+        Pipeline(stages=stages).fit(examples.frame).save(folder)
         return cls.load(folder)
 
     @classmethod

@@ -8,7 +8,6 @@ Training works on one row per annotated token. Applying the model makes no such
 rows and shuffles nothing: every task scores its own texts.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
@@ -40,9 +39,8 @@ _FINDINGS = """
     mentions array<struct<char_start: bigint, char_end: bigint, entity: string, label: string>>,
     keywords array<string>"""
 
-# Like a vocabulary, the hash buckets per feature grow with the square root of the
-# training text. The upper end bounds the broadcast weights to 35 MB.
-_FEWEST_BUCKETS, _MOST_BUCKETS = 2_000, 65_000
+# Hash buckets per feature. This many bound the broadcast weights to 9 MB.
+BUCKETS = 16_000
 
 # Keeps a task's arrays small even when all its texts are long.
 _TEXTS_AT_A_TIME = 2048
@@ -62,13 +60,14 @@ class TokenTagger:
     model: LinearModel
 
     @classmethod
-    def train(cls, annotated: DataFrame, tags: Sequence[str], folder: str) -> Self | None:
+    def train(
+        cls, annotated: DataFrame, tags: Sequence[str], folder: str, buckets: int = BUCKETS
+    ) -> Self | None:
         """Learn the ``spans`` with these tags, save to a new ``folder`` and return what was saved.
 
         Without any token to learn from there is no tagger.
         """
         texts = store(annotated.select("id", "summary", "spans"))
-        buckets = min(max(4 * math.isqrt(texts.size), _FEWEST_BUCKETS), _MOST_BUCKETS)
         classes = [_OUTSIDE, _KEYWORD]
         classes += [f"{part}-{tag}" for tag in tags if tag not in KEYWORD_TAGS for part in "BI"]
         examples = store(

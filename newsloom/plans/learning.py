@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import NOTHING_FOUND
-from newsloom.models import pretrained, topics
+from newsloom.models import topics
 from newsloom.models.categories import CategoryClassifier
-from newsloom.models.tagging import ALL_TAGS, NAME_TAGS, TokenTagger
+from newsloom.models.tagging import NAME_TAGS, TokenTagger
 from newsloom.operators import stories
 from newsloom.operators.enrich import ANNOTATION_COLUMNS, Annotator
 from newsloom.operators.joins import lookup
@@ -64,23 +64,6 @@ def learn_keyword_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     return _annotations(tables, tagger).select("id", "key_words")
 
 
-def pretrained_model_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every summary's companies, people, places and keywords with a model, not word lists.
-
-    The model is spaCy's pretrained English pipeline where that is installed.
-    Otherwise a tagger is first trained on the annotated summaries and used in
-    its place. The column ``model`` says which of the two it was.
-    """
-    tables = Tables(spark, data_dir)
-    if pretrained.is_installed():
-        name, annotator = pretrained.DEFAULT_MODEL, pretrained.PretrainedAnnotator.named()
-    else:
-        log.warning("%s is not installed; training a tagger in its place", pretrained.DEFAULT_MODEL)
-        name, annotator = "trained_tagger", _trained_tagger(tables, ALL_TAGS)
-    annotated = _annotations(tables, annotator)
-    return annotated.selectExpr("id", *ANNOTATION_COLUMNS, f"'{name}' AS model")
-
-
 def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn eleven topics without labels, save their word weights, and add the editors' labels."""
     tables = Tables(spark, data_dir)
@@ -94,7 +77,7 @@ def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_articles_into_stories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group articles that share their rarest names and keywords within days into stories."""
+    """Group articles that share enough rare names and keywords within days into stories."""
     tables = Tables(spark, data_dir)
     articles = timed(tables.for_text_work())
     return stories.group_stories(articles, tables.gazetteer(), tables.lexicon())

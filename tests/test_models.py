@@ -3,13 +3,10 @@
 import logging
 from collections import Counter, defaultdict
 from itertools import pairwise
-from types import SimpleNamespace
 
 import pytest
 
-from newsloom.models.pretrained import PretrainedAnnotator
 from newsloom.models.token_features import TokenBatch
-from newsloom.operators.enrich import ANNOTATION_COLUMNS
 from newsloom.operators.text_model import with_model_outputs
 from newsloom.plans import learning
 from tests import brute_force, odd_tables
@@ -56,7 +53,6 @@ def results(spark, odd_dir, no_holdout_dir, generated_dir, large_dir) -> Results
         learning.learn_category_classifier: [large_dir, generated_dir, no_holdout_dir],
         learning.learn_entity_recognizer: [generated_dir, odd_dir, no_holdout_dir],
         learning.learn_keyword_tagger: [generated_dir],
-        learning.pretrained_model_enrichment: [odd_dir],
     }
     return Results(spark, [(query, folder) for query in inputs for folder in inputs[query]])
 
@@ -124,16 +120,6 @@ def test_holdout_spans_do_not_reach_the_recognizer(results, odd_dir, no_holdout_
     assert_rows(results.of(learning.learn_entity_recognizer, no_holdout_dir), map(tuple, rows))
 
 
-def test_model_enrichment_lists_only_pieces_of_the_summary(results, odd_dir):
-    rows = results.of(learning.pretrained_model_enrichment, odd_dir).collect()
-    texts = summaries(odd_dir)
-    assert sorted(row.id for row in rows) == sorted(texts)
-    lists = [(row.id, row[name]) for row in rows for name in ANNOTATION_COLUMNS]
-    filled = [(number, listed) for number, listed in lists if listed != "None"]
-    assert filled
-    assert all(item in texts[number] for number, listed in filled for item in listed.split(", "))
-
-
 def test_topics_resemble_the_editors_categories(results, large_dir):
     rows = results.of(learning.discover_topics, large_dir).collect()
     labels = defaultdict(Counter)
@@ -180,26 +166,3 @@ def test_a_model_is_loaded_once_per_task_and_never_sees_an_empty_text(spark):
             [("ab", "a", 2), (None, None, 0), ("", None, 0), ("cde", "c", 3)],
         )
     assert loads.value == 1
-
-
-def test_a_pretrained_pipeline_fills_all_four_lists(spark):
-    # A made-up stand-in with the interface of a spaCy pipeline.
-    def load_pipeline():
-        labels = {"Acme": "ORG", "Bolt": "ORG", "Ana": "PERSON", "Oslo": "GPE"}
-        tags = {"red": "ADJ", "Rocket": "NOUN"}
-
-        class Document(list):
-            def __init__(self, text):
-                words = text.split()
-                super().__init__(SimpleNamespace(text=word, pos_=tags.get(word)) for word in words)
-                named = (word for word in words if word in labels)
-                self.ents = [SimpleNamespace(text=word, label_=labels[word]) for word in named]
-
-        return SimpleNamespace(max_length=10, pipe=lambda texts: map(Document, texts))
-
-    rows = [("Bolt red Rocket Acme Ana Oslo Bolt red",), (None,)]
-    texts = spark.createDataFrame(rows, "summary string")
-    assert_rows(
-        PretrainedAnnotator(load_pipeline).annotate(texts).select(*ANNOTATION_COLUMNS),
-        [("Acme, Bolt", "Ana", "None", "Rocket, red"), ("None", "None", "None", "None")],
-    )
