@@ -1,5 +1,6 @@
 """Folder listings and marker files on whatever file system Spark reads from."""
 
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -43,6 +44,36 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(hadoop_path)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, hadoop_path = resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
+def subfolder_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The bytes in each folder directly inside a folder."""
+    file_system, hadoop_path = resolve(spark, path)
+    inner = (own.getPath() for own in file_system.listStatus(hadoop_path) if own.isDirectory())
+    return {own.getName(): file_system.getContentSummary(own).getLength() for own in inner}
+
+
+def publish(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears under its name only when it is complete."""
+    file_system, hadoop_path = resolve(spark, path)
+    draft = hadoop_path.suffix(".draft")
+    with closing(file_system.create(draft, True)) as stream:
+        stream.write(bytearray(text.encode()))
+    if not file_system.rename(draft, hadoop_path):
+        raise OSError(f"Cannot create {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file."""
+    file_system, hadoop_path = resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def require_apart(spark: SparkSession, **folders: str) -> None:
     """Refuse folders of which one lies inside another.
 

@@ -40,6 +40,9 @@ PAGE = (
 DICTIONARY = "entry_no bigint, category string, keyword string"
 FACT_COUNTS = "author_name string, news_site string, category string, byline_count bigint"
 
+# Ids grow with time, so a load falls into few of these ranges of four million.
+ID_RANGE = "shiftright(id, 22)"
+
 INPUT_TABLES = {
     "articles": ARTICLE,
     "article_feed": FEED,

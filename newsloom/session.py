@@ -1,21 +1,26 @@
-"""The Spark session that the command line and the tests use."""
+"""The session of the command line, and the settings that the library needs in any session."""
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Runtime defaults; a value given to spark-submit takes precedence.
-_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # A JSON object that names a member twice keeps the last value instead of being malformed.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    # No row is ever too late, so stream state only grows and must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def allow_repeated_json_names(spark: SparkSession) -> None:
+    """Let a JSON object that names a member twice keep the last value instead of being malformed.
+
+    Every reader of JSON calls this, so that results do not depend on who built the session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def keep_stream_state_on_disk(spark: SparkSession) -> None:
+    """Use RocksDB unless the session names a state store: no row is too late, so state grows."""
+    if spark.conf.get(f"{_STATE_STORE}.providerClass", None) is None:
+        spark.conf.set(f"{_STATE_STORE}.providerClass", _ROCKSDB)
+        spark.conf.set(f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 def build_session(
@@ -28,8 +33,8 @@ def build_session(
     settings = {"spark.ui.enabled": "false", **(options or {})}
     builder = SparkSession.builder.appName(app_name).config(map=settings)
     spark = (builder.master(master) if master else builder).getOrCreate()
-    given: SparkConf = spark.sparkContext.getConf()
-    for key, value in _DEFAULTS.items():
-        if not given.contains(key):
-            spark.conf.set(key, value)
+    if not spark.sparkContext.getConf().contains("spark.sql.session.timeZone"):
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    allow_repeated_json_names(spark)
+    keep_stream_state_on_disk(spark)
     return spark

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsloom import filesystem
 from newsloom.schemas import ARTICLE_FIELDS, AUTHORS
+from newsloom.session import allow_repeated_json_names
 
 
 class MissingTableError(LookupError):
@@ -43,10 +44,16 @@ def register_table(
         spark.catalog.recoverPartitions(name)
 
 
+def register_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create or replace a view that every session of the catalog can read."""
+    spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER({_quoted(name)}) AS {query}")
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a catalog table with a fresh listing of its files."""
     if not spark.catalog.tableExists(name):
         raise MissingTableError(f"The catalog has no table {name}; land and register it first")
+    allow_repeated_json_names(spark)
     spark.catalog.refreshTable(name)
     return spark.table(name)
 

@@ -1,6 +1,7 @@
 """Finding out which fields landed JSON has, and how they change between loads."""
 
 import json
+import logging
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import Any
@@ -16,9 +17,18 @@ from newsloom.sources.catalog import register_table
 from newsloom.sources.landing import LINE_OPTIONS, parse_lines, read_lines
 from newsloom.workspace import store
 
-# More paths than this mean that member names are data; no usable table can declare them.
+log = logging.getLogger(__name__)
+
+# More members than this mean that their names are data; such an object is declared as a map.
+MAX_STRUCT_MEMBERS = 1000
+
+# No usable table can declare more paths than this.
 MAX_TABLE_PATHS = 10_000
 
+# A line without the contents of its strings and numbers, but with its member names.
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_SHAPE = rf"""regexp_replace(line, r'("{_STRING_REST}\s*+:)|("){_STRING_REST}|\d++', '$1$2#')"""
+
 _TYPES = {
     bool: "boolean",
     int: "bigint",
@@ -64,12 +74,17 @@ def infer_fields(lines: DataFrame) -> DataFrame:
 def crawl(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Infer the fields of all files below ``folder`` and register or refresh ``table`` over it.
 
-    Returns the fields. Without any field the catalog is left as it is.
+    Returns all fields, however many. The table declares a very wide object as a map; if
+    too many paths remain, it declares the shallowest and best filled, with a warning.
+    Without any field the catalog is left as it is.
     """
     fields = infer_fields(read_lines(spark, folder))
-    rows = fields.take(MAX_TABLE_PATHS + 1)
-    if len(rows) > MAX_TABLE_PATHS:
-        raise ValueError(f"{folder} has over {MAX_TABLE_PATHS} field paths; see infer_fields")
+    rows = fields.withColumn("is_map", F.lit(False)).take(MAX_STRUCT_MEMBERS + 1)
+    if len(rows) > MAX_STRUCT_MEMBERS:
+        by_use = (F.size("ancestors"), F.desc("lines_filled"), "field_path")
+        rows = _with_maps(fields).orderBy(*by_use).take(MAX_TABLE_PATHS)
+    if len(rows) == MAX_TABLE_PATHS:
+        log.warning("%s declares only %d field paths of %s", table, MAX_TABLE_PATHS, folder)
     if rows:
         options = {"recursiveFileLookup": "true", **LINE_OPTIONS}
         register_table(spark, table, folder, "json", _table_schema(rows), options=options)
@@ -107,15 +122,27 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_maps(fields: DataFrame) -> DataFrame:
+    """Mark the very wide objects with ``is_map`` and leave out the paths below them."""
+    wide = (
+        fields.groupBy(F.expr("try_element_at(ancestors, -1) AS field_path"))
+        .agg(F.expr(f"count(*) > {MAX_STRUCT_MEMBERS} AS is_map"))
+        .where("is_map")
+    )
+    lineage = fields.selectExpr("field_path AS below", "explode(ancestors) AS field_path")
+    hidden = lookup(lineage, wide, ["field_path"], "semi").selectExpr("below AS field_path")
+    return fields.join(hidden, "field_path", "anti").join(wide, "field_path", "left")
+
+
 def _shapes(lines: DataFrame, *keys: str) -> DataFrame:
-    """One example ``line`` and the ``line_count`` of all objects with equal fields and types.
+    """One example ``line`` and the ``line_count`` of all objects that differ only in values.
 
     Only the examples then have to be taken apart.
     """
     return (
         parse_lines(lines)
         .where("record IS NOT NULL")
-        .groupBy(*keys, F.expr("schema_of_variant(record) AS shape"))
+        .groupBy(*keys, F.expr(f"{_SHAPE} AS shape"))
         .agg(F.expr("min(line) AS line"), F.expr("count(*) AS line_count"))
     )
 
@@ -163,6 +190,8 @@ def _table_schema(fields: list[Row]) -> str:
 
     def spelled(field: Row) -> str:
         inner = below[field.field_path]
+        if field.is_map:
+            return "map<string, string>"
         if field.data_type == "array":
             return f"array<{spelled(inner[0]) if inner else 'string'}>"
         if field.data_type == "struct":

@@ -6,7 +6,8 @@ from newsloom import filesystem
 from newsloom.functions.columns import once
 from newsloom.functions.json_values import member, parse_object
 from newsloom.schemas import RECORD_FIELDS
-from newsloom.sources.catalog import read_table, register_table
+from newsloom.session import allow_repeated_json_names
+from newsloom.sources.catalog import register_table, register_view
 
 # Without this a carriage return inside a line would end it.
 LINE_OPTIONS = {"lineSep": "\n"}
@@ -18,6 +19,18 @@ _STATUS = f"""CASE
          AND {member("record", "authors", "string")} IS NOT NULL THEN 'bad_authors'
     ELSE 'ok' END"""
 
+_NOT_BLANK = "trim(line) != ''"
+
+# The successive selections that turn a raw line into a record.
+_DECODING = (
+    ("*", f"{once(parse_object('line'))} AS record"),
+    ("*", f"{once(_STATUS)} AS status"),
+    (
+        "* EXCEPT (record)",
+        *(f"{member('record', name, kind)} AS {name}" for name, kind in RECORD_FIELDS.items()),
+    ),
+)
+
 
 def read_lines(spark: SparkSession, *folders: str) -> DataFrame:
     """Every ``line`` of all files below the folders; a missing folder has none."""
@@ -33,16 +46,21 @@ def register_landing(spark: SparkSession, name: str, folder: str) -> None:
 
     Spark's JSON reader would take a list or a line with trailing text for
     records. So the table ``<name>_lines`` holds the raw lines, and ``name`` is
-    this session's view that decodes them as ``decode_lines`` describes.
+    a lasting view that decodes them as ``decode_lines`` describes.
     """
     lines, schema = f"{name}_lines", "line string, load_no bigint"
     register_table(spark, lines, folder, "text", schema, ["load_no"], LINE_OPTIONS)
-    decode_lines(read_table(spark, lines)).createOrReplaceTempView(name)
+    query = f"SELECT * FROM {lines} WHERE {_NOT_BLANK}"
+    for columns in _DECODING:
+        query = f"SELECT {', '.join(columns)} FROM ({query})"
+    allow_repeated_json_names(spark)
+    register_view(spark, name, query)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``record``: the line as a variant, null unless it is one well-formed JSON object."""
-    return lines.selectExpr("*", f"{once(parse_object('line'))} AS record")
+    allow_repeated_json_names(lines.sparkSession)
+    return lines.selectExpr(*_DECODING[0])
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
@@ -52,9 +70,5 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     integer), 'bad_authors' (neither null nor a list) and 'ok'. A field that is
     missing or does not fit its type is null; unknown fields are ignored.
     """
-    decoded = (f"{member('record', name, kind)} AS {name}" for name, kind in RECORD_FIELDS.items())
-    return (
-        parse_lines(lines.where("trim(line) != ''"))
-        .selectExpr("*", f"{once(_STATUS)} AS status")
-        .selectExpr("* EXCEPT (record)", *decoded)
-    )
+    parsed = parse_lines(lines.where(_NOT_BLANK))
+    return parsed.selectExpr(*_DECODING[1]).selectExpr(*_DECODING[2])

@@ -12,6 +12,7 @@ from newsloom.functions.columns import once
 from newsloom.functions.json_values import member, parse_object
 from newsloom.operators.ordering import MAX_PRUNED_TOP, first_per_key, number_rows, top_per_group
 from newsloom.schemas import RECORD_FIELDS
+from newsloom.session import allow_repeated_json_names
 
 RESPONSE_ORDER = "page_no, place"
 
@@ -26,6 +27,7 @@ def fields(*names: str) -> list[str]:
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``results``: the page's list as variants, null if the page is unusable."""
+    allow_repeated_json_names(pages.sparkSession)
     results = member(parse_object("body"), "results", "array<variant>")
     return pages.selectExpr("*", f"{once(f'if(status = 200, {results}, NULL)')} AS results")
 

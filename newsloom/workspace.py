@@ -22,6 +22,7 @@ from newsloom.settings import is_single_process
 
 _FIELD_OVERHEAD_BYTES = 16
 _BYTES_PER_FILE = 16 << 20
+_BYTES_FOR_ONE_TASK = 4 << 20
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -76,6 +77,11 @@ class Stored:
     size: int
     totals: dict[str, Any]
 
+    @property
+    def compact(self) -> DataFrame:
+        """The rows, in one partition if they are so few that a shuffle would only cost time."""
+        return self.frame.coalesce(1) if self.size <= _BYTES_FOR_ONE_TASK else self.frame
+
 
 def store(frame: DataFrame, source_size: int | None = None, **totals: Column) -> Stored:
     """Compute ``frame`` once and keep it in the shared folder.
@@ -93,7 +99,7 @@ def store(frame: DataFrame, source_size: int | None = None, **totals: Column) ->
     frame.observe(
         observation,
         F.expr("count(1) AS _rows"),
-        F.expr(f"sum({_row_size(frame)}) AS _size"),
+        F.expr(f"sum({row_size(frame)}) AS _size"),
         *(total.alias(name) for name, total in totals.items()),
     ).write.parquet(folder)
     measured = dict(observation.get)
@@ -101,7 +107,7 @@ def store(frame: DataFrame, source_size: int | None = None, **totals: Column) ->
     return Stored(spark.read.schema(frame.schema).parquet(folder), rows, size, measured)
 
 
-def _row_size(frame: DataFrame) -> str:
+def row_size(frame: DataFrame) -> str:
     """SQL for the uncompressed size of a row in bytes."""
     terms = [f"{_FIELD_OVERHEAD_BYTES * len(frame.columns)}L"]
     for field in frame.schema:

@@ -42,6 +42,14 @@ def data_files(folder: Path) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in folder.rglob("part-*")}
 
 
+def spoil(folder: Path) -> None:
+    """Make the files below a folder unreadable, to show that they are never opened."""
+    files = data_files(folder)
+    assert files
+    for file in files:
+        file.write_text("spoiled on purpose")
+
+
 def _sort_key(row: tuple) -> list:
     rounded = (round(value, 6) if isinstance(value, float) else value for value in row)
     return [(value is None, value) for value in rounded]

@@ -83,6 +83,24 @@ def test_a_crawled_table_is_read_as_articles(spark, tmp_path, other_authors):
     assert_rows(articles.where("id = 1").select("authors.name"), [(["Ana"],)])
 
 
+def test_a_plain_session_reads_the_declared_table_and_repeated_names(spark, tmp_path):
+    lines = spark.createDataFrame([(1, '{"id": 1, "id": 2}')], "load_no int, line string")
+    append_lines(lines, f"{tmp_path}/lines")
+    register_landing(spark, "lasting", f"{tmp_path}/lines")
+    assert_rows(read_table(spark.newSession(), "lasting").select("status", "id"), [("ok", 2)])
+    body = '{"results": [{"id": 1, "url": "a", "url": "b"}, {"id": 2}]}'
+    land_pages(pages(spark.newSession(), page(body=body)), f"{tmp_path}/landing")
+    assert [record["url"] for record in landed(tmp_path / "landing")] == ["b", None]
+
+
+def test_a_crawl_loses_no_path(spark, tmp_path):
+    wide = {f"k{number}": number for number in range(10_001)}
+    write_lines(tmp_path / "a.json", {"a": [None]}, {"a": []}, {"b": [1]}, {"b": []}, {"c": wide})
+    paths = {row.field_path for row in crawl(spark, str(tmp_path), "wide").collect()}
+    assert paths == {"a", "a[]", "b", "b[]", "c", *(f"c.{name}" for name in wide)}
+    assert_rows(spark.table("wide").selectExpr("max(c['k10000'])"), [("10000",)])
+
+
 def test_a_missing_table_is_named_in_the_error(spark):
     with pytest.raises(MissingTableError, match="never_landed"):
         read_table(spark, "never_landed")

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsloom.concurrency import run_together
+from newsloom.operators.joins import lookup
 from newsloom.sinks.stores import JdbcStore
 from newsloom.workspace import scratch_scope, shared_folder, store
+from tests.sessions import NOTHING_IS_SMALL, settings
 
 
 @pytest.fixture
@@ -45,3 +47,9 @@ def test_a_cluster_never_falls_back_on_a_local_folder(unconfigured_cluster):
 def test_a_cluster_never_falls_back_on_an_embedded_database(unconfigured_cluster):
     with pytest.raises(RuntimeError, match="spark.newsloom.jdbcUrl"):
         JdbcStore.for_trial(unconfigured_cluster)
+
+
+def test_a_salted_lookup_takes_rows_with_maps(spark):
+    rows = spark.range(9).selectExpr("id DIV 8 AS key", "id", "map('n', id) AS tags")
+    with settings(spark, NOTHING_IS_SMALL):
+        assert lookup(rows, spark.range(1).toDF("key"), ["key"]).count() == 8
