@@ -9,10 +9,11 @@ from newsloom.operators import audits
 from newsloom.sinks.landing import append_lines, quarantine
 from newsloom.sources import crawler
 from newsloom.sources.catalog import read_table
+from newsloom.sources.collections import pull_collections
 from newsloom.sources.landing import decode_lines, read_lines, register_landing
 from newsloom.sources.pages import fields, parse_pages, records, slice_listing
-from newsloom.sources.recorded import replay_extract
-from newsloom.sources.service import windows_over
+from newsloom.sources.recorded import recorded_service, replay_extract
+from newsloom.sources.service import Extract, windows_over
 from newsloom.sources.tables import Tables
 from newsloom.streaming.landing import BookmarkedReader
 from newsloom.workspace import new_folder
@@ -30,6 +31,21 @@ def paged_source_read(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pull_whole_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pull and store every record from a stand-in service with short pages and a wrong count."""
+    log = Tables(spark, data_dir).for_text_work("api_pages")
+    count = """CASE endpoint WHEN 'articles' THEN total DIV 2 WHEN 'blogs' THEN NULL
+               ELSE 2 * total END"""
+    service = recorded_service(log, page_cap=100, count=count)
+    endpoints = sorted(row.endpoint for row in log.select("endpoint").distinct().collect())
+    folder = new_folder(spark, "extract")
+    pull_collections(spark, service, endpoints).save(folder)
+    listing = Extract.load(spark, folder).listing()
+    return listing.select(
+        "endpoint", "listing_position", "id", "title", "summary", "news_site", "published_at"
+    )
+
+
 def page_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the ten records after the first out of each collection."""
     return slice_listing(Tables(spark, data_dir).for_text_work("api_pages"), limit=10, offset=1)

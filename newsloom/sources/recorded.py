@@ -1,5 +1,6 @@
 """Replaying an extract from its log of responses, without the service."""
 
+import math
 from collections.abc import Iterator, Mapping
 from itertools import repeat
 from typing import Any
@@ -8,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.joins import lookup
-from newsloom.operators.ordering import top_per_group
+from newsloom.operators.ordering import first_per_key, number_rows, top_per_group
+from newsloom.sources.collections import Requester
+from newsloom.sources.pages import RESPONSE_ORDER, parse_pages, records
 from newsloom.sources.service import RATE_LIMITED, Answer, Extract, RetryPolicy, fetch_windows
 
 _WINDOW = ["endpoint", "page_offset", "page_limit"]
@@ -16,10 +19,43 @@ _WINDOW = ["endpoint", "page_offset", "page_limit"]
 
 def replay_extract(log: DataFrame, tries: int = RetryPolicy.tries) -> Extract:
     """Request every window of ``log`` again; its rows in ``page_no`` order give the answers."""
-    policy = RetryPolicy(tries, sleep=lambda seconds: None)
+    policy = RetryPolicy(tries, rate_limit_waits=math.inf, sleep=lambda seconds: None)
     return fetch_windows(_recorded_windows(log, tries), _recorded_answers, policy)
 
 
+def recorded_service(log: DataFrame, page_cap: int, count: str = "total") -> Requester:
+    """Serve any window of the listings in ``log``, which hold each id once, at its first record.
+
+    A page has at most ``page_cap`` records. ``count`` is SQL for the count that it reports,
+    from the ``endpoint`` and its true ``total``. All windows of a wave are answered by one join.
+    """
+    found = records(parse_pages(log)).selectExpr(
+        "endpoint", "id", "page_no", "place", "to_json(record) AS record"
+    )
+    firsts = first_per_key(found, ["endpoint", "id"], RESPONSE_ORDER)
+    listing = number_rows(firsts, ["page_no", "place"], "number", within="endpoint")
+    totals = listing.frame.groupBy("endpoint").agg(F.expr("count(*) AS total"))
+    last = f"page_offset + least(page_limit, {page_cap})"
+    body = f"""concat(
+        '{{', coalesce(concat('"count":', {count}, ','), ''),
+        '"next":', if({last} < total, concat('"?offset=', {last}, '"'), 'null'),
+        ',"results":[', array_join(shown.record, ','), ']}}') AS body"""
+
+    def request(windows: DataFrame) -> Extract:
+        pages = (
+            windows.selectExpr("*", f"explode(sequence(page_offset + 1, {last})) AS number")
+            .join(listing.frame.drop("page_no"), ["endpoint", "number"], "left")
+            .groupBy(*windows.columns)
+            .agg(F.expr("sort_array(collect_list(struct(number, record))) AS shown"))
+        )
+        answered = lookup(pages, totals, ["endpoint"], "left", listing.size).fillna(0, "total")
+        return fetch_windows(
+            answered.selectExpr(*windows.columns, body), lambda page: [Answer(200, page["body"])]
+        )
+
+    return request
+
+
 def _recorded_windows(log: DataFrame, tries: int) -> DataFrame:
     """Each window with the at most ``tries`` answers that can matter.
 

@@ -12,18 +12,16 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import batched
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.functions.columns import literal
-from newsloom.functions.json_values import member, parse_object
 from newsloom.schemas import PAGE, RECORD_FIELDS
 from newsloom.sources.pages import elements, fields, parse_pages
 from newsloom.workspace import store
@@ -37,7 +35,9 @@ FULL_PAGE = 2553
 
 RATE_LIMITED = 429
 
-_OUTCOME = f"{PAGE}, attempts bigint, usable boolean"
+_OUTCOME = (
+    f"{PAGE}, attempts bigint, usable boolean, received int, is_last boolean, count_hint bigint"
+)
 _ARROW_OUTCOME = pa.schema(
     {
         "page_no": pa.int64(),
@@ -49,15 +49,20 @@ _ARROW_OUTCOME = pa.schema(
         "body": pa.string(),
         "attempts": pa.int64(),
         "usable": pa.bool_(),
+        "received": pa.int32(),
+        "is_last": pa.bool_(),
+        "count_hint": pa.int64(),
     }
 )
 
 # Bodies run to megabytes, so few of them are held at a time.
 _PAGES_PER_BATCH = 64
 
+_WINDOWS_PER_BLOCK = 10_000
+
 
 class IncompleteExtractError(RuntimeError):
-    """Some windows failed on every try."""
+    """Some windows failed on every try, or the pages do not add up to whole collections."""
 
 
 class Answer(NamedTuple):
@@ -73,11 +78,15 @@ PageFetcher = Callable[[Mapping[str, Any]], Iterable[Answer]]
 
 @dataclass(frozen=True)
 class RetryPolicy:
-    """How often to ask and how long to wait. Rate limits never use up a try."""
+    """How often to ask and how long to wait.
+
+    Rate limits never use up a try, but a window fails after ``rate_limit_waits`` of them.
+    """
 
     tries: int = 3
     first_backoff_seconds: float = 2.0
     rate_limit_seconds: float = 60.0
+    rate_limit_waits: float = 60
     sleep: Callable[[float], None] = time.sleep
 
 
@@ -112,7 +121,22 @@ class Extract:
     """The last answer for every window, stored so that the service is not asked again."""
 
     pages: DataFrame
-    failed_count: int
+    failed_count: int = 0
+    inconsistent: tuple[str, ...] = ()
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read a saved extract."""
+        return cls(spark.read.schema(_OUTCOME).parquet(folder))
+
+    def save(self, folder: str) -> None:
+        """Replace the saved pages of these endpoints, but only by a complete extract.
+
+        The new files are staged and swapped in at the end, so a failure keeps the earlier ones.
+        """
+        self.require_complete()
+        writer = self.pages.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(folder, "overwrite", "endpoint")
 
     def failed_windows(self) -> DataFrame:
         """The windows without a usable page; they can be handed to ``fetch_windows`` again."""
@@ -130,6 +154,8 @@ class Extract:
         self.report_failures()
         if self.failed_count:
             raise IncompleteExtractError(f"{self.failed_count} windows gave no usable page")
+        if self.inconsistent:
+            raise IncompleteExtractError(f"Records are missing from {', '.join(self.inconsistent)}")
 
     def listing(self) -> DataFrame:
         """Every element of the usable pages with its ``listing_position`` and declared fields."""
@@ -163,39 +189,20 @@ def fetch_windows(
     return Extract(stored.frame, stored.totals["failed"])
 
 
-def fetch_collections(
-    spark: SparkSession,
-    fetcher: PageFetcher,
-    endpoints: Sequence[str],
-    page_limit: int = FULL_PAGE,
-    connections: int = 8,
-    policy: RetryPolicy | None = None,
-) -> Extract:
-    """Read whole collections: each first page tells how many more windows there are."""
-    openers = spark.range(1).selectExpr(
-        f"explode({literal(list(endpoints), 'array<string>')}) AS endpoint",
-        f"{page_limit} AS page_limit",
-        "0L AS page_offset",
-        "0L AS page_no",
-    )
-    first = fetch_windows(openers, fetcher, policy, connections)
-    total = member(parse_object("body"), "count", "bigint")
-    stretches = first.pages.where("usable").selectExpr(
-        "endpoint", f"{page_limit}L AS gap_start", f"{total} - {page_limit} AS missing_count"
-    )
-    rest = fetch_windows(windows_over(stretches, page_limit), fetcher, policy, connections)
-    return Extract(first.pages.unionByName(rest.pages), first.failed_count + rest.failed_count)
-
-
-def windows_over(stretches: DataFrame, page_limit: int) -> DataFrame:
+def windows_over(stretches: DataFrame, page_limit: int | str) -> DataFrame:
     """Cut stretches (``endpoint``, ``gap_start``, ``missing_count``) into windows to request.
 
-    A window's ``page_no`` is its offset, so that response order is listing order.
+    ``page_limit`` is a number or a column. A window's ``page_no`` is its offset, so that
+    response order is listing order. Long stretches are dealt out to tasks in blocks first.
     """
+    block = f"{_WINDOWS_PER_BLOCK}L * {page_limit}"
+    offsets = f"sequence(block_start, least(block_start + {block}, gap_end) - 1, {page_limit})"
     return (
         stretches.where("missing_count > 0")
         .selectExpr("*", "gap_start + missing_count AS gap_end")
-        .selectExpr("*", f"explode(sequence(gap_start, gap_end - 1, {page_limit})) AS page_offset")
+        .selectExpr("*", f"explode(sequence(gap_start, gap_end - 1, {block})) AS block_start")
+        .repartition(stretches.sparkSession.sparkContext.defaultParallelism, "block_start")
+        .selectExpr("*", f"explode({offsets}) AS page_offset")
         .selectExpr(
             "endpoint",
             "page_offset",
@@ -206,35 +213,46 @@ def windows_over(stretches: DataFrame, page_limit: int) -> DataFrame:
 
 
 def _settle(window: Mapping[str, Any], fetcher: PageFetcher, policy: RetryPolicy) -> dict[str, Any]:
-    """Ask for one window until an answer is usable or the tries are used up."""
-    answer, attempts, failures, usable = Answer(None), 0, 0, False
+    """Ask for one window until an answer is usable or the tries or the patience are used up."""
+    answer, attempts, failures, contents = Answer(None), 0, 0, None
     for answer in fetcher(window):
         attempts += 1
         if answer.status == RATE_LIMITED:
+            if attempts - failures > policy.rate_limit_waits:
+                break
             policy.sleep(policy.rate_limit_seconds)
             continue
-        usable = _is_usable(answer)
-        if usable or failures + 1 == policy.tries:
+        contents = _contents(answer)
+        if contents or failures + 1 == policy.tries:
             break
         policy.sleep(policy.first_backoff_seconds * 2**failures)
         failures += 1
     return {
         **window,
+        **(contents or {}),
         "page_no": window.get("page_no") if answer.page_no is None else answer.page_no,
         "fetched_at": datetime.now(UTC).replace(tzinfo=None),
         "status": answer.status,
         "body": answer.body,
         "attempts": attempts,
-        "usable": usable,
+        "usable": contents is not None,
     }
 
 
-def _is_usable(answer: Answer) -> bool:
+def _contents(answer: Answer) -> dict[str, Any] | None:
+    """What a usable page says about its collection. Without ``next``, an empty page ends it."""
     if answer.status != 200 or answer.body is None:
-        return False
+        return None
     try:
         # Python would accept NaN and Infinity, which are not JSON; ``int`` refuses them.
         body = json.loads(answer.body, parse_constant=int)
     except (ValueError, RecursionError):
-        return False
-    return isinstance(body, dict) and isinstance(body.get("results"), list)
+        return None
+    if not isinstance(body, dict) or not isinstance(results := body.get("results"), list):
+        return None
+    count = body.get("count")
+    return {
+        "received": len(results),
+        "is_last": body["next"] is None if "next" in body else not results,
+        "count_hint": count if type(count) is int and count.bit_length() < 64 else None,
+    }

@@ -2,16 +2,20 @@
 
 import io
 import json
+from itertools import repeat
 from urllib.error import HTTPError
 
 import pytest
 
+from newsloom.plans.ingest import pull_whole_collections
+from newsloom.sources.collections import fetch_collections
+from newsloom.sources.pages import slice_listing
 from newsloom.sources.service import (
     Answer,
+    Extract,
     HttpFetcher,
     IncompleteExtractError,
     RetryPolicy,
-    fetch_collections,
     fetch_windows,
 )
 from tests.comparing import assert_rows
@@ -19,15 +23,20 @@ from tests.comparing import assert_rows
 WINDOW = "endpoint string, page_offset bigint, page_limit int"
 
 
+def page_of(window, size: int, cap: int = 100, **envelope) -> Answer:
+    shown = range(size)[window["page_offset"] :][: min(window["page_limit"], cap)]
+    following = "more" if shown.stop < size else None
+    results = [{"id": number} for number in shown]
+    return Answer(200, json.dumps({"next": following, "results": results, **envelope}))
+
+
 def test_collections_are_read_to_their_end_and_only_once(spark):
     sizes = {"articles": 25, "blogs": 10, "reports": 0}
     requests = spark.sparkContext.accumulator(0)
 
     def fetcher(window):
         requests.add(1)
-        ids = range(sizes[window["endpoint"]])
-        shown = ids[window["page_offset"] :][: window["page_limit"]]
-        yield Answer(200, json.dumps({"count": len(ids), "results": [{"id": n} for n in shown]}))
+        yield page_of(window, sizes[window["endpoint"]], count=sizes[window["endpoint"]])
 
     extract = fetch_collections(spark, fetcher, list(sizes), page_limit=10, connections=2)
     extract.require_complete()
@@ -36,6 +45,38 @@ def test_collections_are_read_to_their_end_and_only_once(spark):
     assert extract.pages.count() == requests.value == 5
 
 
+def test_wrong_counts_and_short_pages_lose_no_record(spark):
+    counts = {"low": {"count": 12}, "missing": {}, "high": {"count": 10**15}}
+
+    def fetcher(window):
+        cap = 4 if window["page_offset"] == 14 else 7
+        yield page_of(window, 50, cap, **counts[window["endpoint"]])
+
+    extract = fetch_collections(spark, fetcher, list(counts), page_limit=10, connections=2)
+    extract.require_complete()
+    expected = [(name, n, n) for name in counts for n in range(50)]
+    assert_rows(extract.listing().select("endpoint", "listing_position", "id"), expected)
+
+
+@pytest.mark.parametrize("trouble", [Answer(429), Answer(200, '{"next": "more", "results": []}')])
+def test_a_failed_pull_keeps_the_earlier_extract(spark, tmp_path, trouble):
+    def pull(fetcher) -> None:
+        policy = RetryPolicy(sleep=lambda seconds: None)
+        fetch_collections(spark, fetcher, ["articles"], 2, 1, policy).save(str(tmp_path))
+
+    pull(lambda window: [page_of(window, 1)])
+    with pytest.raises(IncompleteExtractError):
+        pull(lambda window: repeat(trouble if window["page_offset"] else page_of(window, 3)))
+    assert_rows(Extract.load(spark, str(tmp_path)).listing().select("id"), [(0,)])
+
+
+def test_the_pull_from_recorded_pages_returns_their_whole_listings(spark, generated_dir):
+    pulled = pull_whole_collections(spark, generated_dir)
+    log = spark.read.parquet(f"{generated_dir}/api_pages.parquet")
+    whole = slice_listing(log, limit=10**9, offset=0, columns=pulled.columns[3:])
+    assert_rows(pulled, map(tuple, whole.collect()))
+
+
 def test_rate_limits_are_waited_out_and_failures_use_up_the_tries(spark):
     good = Answer(200, '{"results": [{"id": 1}]}')
     answers = {
