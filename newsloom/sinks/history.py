@@ -1,18 +1,29 @@
 """The history: bylines as Parquet, one folder per year of publication."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsloom import filesystem
 from newsloom.functions.times import PUBLISHED, year_of
+from newsloom.operators.enrich import ENRICHED_COLUMNS
 from newsloom.operators.joins import lookup
 from newsloom.workspace import Stored, store
 
-_NULL_YEAR = "__HIVE_DEFAULT_PARTITION__"
+HISTORY_COLUMNS = dict.fromkeys(ENRICHED_COLUMNS, "string") | {
+    "id": "bigint",
+    "published_at": "timestamp_ntz",
+    "year": "bigint",
+}
+
+
+def year_folder(year: int | None) -> str:
+    """The name that Spark gives the folder of a year."""
+    return f"year={'__HIVE_DEFAULT_PARTITION__' if year is None else year}"
 
 
 def dated(rows: DataFrame) -> DataFrame:
@@ -38,11 +49,17 @@ class History:
 
     @classmethod
     def write(cls, rows: DataFrame, folder: str) -> Self:
-        """Store ``rows`` in place of everything in ``folder``, other years included."""
-        history = dated(rows)
-        writer = history.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("year").parquet(folder)
-        return cls(rows.sparkSession, folder, history.schema)
+        """Store ``rows`` in place of all years in ``folder``, those without new rows included.
+
+        The new files are staged and swapped in at the end, so a failure keeps the earlier history.
+        """
+        history = cls(rows.sparkSession, folder, dated(rows).schema)
+        earlier = {name for name in filesystem.children(history.spark, folder) if "year=" in name}
+        seen = Observation()
+        history._swap_in(dated(rows).observe(seen, F.expr("collect_set(struct(year)) AS years")))
+        if earlier:
+            history._empty(earlier - {year_folder(year) for (year,) in seen.get["years"]})
+        return history
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Self:
@@ -74,14 +91,20 @@ class History:
 
         stored = self.read().where(in_years(set(keeps_rows)))
         staying = lookup(stored, changed.frame, ["id"], "anti", changed.size)
-        writer = staying.unionByName(incoming).write.option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").partitionBy("year").parquet(self.folder)
-        # A dynamic overwrite passes over a year for which it has no rows.
-        for year in (year for year, has_rows in keeps_rows.items() if not has_rows):
-            folder = f"{self.folder}/year={_NULL_YEAR if year is None else year}"
-            incoming.drop("year").limit(0).write.mode("overwrite").parquet(folder)
+        self._swap_in(staying.unionByName(incoming))
+        self._empty(year_folder(year) for year, has_rows in keeps_rows.items() if not has_rows)
         return set(keeps_rows)
 
+    def _swap_in(self, rows: DataFrame) -> None:
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder, "overwrite", "year")
+
+    def _empty(self, year_folders: Iterable[str]) -> None:
+        """A dynamic overwrite passes over the years for which it has no rows."""
+        nothing = self.spark.read.schema(self.schema).parquet().drop("year").limit(0)
+        for name in year_folders:
+            nothing.write.parquet(f"{self.folder}/{name}", "overwrite")
+
     def _touched_years(self, ids: Stored, incoming: DataFrame) -> dict[int | None, bool]:
         """The years that lose or gain a row, and whether they have any afterwards.
 

@@ -1,47 +1,61 @@
-"""A Parquet table with upserts and deletes that are all-or-nothing.
+"""A Parquet table with upserts and deletes that are all-or-nothing and cost what they change.
 
-Every commit is a new folder that counts only once its marker file exists, so
-a failed write leaves the earlier state readable and a repeated commit number
-is ignored. A commit holds only the changed rows; every few commits the whole
-table is written as well, which keeps reads cheap.
+The table is divided into parts by its key. Every commit is a new folder with only the changed
+rows, and counts once its list of live files exists; so a failed write leaves the earlier state
+readable and a repeated commit number is ignored. A part is rewritten only when its own changes
+have grown large or many, and parts without changes are read without any join.
 """
 
-import re
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from newsloom import filesystem
+from newsloom.operators.joins import lookup
 from newsloom.operators.ordering import last_per_key
+from newsloom.workspace import row_size
 
-_MARKER = re.compile(r"(snapshot|changes)-(\d+)")
+# Changes are folded into a part once they exceed both this size and this share of it.
+_FOLD_FROM_BYTES = 32 << 20
+_FOLD_FROM_SHARE = 0.25
+
+# For each part, its snapshot and then its change sets: folder, bytes on disk, bytes of keys.
+_Layout = dict[str, list[tuple[str, int, int]]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table in ``folder`` with one row per value of its never-null ``keys``, and one writer."""
+    """A table in ``folder`` with one row per value of its ``keys``, and one writer.
+
+    ``part`` is an SQL expression of the keys that gives each row's part as a whole number.
+    """
 
     spark: SparkSession
     folder: str
     schema: str
     keys: Sequence[str]
+    part: str = "0"
     changes_per_snapshot: int = 16
 
-    def last_commit(self) -> int:
+    def last_commit(self, before: int | None = None) -> int:
         """The number of the latest commit, -1 for a table that was never written."""
-        return max(self._commits(), default=-1)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those just before commit number ``before``."""
-        snapshots, change_sets = self._live_folders(before)
-        rows = self._parquet(snapshots, self.schema)
-        if not change_sets:
-            return rows
-        changes = self._parquet(change_sets, f"{self.schema}, deleted boolean, commit_no bigint")
-        latest = last_per_key(changes, self.keys, "commit_no") if change_sets[1:] else changes
-        unchanged = rows.join(changes, list(self.keys), "anti").select(*rows.columns)
-        return unchanged.unionByName(latest.where("NOT deleted").select(*rows.columns))
+        names = filesystem.children(self.spark, f"{self.folder}/commits")
+        numbers = map(int, filter(str.isdigit, names))
+        return max((number for number in numbers if before is None or number < before), default=-1)
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those just before commit number ``before``.
+
+        With ``near``, only the parts that its keys fall into are opened.
+        """
+        layout = self._layout(before)
+        if near is not None and len(layout) > 1:
+            wanted = near.selectExpr(f"concat('_part=', {self.part})").distinct().collect()
+            layout = {part: layout[part] for (part,) in wanted if part in layout}
+        return self._rows(layout)
 
     def apply(
         self, changes: DataFrame, deleted: str = "false", commit_no: int | None = None
@@ -58,36 +72,54 @@ class KeyedTable:
             return
         columns = self._parquet([], self.schema).columns
         marked = changes.selectExpr(*columns, f"{deleted} AS deleted", f"{commit_no}L AS commit_no")
-        snapshots, change_sets = self._live_folders()
-        if not snapshots:
-            self._commit(marked.where("NOT deleted").select(*columns), f"snapshot-{commit_no}")
-            return
-        self._commit(marked, f"changes-{commit_no}")
-        if len(change_sets) >= self.changes_per_snapshot:
-            self._commit(self.read(), f"snapshot-{commit_no}")
-
-    def _commit(self, rows: DataFrame, name: str) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.folder}/{name}")
-        filesystem.touch(self.spark, f"{self.folder}/commits/{name}")
-
-    def _commits(self) -> dict[int, str]:
-        """The kind of every commit. Names come sorted, so a snapshot wins over its changes."""
-        names = filesystem.children(self.spark, f"{self.folder}/commits")
-        markers = filter(None, map(_MARKER.fullmatch, names))
-        return {int(marker[2]): marker[1] for marker in markers}
-
-    def _live_folders(self, before: int | None = None) -> tuple[list[str], list[str]]:
-        """The latest snapshot, if any, and the change sets that followed it."""
-        snapshots, change_sets = [], []
-        for number, kind in sorted(self._commits().items()):
-            if before is not None and number >= before:
-                break
-            if kind == "snapshot":
-                snapshots, change_sets = [f"{self.folder}/snapshot-{number}"], []
-            else:
-                change_sets.append(f"{self.folder}/changes-{number}")
-        return snapshots, change_sets
+        layout = self._layout()
+        name = f"changes-{commit_no}" if layout else f"snapshot-{commit_no}"
+        for part, written in self._write(marked, name).items():
+            layout[part] = layout.get(part, []) + written
+        if due := {part: layout.pop(part) for part in list(layout) if self._is_due(layout[part])}:
+            layout |= self._write(self._rows(due), f"snapshot-{commit_no}")
+        filesystem.publish(self.spark, f"{self.folder}/commits/{commit_no}", json.dumps(layout))
+
+    def _is_due(self, files: list[tuple[str, int, int]]) -> bool:
+        snapshot, *changes = (size for _, size, _ in files)
+        large = sum(changes) > max(_FOLD_FROM_BYTES, _FOLD_FROM_SHARE * snapshot)
+        return large or len(changes) > self.changes_per_snapshot
+
+    def _write(self, rows: DataFrame, name: str) -> _Layout:
+        measured = Observation()
+        key_size = F.expr(f"coalesce(sum({row_size(rows.select(*self.keys))}), 0) AS key_size")
+        parted = rows.observe(measured, key_size).withColumn("_part", F.expr(self.part))
+        folder = f"{self.folder}/{name}"
+        writer = parted.write.option("partitionOverwriteMode", "static")
+        writer.parquet(folder, "overwrite", "_part")
+        return {
+            part: [(f"{name}/{part}", size, measured.get["key_size"])]
+            for part, size in filesystem.subfolder_sizes(self.spark, folder).items()
+            if part.startswith("_part=")
+        }
+
+    def _layout(self, before: int | None = None) -> _Layout:
+        number = self.last_commit(before)
+        if number < 0:
+            return {}
+        return json.loads(filesystem.read_text(self.spark, f"{self.folder}/commits/{number}"))
+
+    def _rows(self, layout: _Layout) -> DataFrame:
+        columns = self._parquet([], self.schema).columns
+        schema = f"{self.schema}, deleted boolean, commit_no bigint"
+        rows = self._parquet([files[0][0] for files in layout.values() if not files[1:]], schema)
+        if changed := [files for files in layout.values() if files[1:]]:
+            change_sets = [file for files in changed for file in files[1:]]
+            key_sizes = {folder.partition("/")[0]: size for folder, _, size in change_sets}
+            changes = self._parquet([folder for folder, *_ in change_sets], schema)
+            snapshots = self._parquet([files[0][0] for files in changed], schema)
+            keys = changes.select(*self.keys)
+            unchanged = lookup(snapshots, keys, self.keys, "anti", sum(key_sizes.values()))
+            if len(key_sizes) > 1:
+                changes = last_per_key(changes, self.keys, "commit_no")
+            rows = rows.unionByName(unchanged).unionByName(changes)
+        return rows.where("deleted IS NOT TRUE").select(*columns)
 
     def _parquet(self, folders: list[str], schema: str) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*folders)
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.folder}/{f}" for f in folders))
         return rows if folders else rows.limit(0)

@@ -14,7 +14,8 @@ from newsloom.sinks.history import History
 from newsloom.sinks.keyed_table import KeyedTable
 from newsloom.sinks.stores import JdbcStore
 from tests.builders import article, articles, feed
-from tests.comparing import assert_rows, data_files
+from tests.comparing import assert_rows, data_files, physical_plan, spoil
+from tests.sessions import settings
 
 LATER = "2025-01-01T00:00:00Z"
 
@@ -40,6 +41,13 @@ def test_writing_the_history_removes_years_that_are_gone(spark, history):
     assert_rows(History.open(spark, history.folder).read().select("id", "year"), [(9, 2024)])
 
 
+def test_a_failed_write_keeps_the_earlier_history(stored, history):
+    failing = bylines(stored).withColumn("title", F.expr("string(raise_error('lost on purpose'))"))
+    with pytest.raises(Exception, match="lost on purpose"):
+        History.write(failing, history.folder)
+    assert history.read().count() == 5
+
+
 def test_a_refresh_rewrites_only_the_touched_years(spark, stored, history, tmp_path):
     untouched = data_files(tmp_path / "year=2020")
     revisions = feed(
@@ -88,6 +96,20 @@ def test_changes_are_computed_once_even_when_a_snapshot_is_due(spark, table):
     assert len(list(Path(table.folder).glob("snapshot-*"))) == 2
 
 
+def test_a_small_merge_neither_opens_other_parts_nor_shuffles_its_own(spark, tmp_path):
+    table, high = merges.article_table(spark, str(tmp_path)), 10**9
+    table.apply(undelivered(articles(spark, article(1), article(high), article(high + 1))))
+    spoil(tmp_path / "snapshot-0" / "_part=0")
+    snapshot = data_files(tmp_path / "snapshot-0")
+    revision = feed(spark, article(high, title="Revised"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        merges.merge_articles(table, revision)
+        merged = table.read(near=revision)
+        assert "Exchange hashpartitioning" not in physical_plan(merged)
+    assert_rows(merged.select("title"), [("Revised",), (f"No. {high + 1}",)])
+    assert data_files(tmp_path / "snapshot-0") == snapshot
+
+
 def test_a_repeated_commit_is_ignored(spark, table):
     for n in (1, 2):
         table.apply(spark.createDataFrame([("a", n)], table.schema), commit_no=7)
