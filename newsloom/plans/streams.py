@@ -46,13 +46,9 @@ def stream_enrich_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily article counts per category up to date, late articles included."""
     tables = Tables(spark, data_dir)
-    dictionary = tables.dictionary()
-    table = counts.topic_table(spark, new_folder(spark, "topics"))
-    _replay_feed(
-        tables.for_text_work("article_feed"),
-        lambda feed: counts.mirror(counts.daily_topics(feed, dictionary), table),
-    )
-    return table.read()
+    topics = counts.DailyTopics(spark, new_folder(spark, "topics"), tables.dictionary())
+    _replay_feed(tables.for_text_work("article_feed"), topics.writer)
+    return topics.counts.read()
 
 
 def stream_source_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """An append-only Parquet table to which a replayed micro-batch adds nothing."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,12 @@ class BatchLog:
     spark: SparkSession
     folder: str
     schema: str
+    partition_by: Sequence[str] = ()
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
         """Store the rows of one batch."""
-        rows.write.mode("overwrite").parquet(f"{self.folder}/batch_no={batch_no}")
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.folder}/batch_no={batch_no}", "overwrite", list(self.partition_by))
 
     def read(self) -> DataFrame:
         """All rows with their ``batch_no``."""

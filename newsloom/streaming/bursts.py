@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from newsloom.functions.columns import literal
 from newsloom.operators.entities import Gazetteer
 from newsloom.operators.joins import lookup
 from newsloom.operators.trends import timed
@@ -17,7 +16,7 @@ from newsloom.sinks.keyed_table import KeyedTable
 from newsloom.streaming.batch_log import BatchLog
 from newsloom.workspace import Stored, scratch_scope, store
 
-_EVENT = "entity string, id bigint, published timestamp_ntz"
+_EVENT = "entity string, id bigint, published timestamp_ntz, month int"
 _BURST = "entity string, burst_start timestamp_ntz, burst_end timestamp_ntz, article_count bigint"
 
 
@@ -30,8 +29,10 @@ class BurstTracker:
         self.spark = spark
         self.gazetteer = gazetteer
         self.pause_days = pause_days
-        self.bursts = KeyedTable(spark, f"{folder}/bursts", _BURST, ["entity", "burst_start"])
-        self._events = BatchLog(spark, f"{folder}/events", _EVENT)
+        self.bursts = KeyedTable(
+            spark, f"{folder}/bursts", _BURST, ["entity", "burst_start"], "year(burst_start)"
+        )
+        self._events = BatchLog(spark, f"{folder}/events", _EVENT, ["month"])
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         """The stream that follows ``feed``."""
@@ -42,7 +43,8 @@ class BurstTracker:
         """Add one batch's events; a late one can extend a burst or join two."""
         with scratch_scope(self.spark):
             mentions = self.gazetteer.mentioned(timed(deliveries).where("published IS NOT NULL"))
-            self._events.write(mentions.select("entity", "id", "published").distinct(), batch_no)
+            new = mentions.select("entity", "id", "published").distinct()
+            self._events.write(new.withColumn("month", F.expr(_month("published"))), batch_no)
             events = self._events.read().selectExpr("*", "date(published) AS day")
 
             spans = self._merged_spans(events.where(f"batch_no = {batch_no}"), batch_no)
@@ -74,14 +76,19 @@ class BurstTracker:
                 f"bool_or(is_new) OVER ({whole_burst}) AS is_changed",
             )
             .where("is_changed"),
-            earliest=F.expr("string(date(min(burst_start)))"),
+            months=F.expr(f"collect_set(struct({_month('burst_start')}, {_month('burst_end')}))"),
         )
 
 
+def _month(time: str) -> str:
+    """Months counted from the year 0."""
+    return f"12 * year({time}) + month({time}) - 1"
+
+
 def _counted(spans: Stored, events: DataFrame) -> DataFrame:
     """The spans' bursts with their distinct ids; counts cannot be added up, as an id can recur.
 
-    Files that hold only events from before these bursts are skipped by their statistics.
+    Only the events of the months that these bursts cover are read.
     """
     burst = ["entity", "burst_start", "burst_end"]
     days = (
@@ -89,6 +96,7 @@ def _counted(spans: Stored, events: DataFrame) -> DataFrame:
         .distinct()
         .selectExpr("*", "explode(sequence(date(burst_start), date(burst_end))) AS day")
     )
-    recent = events.where(f"published >= {literal(spans.totals['earliest'], 'timestamp_ntz')}")
-    inside = lookup(recent, days, ["entity", "day"])
+    months = {month for first, last in spans.totals["months"] for month in range(first, last + 1)}
+    nearby = events.where(f"month IN ({', '.join(map(str, months)) or 'NULL'})")
+    inside = lookup(nearby, days, ["entity", "day"])
     return inside.groupBy(*burst).agg(F.expr("count(DISTINCT id) AS article_count"))

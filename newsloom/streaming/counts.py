@@ -1,4 +1,4 @@
-"""Distinct counts kept up to date in Spark's stream state and mirrored to a table."""
+"""Distinct counts that are kept up to date in a table as deliveries arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,30 +6,52 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from newsloom.operators.categories import CategoryDictionary
 from newsloom.operators.trends import timed
+from newsloom.schemas import ddl
 from newsloom.sinks.keyed_table import KeyedTable
 from newsloom.streaming.repeats import drop_repeats
+from newsloom.streaming.seen_keys import SeenKeys
+from newsloom.workspace import scratch_scope
 
+_TOPIC_DAY = {"published_day": "date", "category": "string"}
 
-def topic_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The table that ``daily_topics`` is stored in."""
-    schema = "published_day date, category string, article_count bigint"
-    return KeyedTable(spark, folder, schema, ["published_day", "category"])
+
+class DailyTopics:
+    """Keeps ``counts`` equal to the distinct ids per day of publication and category.
+
+    Each batch is classified as a table, so the dictionary may have any size.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, dictionary: CategoryDictionary):
+        self.spark = spark
+        self.dictionary = dictionary
+        schema = f"{ddl(_TOPIC_DAY)}, article_count bigint"
+        self.counts = KeyedTable(spark, f"{folder}/counts", schema, list(_TOPIC_DAY))
+        self._counted = SeenKeys(spark, f"{folder}/counted", _TOPIC_DAY | {"id": "bigint"})
+
+    def writer(self, feed: DataFrame) -> DataStreamWriter:
+        """The stream that follows ``feed``."""
+        needed = feed.select("id", "summary", "published_at")
+        return needed.writeStream.foreachBatch(self.apply_batch)
+
+    def apply_batch(self, deliveries: DataFrame, batch_no: int) -> None:
+        """Add the batch's ids that are new to their day and category, however late they come."""
+        with scratch_scope(self.spark):
+            classified = self.dictionary.classify(timed(deliveries).where("published IS NOT NULL"))
+            filed = classified.selectExpr("date(published) AS published_day", "category", "id")
+            fresh = self._counted.admit(filed.distinct(), batch_no)
+            earlier = self.counts.read(before=batch_no).selectExpr("*", "false AS is_new")
+            changed = (
+                earlier.union(fresh.selectExpr(*_TOPIC_DAY, "1", "true"))
+                .groupBy(*_TOPIC_DAY)
+                .agg(F.expr("sum(article_count) AS article_count"), F.expr("any(is_new) AS is_new"))
+            )
+            self.counts.apply(changed.where("is_new"), commit_no=batch_no)
 
 
 def activity_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table that ``sliding_activity`` is stored in."""
     schema = "window_start date, news_site string, article_count bigint, delivery_count bigint"
-    return KeyedTable(spark, folder, schema, ["window_start", "news_site"])
-
-
-def daily_topics(feed: DataFrame, dictionary: CategoryDictionary) -> DataFrame:
-    """Count the distinct ids per day of publication and category."""
-    classified = dictionary.classify(timed(feed).where("published IS NOT NULL"))
-    return (
-        drop_repeats(classified.selectExpr("date(published) AS published_day", "category", "id"))
-        .groupBy("published_day", "category")
-        .agg(F.expr("count(*) AS article_count"))
-    )
+    return KeyedTable(spark, folder, schema, ["window_start", "news_site"], "year(window_start)")
 
 
 def sliding_activity(feed: DataFrame, days: int = 7) -> DataFrame:

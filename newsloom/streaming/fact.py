@@ -7,7 +7,7 @@ from newsloom.jobs.merges import fact_table, move_counts
 from newsloom.operators.categories import CategoryDictionary
 from newsloom.operators.joins import lookup
 from newsloom.operators.revisions import superseding
-from newsloom.schemas import AUTHORS
+from newsloom.schemas import AUTHORS, ID_RANGE
 from newsloom.sinks.keyed_table import KeyedTable
 from newsloom.workspace import scratch_scope, store
 
@@ -29,7 +29,9 @@ class LiveFact:
         self.spark = spark
         self.dictionary = dictionary
         self.fact = fact_table(spark, f"{folder}/fact")
-        self._contributions = KeyedTable(spark, f"{folder}/contributions", _CONTRIBUTION, ["id"])
+        self._contributions = KeyedTable(
+            spark, f"{folder}/contributions", _CONTRIBUTION, ["id"], ID_RANGE
+        )
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         """The stream that applies ``feed``."""
@@ -39,7 +41,8 @@ class LiveFact:
     def apply_batch(self, deliveries: DataFrame, batch_no: int) -> None:
         """Apply one batch."""
         with scratch_scope(self.spark):
-            known = self._contributions.read(before=batch_no)
+            nearby = self._contributions.read(before=batch_no, near=deliveries)
+            known = store(lookup(nearby, deliveries.select("id").distinct(), ["id"], "semi")).frame
             classified = self.dictionary.classify(superseding(deliveries, known))
             current = store(classified.drop("summary"))
             replaced = lookup(known, current.frame.select("id"), ["id"], "semi", current.size)

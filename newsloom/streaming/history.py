@@ -5,20 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from newsloom.operators.enrich import ENRICHED_COLUMNS, Enricher
+from newsloom.operators.enrich import Enricher
 from newsloom.schemas import ddl
-from newsloom.sinks.history import dated
+from newsloom.sinks.history import HISTORY_COLUMNS, dated
 from newsloom.streaming.batch_log import read_if_written
 from newsloom.streaming.repeats import drop_repeats
 from newsloom.workspace import scratch_scope
 
-_COLUMNS = dict.fromkeys(ENRICHED_COLUMNS, "string") | {
-    "id": "bigint",
-    "published_at": "timestamp_ntz",
-    "delivery_no": "bigint",
-    "author_position": "bigint",
-    "year": "bigint",
-}
+_COLUMNS = HISTORY_COLUMNS | {"delivery_no": "bigint", "author_position": "bigint"}
 
 
 @dataclass(frozen=True)

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from newsloom.concurrency import run_together
-from newsloom.operators.joins import lookup
 from newsloom.schemas import PAGE, RECORD, RECORD_FIELDS
 from newsloom.sinks.landing import json_line
 from newsloom.sources.landing import LINE_OPTIONS, decode_lines, read_lines
 from newsloom.sources.pages import first_records, parse_pages
 from newsloom.streaming.batch_log import BatchLog, read_if_written
 from newsloom.streaming.runs import run_available
+from newsloom.streaming.seen_keys import SeenKeys
 from newsloom.workspace import scratch_scope, store
 
 
@@ -28,7 +28,7 @@ class PageLanding:
         self.spark = spark
         self.records_folder = f"{folder}/records"
         self.unusable_pages = BatchLog(spark, f"{folder}/unusable", PAGE)
-        self._ids = BatchLog(spark, f"{folder}/ids", "type string, id bigint")
+        self._ids = SeenKeys(spark, f"{folder}/ids", {"type": "string", "id": "bigint"})
 
     def writer(self, pages: DataFrame) -> DataStreamWriter:
         """The stream that lands ``pages``."""
@@ -40,18 +40,14 @@ class PageLanding:
 
     def apply_batch(self, pages: DataFrame, batch_no: int) -> None:
         """Land one batch. Running it again writes the same files."""
-        key = ["type", "id"]
-        parsed = parse_pages(pages)
         with scratch_scope(self.spark):
-            firsts = store(first_records(parsed))
-            ids = firsts.frame.select(*key)
-            earlier = self._ids.read().where(f"batch_no < {batch_no}")
-            fresh = firsts.frame.join(lookup(earlier, ids, key, "semi", firsts.size), key, "anti")
+            unusable_body = F.expr("if(results IS NULL, body, NULL)")
+            parsed = store(parse_pages(pages).withColumn("body", unusable_body)).frame
+            fresh = self._ids.admit(first_records(parsed), batch_no)
             lines = fresh.selectExpr(json_line("type", "page_no")).write.mode("overwrite")
             unusable = parsed.where("results IS NULL").drop("results")
             writes = (
                 partial(lines.text, f"{self.records_folder}/batch_no={batch_no}"),
-                partial(self._ids.write, fresh.select(*key), batch_no),
                 partial(self.unusable_pages.write, unusable, batch_no),
             )
             run_together(self.spark, writes)

@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from newsloom.session import keep_stream_state_on_disk
+
 
 def drop_repeats(stream: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Let one row per value of ``keys`` through, however late its copies come.
@@ -14,6 +16,7 @@ def drop_repeats(stream: DataFrame, keys: list[str] | None = None) -> DataFrame:
     any. So each Arrow batch is thinned out first.
     """
     keys = keys or stream.columns
+    keep_stream_state_on_disk(stream.sparkSession)
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

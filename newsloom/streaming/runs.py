@@ -6,6 +6,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from newsloom import filesystem
+
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
 # Bounds a micro-batch, and with it what one task can receive of any key.
@@ -30,14 +32,18 @@ def replay(
 
     The table arrives in ranges of the integer column ``order``. After each the
     job is restarted from its saved progress and stopped again. Large arrivals
-    are cut into batches in no particular order, unless ``in_order`` forbids it.
+    are cut into batches in no particular order; with ``in_order``, a large table
+    arrives in more and narrower ranges instead.
     """
     low, high = table.selectExpr(f"min({order})", f"max({order})").first()
     if low is None:
         return
     inbox = f"{folder}/inbox"
     reader = table.sparkSession.readStream.schema(table.schema)
-    if not in_order:
+    if in_order:
+        size = sum(filesystem.size(table.sparkSession, file) for file in table.inputFiles())
+        arrivals = max(arrivals, size // MAX_BYTES_PER_BATCH + 1)
+    else:
         reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     bounds = sorted({low + (high + 1 - low) * part // arrivals for part in range(arrivals + 1)})
     for first, following in pairwise(bounds):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from newsloom.operators.categories import CategoryDictionary
 from newsloom.sources.landing import decode_lines
 from newsloom.streaming import counts
 from newsloom.streaming.bursts import BurstTracker
@@ -15,7 +16,7 @@ from newsloom.streaming.history import DeliveryHistory
 from newsloom.streaming.landing import BookmarkedReader, PageLanding
 from newsloom.streaming.runs import run_available
 from tests.builders import article, feed, page, pages
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, spoil
 
 
 @pytest.fixture
@@ -64,10 +65,13 @@ def test_the_history_holds_each_delivery_once(spark, odd, tmp_path, run_with_a_c
     assert_rows(stored, [(0, 1, 2024, "Acme"), (1, 1, 2024, "Acme")])
 
 
-def test_counts_take_in_late_rows_once(spark, odd, tmp_path, run_with_a_crash):
-    table, dictionary = counts.topic_table(spark, f"{tmp_path}/topics"), odd.dictionary()
+def test_counts_take_in_late_rows_once_with_any_dictionary(spark, tmp_path, run_with_a_crash):
+    keywords = {"filler": [f"word{n}" for n in range(1000)], "alpha": ["rocket"]}
+    dictionary = CategoryDictionary.from_mapping(spark, keywords)
+    topics = counts.DailyTopics(spark, f"{tmp_path}/topics", dictionary)
+    table = topics.counts
     run_with_a_crash(
-        lambda stream: counts.mirror(counts.daily_topics(stream, dictionary), table),
+        topics.writer,
         feed(spark, article(1)),
         feed(spark, article(1), article(2), article(3, published_at="1999-01-01")),
     )
@@ -98,6 +102,36 @@ def test_a_late_event_joins_two_bursts(spark, odd, tmp_path, run_with_a_crash):
     )
 
 
+def test_sliding_counts_take_in_a_replayed_batch_once(spark, tmp_path, run_with_a_crash):
+    table = counts.activity_table(spark, f"{tmp_path}/activity")
+    run_with_a_crash(
+        lambda stream: counts.mirror(counts.sliding_activity(stream, days=1), table),
+        feed(spark, article(1)),
+        feed(spark, article(1), article(1), article(2)),
+    )
+    assert_rows(table.read(), [(date(2024, 5, 1), "Orbit", 2, 3)])
+
+
+def test_bursts_open_no_unrelated_month(spark, odd, tmp_path):
+    def published(*days):
+        return feed(spark, *(article(int(day[-2:]), published_at=day) for day in days))
+
+    tracker = BurstTracker(spark, str(tmp_path), odd.gazetteer(["ORG"]))
+    tracker.apply_batch(published("2020-01-31", "2022-01-15"), 0)
+    spoil(tmp_path / "events" / "batch_no=0" / f"month={12 * 2022}")
+    tracker.apply_batch(published("2020-02-01", "2024-01-20"), 1)
+    bursts = tracker.bursts.read().selectExpr("year(burst_start)", "article_count")
+    assert_rows(bursts, [(2020, 2), (2022, 1), (2024, 1)])
+
+
+def test_landing_opens_no_unrelated_range_of_ids(spark, tmp_path):
+    landing, high = PageLanding(spark, str(tmp_path)), 10**9
+    landing.apply_batch(pages(spark, page(article(1), article(high))), 0)
+    spoil(tmp_path / "ids" / "batch_no=0" / "id_range=0")
+    landing.apply_batch(pages(spark, page(article(high), article(high + 1))), 1)
+    assert_rows(decode_lines(landing.lines()).select("id"), [(1,), (high,), (high + 1,)])
+
+
 def test_the_bookmark_stays_when_a_run_fails(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
