@@ -14,7 +14,8 @@ from newsloom.operators.arrays import count_elements
 from newsloom.operators.joins import lookup
 from newsloom.operators.ordering import top_per_group
 from newsloom.operators.token_arrays import listed_tokens
-from newsloom.workspace import store
+from newsloom.settings import BROADCAST_BYTES
+from newsloom.workspace import Stored, row_size, store
 
 KEYWORD_TAGS = ("NOUN", "ADJ")
 
@@ -91,10 +92,24 @@ def distinctive_words(articles: DataFrame, k: int = 3) -> DataFrame:
         .agg(F.expr("count(*) AS df"), F.expr("count_if(pos = 0) AS openings")),
         articles=F.expr("coalesce(sum(openings), 0)"),
     )
-    idf = frequencies.frame.selectExpr("token", f"ln({frequencies.totals['articles']} / df) AS idf")
     terms = count_elements(articles, words, "token", keep=["id"])
-    scored = lookup(terms, idf, ["token"], size_bound=frequencies.size).selectExpr(
-        "id", "token", "occurrences * idf AS score"
+    scored = _with_frequencies(terms, frequencies).selectExpr(
+        "id", "token", f"occurrences * ln({frequencies.totals['articles']} / df) AS score"
     )
     top = top_per_group(scored, ["id"], "floor(score * 1e6 + 0.5d) DESC, token", k, "keyword_rank")
     return top.select("id", "keyword_rank", "token", "score")
+
+
+def _with_frequencies(terms: DataFrame, frequencies: Stored) -> DataFrame:
+    """Add ``df``. The commonest tokens that fit are broadcast, so only rare ones are shuffled."""
+    table = frequencies.frame.select("token", "df")
+    room = BROADCAST_BYTES.of(terms.sparkSession)
+    if frequencies.size <= room:
+        return terms.join(F.broadcast(table), "token")
+    magnitude = F.floor(F.log2("df"))
+    sizes = table.groupBy(magnitude).agg(F.expr(f"sum({row_size(table)})")).collect()
+    fitting = [level for level, size in sorted(sizes, reverse=True) if (room := room - size) >= 0]
+    is_common = magnitude.isin(fitting)
+    looked_up = store(terms.join(F.broadcast(table.where(is_common)), "token", "left")).frame
+    rare = looked_up.where("df IS NULL").drop("df").join(table.where(~is_common), "token")
+    return looked_up.where("df IS NOT NULL").unionByName(rare)
