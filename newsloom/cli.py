@@ -1,4 +1,4 @@
-"""The command line. Every command ends with status 1 as soon as a read or write fails."""
+"""The command line. Every command ends with status 1 when a read or write fails for good."""
 
 import argparse
 import inspect
@@ -11,18 +11,20 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.default_dictionary import SPACE_NEWS
+from newsloom.jobs.incremental import IncrementalWarehouse
 from newsloom.jobs.landing import land_pages
+from newsloom.jobs.retries import Steps
 from newsloom.jobs.warehouse import Targets, run_flow, run_warehouse
-from newsloom.models.pretrained import DEFAULT_MODEL, PretrainedAnnotator
 from newsloom.models.tagging import ALL_TAGS, TokenTagger
 from newsloom.operators.categories import CategoryDictionary
 from newsloom.operators.enrich import Annotator, Enricher
 from newsloom.plans.index import all_queries
-from newsloom.schemas import DICTIONARY, PAGE
+from newsloom.schemas import DICTIONARY, FEED, PAGE
 from newsloom.session import build_session
 from newsloom.sinks.stores import JdbcStore, ParquetStore
+from newsloom.sources.collections import fetch_collections, fetch_page
 from newsloom.sources.crawler import crawl
-from newsloom.sources.service import ENDPOINTS, FULL_PAGE, HttpFetcher, fetch_collections
+from newsloom.sources.service import ENDPOINTS, FULL_PAGE, HttpFetcher
 from newsloom.sources.tables import Tables
 from newsloom.workspace import scratch_scope
 
@@ -47,11 +49,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
-    """Request whole collections from the web service and store the response pages."""
+    """Request whole collections, or one page of each, and replace the stored response pages."""
     fetcher = HttpFetcher(args.url)
-    extract = fetch_collections(spark, fetcher, args.endpoints, args.page_limit, args.connections)
-    extract.pages.write.mode("overwrite").parquet(args.pages)
-    extract.require_complete()
+    if args.offset is None:
+        pages = fetch_collections(spark, fetcher, args.endpoints, args.page_limit, args.connections)
+    else:
+        pages = fetch_page(spark, fetcher, args.endpoints, args.page_limit, args.offset)
+    pages.save(args.pages)
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
@@ -66,7 +70,14 @@ def _crawl(spark: SparkSession, args: Namespace) -> None:
 
 def _warehouse(spark: SparkSession, args: Namespace) -> None:
     """Build history, star schema and reports from a catalog table of articles."""
-    run_warehouse(spark, args.job_name, args.table, _enricher(spark, args), _targets(spark, args))
+    enricher, targets = _enricher(spark, args), _targets(spark, args)
+    run_warehouse(spark, args.job_name, args.table, enricher, targets, _steps(args))
+
+
+def _apply_load(spark: SparkSession, args: Namespace) -> None:
+    """Apply one load of new and revised articles to a stored warehouse, or start one with it."""
+    warehouse = IncrementalWarehouse(spark, args.warehouse, _enricher(spark, args))
+    log.info("Run %d is stored", warehouse.apply(spark.read.schema(FEED).parquet(args.load)))
 
 
 def _flow(spark: SparkSession, args: Namespace) -> None:
@@ -78,7 +89,7 @@ def _flow(spark: SparkSession, args: Namespace) -> None:
         pages = extract.pages
     else:
         pages = _stored_pages(spark, args)
-    run_flow(pages, args.job_name, args.landing, args.table, enricher, targets)
+    run_flow(pages, args.job_name, args.landing, args.table, enricher, targets, _steps(args))
 
 
 def _train_tagger(spark: SparkSession, args: Namespace) -> None:
@@ -116,9 +127,11 @@ def _enricher(spark: SparkSession, args: Namespace) -> Enricher:
 def _annotator(spark: SparkSession, args: Namespace) -> Annotator:
     if args.word_lists:
         return Tables(spark, args.word_lists).annotator()
-    if args.tagger:
-        return TokenTagger.load(spark, args.tagger)
-    return PretrainedAnnotator.named(args.spacy_model)
+    return TokenTagger.load(spark, args.tagger)
+
+
+def _steps(args: Namespace) -> Steps:
+    return Steps(args.attempts, args.wait_seconds)
 
 
 def _targets(spark: SparkSession, args: Namespace) -> Targets:
@@ -127,7 +140,8 @@ def _targets(spark: SparkSession, args: Namespace) -> Targets:
         star = JdbcStore(spark, options.pop("url"), options)
     else:
         star = ParquetStore(spark, args.star)
-    return Targets(args.history, args.reports, star, args.fact_mode, args.keep_keys)
+    keep_keys = args.fact_mode == "append" if args.keep_keys is None else args.keep_keys
+    return Targets(args.history, args.reports, star, args.fact_mode, keep_keys)
 
 
 def _parser() -> ArgumentParser:
@@ -147,6 +161,7 @@ def _parser() -> ArgumentParser:
     extract.add_argument("--pages", required=True, help="the folder to store the pages in")
     extract.add_argument("--endpoints", nargs="+", default=ENDPOINTS)
     extract.add_argument("--page-limit", type=int, default=FULL_PAGE)
+    extract.add_argument("--offset", type=int, help="request only the page that starts here")
     extract.add_argument("--connections", type=int, default=8)
 
     land = command("land", _land)
@@ -159,6 +174,11 @@ def _parser() -> ArgumentParser:
 
     _add_warehouse_options(command("warehouse", _warehouse))
 
+    loading = command("apply-load", _apply_load)
+    loading.add_argument("--load", required=True, help="a Parquet folder of articles")
+    loading.add_argument("--warehouse", required=True, help="the folder of the warehouse")
+    _add_enrichment_options(loading)
+
     flow = command("flow", _flow)
     source = flow.add_mutually_exclusive_group(required=True)
     source.add_argument("--url", help="the base URL of the web service")
@@ -183,13 +203,20 @@ def _add_warehouse_options(parser: ArgumentParser) -> None:
     star.add_argument("--jdbc", type=Path, help="a JSON file with the url and other JDBC options")
     parser.add_argument("--fact-mode", choices=("append", "overwrite"), default="append")
     parser.add_argument(
-        "--keep-keys", action="store_true", help="extend the dimensions instead of renumbering them"
+        "--keep-keys",
+        action=argparse.BooleanOptionalAction,
+        help="extend the dimensions instead of renumbering them; default: if the fact is appended",
     )
+    parser.add_argument("--attempts", type=int, default=Steps.attempts, help="tries per step")
+    parser.add_argument("--wait-seconds", type=float, default=Steps.wait_seconds)
+    _add_enrichment_options(parser)
+
+
+def _add_enrichment_options(parser: ArgumentParser) -> None:
     parser.add_argument("--dictionary", help="a Parquet category dictionary; default: space news")
-    model = parser.add_mutually_exclusive_group()
+    model = parser.add_mutually_exclusive_group(required=True)
     model.add_argument("--word-lists", help="a folder with gazetteer.parquet and lexicon.parquet")
     model.add_argument("--tagger", help="the folder of a trained tagger")
-    model.add_argument("--spacy-model", default=DEFAULT_MODEL, help="default: %(default)s")
 
 
 def _add_query_options(parser: ArgumentParser) -> None:

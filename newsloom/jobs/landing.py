@@ -3,10 +3,12 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.sinks.landing import replace_landing
+from newsloom.schemas import RECORD
+from newsloom.sinks.landing import replace_landing, type_folder
+from newsloom.sources.catalog import register_table
 from newsloom.sources.pages import first_records, parse_pages, records
 
 log = logging.getLogger(__name__)
@@ -47,3 +49,15 @@ def land_pages(pages: DataFrame, landing: str) -> LandingReport:
         report.pages,
     )
     return report
+
+
+def land_rows(articles: DataFrame, landing: str, table: str) -> None:
+    """Land a table of articles in place of the earlier ones, and register them as ``table``."""
+    as_records = articles.selectExpr("'article' AS type", "to_variant_object(struct(*)) AS record")
+    replace_landing(as_records, landing)
+    register_articles(articles.sparkSession, landing, table)
+
+
+def register_articles(spark: SparkSession, landing: str, table: str) -> None:
+    """Register the landed articles as a catalog table under the declared schema."""
+    register_table(spark, table, type_folder(landing, "article"), "json", RECORD)

@@ -11,15 +11,16 @@ from newsloom.operators.joins import lookup
 from newsloom.workspace import store
 
 
-def activity(bylines: DataFrame) -> DataFrame:
-    """Count bylines per site, the most active first; null is a site of its own."""
-    return bylines.groupBy("news_site").count().orderBy(F.desc("count"), "news_site")
+def activity(bylines: DataFrame, weight: str = "1") -> DataFrame:
+    """Count bylines, ``weight`` a row, per site, the most active first; null is a site too."""
+    counts = bylines.groupBy("news_site").agg(F.expr(f"sum({weight}) AS count"))
+    return counts.orderBy(F.desc("count"), "news_site")
 
 
-def ranking(bylines: DataFrame, k: int = 20) -> DataFrame:
+def ranking(bylines: DataFrame, k: int = 20, weight: str = "1") -> DataFrame:
     """Rank the ``k`` known sites with most bylines, ties by name."""
     return (
-        activity(bylines.where("news_site IS NOT NULL"))
+        activity(bylines.where("news_site IS NOT NULL"), weight)
         .limit(k)
         .selectExpr("sort_array(collect_list(struct(-count, news_site, count))) AS leaders")
         .selectExpr("posexplode(leaders) AS (pos, site)")

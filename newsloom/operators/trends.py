@@ -22,16 +22,17 @@ def timed(articles: DataFrame) -> DataFrame:
     return articles.selectExpr("*", f"{once(PUBLISHED)} AS published")
 
 
-def seasonal_trend(bylines: DataFrame) -> DataFrame:
-    """Count bylines per month of the year and category, all years together."""
-    counts = bylines.groupBy(F.expr("bigint(month(published)) AS month"), "category").count()
+def seasonal_trend(bylines: DataFrame, weight: str = "1") -> DataFrame:
+    """Count bylines, ``weight`` a row, per month of the year and category, all years together."""
+    month = F.expr("bigint(month(published)) AS month")
+    counts = bylines.groupBy(month, "category").agg(F.expr(f"sum({weight}) AS count"))
     return counts.orderBy("month", F.desc("count"), "category")
 
 
-def monthly_trend(bylines: DataFrame) -> DataFrame:
-    """Count bylines per calendar month and category."""
+def monthly_trend(bylines: DataFrame, weight: str = "1") -> DataFrame:
+    """Count bylines, ``weight`` a row, per calendar month and category."""
     month = F.expr(f"cast({month_of('published')} AS timestamp_ntz) AS month")
-    counts = bylines.groupBy(month, "category").agg(F.expr("count(*) AS tendencia_count"))
+    counts = bylines.groupBy(month, "category").agg(F.expr(f"sum({weight}) AS tendencia_count"))
     return counts.orderBy("month", F.desc("tendencia_count"), "category")
 
 

@@ -5,16 +5,28 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.plans import changes, estimates, ingest, learning, reports, streams, text, warehouse
+from newsloom.plans import (
+    changes,
+    estimates,
+    ingest,
+    learning,
+    recovery,
+    reports,
+    streams,
+    text,
+    warehouse,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_MODULES = (ingest, warehouse, changes, recovery, text, reports, estimates, streams, learning)
+
 
 def all_queries() -> dict[str, Query]:
     """Every public function of the query modules."""
     return {
         name: function
-        for module in (ingest, warehouse, changes, text, reports, estimates, streams, learning)
+        for module in _MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -1,9 +1,13 @@
 """History, star schema and the jobs that load them."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from newsloom.concurrency import run_together
+from newsloom.jobs.incremental import IncrementalWarehouse
+from newsloom.jobs.loads import load_numbers
 from newsloom.jobs.warehouse import Targets, read_star, run_flow, run_warehouse, save_star
 from newsloom.operators import audits, sites, star
 from newsloom.operators.bylines import author_bridge, bylines
@@ -81,20 +85,26 @@ def load_relational_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the warehouse job on the articles as a catalog table and measure its nine outputs."""
     tables = Tables(spark, data_dir)
-    targets = _new_targets(spark)
+    targets = Targets.below(spark, new_folder(spark, "warehouse"))
     register_table(spark, "source_articles", tables.path("articles"), "parquet", ARTICLE)
     outputs = run_warehouse(spark, "warehouse", "source_articles", tables.enricher(), targets)
-    measures = (
-        rows.selectExpr(f"'{name}' AS output_name", "count(*) AS row_count", _byline_total(name))
-        for name, rows in (outputs | read_star(targets.star).tables()).items()
-    )
-    return reduce(DataFrame.unionByName, measures)
+    return _measured([outputs | read_star(targets.star).tables()]).drop("run_no")
+
+
+def run_incremental_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, apply each later load to it, and measure its outputs after every run."""
+    tables = Tables(spark, data_dir)
+    feed = tables.read("article_feed")
+    loads = [feed.where(f"load_no = {load_no}") for load_no in load_numbers(feed)]
+    warehouse = IncrementalWarehouse(spark, new_folder(spark, "warehouse"), tables.enricher())
+    runs = [warehouse.apply(load) for load in (tables.read("articles"), *loads)]
+    return _measured(run_together(spark, (partial(warehouse.outputs, run_no) for run_no in runs)))
 
 
 def run_extract_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole flow from response pages to reports and return the stored fact with names."""
     tables = Tables(spark, data_dir)
-    targets = _new_targets(spark)
+    targets = Targets.below(spark, new_folder(spark, "warehouse"))
     pages, landing = tables.for_text_work("api_pages"), new_folder(spark, "landing")
     if run_flow(pages, "extract", landing, "landed_articles", tables.enricher(), targets):
         return read_star(targets.star).named_fact()
@@ -111,11 +121,18 @@ def row_loss_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile_rows(Tables(spark, data_dir).read("articles"))
 
 
-def _new_targets(spark: SparkSession) -> Targets:
-    folder = new_folder(spark, "warehouse")
-    return Targets(f"{folder}/history", f"{folder}/reports", ParquetStore(spark, f"{folder}/star"))
-
-
-def _byline_total(output: str) -> str:
-    per_row = _BYLINES_PER_ROW.get(output)
-    return f"{f'coalesce(sum({per_row}), 0)' if per_row else 'bigint(NULL)'} AS byline_total"
+def _measured(runs: list[dict[str, DataFrame]]) -> DataFrame:
+    """Count the rows and bylines of every run's outputs, in a single aggregate."""
+    zeros, counted = [], []
+    for run_no, outputs in enumerate(runs):
+        for name, rows in outputs.items():
+            per_row = _BYLINES_PER_ROW.get(name)
+            zeros.append(f"({run_no}L, '{name}', 0L, {'0L' if per_row else 'NULL'})")
+            counted.append(rows.selectExpr(f"{run_no}L", f"'{name}'", "1L", per_row or "NULL"))
+    every_output = counted[0].sparkSession.sql(f"VALUES {', '.join(zeros)}")
+    return (
+        reduce(DataFrame.union, counted, every_output)
+        .toDF("run_no", "output_name", "rows", "bylines")
+        .groupBy("run_no", "output_name")
+        .agg(F.sum("rows").alias("row_count"), F.sum("bylines").alias("byline_total"))
+    )

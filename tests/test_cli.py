@@ -9,10 +9,10 @@ from urllib.parse import parse_qs, urlsplit
 import pytest
 
 from newsloom import cli
-from newsloom.jobs.warehouse import REPORTS
+from newsloom.jobs.warehouse import REPORTS, read_star
 from newsloom.operators.enrich import ENRICHED_COLUMNS
-from newsloom.sinks.stores import JdbcStore
-from newsloom.sources.service import HttpFetcher
+from newsloom.sinks.stores import JdbcStore, ParquetStore
+from newsloom.sources.service import Extract, HttpFetcher
 from tests.builders import article, page, pages
 from tests.comparing import assert_rows
 
@@ -21,7 +21,7 @@ from tests.comparing import assert_rows
 def job(spark, odd_dir, tmp_path) -> list[str]:
     """The options that the warehouse job needs apart from the place of its star."""
     return [
-        *("--table", f"landed_{uuid.uuid4().hex}", "--word-lists", odd_dir),
+        *("--table", f"landed_{uuid.uuid4().hex}", "--word-lists", odd_dir, "--wait-seconds", "0"),
         *("--history", f"{tmp_path}/history", "--reports", f"{tmp_path}/reports"),
     ]
 
@@ -85,6 +85,29 @@ def test_the_flow_runs_on_a_trained_tagger(spark, flow, odd_dir, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/history").select("key_words"), [("rocket",)])
 
 
+def test_one_page_is_extracted_by_limit_and_offset(spark, service_url, tmp_path):
+    window = ["--endpoints", "blogs", "--page-limit", "1", "--offset", "1"]
+    assert cli.main(["extract", "--url", service_url, "--pages", str(tmp_path), *window]) == 0
+    assert_rows(Extract.load(spark, str(tmp_path)).listing().select("id"), [(2,)])
+
+
+def test_a_second_run_keeps_names_and_survives_a_refusal(spark, flow, tmp_path, monkeypatch):
+    star = ParquetStore(spark, f"{tmp_path}/star")
+    assert cli.main([*flow, "--star", star.folder]) == 0
+    pages(spark, page(article(2, "Al", "Al"))).write.parquet(f"{tmp_path}/pages", "overwrite")
+    write, refusals = ParquetStore.write, [ConnectionRefusedError()]
+
+    def refusing_once(self, rows, name, mode):
+        if name == "hechos" and refusals:
+            raise refusals.pop()
+        write(self, rows, name, mode)
+
+    monkeypatch.setattr(ParquetStore, "write", refusing_once)
+    assert cli.main([*flow, "--star", star.folder]) == 0
+    named = read_star(star).named_fact().select("author_name", "cantidad_noticias_autor")
+    assert_rows(named, [("Ana", 1), ("Al", 2)])
+
+
 def test_no_stage_follows_a_failed_write(flow, tmp_path):
     connection = tmp_path / "database.json"
     connection.write_text(json.dumps({"url": "jdbc:unknown:news"}))

@@ -26,8 +26,14 @@ SIZE_DEPENDENT = (
     "page_gap_audit",
     "article_version_history",
     "upsert_latest_articles",
+    "stream_topic_trends",
+    "stream_land_pages",
+    "stream_entity_bursts",
 )
 
+# These report on their own steps, so they return rows even for empty tables.
+REPORTS_ON_RUNS = ("run_incremental_warehouse", "retry_passing_failures")
+
 
 def sql_of(name: str) -> str | None:
     module = f"{QUERIES[name].__module__}_sql"
@@ -44,6 +50,8 @@ def check(spark, name: str, data_dir: str) -> None:
     assert "NestedLoopJoin" not in plan
     if sql := sql_of(name):
         assert_matches_sql(result, sql, data_dir)
+    elif name in REPORTS_ON_RUNS:
+        assert {row.row_count for row in result.collect()} == {0}
     else:
         assert result.collect() == []
 
