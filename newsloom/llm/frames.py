@@ -40,6 +40,19 @@ def join_stored(rows: DataFrame, table: Stored, on: Sequence[str], how: str = "i
     return lookup(rows, table.frame, on, how, table.size)
 
 
+def draw(seed: int, *columns: str) -> Column:
+    """A number from 0 to 1 that follows from the columns, so that a retried task draws the same."""
+    return F.shiftrightunsigned(F.xxhash64(*columns, F.lit(seed)), 11) / 2**53
+
+
+def first_in_line(rows: DataFrame, place: Column, count: int, *ties: str) -> DataFrame:
+    """At most ``count`` rows with the lowest ``place``: a ``draw`` times the number of rows.
+
+    Rows far back are filtered out first; else every task would send ``count`` rows to one task.
+    """
+    return rows.where(place < 2 * count).orderBy(place, *ties).limit(count)
+
+
 def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of Arrow batches as tuples, converted a few at a time."""
     for batch in batches:

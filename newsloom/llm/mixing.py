@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.frames import TextFunction, map_texts, packed, unpacked
+from newsloom.llm.frames import TextFunction, draw, map_texts, packed, unpacked
 from newsloom.llm.raking import Marginal, Raking, calibrate
 from newsloom.llm.words import WordHasher
 from newsloom.operators.joins import lookup
@@ -42,9 +42,8 @@ def mix_documents(
         .groupBy("cell")
         .agg(F.sum("tokens").alias("tokens"))
     )
-    draw = f"shiftrightunsigned(xxhash64(doc_id, text, {seed}), 11) / pow(2, 53) AS draw"
-    probabilities = calibrate(cells, marginals, token_share, raking)
-    drawn = lookup(packed(documents, cell, draw), probabilities, ["cell"])
+    rows = packed(documents, cell, draw(seed, "doc_id", "text").alias("draw"))
+    drawn = lookup(rows, calibrate(cells, marginals, token_share, raking), ["cell"])
     return unpacked(drawn.where("draw < probability"), "probability")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.llm.boosted_trees import Boosting, Forest, fit_forest
-from newsloom.llm.frames import TextFunction, map_texts
+from newsloom.llm.frames import TextFunction, draw, first_in_line, map_texts
 from newsloom.llm.text_statistics import STATISTICS, TextStatistics
 
 SAMPLE_ROWS = 30_000
@@ -28,15 +28,14 @@ def train_quality_model(
     their statistics are collected. Labels that are null, have another value or name no
     document are ignored, and repeated rows count once. Without labels every score is 0.5.
     """
-    by_chance = F.xxhash64("doc_id", F.lit(boosting.seed))
-    chosen = (
+    by_chance = draw(boosting.seed, "doc_id")
+    usable = (
         labels.where("quality IN (0, 1)")
         .select("doc_id", "quality")
         .distinct()
         .join(documents.select("doc_id").distinct(), "doc_id", "semi")
-        .orderBy(by_chance, "quality")
-        .limit(sample_rows)
     )
+    chosen = first_in_line(usable, by_chance * usable.count(), sample_rows, "quality")
     statistics = map_texts(_describer, "array<double>").alias("statistics")
     sample = (
         documents.select("doc_id", "text")
