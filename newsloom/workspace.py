@@ -15,7 +15,14 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, UserDefinedType, VariantType
+from pyspark.sql.types import (
+    AtomicType,
+    BinaryType,
+    NumericType,
+    StringType,
+    UserDefinedType,
+    VariantType,
+)
 
 from newsloom import filesystem
 from newsloom.settings import is_single_process
@@ -114,6 +121,8 @@ def row_size(frame: DataFrame) -> str:
         name = f"`{field.name}`"
         if isinstance(field.dataType, StringType | BinaryType):
             terms.append(f"coalesce(octet_length({name}), 0)")
+        elif isinstance(getattr(field.dataType, "elementType", None), NumericType):
+            terms.append(f"{_FIELD_OVERHEAD_BYTES}L * coalesce(array_size({name}), 0)")
         elif isinstance(field.dataType, VariantType) or not isinstance(
             field.dataType, AtomicType | UserDefinedType
         ):
