@@ -1,20 +1,18 @@
 """Stories: articles, usually of different sites, that cover the same event.
 
-An article is characterized by its five rarest terms, which are names and
-keywords. Two articles are linked if they share three of these and appeared at
-most two days apart. A story is a set of articles connected by such links.
+An article is described by all names and keywords of its title and summary, each weighted
+by its rarity. Two articles are linked if they appeared within a few days and the cosine of
+their descriptions is high enough. A story is a set of articles connected by such links.
 
-Articles are never compared in pairs. Each three of an article's five terms
-form a signature; all articles with one signature on one day are linked to the
-first of them, and successive days of a signature to each other.
+Articles are never compared with all others. Under each of its terms, an article meets
+only the few that used the term just before it, and their cosine is summed over the terms
+under which they meet. So the work is linear in the text; the articles of one story meet
+under its rare terms, and a long story holds together as a chain.
 """
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.columns import literal
 from newsloom.functions.times import month_of
 from newsloom.operators.entities import Gazetteer
 from newsloom.operators.graph import connected_components
@@ -22,18 +20,28 @@ from newsloom.operators.joins import lookup
 from newsloom.operators.keywords import Lexicon
 from newsloom.workspace import store
 
-RAREST_TERMS = 5
-SHARED_TERMS = 3
-PAUSE_DAYS = 2
+# An article follows the closest earlier one from the first cosine. Further links can join
+# two stories, and so take the second.
+MIN_COSINE, BRIDGING_COSINE = 0.17, 0.2
+
+PAUSE_DAYS = 4
+
+# A name says more about an event than an equally rare keyword does.
+_NAME_WEIGHT = 1.5
+
+_PREDECESSORS = 3
+
+# A term's articles are ordered in periods of this many days, so that no task gets all of them.
+_PERIOD_DAYS = 16
 
 
 def group_stories(articles: DataFrame, gazetteer: Gazetteer, lexicon: Lexicon) -> DataFrame:
     """Give every article a ``story_id``, the story's lowest id, and describe that story.
 
-    An article without a time or without enough terms is a story of its own.
+    An article without a time or without terms is a story of its own.
     """
-    signatures = _signatures(articles.where("published IS NOT NULL"), gazetteer, lexicon)
-    roots = connected_components(_links(signatures)).frame.toDF("id", "root")
+    terms = _weighted_terms(articles.where("published IS NOT NULL"), gazetteer, lexicon)
+    roots = connected_components(_links(terms)).frame.toDF("id", "root")
     members = articles.join(roots, "id", "left").selectExpr(
         "id", "coalesce(root, id) AS story_id", "news_site", "published"
     )
@@ -69,43 +77,44 @@ def story_trend(stories: DataFrame, classified_articles: DataFrame) -> DataFrame
     )
 
 
-def _signatures(articles: DataFrame, gazetteer: Gazetteer, lexicon: Lexicon) -> DataFrame:
-    found = gazetteer.with_spans(lexicon.with_keywords(articles))
-    terms = "array_union(mentions.entity, keywords) AS terms"
-    pairs = store(found.selectExpr("id", "published", terms)).frame.selectExpr(
-        "id", "published", "explode(terms) AS term"
-    )
-    rarest = f"slice(sort_array(collect_list(struct(count, term))).term, 1, {RAREST_TERMS})"
-    profiles = store(
-        lookup(pairs, pairs.groupBy("term").count(), ["term"])
-        .groupBy("id", "published")
-        .agg(F.expr(f"sort_array({rarest}) AS terms"))
-    )
-    choices = literal(list(combinations(range(RAREST_TERMS), SHARED_TERMS)), "array<array<int>>")
-    chosen = ", ".join(f"terms[choice[{n}]]" for n in range(SHARED_TERMS))
+def _weighted_terms(articles: DataFrame, gazetteer: Gazetteer, lexicon: Lexicon) -> DataFrame:
+    """One row per article and term, with weights that give each article the length 1."""
+    texts = articles.selectExpr("id", "published", "concat_ws(' ', title, summary) AS summary")
+    found = gazetteer.with_spans(lexicon.with_keywords(texts))
+    names = f"transform(mentions.entity, term -> struct(term, {_NAME_WEIGHT}d AS stress))"
+    keywords = "transform(keywords, term -> struct(term, 1d AS stress))"
+    terms = f"array_union({names}, {keywords}) AS terms"
+    listed = store(found.selectExpr("id", "published", terms))
+    uses = listed.frame.selectExpr("id", "published", "inline(terms)")
     return (
-        profiles.frame.selectExpr("*", f"explode({choices}) AS choice")
-        .where("array_max(choice) < size(terms)")
-        .selectExpr("id", "published", "date(published) AS day", f"xxhash64({chosen}) AS signature")
+        lookup(uses, uses.groupBy("term").count(), ["term"])
+        .selectExpr("*", f"stress * ln(1 + {listed.rows} / count) AS rarity")
+        .selectExpr(
+            "id",
+            "xxhash64(term) AS term",
+            "unix_date(date(published)) AS day",
+            "published",
+            "rarity / sqrt(sum(rarity * rarity) OVER (PARTITION BY id)) AS weight",
+        )
     )
 
 
-def _links(signatures: DataFrame) -> DataFrame:
-    before = "OVER (PARTITION BY signature ORDER BY day)"
-    follows = f"earliest - lag(latest) {before} <= INTERVAL {PAUSE_DAYS} DAYS"
-    days = store(
-        signatures.groupBy("signature", "day")
-        .agg(
-            F.expr("min(id) AS head"),
-            F.expr("count(*) > 1 AS is_shared"),
-            F.expr("min(published) AS earliest"),
-            F.expr("max(published) AS latest"),
-        )
-        .selectExpr("*", f"if({follows}, lag(head) {before}, NULL) AS previous")
-        .where("is_shared OR previous IS NOT NULL")
-        .drop("earliest", "latest")
+def _links(terms: DataFrame) -> DataFrame:
+    """The last days of a period also take part in the next one, as predecessors only."""
+    own_period = f"floor(day / {_PERIOD_DAYS})"
+    periods = f"sequence({own_period}, floor((day + {PAUSE_DAYS}) / {_PERIOD_DAYS}))"
+    in_order = "OVER (PARTITION BY term, period ORDER BY published, id)"
+    use = "struct(id, published, weight)"
+    earlier = ", ".join(f"lag({use}, {back + 1}) {in_order}" for back in range(_PREDECESSORS))
+    return (
+        terms.selectExpr("*", f"explode({periods}) AS period")
+        .selectExpr("*", f"array({earlier}) AS earlier")
+        .where(f"period = {own_period}")
+        .selectExpr("id AS node", "published", "weight", "explode(earlier) AS met")
+        .where(f"published - met.published <= INTERVAL {PAUSE_DAYS} DAYS")
+        .groupBy("node", F.expr("met.id AS other"))
+        .agg(F.expr("round(sum(weight * met.weight), 9) AS cosine"))
+        .where(f"cosine >= {MIN_COSINE}")
+        .selectExpr("*", "max(cosine) OVER (PARTITION BY node) AS best")
+        .where(f"cosine = best OR cosine >= {BRIDGING_COSINE}")
     )
-    shared_days = days.frame.where("is_shared")
-    within = lookup(signatures, shared_days, ["signature", "day"], size_bound=days.size)
-    across = days.frame.where("previous IS NOT NULL").select("head", "previous")
-    return within.selectExpr("id AS node", "head AS other").union(across)

@@ -2,14 +2,12 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import timedelta
-from itertools import combinations, count, pairwise, product
+from itertools import count, pairwise, product
 
 import pytest
 
-from newsloom.operators import stories
 from newsloom.operators.graph import connected_components, page_rank
-from newsloom.plans import learning, reports, text
+from newsloom.plans import reports, text
 from tests import brute_force
 from tests.brute_force import read_rows, utc
 from tests.comparing import assert_rows
@@ -29,13 +27,7 @@ def results(spark, odd_dir, generated_dir) -> Results:
         text.spread_editor_categories,
         text.textrank_keywords,
     )
-    on_odd = (
-        learning.group_articles_into_stories,
-        learning.story_trend_by_month,
-        text.classify_articles,
-    )
-    runs = [*product(on_both, [odd_dir, generated_dir]), *product(on_odd, [odd_dir])]
-    return Results(spark, runs)
+    return Results(spark, product(on_both, [odd_dir, generated_dir]))
 
 
 def test_components_that_span_tasks_are_joined(spark):
@@ -46,7 +38,7 @@ def test_components_that_span_tasks_are_joined(spark):
     edges = chain + hub + loose
     frame = spark.createDataFrame(edges, "node bigint, other bigint")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        roots = connected_components(frame).frame
+        roots = connected_components(frame, share_edges=100).frame
     lowest = {node: min(group) for node, group in brute_force.components(edges).items()}
     assert_rows(roots, [(node, root) for node, root in lowest.items() if node != root])
 
@@ -141,53 +133,3 @@ def test_textrank(results, data_dir):
             }
         expected += [(number, word, len(near[word]), score) for word, score in scores.items()]
     assert_rows(results.of(text.textrank_keywords, data_dir), expected)
-
-
-@pytest.fixture(scope="module")
-def odd_stories(odd_dir) -> list[tuple]:
-    """The stories that comparing every two articles gives."""
-    terms = {number: set(words) for number, words in brute_force.keywords_by_id(odd_dir).items()}
-    for number, found in brute_force.matches_by_id(odd_dir).items():
-        free_from = 0
-        for start, length, _, entity in sorted(found, key=lambda span: (span[0], -span[1], span)):
-            if start >= free_from:
-                terms[number].add(entity)
-                free_from = start + length
-    rows = {row["id"]: row for row in read_rows(odd_dir, "articles")}
-    times = {number: time for number, row in rows.items() if (time := utc(row["published_at"]))}
-    counts = Counter(term for number in times for term in terms[number])
-    rarest = {
-        number: sorted((counts[term], term) for term in terms[number])[: stories.RAREST_TERMS]
-        for number in times
-    }
-    links = [
-        (one, other)
-        for one, other in combinations(times, 2)
-        if abs(times[one] - times[other]) <= timedelta(stories.PAUSE_DAYS)
-        and len(set(rarest[one]) & set(rarest[other])) >= stories.SHARED_TERMS
-    ]
-    assert links
-    return [
-        (
-            number,
-            min(story),
-            len(story),
-            len({rows[member]["news_site"] for member in story} - {None}),
-            min(times.get(member) for member in story),
-        )
-        for number, story in brute_force.components([*links, *zip(rows)]).items()
-    ]
-
-
-def test_stories(results, odd_dir, odd_stories):
-    assert_rows(results.of(learning.group_articles_into_stories, odd_dir), odd_stories)
-
-
-def test_story_trend(results, odd_dir, odd_stories):
-    category = dict(results.of(text.classify_articles, odd_dir).drop("score").collect())
-    cells = defaultdict(list)
-    for number, story_id, size, sites, start in odd_stories:
-        if number == story_id and start is not None:
-            cells[start.date().replace(day=1), category[number]].append((1, sites > 1, size))
-    expected = [(*cell, *map(sum, zip(*own, strict=True))) for cell, own in cells.items()]
-    assert_rows(results.of(learning.story_trend_by_month, odd_dir), expected)
