@@ -177,7 +177,8 @@ class _TreeBuilder:
 
     def _opened(self, tag: str, attributes: dict[str, str]) -> _Open:
         _, parent, depth, is_silent, in_article = self._open[-1]
-        names = _names(attributes)
+        # Headings and highlighted code are named for what they say, like "related-work".
+        names = [] if tag in _HEADINGS or self._open_tags["pre"] else _names(attributes)
         words = {word for name in names if _STATE_WORDS.isdisjoint(name) for word in name}
         in_article = in_article or tag in ("article", "main") or bool(words & _ARTICLE_WORDS)
         is_furniture = (

@@ -81,9 +81,10 @@ def test_a_lone_page_is_read_by_its_markup():
         ("<ul><li>one<li>two</ul>three<br> <br>four", "one\n\ntwo\n\nthree\n\nfour"),
         ("<table><tr><td>a<td>b<tr><td>c</table>", "a\n\nb\n\nc"),
         ("1 < 2 <svg/> and </b> 3 > 2 <p unfinished", "1 < 2 and 3 > 2"),
+        ("<h2 id=related-work>A</h2><pre><i class=comment># b</i></pre>", "A\n\n# b"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_blocks_and_characters(page, text):
     assert read(page) == [text]
