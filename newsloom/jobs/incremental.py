@@ -51,22 +51,22 @@ class IncrementalWarehouse:
             known = self.articles.read(near=load)
             newest = superseding(load.select(*ARTICLE_FIELDS, "delivery_no"), known)
             current = store(self.enricher.dictionary.classify(newest))
-            ids = current.frame.select("id")
+            ids = current.compact.select("id")
             replaced = lookup(known, ids, ["id"], "semi", current.size)
             narrow = ("authors", "news_site", "category", "published_at")
-            signed = current.frame.selectExpr(*narrow, "1L AS byline_count").union(
+            signed = current.compact.selectExpr(*narrow, "1L AS byline_count").union(
                 replaced.selectExpr(*narrow, "-1")
             )
             moves = store(dated(bylines(signed)), years=F.expr("collect_set(struct(year))"))
             years = {year for (year,) in moves.totals["years"]}
             staying = lookup(self._history(run_no - 1, years), ids, ["id"], "anti", current.size)
             writes = (
-                partial(self._write_history, run_no, years, staying, current.frame),
+                partial(self._write_history, run_no, years, staying, current.compact),
                 partial(self._write_star, run_no, moves.compact),
                 partial(self._write_reports, run_no, moves.compact),
             )
             run_together(self.spark, writes)
-            self.articles.apply(current.frame, commit_no=run_no)
+            self.articles.apply(current.compact, commit_no=run_no)
         return run_no
 
     def outputs(self, run_no: int | None = None) -> dict[str, DataFrame]:
@@ -84,7 +84,9 @@ class IncrementalWarehouse:
     ) -> None:
         enriched = bylines(self.enricher.annotator.annotate(current)).select(*ENRICHED_COLUMNS)
         folder = self._path("history", run_no)
-        staying.unionByName(dated(enriched)).write.parquet(folder, "overwrite", "year")
+        # Without this, every run would leave each year in more and smaller files.
+        rows = staying.unionByName(dated(enriched)).hint("rebalance", "year")
+        rows.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", "year")
         # A year that lost its last row still needs a folder, to hide those of earlier runs.
         for year in years:
             filesystem.make_folder(self.spark, f"{folder}/{year_folder(year)}")
