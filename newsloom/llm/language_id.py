@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.frames import map_texts, packed, unpacked
+from newsloom.llm.frames import draw, first_in_line, join_stored, map_texts, packed, unpacked
 from newsloom.llm.gru import PADDING, Network, train
-from newsloom.operators.joins import lookup
+from newsloom.workspace import store
 
 UNDETERMINED = "und"
 
@@ -111,21 +111,18 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None) -> Dat
 
 
 def _sample(labelled: DataFrame, training: Training) -> DataFrame:
-    """The rows with the lowest random numbers, each scaled by the size of its language."""
-    known = labelled.where("lang IS NOT NULL").selectExpr("string(lang) AS lang", "text")
-    chance = f"xxhash64(text, {training.seed})"
-    start = f"1 + int(pmod({chance}, greatest(length(text) - {training.excerpt_chars} + 1, 1)))"
-    excerpts = known.where(_HAS_LETTER).selectExpr(
+    """Each language's rows stand in line as if all languages were of its size."""
+    known = labelled.where(f"lang IS NOT NULL AND {_HAS_LETTER}").selectExpr("string(lang)", "text")
+    sizes = store(known.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")))
+    slack = F.greatest(F.length("text") - training.excerpt_chars, F.lit(0))
+    start = 1 + (draw(training.seed + 1, "text") * slack).cast("int")
+    excerpts = join_stored(known, sizes, ["lang"]).select(
         "lang",
-        f"double(shiftrightunsigned({chance}, 1)) AS chance",
-        f"binary(substr(text, {start}, {training.excerpt_chars})) AS excerpt",
+        F.substr("text", start, F.lit(training.excerpt_chars)).cast("binary").alias("excerpt"),
+        (draw(training.seed, "text") * F.col("texts") * sizes.rows).alias("place"),
     )
-    chosen = (
-        lookup(excerpts, known.groupBy("lang").count(), ["lang"])
-        .orderBy(F.expr("chance * count"), "lang")
-        .limit(training.sample_rows)
-    )
-    return chosen.select("lang", "excerpt").distinct()
+    chosen = first_in_line(excerpts.distinct(), F.col("place"), training.sample_rows, "lang")
+    return chosen.drop("place")
 
 
 def _batches(
