@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.columns import literal
 from newsloom.llm.dimension_scan import DimensionScan, Quantizer, nearest, squared_distances
+from newsloom.llm.frames import draw, first_in_line
 from newsloom.operators.joins import lookup
 from newsloom.workspace import Stored, store
 
@@ -103,8 +104,9 @@ class _Index:
     @classmethod
     def build(cls, vectors: Stored, search: Search) -> "_Index":
         """Fit the quantizer on a sample and file every vector."""
-        by_chance = vectors.frame.orderBy(F.xxhash64("vec_id", F.lit(search.seed)))
-        sample = _matrix(by_chance.limit(search.sample_rows).toArrow()["vector"].combine_chunks())
+        place = draw(search.seed, "vec_id") * vectors.rows
+        chosen = first_in_line(vectors.frame, place, search.sample_rows)
+        sample = _matrix(chosen.toArrow()["vector"].combine_chunks())
         lists = min(math.isqrt(vectors.rows), search.max_lists)
         quantizer = Quantizer.fit(sample, lists, search.k, search.recall, search.seed)
 
