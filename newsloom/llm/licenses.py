@@ -1,12 +1,12 @@
 """Licence scans by the Dice coefficient over word bigrams, in Spark SQL expressions alone.
 
 A licence may be one sentence of a document, a block in it or all of it. So the text is cut into
-segments at line and sentence ends, and three kinds of passage are compared with the templates:
-each segment that reads like a licence, each unbroken run of such segments, and the whole text
-if it has one.
+segments at line and sentence ends, and four kinds of passage are compared with the templates:
+each segment that reads like a licence, each unbroken run of such segments, each stretch of a run
+from the opening words of one template to those of the next, and the whole text if it has a run.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ MIN_DICE = 0.8
 
 _SEGMENT_END = r"[\n\r]|[.!?] "
 _WORD = r"[\p{L}\p{N}]+"
+_OPENING_BIGRAMS = 3
 _ROUNDING = 1e-9
 
 
@@ -37,14 +38,16 @@ def scan_licenses(
     prepared = _template_bigrams(documents.sparkSession, templates)
     table = F.expr(literal(prepared, "array<struct<license: string, bigrams: array<string>>>"))
     vocabulary = sorted({bigram for template in prepared for bigram in template["bigrams"]})
+    openings = sorted({" ".join(template["bigrams"][:_OPENING_BIGRAMS]) for template in prepared})
     # Reaching the threshold takes at least this share of a passage's bigrams.
     least_share = min_dice / (2 - min_dice) - _ROUNDING
 
     segments = F.transform(F.split(_normalised(F.col("text")), _SEGMENT_END), _words)
+    matches = _matches(_passages(openings), table, least_share, min_dice)
     scanned = (
         packed(documents, _once(F.filter(segments, lambda words: F.size(words) > 0), "segments"))
         .select("*", _once(_likely_segments(vocabulary, min(least_share, 0.5)), "likely"))
-        .select("row", _once(_matches(_passages(), table, least_share, min_dice), "matches"))
+        .select("row", _once(matches, "matches"))
         .selectExpr(
             "row",
             "get(matches, 0).license AS license",
@@ -88,14 +91,36 @@ def _likely_segments(vocabulary: list[str], share: float) -> Column:
     return F.transform(F.transform("segments", _bigrams), is_likely)
 
 
-def _passages() -> Column:
+def _passages(openings: list[str]) -> Column:
     """The words of each passage. A segment of one word does not break a run."""
-    breaks = "array_compact(transform(likely, (flag, i) -> if(NOT flag, i, NULL)))"
-    runs = f"""zip_with(concat(array(-1), {breaks}), concat({breaks}, array(size(likely))),
-                        (low, high) -> flatten(slice(segments, low + 2, high - low - 1)))"""
-    singles = "filter(segments, (words, i) -> likely[i])"
-    passages = f"filter(concat({singles}, {runs}, array(flatten(segments))), p -> size(p) > 1)"
-    return F.expr(f"if(array_contains(likely, true), {passages}, array())")
+
+    def opens_template(words: Column) -> Column:
+        return F.array_join(_bigrams(F.slice(words, 1, _OPENING_BIGRAMS + 1)), " ").isin(openings)
+
+    passages = F.concat(
+        F.expr("filter(segments, (words, i) -> likely[i])"),
+        _runs(lambda words: F.lit(False)),
+        _runs(opens_template),
+        F.array(F.flatten("segments")),
+    )
+    with_bigrams = F.filter(passages, lambda words: F.size(words) > 1)
+    return F.when(F.array_contains("likely", True), with_bigrams).otherwise(F.array())
+
+
+def _runs(starts_anew: Callable[[Column], Column]) -> Column:
+    """The words of the runs of likely segments, cut before each segment that ``starts_anew``."""
+    likely = F.col("likely")
+
+    def cuts_at(words: Column, index: Column) -> Column:
+        around = F.struct(index.alias("end"), (index + 1).alias("start"))
+        before = F.struct(index.alias("end"), index.alias("start"))
+        return F.when(~likely[index], around).when(starts_anew(words), before)
+
+    cuts = F.array_compact(F.transform("segments", cuts_at))
+    starts, ends = F.array_prepend(cuts["start"], 0), F.array_append(cuts["end"], F.size(likely))
+    return F.zip_with(
+        starts, ends, lambda start, end: F.flatten(F.slice("segments", start + 1, end - start))
+    )
 
 
 def _matches(passages: Column, templates: Column, least_share: float, min_dice: float) -> Column:

@@ -2,6 +2,7 @@
 
 import random
 import textwrap
+from itertools import permutations
 
 import pytest
 
@@ -41,6 +42,13 @@ def test_licences_are_found_as_sentence_block_or_whole_text(spark):
     assert [row.licenses for row in scan(spark, list(cases))] == list(cases.values())
 
 
+def test_licences_that_follow_each_other_are_all_found(spark):
+    names = ["MIT", "ISC", "BSD-3-Clause", "Apache-2.0", "LGPL-3.0", "MPL-2.0"]
+    stacks = [*permutations(names, 2), names]
+    texts = ["".join(FULL_TEXTS[name] for name in stack) for stack in stacks]
+    assert [row.licenses for row in scan(spark, texts)] == [sorted(stack) for stack in stacks]
+
+
 def test_pruning_by_size_loses_no_match(spark):
     source = random.Random(0)
     texts = []
