@@ -5,14 +5,21 @@ text holds one of the four markers, a backslash goes after its ``<``. A marker t
 backslashes there gets one more, so the escape can be undone, and all other text stays as it is.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.llm.frames import join_stored
+from newsloom.workspace import store
+
 ASSISTANT = "assistant"
+PART_BYTES = 64 << 20
 
 _OPENING, _SEPARATOR, _CLOSING = "<turn><role>", "</role>", "</turn>\n"
 _MARKER_TAIL = r"(\\*+/?(?:turn|role)>)"
 
+_TRAINED = "concat_ws('', sort_array(replies).text)"
+_LOSS = f"struct(bigint(length({_TRAINED})) AS loss_chars, sha2({_TRAINED}, 256) AS loss_sha256)"
+
 
 def escape(text: Column) -> Column:
     """Make sure that a text holds no marker."""
@@ -24,7 +31,9 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\" + _MARKER_TAIL, "<$1")
 
 
-def prefix_target_examples(turns: DataFrame, keep_unanswered: bool = False) -> DataFrame:
+def prefix_target_examples(
+    turns: DataFrame, keep_unanswered: bool = False, part_bytes: int = PART_BYTES
+) -> DataFrame:
     """Make one example per assistant turn from rows of ``conv_id``, ``turn``, ``role``, ``text``.
 
     An example has ``conv_id``, ``n_turns`` and a ``text`` with all turns up to its reply. Only
@@ -32,39 +41,66 @@ def prefix_target_examples(turns: DataFrame, keep_unanswered: bool = False) -> D
     ``loss_end``. With ``keep_unanswered``, a conversation that does not end in a reply also gets
     an example of all its turns with ``trainable`` false and an empty mask, so that no turn is lost.
 
+    The output grows with the square of a conversation's length. Where it may pass ``part_bytes``,
+    several tasks share it: an example belongs to one ``part`` of its conversation's ``parts``.
+    No text is cut, so a task still needs the memory for the longest example.
+
     Null roles and texts count as empty, and null ids as one conversation. Rows are ordered by
-    turn, null last, then by role and text; repeated rows all stay. No text is cut, so a task
-    needs the memory for one conversation, which is the size of its last example.
+    turn, null last, then by role and text; repeated rows all stay. Other columns are ignored,
+    and an empty input gives no examples.
     """
     rows = turns.selectExpr(
         "conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
     )
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    role, body = escape(F.col("role")), escape(F.col("text"))
-    written = F.concat(F.lit(_OPENING), role, F.lit(_SEPARATOR), body, F.lit(_CLOSING))
-    prefixes = rows.select(
-        "conv_id",
-        F.collect_list(written).over(so_far).alias("prefix"),
-        (F.col("role") == ASSISTANT).alias("trainable"),
-        F.lead("role").over(order).isNull().alias("is_last"),
-        F.length(body).alias("body_chars"),
+    conversations = (
+        _copy_for_each_part(rows, part_bytes)
+        .groupBy("conv_id", "part", "parts")
+        .agg(F.expr("sort_array(collect_list(struct(turn IS NULL, turn, role, text))) AS turns"))
     )
+    escaped = F.transform("turns", lambda turn: escape(turn.text))
+    written = F.zip_with("turns.role", "bodies", _write_turn)
+    is_last = F.col("n_turns") == F.size("written")
     end = F.length("text").cast("long") - len(_CLOSING)
     return (
-        prefixes.where(F.col("trainable") | (F.col("is_last") & keep_unanswered))
-        .withColumn("text", F.concat_ws("", "prefix"))
+        conversations.withColumn("bodies", escaped)
+        .withColumn("written", written)
+        .select("*", F.posexplode("turns.role").alias("position", "role"))
+        .selectExpr("*", "position + 1 AS n_turns", f"role = '{ASSISTANT}' AS trainable")
+        .where("pmod(xxhash64(position), parts) = part")
+        .where(F.col("trainable") | (is_last & keep_unanswered))
+        .withColumn("text", F.expr("concat_ws('', slice(written, 1, n_turns))"))
         .select(
             "conv_id",
-            F.size("prefix").cast("long").alias("n_turns"),
+            F.col("n_turns").cast("long"),
             "text",
             "trainable",
-            (end - F.expr("if(trainable, body_chars, 0)")).alias("loss_start"),
+            (end - F.expr("if(trainable, length(bodies[position]), 0)")).alias("loss_start"),
             end.alias("loss_end"),
+            "part",
+            "parts",
         )
     )
 
 
+def _copy_for_each_part(rows: DataFrame, part_bytes: int) -> DataFrame:
+    """A conversation has no more parts than replies, so that its copies stay near its output."""
+    keyed = rows.withColumn("key", F.xxhash64("conv_id"))
+    replies = f"count_if(role = '{ASSISTANT}')"
+    markers = len(_OPENING + _SEPARATOR + _CLOSING)
+    size = f"sum(octet_length(role) + octet_length(text) + {markers})"
+    parts = F.expr(f"least(ceil({size} / {part_bytes} * {replies}), {replies}) AS parts")
+    divided = store(keyed.groupBy("key").agg(parts).where("parts > 1"))
+    return (
+        join_stored(keyed, divided, ["key"], "left")
+        .withColumn("parts", F.expr("coalesce(parts, 1)"))
+        .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+    )
+
+
+def _write_turn(role: Column, body: Column) -> Column:
+    return F.concat(F.lit(_OPENING), escape(role), F.lit(_SEPARATOR), body, F.lit(_CLOSING))
+
+
 def parse_turns(text: Column) -> Column:
     """Read a formatted text back into a list of ``role`` and ``text``."""
 
@@ -82,20 +118,34 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     ``n_turns`` and ``turns_sha256`` (over role, line feed, text, line feed of each turn) come
     from parsing the longest example. ``loss_chars`` and ``loss_sha256`` cover the unescaped text
     under all masks, in order. ``formatted_chars`` is the length of all examples together.
+    Replies are shuffled again only for conversations of several parts.
     """
     masked = F.expr("substr(text, int(loss_start) + 1, int(loss_end - loss_start))")
-    conversations = examples.groupBy("conv_id").agg(
-        parse_turns(F.max_by("text", "n_turns")).alias("turns"),
-        F.collect_list(F.struct("n_turns", unescape(masked).alias("text"))).alias("replies"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-    )
     transcript = r"concat_ws('', transform(turns, t -> concat(t.role, '\n', t.text, '\n')))"
-    trained = "concat_ws('', sort_array(replies).text)"
-    return conversations.selectExpr(
-        "conv_id",
-        "bigint(size(turns)) AS n_turns",
-        f"sha2({transcript}, 256) AS turns_sha256",
-        f"bigint(length({trained})) AS loss_chars",
-        f"sha2({trained}, 256) AS loss_sha256",
-        "formatted_chars",
+    parts = (
+        examples.groupBy("conv_id", "part", "parts")
+        .agg(
+            parse_turns(F.max_by("text", "n_turns")).alias("turns"),
+            F.collect_list(F.struct("n_turns", unescape(masked).alias("text"))).alias("replies"),
+            F.sum(F.length("text")).alias("formatted_chars"),
+        )
+        .selectExpr(
+            "conv_id",
+            "bigint(size(turns)) AS n_turns",
+            f"sha2({transcript}, 256) AS turns_sha256",
+            f"if(parts = 1, {_LOSS}, NULL) AS loss",
+            "if(parts = 1, NULL, replies) AS replies",
+            "formatted_chars",
+        )
+    )
+    return (
+        parts.groupBy("conv_id")
+        .agg(
+            F.expr("max(struct(n_turns, turns_sha256)) AS longest"),
+            F.expr("max(loss) AS loss"),
+            F.expr("flatten(collect_list(replies)) AS replies"),
+            F.expr("sum(formatted_chars) AS formatted_chars"),
+        )
+        .withColumn("loss", F.expr(f"coalesce(loss, {_LOSS})"))
+        .select("conv_id", "longest.*", "loss.*", "formatted_chars")
     )

@@ -1,5 +1,6 @@
 """Prefix-target examples and their round trip. All turns are made up."""
 
+from collections import Counter
 from hashlib import sha256
 from itertools import product
 
@@ -61,6 +62,25 @@ def test_odd_rows_are_ordered_and_kept(spark):
     assert audit_examples(prefix_target_examples(turns.limit(0))).collect() == []
 
 
+def test_a_long_conversation_is_shared_among_tasks_without_changing_its_examples(spark):
+    long = [("assistant" if n % 2 else "user", prose(20, n)) for n in range(201)]
+    short = long[:2]
+    conversations = {None: long, 1: long, 2: short}
+    rows = [(key, n, *turn) for key, own in conversations.items() for n, turn in enumerate(own)]
+    turns = spark.createDataFrame(rows, TURNS)
+    whole = prefix_target_examples(turns, keep_unanswered=True)
+    divided = prefix_target_examples(turns, keep_unanswered=True, part_bytes=400_000)
+    examples = divided.collect()
+    assert Counter(row[:6] for row in examples) == Counter(row[:6] for row in whole.collect())
+
+    written = Counter()
+    for row in examples:
+        written[row.conv_id, row.part] += len(row.text)
+    assert max(written.values()) < 400_000 < written.total() / 5
+    audit = {row.conv_id: row[1:5] for row in audit_examples(divided).collect()}
+    assert audit == {key: digest(own) for key, own in conversations.items()}
+
+
 def test_the_query_trains_on_every_reply_once(spark, generated_dir):
     replies = read_table(spark, generated_dir, "conversations").where("role = 'assistant'")
     examples = chat_examples(spark, generated_dir).collect()
