@@ -3,14 +3,17 @@
 _OFFSET = r"[+-](?:(?:0\d|1[0-7])(?::?[0-5]\d)?|18(?::?00)?)"
 _WALL_CLOCK = r"\d{4}-\d\d-\d\d(?:\z|[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)"
 _ISO_8601 = rf"\A({_WALL_CLOCK})(?:Z|{_OFFSET})?\z"
+_BASIC_FORMAT = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)"
 
 
 def parse_time(text: str) -> str:
     """Read an ISO-8601 date or time; a missing zone means UTC and anything invalid is null.
 
+    The basic format ``20210304T050607Z`` and a decimal comma are understood too.
     The shape is checked first because Spark's own cast also takes texts such as
     ``T10:00``, which it completes with today's date.
     """
+    text = f"regexp_replace(replace({text}, ',', '.'), r'{_BASIC_FORMAT}', '$1-$2-$3T$4:$5:$6')"
     wall_clock = f"regexp_extract({text}, r'{_ISO_8601}', 1)"
     offset = f"replace(substr({text}, length({wall_clock}) + 1), 'Z')"
     return f"convert_timezone('UTC' || {offset}, 'UTC', try_cast({wall_clock} AS timestamp_ntz))"

@@ -8,6 +8,8 @@ def tokens(text: str) -> str:
 
 def utc(text: str) -> str:
     """An ISO-8601 text as a UTC timestamp, null if invalid."""
+    basic = r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)"
+    text = rf"regexp_replace(replace({text}, ',', '.'), '{basic}', '\1-\2-\3T\4:\5:\6')"
     wall = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
     return rf"""CASE
         WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d|{wall}')

@@ -21,12 +21,16 @@ def test_times_become_utc(spark):
         "2020-12-31T23:30:00.25-02:00": datetime(2021, 1, 1, 1, 30, 0, 250_000),
         "2021-01-01T00:30:00+0530": datetime(2020, 12, 31, 19),
         "2021-03-14T02:30:00": datetime(2021, 3, 14, 2, 30),
+        "20210304T050607Z": datetime(2021, 3, 4, 5, 6, 7),
+        "20210304T050607,25+0100": datetime(2021, 3, 4, 4, 6, 7, 250_000),
+        "2021-03-04T05:06:07,5Z": datetime(2021, 3, 4, 5, 6, 7, 500_000),
     }
     assert_maps(spark, parse_time("text"), valid)
 
 
 def test_invalid_times_are_null(spark):
     invalid = [None, "", "now", "2021", "T10:00", "2021-02-30", "2021-03-04T05:06:07+25:00"]
+    invalid += ["20210230T050607Z", "20210304T0506078Z", "2021-03-04T05:06:07,Z"]
     assert_maps(spark, parse_time("text"), dict.fromkeys(invalid))
 
 
