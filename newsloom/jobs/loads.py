@@ -11,6 +11,7 @@ from newsloom.operators.categories import CategoryDictionary
 from newsloom.operators.revisions import first_deliveries
 from newsloom.operators.star import fact_counts
 from newsloom.schemas import FACT_COUNTS
+from newsloom.workspace import new_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -67,12 +68,23 @@ def append_loads(
     """
     finished = facts.finished()
     pending = [load_no for load_no in load_numbers(feed) if load_no not in finished]
-    needed = feed.select("load_no", "id", "delivery_no", "summary", "news_site", "authors")
-    for load_no in pending:
-        articles = first_deliveries(needed.where(f"load_no = {load_no}"))
-        facts.write(load_no, fact_counts(dictionary.classify(articles)))
-        if check is not None:
-            check(load_no)
-        facts.finish(load_no)
-        log.info("Load %d is done", load_no)
+    if not pending:
+        return []
+    with scratch_scope(facts.spark):
+        articles = _classified_by_load(feed.where(feed.load_no.isin(pending)), dictionary)
+        for load_no in pending:
+            facts.write(load_no, fact_counts(articles.where(f"load_no = {load_no}")))
+            if check is not None:
+                check(load_no)
+            facts.finish(load_no)
+            log.info("Load %d is done", load_no)
     return pending
+
+
+def _classified_by_load(feed: DataFrame, dictionary: CategoryDictionary) -> DataFrame:
+    """Read the texts once for all loads, and keep the rest in a folder for each load."""
+    needed = feed.select("load_no", "id", "delivery_no", "summary", "news_site", "authors")
+    articles = dictionary.classify(first_deliveries(needed)).drop("summary")
+    folder = new_folder(feed.sparkSession, "classified")
+    articles.write.partitionBy("load_no").parquet(folder)
+    return feed.sparkSession.read.schema(articles.schema).parquet(folder)
