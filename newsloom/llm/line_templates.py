@@ -45,7 +45,9 @@ def recurring_templates(documents: DataFrame, tree: TemplateTree = TemplateTree(
     return _recurring(_templated_lines(documents, tree), tree)
 
 
-def remove_template_lines(documents: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
+def remove_template_lines(
+    documents: DataFrame, tree: TemplateTree = TemplateTree(), keep_one_copy: bool = False
+) -> DataFrame:
     """Cut every line of a recurring template out of ``text``, and add ``lines_removed``.
 
     Lines end at line feeds and tokens at white space. All else stays as it was, blank lines
@@ -53,13 +55,16 @@ def remove_template_lines(documents: DataFrame, tree: TemplateTree = TemplateTre
     lines becomes empty. Equal texts are treated alike, whatever their ids, and repeats within
     one text do not make a line recur. A line that is mostly variable fields, like a row of
     numbers, is compared as it is written.
+
+    Near copies make all lines of an article recur, which would erase it from the corpus. With
+    ``keep_one_copy``, a template stays in one of the texts that would lose over half their bytes:
+    the one that would lose most, and on ties the one with the highest digest.
     """
     lines = store(_templated_lines(documents, tree).withColumn("template", F.xxhash64("template")))
-    doomed = (
-        lookup(lines.frame, _recurring(lines.frame, tree), ["template"], "semi", lines.size)
-        .groupBy("digest")
-        .agg(F.collect_list("line_no").alias("doomed"))
-    )
+    recurring = lookup(lines.frame, _recurring(lines.frame, tree), ["template"], "semi", lines.size)
+    if keep_one_copy:
+        recurring = _all_but_one_copy(store(recurring, lines.size))
+    doomed = recurring.groupBy("digest").agg(F.collect_list("line_no").alias("doomed"))
     rows = packed(documents, "doc_id", f"{TEXT_DIGEST} AS digest")
     kept = "transform(array_except(sequence(0, size(lines) - 1), doomed), i -> lines[i])"
     cleaned = (
@@ -80,12 +85,28 @@ def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     return counts.where(F.col("texts") >= tree.min_texts)
 
 
+def _all_but_one_copy(lines: Stored) -> DataFrame:
+    """All templates rank the texts alike, so the lines of an article stay in the same copy."""
+    mostly_lost = (
+        lines.frame.groupBy("digest", "text_bytes")
+        .agg(F.expr("sum(line_bytes) AS lost_bytes"))
+        .where("2 * lost_bytes > text_bytes")
+        .drop("text_bytes")
+    )
+    keepers = (
+        join_stored(lines.frame, store(mostly_lost, lines.size), ["digest"])
+        .groupBy("template")
+        .agg(F.expr("max(struct(lost_bytes, digest)).digest AS digest"))
+    )
+    return lookup(lines.frame, keepers, ["template", "digest"], "anti", lines.size)
+
+
 def _templated_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each line (``digest``, ``line_no``) that might recur."""
+    """The ``template`` and sizes of each line (``digest``, ``line_no``) that might recur."""
     lines = _lines_of_busy_leaves(documents, tree)
     forms = lines.frame.groupBy("form_id", "leaf", "form").agg(F.count("*").alias("texts"))
     templates = _templates(store(forms, lines.size), tree)
-    places = lines.frame.selectExpr("form_id", "digest", "explode(line_nos) AS line_no")
+    places = lines.frame.selectExpr("form_id", "digest", "text_bytes", "inline(places)")
     return join_stored(places, templates, ["form_id"]).drop("form_id")
 
 
@@ -94,8 +115,10 @@ def _lines_of_busy_leaves(documents: DataFrame, tree: TemplateTree) -> Stored:
     leading = (_masked(f"get(tokens, {position})") for position in range(tree.leading_tokens))
     lines = (
         documents.selectExpr(f"{once(TEXT_DIGEST)} AS digest", "text")
-        .selectExpr("digest", f"posexplode({_LINES}) AS (line_no, line)")
-        .selectExpr("digest", "line_no", f"{once(_TOKENS)} AS tokens")
+        .withColumn("text_bytes", F.octet_length("text"))
+        .selectExpr("digest", "text_bytes", f"posexplode({_LINES}) AS (line_no, line)")
+        .withColumn("line_bytes", F.octet_length("line"))
+        .selectExpr("* EXCEPT (line)", f"{once(_TOKENS)} AS tokens")
         .where("size(tokens) > 0")
         .selectExpr("*", f"xxhash64({', '.join(['size(tokens)', *leading])}) AS leaf")
     )
@@ -110,8 +133,8 @@ def _lines_of_busy_leaves(documents: DataFrame, tree: TemplateTree) -> Stored:
         lookup(lines, busy, ["leaf"], "semi")
         .selectExpr("*", f"{once(f'transform(tokens, t -> {_masked('t')})')} AS masked")
         .selectExpr("*", f"array_join(if({mostly_fields}, tokens, masked), ' ') AS form")
-        .groupBy("digest", "leaf", "form")
-        .agg(F.collect_set("line_no").alias("line_nos"))
+        .groupBy("digest", "text_bytes", "leaf", "form")
+        .agg(F.collect_set(F.struct("line_no", "line_bytes")).alias("places"))
         .selectExpr("*", "unhex(md5(form)) AS form_id")
     )
 

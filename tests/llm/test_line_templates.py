@@ -5,6 +5,8 @@ import re
 from collections import defaultdict
 from fractions import Fraction
 
+import pytest
+
 from newsloom.llm.line_templates import recurring_templates, remove_template_lines
 from newsloom.llm.queries import read_table, texts_without_templates
 from tests.comparing import physical_plan
@@ -68,6 +70,22 @@ def test_only_different_texts_make_a_line_recur(spark):
     assert [row.text for row in rows] == [re.sub("In five texts\n?", "", text) for text in texts]
 
 
+@pytest.mark.parametrize("conf", [{}, NOTHING_IS_SMALL])
+def test_one_of_many_near_copies_can_keep_its_lines(spark, conf):
+    article = "\n".join(corpus.prose(20, n) for n in range(4))
+    copies = {n: f"{article} {'ab' * n}" for n in range(1, 8)}
+    own = {n: corpus.prose(30, n) for n in range(10, 16)}
+    table = corpus.documents(spark, copies | {n: f"{text}\nBack to top" for n, text in own.items()})
+
+    def cleaned(**options) -> dict[int, str]:
+        return dict(remove_template_lines(table, **options).select("doc_id", "text").collect())
+
+    erased = own | dict.fromkeys(copies, "")
+    assert cleaned() == erased
+    with settings(spark, conf):
+        assert cleaned(keep_one_copy=True) == erased | {7: copies[7]}
+
+
 def test_odd_rows_are_unchanged(spark):
     odd = corpus.odd_documents(spark)
     assert remove_template_lines(odd).collect() == [(*row, 0) for row in odd.collect()]
