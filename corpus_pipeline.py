@@ -26,8 +26,9 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Cut out the lines of recurring templates and recount ``n_chars``.
 
     A document goes only if this leaves nothing of it; one that was null or empty before stays.
+    Of an article with many near copies, one copy keeps its lines.
     """
-    cleaned = remove_template_lines(packed(docs, "doc_id", "text"))
+    cleaned = remove_template_lines(packed(docs, "doc_id", "text"), keep_one_copy=True)
     kept = cleaned.where(r"lines_removed = 0 OR text RLIKE r'\S'")
     return unpacked(kept.selectExpr("*", "bigint(length(text)) AS n_chars"), "text", "n_chars")
 
