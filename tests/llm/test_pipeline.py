@@ -45,6 +45,16 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, planted_dir):
     assert all(row.n_chars == len(row.text) for row in final)
 
 
+def test_a_much_copied_article_survives_both_deduplications_once(spark, planted_dir):
+    article = "\n".join(corpus.prose(40, n) for n in range(5))
+    texts = {n: f"{article} {'abcdefgh'[n // 2]}" for n in range(16)}
+    docs = corpus.documents(spark, texts)
+    for stage in (corpus_pipeline.deduplicate_lines, corpus_pipeline.deduplicate_documents):
+        docs = store(stage(spark, docs, planted_dir)).frame
+    (survivor,) = docs.collect()
+    assert survivor.text == texts[survivor.doc_id]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_take_odd_and_empty_input(spark, planted_dir, name, stage):
     own_results = {column: F.lit("mine") for column in ("score", "lines_removed", "class_id")}
