@@ -1,18 +1,20 @@
 """Stories: articles, usually of different sites, that cover the same event.
 
 An article is described by all names and keywords of its title and summary, each weighted
-by its rarity. Two articles are linked if they appeared within a few days and the cosine of
-their descriptions is high enough. A story is a set of articles connected by such links.
-
-Articles are never compared with all others. Under each of its terms, an article meets
-only the few that used the term just before it, and their cosine is summed over the terms
-under which they meet. So the work is linear in the text; the articles of one story meet
-under its rare terms, and a long story holds together as a chain.
+by its rarity. Two articles are linked if they appeared within a few days, the cosine of
+their descriptions is high enough, and what they share is too unusual to be chance on a day
+with that many articles. A story is a set of articles connected by such links.
+
+Articles are never compared with all others. An article is filed under each of its terms and
+under MinHash bands of growing width, and meets the few that were filed there just before it.
+Reports in other words meet under a story's rare terms. Where many articles use even those,
+alike ones still meet under the wider bands. A long story holds together as a chain.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.columns import once
 from newsloom.functions.times import month_of
 from newsloom.operators.entities import Gazetteer
 from newsloom.operators.graph import connected_components
@@ -21,17 +23,26 @@ from newsloom.operators.keywords import Lexicon
 from newsloom.workspace import store
 
 # An article follows the closest earlier one from the first cosine. Further links can join
-# two stories, and so take the second.
-MIN_COSINE, BRIDGING_COSINE = 0.17, 0.2
+# two stories, and so take the second. From the third, even ordinary terms make a link.
+MIN_COSINE, BRIDGING_COSINE, CERTAIN_COSINE = 0.17, 0.2, 0.8
 
 PAUSE_DAYS = 4
 
 # A name says more about an event than an equally rare keyword does.
 _NAME_WEIGHT = 1.5
 
+# Any of an article's terms could be the shared one, and terms of one topic come together.
+# So sharing a term by chance is taken to be this many times as likely as using it.
+_CHANCES_PER_TERM = 100
+
+# On a day with no more articles than this, the cosine decides alone.
+_QUIET_DAY = 10
+
 _PREDECESSORS = 3
+_MINIMA = 16
+_BAND_WIDTHS = (2, 4, 8, 16)
 
-# A term's articles are ordered in periods of this many days, so that no task gets all of them.
+# A key's articles are ordered in periods of this many days, so that no task gets all of them.
 _PERIOD_DAYS = 16
 
 
@@ -40,8 +51,8 @@ def group_stories(articles: DataFrame, gazetteer: Gazetteer, lexicon: Lexicon) -
 
     An article without a time or without terms is a story of its own.
     """
-    terms = _weighted_terms(articles.where("published IS NOT NULL"), gazetteer, lexicon)
-    roots = connected_components(_links(terms)).frame.toDF("id", "root")
+    described = _descriptions(articles.where("published IS NOT NULL"), gazetteer, lexicon)
+    roots = connected_components(_links(described)).frame.toDF("id", "root")
     members = articles.join(roots, "id", "left").selectExpr(
         "id", "coalesce(root, id) AS story_id", "news_site", "published"
     )
@@ -77,44 +88,88 @@ def story_trend(stories: DataFrame, classified_articles: DataFrame) -> DataFrame
     )
 
 
-def _weighted_terms(articles: DataFrame, gazetteer: Gazetteer, lexicon: Lexicon) -> DataFrame:
-    """One row per article and term, with weights that give each article the length 1."""
+def _descriptions(articles: DataFrame, gazetteer: Gazetteer, lexicon: Lexicon) -> DataFrame:
+    """Each article's ``terms``, their ``norm`` and ``minima``, and its ``day`` with its ``crowd``.
+
+    A term has a ``weight``, and the ``surprise`` of finding it in another article too.
+    """
     texts = articles.selectExpr("id", "published", "concat_ws(' ', title, summary) AS summary")
     found = gazetteer.with_spans(lexicon.with_keywords(texts))
     names = f"transform(mentions.entity, term -> struct(term, {_NAME_WEIGHT}d AS stress))"
     keywords = "transform(keywords, term -> struct(term, 1d AS stress))"
     terms = f"array_union({names}, {keywords}) AS terms"
-    listed = store(found.selectExpr("id", "published", terms))
-    uses = listed.frame.selectExpr("id", "published", "inline(terms)")
-    return (
+    listed = store(found.selectExpr("id", "published", "unix_date(date(published)) AS day", terms))
+    uses = listed.frame.selectExpr("id", "published", "day", "inline(terms)")
+    entry = "struct(xxhash64(term, stress), struct(weight, surprise))"
+    minima = ", ".join(f"min(xxhash64({seed}, term))" for seed in range(_MINIMA))
+    described = (
         lookup(uses, uses.groupBy("term").count(), ["term"])
-        .selectExpr("*", f"stress * ln(1 + {listed.rows} / count) AS rarity")
         .selectExpr(
-            "id",
-            "xxhash64(term) AS term",
-            "unix_date(date(published)) AS day",
-            "published",
-            "rarity / sqrt(sum(rarity * rarity) OVER (PARTITION BY id)) AS weight",
+            "*",
+            f"stress * log1p({listed.rows} / count) AS weight",
+            f"log1p({listed.rows} / count / {_CHANCES_PER_TERM}) AS surprise",
+        )
+        .groupBy("id", "published", "day")
+        .agg(
+            F.expr(f"map_from_entries(collect_set({entry})) AS terms"),
+            F.expr("sqrt(sum(weight * weight)) AS norm"),
+            F.expr(f"array({minima}) AS minima"),
         )
     )
+    crowds = listed.frame.groupBy("day").agg(F.expr("count(*) AS crowd"))
+    return store(lookup(described, crowds, ["day"], size_bound=listed.size)).frame
+
 
+def _candidates(described: DataFrame) -> DataFrame:
+    """The pairs that meet under a band, or under terms that give half the cosine of a link.
 
-def _links(terms: DataFrame) -> DataFrame:
-    """The last days of a period also take part in the next one, as predecessors only."""
+    The last days of a period also take part in the next one, as predecessors only.
+    """
+    bands = ", ".join(
+        f"struct(xxhash64(slice(minima, {start + 1}, {width})) AS key, 1d AS weight)"
+        for width in _BAND_WIDTHS
+        for start in range(0, _MINIMA, width)
+    )
+    terms = "transform(map_entries(terms), t -> struct(t.key, t.value.weight / norm AS weight))"
     own_period = f"floor(day / {_PERIOD_DAYS})"
     periods = f"sequence({own_period}, floor((day + {PAUSE_DAYS}) / {_PERIOD_DAYS}))"
-    in_order = "OVER (PARTITION BY term, period ORDER BY published, id)"
+    in_order = "OVER (PARTITION BY key, period ORDER BY published, id)"
     use = "struct(id, published, weight)"
     earlier = ", ".join(f"lag({use}, {back + 1}) {in_order}" for back in range(_PREDECESSORS))
     return (
-        terms.selectExpr("*", f"explode({periods}) AS period")
+        described.selectExpr("id", "published", "day", f"inline({terms} || array({bands}))")
+        .selectExpr("*", f"explode({periods}) AS period")
         .selectExpr("*", f"array({earlier}) AS earlier")
         .where(f"period = {own_period}")
         .selectExpr("id AS node", "published", "weight", "explode(earlier) AS met")
         .where(f"published - met.published <= INTERVAL {PAUSE_DAYS} DAYS")
         .groupBy("node", F.expr("met.id AS other"))
-        .agg(F.expr("round(sum(weight * met.weight), 9) AS cosine"))
+        .agg(F.expr("round(sum(weight * met.weight), 9) AS promise"))
+        .where(f"2 * promise >= {MIN_COSINE}")
+    )
+
+
+def _links(described: DataFrame) -> DataFrame:
+    """Compare the candidates' whole descriptions. An article has few partners for each key."""
+    later = described.selectExpr("id AS node", "terms", "norm", "crowd")
+    earlier = described.selectExpr(
+        "id AS other", "transform_values(terms, (term, own) -> own.weight / norm) AS weights"
+    )
+    both = "if(own.weight * theirs > 0, struct(own.weight * theirs AS product, own.surprise), NULL)"
+    shared = f"map_values(map_zip_with(terms, weights, (term, own, theirs) -> {both}))"
+    return (
+        _candidates(described)
+        .join(earlier, "other")
+        .join(later, "node")
+        .selectExpr("*", f"{once(f'array_compact({shared})')} AS shared")
+        .selectExpr("*", f"{once(f'round({_sum('shared.product')} / norm, 9)')} AS cosine")
         .where(f"cosine >= {MIN_COSINE}")
+        .selectExpr("*", f"round({_sum('shared.surprise')}, 9) AS surprise")
+        .where(f"surprise >= ln(crowd / {_QUIET_DAY}) OR cosine >= {CERTAIN_COSINE}")
         .selectExpr("*", "max(cosine) OVER (PARTITION BY node) AS best")
         .where(f"cosine = best OR cosine >= {BRIDGING_COSINE}")
     )
+
+
+def _sum(values: str) -> str:
+    return f"aggregate({values}, 0d, (total, value) -> total + value)"

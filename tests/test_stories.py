@@ -4,11 +4,14 @@ import random
 from collections import Counter, defaultdict
 from math import comb
 
+from pyspark.sql import functions as F
+
 from newsloom.operators.entities import Gazetteer
 from newsloom.operators.keywords import Lexicon
 from newsloom.operators.stories import group_stories
 from newsloom.operators.trends import timed
 from newsloom.plans import learning, text
+from newsloom.sources.tables import Tables
 from tests.brute_force import read_rows
 from tests.builders import article, articles
 from tests.comparing import assert_rows
@@ -25,6 +28,17 @@ def precision_and_recall(stories, events: dict) -> tuple[float, float]:
     return right / pairs(map(found.get, events)), right / pairs(events.values())
 
 
+def editors_events(data_dir: str) -> dict:
+    labels = read_rows(data_dir, "story_labels")
+    return {row["article_id"]: row["editor_story"] for row in labels if row["editor_story"]}
+
+
+def stories_of(spark, rows: list[dict], names: list[str], nouns: list[str]):
+    gazetteer = Gazetteer(spark.createDataFrame([(n, "ORG") for n in names], ["entity", "label"]))
+    lexicon = Lexicon(spark.createDataFrame([(noun, "NOUN") for noun in nouns], ["word", "pos"]))
+    return group_stories(timed(articles(spark, *rows)), gazetteer, lexicon)
+
+
 def test_reworded_reports_are_grouped_and_other_news_of_the_day_is_not(spark):
     # Made up: five sites tell each of ten events in their own words, among 100 lone articles.
     source = random.Random(0)
@@ -38,20 +52,33 @@ def test_reworded_reports_are_grouped_and_other_news_of_the_day_is_not(spark):
             place = {"news_site": f"site{site}", "published_at": f"2024-05-0{1 + site % 3}"}
             events[len(rows)] = event
             rows.append(article(len(rows), summary=summary, **place))
-    gazetteer = Gazetteer(spark.createDataFrame([(n, "ORG") for n in names], ["entity", "label"]))
-    lexicon = Lexicon(spark.createDataFrame([(noun, "NOUN") for noun in nouns], ["word", "pos"]))
-    stories = group_stories(timed(articles(spark, *rows)), gazetteer, lexicon)
-    assert min(precision_and_recall(stories, events)) >= 0.8
+    assert min(precision_and_recall(stories_of(spark, rows, names, nouns), events)) >= 0.8
+
+
+def test_alike_reports_meet_however_many_others_use_their_terms(spark):
+    # Made up: between two reports, five other articles use each one of their nouns.
+    facts, fillers = [f"fact{n}" for n in range(33)], [f"noun{n}" for n in range(1650)]
+    texts = [facts[:30], *([facts[n % 33], *fillers[n::165]] for n in range(165)), facts]
+    rows = [article(number, summary=" ".join(words)) for number, words in enumerate(texts)]
+    grouped = stories_of(spark, rows, ["Acme"], facts + fillers).where("story_articles > 1")
+    assert_rows(grouped.select("id", "story_id"), [(0, 0), (166, 0)])
 
 
 def test_stories_agree_with_the_editors(spark, large_dir):
-    labels = read_rows(large_dir, "story_labels")
-    events = {row["article_id"]: row["editor_story"] for row in labels if row["editor_story"]}
     stories = learning.group_articles_into_stories(spark, large_dir)
-    precision, recall = precision_and_recall(stories, events)
+    precision, recall = precision_and_recall(stories, editors_events(large_dir))
     assert precision >= 0.8 and recall >= 0.45
 
 
+def test_stories_stay_apart_when_days_are_a_hundred_times_as_busy(spark, large_dir):
+    tables = Tables(spark, large_dir)
+    ten_years_in_37_days = "published - make_dt_interval(unix_date(date(published)) DIV 37 * 37)"
+    crowded = timed(tables.for_text_work()).withColumn("published", F.expr(ten_years_in_37_days))
+    stories = group_stories(crowded, tables.gazetteer(), tables.lexicon())
+    precision, recall = precision_and_recall(stories, editors_events(large_dir))
+    assert precision >= 0.7 and recall >= 0.2
+
+
 def test_the_trend_counts_each_story_once(spark, odd_dir):
     category = dict(text.classify_articles(spark, odd_dir).drop("score").collect())
     members = defaultdict(list)
