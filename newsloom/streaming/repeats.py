@@ -1,10 +1,9 @@
 """Dropping repeated rows from a stream in which one key can be very frequent."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from newsloom.session import keep_stream_state_on_disk
 
@@ -13,15 +12,17 @@ def drop_repeats(stream: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Let one row per value of ``keys`` through, however late its copies come.
 
     On a stream, Spark sends all copies of a key to one task before it drops
-    any. So each Arrow batch is thinned out first.
+    any. So each Arrow batch is thinned out first; only its keys go to Python.
     """
     keys = keys or stream.columns
     keep_stream_state_on_disk(stream.sparkSession)
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys).append_column("_row", np.arange(len(batch))))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(values: pa.Array) -> pa.Array:
+        numbers = np.arange(len(values))
+        numbered = pa.Table.from_struct_array(values).append_column("_row", [numbers])
+        firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+        return pa.array(np.isin(numbers, firsts["_row_min"]))
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+    is_first = is_first_in_batch.asNondeterministic()(F.struct(*keys))
+    return stream.where(is_first).dropDuplicates(keys)

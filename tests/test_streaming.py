@@ -14,9 +14,10 @@ from newsloom.streaming.bursts import BurstTracker
 from newsloom.streaming.fact import LiveFact
 from newsloom.streaming.history import DeliveryHistory
 from newsloom.streaming.landing import BookmarkedReader, PageLanding
+from newsloom.streaming.repeats import drop_repeats
 from newsloom.streaming.runs import run_available
 from tests.builders import article, feed, page, pages
-from tests.comparing import assert_rows, spoil
+from tests.comparing import assert_rows, physical_plan, spoil
 
 
 @pytest.fixture
@@ -65,6 +66,14 @@ def test_the_history_holds_each_delivery_once(spark, odd, tmp_path, run_with_a_c
     assert_rows(stored, [(0, 1, 2024, "Acme"), (1, 1, 2024, "Acme")])
 
 
+def test_repeats_are_thinned_out_without_sending_texts_to_python(spark):
+    copies = feed(spark, *(article(n % 2, delivery_no=n % 2) for n in range(20)))
+    firsts = drop_repeats(copies, ["delivery_no"])
+    (call,) = (line for line in physical_plan(firsts).splitlines() if "is_first_in_batch" in line)
+    assert "summary" not in call
+    assert_rows(firsts.select("id"), [(0,), (1,)])
+
+
 def test_counts_take_in_late_rows_once_with_any_dictionary(spark, tmp_path, run_with_a_crash):
     keywords = {"filler": [f"word{n}" for n in range(1000)], "alpha": ["rocket"]}
     dictionary = CategoryDictionary.from_mapping(spark, keywords)
