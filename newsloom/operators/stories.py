@@ -5,22 +5,23 @@ by its rarity. Two articles are linked if they appeared within a few days, the c
 their descriptions is high enough, and what they share is too unusual to be chance on a day
 with that many articles. A story is a set of articles connected by such links.
 
-Articles are never compared with all others. An article is filed under each of its terms and
-under MinHash bands of growing width, and meets the few that were filed there just before it.
-Reports in other words meet under a story's rare terms. Where many articles use even those,
-alike ones still meet under the wider bands. A long story holds together as a chain.
+Every two articles that share a term within those days are compared, so no link is missed.
+Time is cut into periods and busy periods into blocks. A tile holds two blocks of the same or
+of adjacent periods and finds its pairs by an index of terms. A long story is a chain of links.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.columns import once
 from newsloom.functions.times import month_of
 from newsloom.operators.entities import Gazetteer
 from newsloom.operators.graph import connected_components
 from newsloom.operators.joins import lookup
 from newsloom.operators.keywords import Lexicon
-from newsloom.workspace import store
+from newsloom.workspace import Stored, store
 
 # An article follows the closest earlier one from the first cosine. Further links can join
 # two stories, and so take the second. From the third, even ordinary terms make a link.
@@ -38,21 +39,22 @@ _CHANCES_PER_TERM = 100
 # On a day with no more articles than this, the cosine decides alone.
 _QUIET_DAY = 10
 
-_PREDECESSORS = 3
-_MINIMA = 16
-_BAND_WIDTHS = (2, 4, 8, 16)
+# A period is dealt into blocks of about this many articles, so that no task gets all of them.
+_BLOCK_ARTICLES = 4096
 
-# A key's articles are ordered in periods of this many days, so that no task gets all of them.
-_PERIOD_DAYS = 16
 
-
-def group_stories(articles: DataFrame, gazetteer: Gazetteer, lexicon: Lexicon) -> DataFrame:
+def group_stories(
+    articles: DataFrame,
+    gazetteer: Gazetteer,
+    lexicon: Lexicon,
+    block_articles: int = _BLOCK_ARTICLES,
+) -> DataFrame:
     """Give every article a ``story_id``, the story's lowest id, and describe that story.
 
     An article without a time or without terms is a story of its own.
     """
     described = _descriptions(articles.where("published IS NOT NULL"), gazetteer, lexicon)
-    roots = connected_components(_links(described)).frame.toDF("id", "root")
+    roots = connected_components(_links(described, block_articles)).frame.toDF("id", "root")
     members = articles.join(roots, "id", "left").selectExpr(
         "id", "coalesce(root, id) AS story_id", "news_site", "published"
     )
@@ -88,8 +90,8 @@ def story_trend(stories: DataFrame, classified_articles: DataFrame) -> DataFrame
     )
 
 
-def _descriptions(articles: DataFrame, gazetteer: Gazetteer, lexicon: Lexicon) -> DataFrame:
-    """Each article's ``terms``, their ``norm`` and ``minima``, and its ``day`` with its ``crowd``.
+def _descriptions(articles: DataFrame, gazetteer: Gazetteer, lexicon: Lexicon) -> Stored:
+    """Each article's ``terms``, their ``norm``, and its ``day`` with its ``crowd``.
 
     A term has a ``weight``, and the ``surprise`` of finding it in another article too.
     """
@@ -100,8 +102,7 @@ def _descriptions(articles: DataFrame, gazetteer: Gazetteer, lexicon: Lexicon) -
     terms = f"array_union({names}, {keywords}) AS terms"
     listed = store(found.selectExpr("id", "published", "unix_date(date(published)) AS day", terms))
     uses = listed.frame.selectExpr("id", "published", "day", "inline(terms)")
-    entry = "struct(xxhash64(term, stress), struct(weight, surprise))"
-    minima = ", ".join(f"min(xxhash64({seed}, term))" for seed in range(_MINIMA))
+    entry = "struct(xxhash64(term, stress) AS key, weight, surprise)"
     described = (
         lookup(uses, uses.groupBy("term").count(), ["term"])
         .selectExpr(
@@ -111,65 +112,121 @@ def _descriptions(articles: DataFrame, gazetteer: Gazetteer, lexicon: Lexicon) -
         )
         .groupBy("id", "published", "day")
         .agg(
-            F.expr(f"map_from_entries(collect_set({entry})) AS terms"),
+            F.expr(f"sort_array(collect_set({entry})) AS terms"),
             F.expr("sqrt(sum(weight * weight)) AS norm"),
-            F.expr(f"array({minima}) AS minima"),
         )
     )
     crowds = listed.frame.groupBy("day").agg(F.expr("count(*) AS crowd"))
-    return store(lookup(described, crowds, ["day"], size_bound=listed.size)).frame
-
+    return store(lookup(described, crowds, ["day"], size_bound=listed.size))
 
-def _candidates(described: DataFrame) -> DataFrame:
-    """The pairs that meet under a band, or under terms that give half the cosine of a link.
 
-    The last days of a period also take part in the next one, as predecessors only.
-    """
-    bands = ", ".join(
-        f"struct(xxhash64(slice(minima, {start + 1}, {width})) AS key, 1d AS weight)"
-        for width in _BAND_WIDTHS
-        for start in range(0, _MINIMA, width)
-    )
-    terms = "transform(map_entries(terms), t -> struct(t.key, t.value.weight / norm AS weight))"
-    own_period = f"floor(day / {_PERIOD_DAYS})"
-    periods = f"sequence({own_period}, floor((day + {PAUSE_DAYS}) / {_PERIOD_DAYS}))"
-    in_order = "OVER (PARTITION BY key, period ORDER BY published, id)"
-    use = "struct(id, published, weight)"
-    earlier = ", ".join(f"lag({use}, {back + 1}) {in_order}" for back in range(_PREDECESSORS))
+def _links(described: Stored, block_articles: int) -> DataFrame:
+    """Links from a ``node`` to an earlier ``other`` that connect all that the rule connects."""
+    id_type = dict(described.frame.dtypes)["id"]
     return (
-        described.selectExpr("id", "published", "day", f"inline({terms} || array({bands}))")
-        .selectExpr("*", f"explode({periods}) AS period")
-        .selectExpr("*", f"array({earlier}) AS earlier")
-        .where(f"period = {own_period}")
-        .selectExpr("id AS node", "published", "weight", "explode(earlier) AS met")
-        .where(f"published - met.published <= INTERVAL {PAUSE_DAYS} DAYS")
-        .groupBy("node", F.expr("met.id AS other"))
-        .agg(F.expr("round(sum(weight * met.weight), 9) AS promise"))
-        .where(f"2 * promise >= {MIN_COSINE}")
+        _tiles(described, block_articles)
+        .groupBy("period", "later_block", "periods_back", "earlier_block")
+        .applyInArrow(_tile_links, f"node {id_type}, other {id_type}, cosine double")
+        .selectExpr("*", "max(cosine) OVER (PARTITION BY node) AS best")
+        .where(f"cosine = best OR cosine >= {BRIDGING_COSINE}")
     )
 
 
-def _links(described: DataFrame) -> DataFrame:
-    """Compare the candidates' whole descriptions. An article has few partners for each key."""
-    later = described.selectExpr("id AS node", "terms", "norm", "crowd")
-    earlier = described.selectExpr(
-        "id AS other", "transform_values(terms, (term, own) -> own.weight / norm) AS weights"
+def _tiles(described: Stored, block_articles: int) -> DataFrame:
+    """Each article in every tile in which it ``follows`` or ``precedes`` others."""
+    dated = described.frame.where("id IS NOT NULL").selectExpr(
+        "*", f"floor(day / {PAUSE_DAYS}) AS period"
     )
-    both = "if(own.weight * theirs > 0, struct(own.weight * theirs AS product, own.surprise), NULL)"
-    shared = f"map_values(map_zip_with(terms, weights, (term, own, theirs) -> {both}))"
+    shifts = {"blocks_before": 1, "blocks": 0, "blocks_after": -1}
+    sizes = (
+        dated.selectExpr("period", "explode(array(-1, 0, 1)) AS shift")
+        .groupBy(F.expr("period + shift AS period"))
+        .agg(
+            *(
+                F.expr(f"ceil(count_if(shift = {shift}) / {block_articles}) AS {name}")
+                for name, shift in shifts.items()
+            )
+        )
+    )
+
+    def with_each(blocks: str, period: str, later: str, back: int, earlier: str) -> str:
+        return f"""transform(slice(sequence(0L, {blocks}), 1, int({blocks})), partner -> struct(
+            {period} AS period, {later} AS later_block,
+            {back} AS periods_back, {earlier} AS earlier_block,
+            {period} = period AND {later} = block AS follows,
+            {period} - {back} = period AND {earlier} = block AS precedes))"""
+
+    tiles = (
+        with_each("blocks_before", "period", "block", 1, "partner"),
+        with_each("blocks", "period", "block", 0, "partner"),
+        with_each("blocks", "period", "partner", 0, "block"),
+        with_each("blocks_after", "period + 1", "partner", 1, "block"),
+    )
+    own = ("id", "published", "terms", "norm", f"ln(crowd / {_QUIET_DAY}) AS least_surprise")
     return (
-        _candidates(described)
-        .join(earlier, "other")
-        .join(later, "node")
-        .selectExpr("*", f"{once(f'array_compact({shared})')} AS shared")
-        .selectExpr("*", f"{once(f'round({_sum('shared.product')} / norm, 9)')} AS cosine")
-        .where(f"cosine >= {MIN_COSINE}")
-        .selectExpr("*", f"round({_sum('shared.surprise')}, 9) AS surprise")
-        .where(f"surprise >= ln(crowd / {_QUIET_DAY}) OR cosine >= {CERTAIN_COSINE}")
-        .selectExpr("*", "max(cosine) OVER (PARTITION BY node) AS best")
-        .where(f"cosine = best OR cosine >= {BRIDGING_COSINE}")
+        lookup(dated, sizes, ["period"], size_bound=described.size)
+        .selectExpr("*", "pmod(xxhash64(id, published), blocks) AS block")
+        .selectExpr(*own, f"inline(array_distinct({' || '.join(tiles)}))")
     )
 
 
-def _sum(values: str) -> str:
-    return f"aggregate({values}, 0d, (total, value) -> total + value)"
+def _tile_links(tile: pa.Table) -> pa.Table:
+    """Each article's bridging links within a tile or, if it has none there, its closest ones.
+
+    Of partners that bridging links already connect, one stands for all. So many copies of a
+    report give about as many links, and not one for each pair.
+    """
+    tile = tile.sort_by([("published", "ascending"), ("id", "ascending")])
+    index, least_surprise = _TermIndex(tile), tile["least_surprise"].to_numpy()
+    groups = np.arange(len(tile))
+    nodes, others, cosines = [], [], []
+    for row in np.flatnonzero(tile["follows"].to_numpy()):
+        cosine, surprise = index.shared_with_earlier(row)
+        telling = (surprise >= least_surprise[row]) | (cosine >= CERTAIN_COSINE)
+        best = cosine[telling].max(initial=0)
+        if best < MIN_COSINE:
+            continue
+        partners = np.flatnonzero(telling & (cosine >= min(best, BRIDGING_COSINE)))
+        met, firsts = np.unique(groups[partners], return_index=True)
+        nodes += [row] * len(met)
+        others += partners[firsts].tolist()
+        cosines += cosine[partners[firsts]].tolist()
+        if best >= BRIDGING_COSINE:
+            groups[row] = met[0]
+            if len(met) > 1:
+                groups[np.isin(groups, met)] = met[0]
+    node, other = (tile["id"].take(pa.array(rows, pa.int64())) for rows in (nodes, others))
+    return pa.table({"node": node, "other": other, "cosine": pa.array(cosines, pa.float64())})
+
+
+class _TermIndex:
+    """The uses of each term in a tile whose rows are in order of time."""
+
+    def __init__(self, tile: pa.Table):
+        terms = tile["terms"].combine_chunks()
+        rows = pc.list_parent_indices(terms).to_numpy()
+        keys, weights, self._surprises = (field.to_numpy() for field in terms.flatten().flatten())
+        self._weights = weights / tile["norm"].to_numpy()[rows]
+        self._offsets = np.searchsorted(rows, np.arange(len(tile) + 1))
+
+        # Sorted by term and row, the uses of a term in the days before an article lie together.
+        term_starts = np.unique(keys, return_inverse=True)[1] * len(tile)
+        places = term_starts + rows
+        filed = np.flatnonzero(tile["precedes"].to_numpy()[rows])
+        filed = filed[np.argsort(places[filed])]
+        times = tile["published"].to_numpy()
+        oldest = np.searchsorted(times, times - np.timedelta64(PAUSE_DAYS, "D"))
+        self._starts = np.searchsorted(places[filed], term_starts + oldest[rows])
+        self._counts = np.searchsorted(places[filed], places) - self._starts
+        self._filed_rows, self._filed_weights = rows[filed], self._weights[filed]
+
+    def shared_with_earlier(self, row: int) -> tuple[np.ndarray, np.ndarray]:
+        """By row, the cosine and the shared surprise with the articles of the days before."""
+        own = slice(self._offsets[row], self._offsets[row + 1])
+        counts = self._counts[own]
+        uses = (self._starts[own] + counts - counts.cumsum()).repeat(counts)
+        uses += np.arange(len(uses))
+        partners = self._filed_rows[uses]
+        products = self._weights[own].repeat(counts) * self._filed_weights[uses]
+        surprises = self._surprises[own].repeat(counts)
+        return np.bincount(partners, products).round(9), np.bincount(partners, surprises).round(9)

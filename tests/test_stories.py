@@ -2,8 +2,10 @@
 
 import random
 from collections import Counter, defaultdict
-from math import comb
+from datetime import datetime, timedelta
+from math import comb, hypot, log, log1p
 
+import pytest
 from pyspark.sql import functions as F
 
 from newsloom.operators.entities import Gazetteer
@@ -33,10 +35,31 @@ def editors_events(data_dir: str) -> dict:
     return {row["article_id"]: row["editor_story"] for row in labels if row["editor_story"]}
 
 
-def stories_of(spark, rows: list[dict], names: list[str], nouns: list[str]):
+def stories_of(spark, rows: list[dict], names: list[str], nouns: list[str], **options):
     gazetteer = Gazetteer(spark.createDataFrame([(n, "ORG") for n in names], ["entity", "label"]))
     lexicon = Lexicon(spark.createDataFrame([(noun, "NOUN") for noun in nouns], ["word", "pos"]))
-    return group_stories(timed(articles(spark, *rows)), gazetteer, lexicon)
+    return group_stories(timed(articles(spark, *rows)), gazetteer, lexicon, **options)
+
+
+def stories_from_all_pairs(reports: list[tuple[datetime, set[str]]]) -> list[int]:
+    """The link rule in plain Python, for reports in order of time."""
+    uses = Counter(noun for _, nouns in reports for noun in nouns)
+    crowds = Counter(time.date() for time, _ in reports)
+    weight = {noun: log1p(len(reports) / count) for noun, count in uses.items()}
+    norms = [hypot(*map(weight.get, nouns)) for _, nouns in reports]
+    stories = list(range(len(reports)))
+    for node, (time, nouns) in enumerate(reports):
+        close = {}
+        for other, (earlier, theirs) in enumerate(reports[:node]):
+            cosine = sum(weight[noun] ** 2 for noun in nouns & theirs) / norms[node] / norms[other]
+            surprise = sum(log1p(len(reports) / uses[noun] / 100) for noun in nouns & theirs)
+            telling = surprise >= log(crowds[time.date()] / 10) or cosine >= 0.8
+            if time - earlier <= timedelta(days=4) and cosine >= 0.17 and telling:
+                close[other] = round(cosine, 9)
+        least = min(max(close.values(), default=0), 0.2)
+        joined = {node, *(stories[other] for other in close if close[other] >= least)}
+        stories = [min(joined) if story in joined else story for story in stories]
+    return stories
 
 
 def test_reworded_reports_are_grouped_and_other_news_of_the_day_is_not(spark):
@@ -64,6 +87,35 @@ def test_alike_reports_meet_however_many_others_use_their_terms(spark):
     assert_rows(grouped.select("id", "story_id"), [(0, 0), (166, 0)])
 
 
+def test_reworded_reports_meet_however_many_others_use_their_terms(spark):
+    # Made up: two reports share ten nouns, and three articles between them use each of those.
+    facts, fillers = [f"detail{n}" for n in range(10)], [f"noun{n}" for n in range(534)]
+    between = (facts[n // 3 : n // 3 + 1] + fillers[n:500:50] for n in range(50))
+    texts = [facts + fillers[500:517], *between, facts + fillers[517:]]
+    rows = [
+        article(n, summary=" ".join(words), published_at=f"2024-05-0{1 + (n == 51)}")
+        for n, words in enumerate(texts)
+    ]
+    grouped = stories_of(spark, rows, ["Acme"], facts + fillers).where("story_articles > 1")
+    assert_rows(grouped.select("id", "story_id"), [(0, 0), (51, 0)])
+
+
+@pytest.mark.parametrize("options", [{}, {"block_articles": 16}])
+def test_stories_equal_those_from_all_pairs(spark, options):
+    source, nouns = random.Random(1), [f"noun{n}" for n in range(500)]
+    hours = sorted(6 * source.randrange(100) for _ in range(500))
+    times = [datetime(2024, 3, 1) + timedelta(hours=hour) for hour in hours]
+    reports = [(time, set(source.sample(nouns, 10))) for time in times]
+    rows = [
+        article(n, summary=" ".join(sorted(told)), published_at=f"{time.isoformat()}Z")
+        for n, (time, told) in enumerate(reports)
+    ]
+    expected = stories_from_all_pairs(reports)
+    assert 50 < len(set(expected)) < 450
+    found = stories_of(spark, rows, ["Acme"], nouns, **options)
+    assert_rows(found.select("id", "story_id"), list(enumerate(expected)))
+
+
 def test_stories_agree_with_the_editors(spark, large_dir):
     stories = learning.group_articles_into_stories(spark, large_dir)
     precision, recall = precision_and_recall(stories, editors_events(large_dir))
