@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.llm.decontamination import drop_contaminated
 from newsloom.llm.frames import packed, unpacked
-from newsloom.llm.line_templates import remove_template_lines
+from newsloom.llm.line_templates import remove_repeated_paragraphs, remove_template_lines
 from newsloom.llm.near_duplicates import drop_near_duplicates
 from newsloom.llm.quality import drop_low_quality
 from newsloom.llm.queries import balanced_sample, quality_model, read_table
@@ -28,14 +28,23 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     A document goes only if this leaves nothing of it; one that was null or empty before stays.
     Of an article with many near copies, one copy keeps its lines.
     """
-    cleaned = remove_template_lines(packed(docs, "doc_id", "text"), keep_one_copy=True)
-    kept = cleaned.where(r"lines_removed = 0 OR text RLIKE r'\S'")
-    return unpacked(kept.selectExpr("*", "bigint(length(text)) AS n_chars"), "text", "n_chars")
+    rows = packed(docs, "doc_id", "text")
+    return _what_is_left(remove_template_lines(rows, keep_one_copy=True, cut_paragraphs=False))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of exact and near copies."""
-    return drop_near_duplicates(docs)
+    """Keep the document with the lowest id of each group of exact and near copies.
+
+    A paragraph that the remaining ones share then stays in one of them. Cutting it any earlier
+    would make near copies differ, and leave their fragments in the corpus.
+    """
+    rows = packed(drop_near_duplicates(docs), "doc_id", "text")
+    return _what_is_left(remove_repeated_paragraphs(rows))
+
+
+def _what_is_left(cleaned: DataFrame) -> DataFrame:
+    kept = cleaned.where(r"lines_removed = 0 OR text RLIKE r'\S'")
+    return unpacked(kept.selectExpr("*", "bigint(length(text)) AS n_chars"), "text", "n_chars")
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

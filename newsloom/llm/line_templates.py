@@ -33,11 +33,13 @@ class TemplateTree:
     ``leading_tokens`` choose the leaf. Of the remaining tokens, at least the share
     ``similarity`` stays constant. A template recurs if ``min_texts`` different texts have it.
     Copies of a whole text count once, so that they are left to document deduplication.
+    A line of more than ``paragraph_tokens`` is a paragraph, which two texts do not share by chance.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.6
     min_texts: int = 5
+    paragraph_tokens: int = 50
 
 
 def recurring_templates(documents: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -46,7 +48,10 @@ def recurring_templates(documents: DataFrame, tree: TemplateTree = TemplateTree(
 
 
 def remove_template_lines(
-    documents: DataFrame, tree: TemplateTree = TemplateTree(), keep_one_copy: bool = False
+    documents: DataFrame,
+    tree: TemplateTree = TemplateTree(),
+    keep_one_copy: bool = False,
+    cut_paragraphs: bool = True,
 ) -> DataFrame:
     """Cut every line of a recurring template out of ``text``, and add ``lines_removed``.
 
@@ -59,16 +64,60 @@ def remove_template_lines(
     Near copies make all lines of an article recur, which would erase it from the corpus. With
     ``keep_one_copy``, a template stays in one of the texts that would lose over half their bytes:
     the one that would lose most, and on ties the one with the highest digest.
+
+    With ``cut_paragraphs``, the lines that ``remove_repeated_paragraphs`` cuts go as well.
     """
     lines = store(_templated_lines(documents, tree).withColumn("template", F.xxhash64("template")))
     recurring = lookup(lines.frame, _recurring(lines.frame, tree), ["template"], "semi", lines.size)
     if keep_one_copy:
         recurring = _all_but_one_copy(store(recurring, lines.size))
-    doomed = recurring.groupBy("digest").agg(F.collect_list("line_no").alias("doomed"))
+    places, size = recurring.select("digest", "line_no"), lines.size
+    if cut_paragraphs:
+        repeats = _repeated_paragraphs(documents, tree)
+        places, size = places.union(repeats.frame), size + repeats.size
+    return _without_lines(documents, places, size)
+
+
+def remove_repeated_paragraphs(
+    documents: DataFrame, tree: TemplateTree = TemplateTree()
+) -> DataFrame:
+    """Leave a paragraph that different texts share in one of them, and add ``lines_removed``.
+
+    Paragraphs are compared token by token. The longest text keeps them, and on ties the one with
+    the highest digest. Near copies are no longer alike afterwards, so drop those first.
+    """
+    repeats = _repeated_paragraphs(documents, tree)
+    return _without_lines(documents, repeats.frame, repeats.size)
+
+
+def _repeated_paragraphs(documents: DataFrame, tree: TemplateTree) -> Stored:
+    """The place (``digest``, ``line_no``) of each paragraph that another text keeps."""
+    paragraph = "unhex(md5(array_join(tokens, ' '))) AS paragraph"
+    paragraphs = store(
+        _tokenized_lines(documents)
+        .where(F.col("line_bytes") > 2 * tree.paragraph_tokens)
+        .where(F.size("tokens") > tree.paragraph_tokens)
+        .selectExpr("digest", "text_bytes", "line_no", paragraph)
+    )
+    keepers = (
+        paragraphs.frame.groupBy("paragraph")
+        .agg(
+            F.expr("max(struct(text_bytes, digest)).digest AS keeper"),
+            F.expr("min(struct(text_bytes, digest)).digest AS shortest"),
+        )
+        .where("keeper != shortest")
+        .drop("shortest")
+    )
+    shared = join_stored(paragraphs.frame, store(keepers, paragraphs.size), ["paragraph"])
+    return store(shared.where("digest != keeper").select("digest", "line_no"), paragraphs.size)
+
+
+def _without_lines(documents: DataFrame, places: DataFrame, size: int) -> DataFrame:
+    doomed = places.groupBy("digest").agg(F.collect_set("line_no").alias("doomed"))
     rows = packed(documents, "doc_id", f"{TEXT_DIGEST} AS digest")
     kept = "transform(array_except(sequence(0, size(lines) - 1), doomed), i -> lines[i])"
     cleaned = (
-        join_stored(rows, store(doomed, lines.size), ["digest"], "left")
+        join_stored(rows, store(doomed, size), ["digest"], "left")
         .selectExpr("row", "row.text", "doomed")
         .selectExpr("*", f"{once(f'if(doomed IS NULL, NULL, {_LINES})')} AS lines")
         .selectExpr(
@@ -110,15 +159,21 @@ def _templated_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     return join_stored(places, templates, ["form_id"]).drop("form_id")
 
 
-def _lines_of_busy_leaves(documents: DataFrame, tree: TemplateTree) -> Stored:
-    """Most lines are alone in their leaf; of those, only two hashes are ever shuffled."""
-    leading = (_masked(f"get(tokens, {position})") for position in range(tree.leading_tokens))
-    lines = (
+def _tokenized_lines(documents: DataFrame) -> DataFrame:
+    return (
         documents.selectExpr(f"{once(TEXT_DIGEST)} AS digest", "text")
         .withColumn("text_bytes", F.octet_length("text"))
         .selectExpr("digest", "text_bytes", f"posexplode({_LINES}) AS (line_no, line)")
         .withColumn("line_bytes", F.octet_length("line"))
         .selectExpr("* EXCEPT (line)", f"{once(_TOKENS)} AS tokens")
+    )
+
+
+def _lines_of_busy_leaves(documents: DataFrame, tree: TemplateTree) -> Stored:
+    """Most lines are alone in their leaf; of those, only two hashes are ever shuffled."""
+    leading = (_masked(f"get(tokens, {position})") for position in range(tree.leading_tokens))
+    lines = (
+        _tokenized_lines(documents)
         .where("size(tokens) > 0")
         .selectExpr("*", f"xxhash64({', '.join(['size(tokens)', *leading])}) AS leaf")
     )

@@ -58,7 +58,7 @@ def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the lines whose template recurs across documents."""
+    """Every document's text without recurring template lines and repeats of paragraphs."""
     cleaned = remove_template_lines(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", "lines_removed")
 

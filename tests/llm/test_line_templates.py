@@ -4,6 +4,7 @@ import math
 import re
 from collections import defaultdict
 from fractions import Fraction
+from hashlib import md5
 
 import pytest
 
@@ -31,11 +32,18 @@ def cleaned_in_python(texts: set[str]) -> dict[str, str]:
         weakest = sorted((support[slot] for slot in form), reverse=True)[needed - 1]
         templates[text, number] = tuple(slot for slot in form if support[slot] >= weakest)
         users[templates[text, number]].add(text)
+    keepers = {
+        tuple(line.split()): text
+        for text in sorted(texts, key=lambda own: (len(own.encode()), md5(own.encode()).digest()))
+        for line in text.split("\n")
+        if len(line.split()) > 50
+    }
     return {
         text: "\n".join(
             line
             for number, line in enumerate(text.split("\n"))
             if len(users[templates.get((text, number))]) < 5
+            and keepers.get(tuple(line.split()), text) == text
         )
         for text in texts
     }
@@ -86,6 +94,19 @@ def test_one_of_many_near_copies_can_keep_its_lines(spark, conf):
         assert cleaned(keep_one_copy=True) == erased | {7: copies[7]}
 
 
+@pytest.mark.parametrize("conf", [{}, NOTHING_IS_SMALL])
+def test_a_paragraph_of_a_few_texts_stays_in_the_longest(spark, conf):
+    twice, four_times, short = corpus.prose(51, -1), corpus.prose(80, -2), corpus.prose(50, -3)
+    shared = [twice] * 2 + [four_times] * 4 + [short] * 2
+    own = [corpus.prose(30 * (n + 1), n) for n in range(8)]
+    texts = [f"{line}\n{paragraph}" for line, paragraph in zip(own, shared)]
+    table = corpus.documents(spark, list(enumerate([*texts, texts[0]])))
+    with settings(spark, conf):
+        rows = sorted(remove_template_lines(table).collect())
+    expected = [(own[n], 1) if n in (0, 2, 3, 4) else (texts[n], 0) for n in (*range(8), 0)]
+    assert [(row.text, row.lines_removed) for row in rows] == expected
+
+
 def test_odd_rows_are_unchanged(spark):
     odd = corpus.odd_documents(spark)
     assert remove_template_lines(odd).collect() == [(*row, 0) for row in odd.collect()]

@@ -55,6 +55,15 @@ def test_a_much_copied_article_survives_both_deduplications_once(spark, planted_
     assert survivor.text == texts[survivor.doc_id]
 
 
+def test_a_shared_paragraph_stays_once_and_a_near_copy_leaves_no_fragment(spark, planted_dir):
+    article, own = "\n".join(corpus.prose(60, n) for n in range(5)), corpus.prose(90, 9)
+    texts = {0: f"{article}\nOne ending.", 1: f"{article}\nQuite another."}
+    docs = corpus.documents(spark, texts | {2: f"{own}\n{corpus.prose(60, 0)}"})
+    for stage in (corpus_pipeline.deduplicate_lines, corpus_pipeline.deduplicate_documents):
+        docs = store(stage(spark, docs, planted_dir)).frame
+    assert sorted(docs.collect()) == corpus.documents(spark, {0: texts[0], 2: own}).collect()
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_take_odd_and_empty_input(spark, planted_dir, name, stage):
     own_results = {column: F.lit("mine") for column in ("score", "lines_removed", "class_id")}
