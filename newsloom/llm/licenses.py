@@ -1,12 +1,14 @@
 """Licence scans by the Dice coefficient over word bigrams, in Spark SQL expressions alone.
 
 A licence may be one sentence of a document, a block in it or all of it. So the text is cut into
-segments at line and sentence ends, and four kinds of passage are compared with the templates:
+segments at line and sentence ends, and five kinds of passage are compared with the templates:
 each segment that reads like a licence, each unbroken run of such segments, each stretch of a run
-from the opening words of one template to those of the next, and the whole text if it has a run.
+from the opening words of one template to those of the next, several stretches with the other
+segments between them, and the whole text if it has a run.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,12 +43,17 @@ def scan_licenses(
     openings = sorted({" ".join(template["bigrams"][:_OPENING_BIGRAMS]) for template in prepared})
     # Reaching the threshold takes at least this share of a passage's bigrams.
     least_share = min_dice / (2 - min_dice) - _ROUNDING
+    longest = max((template["words"] for template in prepared), default=0)
+    most_words = longest / max(least_share, _ROUNDING)
 
     segments = F.transform(F.split(_normalised(F.col("text")), _SEGMENT_END), _words)
-    matches = _matches(_passages(openings), table, least_share, min_dice)
+    closest = partial(_closest, table, least_share)
+    unbroken = F.transform(F.transform(_passages(), _bigrams), lambda bigrams: closest(bigrams))
+    matches = _best_first(F.concat(unbroken, _joined_matches(closest, most_words)), min_dice)
     scanned = (
         packed(documents, _once(F.filter(segments, lambda words: F.size(words) > 0), "segments"))
         .select("*", _once(_likely_segments(vocabulary, min(least_share, 0.5)), "likely"))
+        .select("*", _once(_stretches(openings), "stretches"))
         .select("row", _once(matches, "matches"))
         .selectExpr(
             "row",
@@ -62,8 +69,10 @@ def _template_bigrams(spark: SparkSession, templates: Sequence[Template]) -> lis
     """Normalise the templates by the very expressions that the documents go through."""
     rows = [template._asdict() for template in templates]
     listed = literal(rows, "array<struct<license: string, text: string>>")
-    bigrams = _bigrams(_words(_normalised(F.col("text")))).alias("bigrams")
-    prepared = spark.sql(f"SELECT inline({listed})").select("license", bigrams)
+    words = _words(_normalised(F.col("text")))
+    prepared = spark.sql(f"SELECT inline({listed})").select(
+        "license", _bigrams(words).alias("bigrams"), F.size(words).alias("words")
+    )
     return [row.asDict() for row in prepared.collect() if row.bigrams]
 
 
@@ -91,16 +100,21 @@ def _likely_segments(vocabulary: list[str], share: float) -> Column:
     return F.transform(F.transform("segments", _bigrams), is_likely)
 
 
-def _passages(openings: list[str]) -> Column:
-    """The words of each passage. A segment of one word does not break a run."""
+def _stretches(openings: list[str]) -> Column:
+    """The spans of the runs, cut wherever a template's opening words start a segment."""
 
     def opens_template(words: Column) -> Column:
         return F.array_join(_bigrams(F.slice(words, 1, _OPENING_BIGRAMS + 1)), " ").isin(openings)
 
+    spans = F.filter(_runs(opens_template), lambda span: _has_segment(span, likely=True))
+    return F.when(F.array_contains("likely", True), spans).otherwise(F.array())
+
+
+def _passages() -> Column:
+    """The words of each passage that is not joined. A segment of one word does not break a run."""
     passages = F.concat(
         F.expr("filter(segments, (words, i) -> likely[i])"),
-        _runs(lambda words: F.lit(False)),
-        _runs(opens_template),
+        F.transform(F.array_union(_runs(lambda words: F.lit(False)), "stretches"), _words_in),
         F.array(F.flatten("segments")),
     )
     with_bigrams = F.filter(passages, lambda words: F.size(words) > 1)
@@ -108,7 +122,7 @@ def _passages(openings: list[str]) -> Column:
 
 
 def _runs(starts_anew: Callable[[Column], Column]) -> Column:
-    """The words of the runs of likely segments, cut before each segment that ``starts_anew``."""
+    """The spans of the runs of likely segments, cut before each segment that ``starts_anew``."""
     likely = F.col("likely")
 
     def cuts_at(words: Column, index: Column) -> Column:
@@ -118,31 +132,77 @@ def _runs(starts_anew: Callable[[Column], Column]) -> Column:
 
     cuts = F.array_compact(F.transform("segments", cuts_at))
     starts, ends = F.array_prepend(cuts["start"], 0), F.array_append(cuts["end"], F.size(likely))
-    return F.zip_with(
-        starts, ends, lambda start, end: F.flatten(F.slice("segments", start + 1, end - start))
-    )
+    return F.zip_with(starts, ends, _span)
+
+
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
+def _words_in(span: Column) -> Column:
+    return F.flatten(F.slice("segments", span.start + 1, span.end - span.start))
+
+
+def _has_segment(span: Column, likely: bool) -> Column:
+    return F.array_contains(F.slice("likely", span.start + 1, span.end - span.start), likely)
+
 
+def _joined_matches(closest: Callable[[Column], Column], most_words: float) -> Column:
+    """The closest template of each passage from one stretch over other segments to a later one.
 
-def _matches(passages: Column, templates: Column, least_share: float, min_dice: float) -> Column:
-    """The closest template of each passage that has a close one, best first."""
+    It counts only if it is closer than each stretch in it is to any template. Otherwise two
+    licences near each other could pass for a third that shares wording with both.
+    """
+    stretches = F.col("stretches")
+
+    def matched(spans: Column) -> Column:
+        bigrams = F.transform(F.transform(spans, _words_in), _bigrams)
+        return F.zip_with(spans, bigrams, lambda span, own: span.withField("match", closest(own)))
+
+    def joined(near: Column) -> Column:
+        def beats_its_parts(span: Column) -> Column:
+            parts = F.filter(near, lambda part: (part.end <= span.end) & part.match.isNotNull())
+            return F.forall(parts, lambda part: span.match.distance < part.match.distance)
+
+        spans = F.transform(near, lambda last: _span(near[0].start, last.end))
+        broken = F.filter(spans, lambda span: _has_segment(span, likely=False))
+        fitting = F.filter(broken, lambda span: F.size(_words_in(span)) <= most_words)
+        return F.filter(matched(fitting), beats_its_parts)["match"]
+
+    def from_each(parts: Column) -> Column:
+        # Every segment has a word, so nothing further away can fit.
+        def within_reach(first: Column, index: Column) -> Column:
+            count = F.least(F.size(parts), F.lit(most_words)).cast("int")
+            following = F.slice(parts, index + 1, count)
+            return F.filter(following, lambda last: last.end - first.start <= most_words)
+
+        return F.flatten(F.transform(F.transform(parts, within_reach), joined))
 
-    def closest(bigrams: Column) -> Column:
-        def fits_in_size(template: Column) -> Column:
-            sizes = F.size(bigrams), F.size(template.bigrams)
-            return F.least(*sizes) >= least_share * F.greatest(*sizes)
+    found = F.flatten(F.transform(F.array(matched(stretches)), from_each))
+    return F.when(F.size(stretches) > 1, found).otherwise(F.array())
+
+
+def _closest(templates: Column, least_share: float, bigrams: Column) -> Column:
+    """The closest of the templates that fit a passage in size; null if none does."""
+
+    def fits_in_size(template: Column) -> Column:
+        sizes = F.size(bigrams), F.size(template.bigrams)
+        return F.least(*sizes) >= least_share * F.greatest(*sizes)
+
+    def scored(template: Column) -> Column:
+        shared = F.size(F.array_intersect(bigrams, template.bigrams))
+        dice = 2 * shared / (F.size(bigrams) + F.size(template.bigrams))
+        return F.struct(
+            (-dice).alias("distance"),
+            (-F.size(template.bigrams)).alias("brevity"),
+            template.license.alias("license"),
+        )
 
-        def scored(template: Column) -> Column:
-            shared = F.size(F.array_intersect(bigrams, template.bigrams))
-            dice = 2 * shared / (F.size(bigrams) + F.size(template.bigrams))
-            return F.struct(
-                (-dice).alias("distance"),
-                (-F.size(template.bigrams)).alias("brevity"),
-                template.license.alias("license"),
-            )
+    return F.array_min(F.transform(F.filter(templates, fits_in_size), scored))
 
-        return F.array_min(F.transform(F.filter(templates, fits_in_size), scored))
 
-    best = F.transform(F.transform(passages, _bigrams), closest)
+def _best_first(best: Column, min_dice: float) -> Column:
+    """Those of the passages' closest templates that are close enough."""
     close = F.sort_array(F.filter(best, lambda match: -match.distance >= min_dice - _ROUNDING))
     return F.transform(close, lambda match: match.withField("dice", -match.distance))
 

@@ -49,6 +49,25 @@ def test_licences_that_follow_each_other_are_all_found(spark):
     assert [row.licenses for row in scan(spark, texts)] == [sorted(stack) for stack in stacks]
 
 
+def test_foreign_sentences_inside_a_licence_do_not_hide_it(spark):
+    mit, added = FULL_TEXTS["MIT"], "The Software shall be used for Good, not Evil.\n"
+    notice, disclaimer = (mit.lower().index(words) for words in ("the above", "the software is pr"))
+    one_gap = f"{mit[:disclaimer]}{added}{mit[disclaimer:]}"
+    two_gaps = f"{one_gap[:notice]}{corpus.prose(20, 3)} {corpus.prose(20, 4)}\n{one_gap[notice:]}"
+    diluted = f"{mit[:disclaimer]}{corpus.prose(120, 5)}\n{mit[disclaimer:]}"
+    blocks = [one_gap, two_gaps, diluted, one_gap + FULL_TEXTS["BSD-3-Clause"]]
+    rows = scan(spark, [f"{corpus.prose(300, 1)}\n{own}\n{corpus.prose(300, 2)}" for own in blocks])
+    assert [row.licenses for row in rows] == [["MIT"], ["MIT"], [], ["BSD-3-Clause", "MIT"]]
+    assert [row.dice for row in rows[:2]] == pytest.approx([dice(own, mit) for own in blocks[:2]])
+
+
+def test_two_licences_around_a_gap_do_not_pass_for_a_third(spark):
+    pairs = list(permutations([name for name in FULL_TEXTS if "GPL" in name], 2))
+    texts = [f"\n{corpus.prose(3, 1)}\n".join(map(FULL_TEXTS.get, pair)) for pair in pairs]
+    rows = scan(spark, [f"{corpus.prose(300, 2)}\n{text}" for text in texts])
+    assert [row.licenses for row in rows] == [sorted(pair) for pair in pairs]
+
+
 def test_pruning_by_size_loses_no_match(spark):
     source = random.Random(0)
     texts = []
