@@ -2,10 +2,12 @@
 
 The pages of a host are dealt into panels of bounded size, and each panel induces its wrapper from
 all of its pages. So every page is aligned, and the largest host spreads over the whole cluster.
+A large host is dealt by layout, so that a page meets its peers however small their share is.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from hashlib import blake2b
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -13,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.frames import rows_of
-from newsloom.llm.html_tree import parse
-from newsloom.llm.wrappers import main_texts
+from newsloom.llm.frames import join_stored, rows_of
+from newsloom.llm.html_tree import Node, parse
+from newsloom.llm.wrappers import PAGES_FOR_A_CONSTANT_BLOCK, main_texts
 from newsloom.operators.joins import lookup
+from newsloom.workspace import Stored, store
 
 PANEL_PAGES = 48
 
@@ -43,14 +46,12 @@ def extract_main_text(pages: DataFrame, panel_pages: int = PANEL_PAGES) -> DataF
         "url",
         F.expr("binary(coalesce(html, '')) AS html"),
         F.xxhash64(F.lower(F.regexp_extract("url", _HOST, 1))).alias("host"),
-    )
-    places = F.sum(F.floor(F.length("html") / _BYTES_PER_PLACE) + 1)
-    large_hosts = (
-        hosted.groupBy("host").agg(F.ceil(places / panel_pages).alias("panels")).where("panels > 1")
-    )
-    panel = "xxhash64(host, pmod(xxhash64(page_id, url, html), coalesce(panels, 1))) AS panel"
+    ).withColumn("paths", F.arrow_udf(_paths_of, "array<long>")("html"))
+    hosted = hosted.withColumn("layout", F.xxhash64("paths"))
+    lot = "if(is_rare, layout, xxhash64(page_id, url, html))"
+    panel = f"xxhash64(host, pool, pmod({lot}, coalesce(panels, 1))) AS panel"
     return (
-        lookup(hosted, large_hosts, ["host"], "left")
+        join_stored(hosted, _pools(hosted, panel_pages), ["host", "layout"], "left")
         .selectExpr(panel, "page_id", "url", "html")
         .repartition("panel")
         .sortWithinPartitions("panel", "page_id", "url", F.xxhash64("html"))
@@ -59,6 +60,53 @@ def extract_main_text(pages: DataFrame, panel_pages: int = PANEL_PAGES) -> DataF
     )
 
 
+def _pools(hosted: DataFrame, panel_pages: int) -> Stored:
+    """For each layout of a large host, the ``pool`` that it is dealt in and the pool's ``panels``.
+
+    A layout with too few pages to tell its template alone ``is_rare``. All its pages join one
+    panel of the commonest layout that has the least usual of its paths.
+    """
+    places = F.sum(F.floor(F.length("html") / _BYTES_PER_PLACE) + 1).alias("places")
+    is_rare = F.expr(f"count(*) < {PAGES_FOR_A_CONSTANT_BLOCK} AS is_rare")
+    counted = store(hosted.groupBy("host", "layout", "paths").agg(places, is_rare))
+    join = partial(lookup, size_bound=counted.size)
+    hosts = counted.frame.groupBy("host").agg(F.expr("sum(places) AS total"))
+    layouts = join(counted.frame, hosts.where(F.col("total") > panel_pages), ["host"], "semi")
+    uses = layouts.selectExpr("host", "layout", "places", "is_rare", "explode(paths) AS path")
+    owners = (
+        uses.where("NOT is_rare")
+        .groupBy("host", "path")
+        .agg(F.expr("sum(places) AS total"), F.expr("max(struct(places, layout)).layout AS pool"))
+    )
+    nearest = (
+        join_stored(uses.where("is_rare"), store(owners, counted.size), ["host", "path"])
+        .groupBy("host", "layout")
+        .agg(F.expr("min(struct(total, pool)).pool AS pool"))
+    )
+    pooled = store(
+        join(layouts, nearest, ["host", "layout"], "left").selectExpr(
+            "host", "layout", "places", "is_rare", "if(is_rare, pool, layout) AS pool"
+        ),
+        counted.size,
+    ).frame
+    panels = F.ceil(F.sum("places") / panel_pages).alias("panels")
+    sizes = pooled.groupBy("host", "pool").agg(panels)
+    return store(join(pooled, sizes, ["host", "pool"]).drop("places"), counted.size)
+
+
+def _paths_of(sources: pa.Array) -> pa.Array:
+    """Each page's layout: which elements nest in which, whatever their text, order and number."""
+    pages = (parse(html.as_py().decode(errors="replace")) for html in sources)
+    return pa.array([sorted(set(_paths(page))) for page in pages], pa.list_(pa.int64()))
+
+
+def _paths(node: Node, parent: bytes = b"") -> Iterator[int]:
+    path = blake2b(parent + f"{node.tag} {node.name}".encode(), digest_size=8).digest()
+    yield int.from_bytes(path, signed=True)
+    for child in node.children:
+        yield from _paths(child, path)
+
+
 def _read_panels(panel_pages: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, panel in groupby(rows_of(batches), itemgetter(0)):
         # Only a row that is repeated very often can make a panel this much larger than planned.

@@ -15,7 +15,7 @@ from newsloom.llm.html_tree import TEXT, Block, Node
 _CONSTANT_SHARE = 0.9
 
 # A block amid varying text is template only if so many pages have it, as articles can share one.
-_PAGES_FOR_A_CONSTANT_BLOCK = 5
+PAGES_FOR_A_CONSTANT_BLOCK = 5
 
 # The search for the article enters a node that has this share of its parent's varying text.
 _DOMINANT_SHARE = 2 / 3
@@ -176,7 +176,7 @@ class _Reading:
         varying = [block for block in leaf.blocks if slot.texts[block.text] < enough]
         # Where much of a run is constant and the rest varies, the pages are versions of one text.
         versions = _own_chars(leaf.blocks) - _own_chars(varying) > _ARTICLE_CHARS
-        if varying and (versions or slot.pages < _PAGES_FOR_A_CONSTANT_BLOCK):
+        if varying and (versions or slot.pages < PAGES_FOR_A_CONSTANT_BLOCK):
             return leaf.blocks
         return varying
 

@@ -116,6 +116,20 @@ def test_a_large_host_is_split_and_odd_rows_are_kept(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+def test_pages_of_a_seldom_used_layout_meet_their_peers(spark):
+    def page(number: int) -> str:
+        if number == 11:
+            return f"{unmarked_page(number)}<figure></figure>"
+        name = "archive" if number <= 8 else "gallery"
+        text = f"<div>{prose(150, -7)}</div><div>{paragraphs(number)}</div>"
+        return f"<div class={name}>{text}</div>" if number <= 10 else unmarked_page(number)
+
+    rows = [(n, f"https://site.example/{n}", page(n)) for n in range(1, 801)]
+    result = extract_main_text(spark.createDataFrame(rows, PAGES)).collect()
+    assert len(result) == 800
+    assert [row.page_id for row in result if row.text != "\n\n".join(article(row.page_id))] == []
+
+
 def test_the_query_returns_each_generated_article(spark, large_dir):
     def expected(page: str) -> str:
         blocks = re.split("<h1>|<p>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
