@@ -3,11 +3,15 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsloom import filesystem
 from newsloom.schemas import ARTICLE_FIELDS, AUTHORS
 from newsloom.session import allow_repeated_json_names
 
+# The only column, a variant, of a table whose records have too many fields for a column each.
+WHOLE_RECORD = "record"
+
 
 class MissingTableError(LookupError):
     """The catalog has no table of the given name."""
@@ -64,6 +68,9 @@ def read_articles(spark: SparkSession, name: str) -> DataFrame:
     Missing columns are null and the others are converted where they can be.
     """
     table = read_table(spark, name)
+    if table.dtypes == [(WHOLE_RECORD, "variant")]:
+        texts = (F.try_variant_get(WHOLE_RECORD, f"$.{key}", "string") for key in ARTICLE_FIELDS)
+        table = table.select(*texts).toDF(*ARTICLE_FIELDS)
     found = dict(table.dtypes)
     return table.selectExpr(
         *(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.columns import literal
 from newsloom.functions.json_values import kind_of, members
 from newsloom.operators.joins import lookup
-from newsloom.sources.catalog import register_table
+from newsloom.sources.catalog import WHOLE_RECORD, register_table
 from newsloom.sources.landing import LINE_OPTIONS, parse_lines, read_lines
 from newsloom.workspace import store
 
@@ -74,20 +74,24 @@ def infer_fields(lines: DataFrame) -> DataFrame:
 def crawl(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Infer the fields of all files below ``folder`` and register or refresh ``table`` over it.
 
-    Returns all fields, however many. The table declares a very wide object as a map; if
-    too many paths remain, it declares the shallowest and best filled, with a warning.
-    Without any field the catalog is left as it is.
+    Returns all fields, however many. The table declares a very wide object as a map. If too
+    many paths remain, it declares the shallowest and best filled, and the parents of the others
+    as maps, whose nested values are JSON text. If even the top-level fields are too many, its
+    only column is the variant ``record``. Without any field the catalog is left as it is.
     """
     fields = infer_fields(read_lines(spark, folder))
-    rows = fields.withColumn("is_map", F.lit(False)).take(MAX_STRUCT_MEMBERS + 1)
+    rows = fields.withColumn("members", F.lit(None)).take(MAX_STRUCT_MEMBERS + 1)
     if len(rows) > MAX_STRUCT_MEMBERS:
         by_use = (F.size("ancestors"), F.desc("lines_filled"), "field_path")
-        rows = _with_maps(fields).orderBy(*by_use).take(MAX_TABLE_PATHS)
-    if len(rows) == MAX_TABLE_PATHS:
-        log.warning("%s declares only %d field paths of %s", table, MAX_TABLE_PATHS, folder)
-    if rows:
-        options = {"recursiveFileLookup": "true", **LINE_OPTIONS}
-        register_table(spark, table, folder, "json", _table_schema(rows), options=options)
+        rows = _with_members(fields).orderBy(*by_use).take(MAX_TABLE_PATHS + 1)
+    options = {"recursiveFileLookup": "true", **LINE_OPTIONS}
+    if len(rows) > MAX_TABLE_PATHS and not rows[-1].ancestors:
+        log.warning("%s holds the fields of %s in the variant %s", table, folder, WHOLE_RECORD)
+        options["singleVariantColumn"] = WHOLE_RECORD
+        register_table(spark, table, folder, "json", f"{WHOLE_RECORD} variant", options=options)
+    elif rows:
+        schema = _table_schema(rows[:MAX_TABLE_PATHS])
+        register_table(spark, table, folder, "json", schema, options=options)
     return fields.drop("ancestors")
 
 
@@ -122,16 +126,14 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_maps(fields: DataFrame) -> DataFrame:
-    """Mark the very wide objects with ``is_map`` and leave out the paths below them."""
-    wide = (
-        fields.groupBy(F.expr("try_element_at(ancestors, -1) AS field_path"))
-        .agg(F.expr(f"count(*) > {MAX_STRUCT_MEMBERS} AS is_map"))
-        .where("is_map")
-    )
+def _with_members(fields: DataFrame) -> DataFrame:
+    """Count each path's ``members`` and leave out the paths below very wide objects."""
+    parent = F.expr("try_element_at(ancestors, -1) AS field_path")
+    counts = fields.groupBy(parent).agg(F.expr("count(*) AS members"))
+    wide = counts.where(f"members > {MAX_STRUCT_MEMBERS}")
     lineage = fields.selectExpr("field_path AS below", "explode(ancestors) AS field_path")
     hidden = lookup(lineage, wide, ["field_path"], "semi").selectExpr("below AS field_path")
-    return fields.join(hidden, "field_path", "anti").join(wide, "field_path", "left")
+    return fields.join(hidden, "field_path", "anti").join(counts, "field_path", "left")
 
 
 def _shapes(lines: DataFrame, *keys: str) -> DataFrame:
@@ -190,7 +192,7 @@ def _table_schema(fields: list[Row]) -> str:
 
     def spelled(field: Row) -> str:
         inner = below[field.field_path]
-        if field.is_map:
+        if field.data_type == "struct" and len(inner) < (field.members or 0):
             return "map<string, string>"
         if field.data_type == "array":
             return f"array<{spelled(inner[0]) if inner else 'string'}>"

@@ -101,6 +101,22 @@ def test_a_crawl_loses_no_path(spark, tmp_path):
     assert_rows(spark.table("wide").selectExpr("max(c['k10000'])"), [("10000",)])
 
 
+def test_every_field_of_many_narrow_objects_is_readable(spark, tmp_path):
+    record = {f"o{outer}": {f"k{n}": n for n in range(900)} for outer in range(12)}
+    write_lines(tmp_path / "a.json", record)
+    crawl(spark, str(tmp_path), "many_objects")
+    found = spark.table("many_objects").first().asDict(recursive=True)
+    assert {name: {key: int(n) for key, n in own.items()} for name, own in found.items()} == record
+
+
+def test_every_field_of_a_very_wide_record_is_readable(spark, tmp_path):
+    record = {"id": 1, "authors": [{"name": "Ana"}]} | {f"k{n}": n for n in range(10_001)}
+    write_lines(tmp_path / "a.json", record)
+    crawl(spark, str(tmp_path), "wide_record")
+    assert spark.table("wide_record").select("record").first().record.toPython() == record
+    assert_rows(read_articles(spark, "wide_record").select("id", "authors.name"), [(1, ["Ana"])])
+
+
 def test_a_missing_table_is_named_in_the_error(spark):
     with pytest.raises(MissingTableError, match="never_landed"):
         read_table(spark, "never_landed")
