@@ -144,8 +144,10 @@ class _Index:
         )
         shards = self.shards.where(party_count > 0).withColumn("party", _each_below(party_count))
         scan = partial(_scan_meetings, self.quantizer, self.settings)
+        # Spark sizes both sides by their files, before the copies for each probe and party are
+        # made, and would gather all those copies on the driver to broadcast them.
         return (
-            parties.join(shards, ["list", "shard", "party"])
+            parties.join(shards.hint("merge"), ["list", "shard", "party"])
             .select("queries", "ids", "originals", "blocks")
             .mapInArrow(scan, "query_id long, vec_id long, score double")
         )

@@ -1,6 +1,7 @@
 """Approximate nearest neighbours against brute force."""
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from newsloom.llm.dimension_scan import DimensionScan, Quantizer
 from newsloom.llm.neighbours import Search, nearest_neighbours
 from newsloom.llm.queries import embedding_neighbours, read_table
+from tests.comparing import physical_plan
 from tests.llm.corpus import with_clashing_columns
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -47,6 +49,13 @@ def test_a_hot_vector_is_spread_over_shards_and_ties_go_to_small_ids(spark):
     assert [row.vec_id for row in sorted(found) if row.query_id == 60] == list(range(0, 30, 3))
 
 
+def test_parties_and_shards_meet_without_passing_the_driver(spark):
+    vectors = np.random.default_rng(2).normal(size=(200, 8))
+    table = spark.createDataFrame(enumerate(vectors.tolist()), VECTORS)
+    plan = physical_plan(nearest_neighbours(table, table.where("vec_id % 20 = 0")))
+    assert re.findall(r"(\w+Join) \[list#", plan) == ["SortMergeJoin"]
+
+
 def test_the_scan_abandons_far_candidates_before_the_last_block():
     random = np.random.default_rng(1)
     vectors = np.vstack([random.normal(0, 0.1, (50, 64)), random.normal(0, 0.3, (500, 64))])
