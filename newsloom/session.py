@@ -1,6 +1,7 @@
 """The session of the command line, and the settings that the library needs in any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,20 @@ def keep_stream_state_on_disk(spark: SparkSession) -> None:
         spark.conf.set(f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true")
 
 
+@contextmanager
+def size_at_most(spark: SparkSession, setting: str, limit: int) -> Iterator[None]:
+    """Lower one of Spark's sizes in bytes for the jobs inside the block, unless it is lower."""
+    earlier = spark.conf.get(setting)
+    if spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(earlier) <= limit:
+        yield
+        return
+    spark.conf.set(setting, limit)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, earlier)
+
+
 def build_session(
     app_name: str, master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -15,7 +15,6 @@ import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import batched
 from typing import Any, NamedTuple, Self
 
 import pyarrow as pa
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.schemas import PAGE, RECORD_FIELDS
+from newsloom.session import size_at_most
 from newsloom.sources.pages import elements, fields, parse_pages
 from newsloom.workspace import store
 
@@ -57,6 +57,8 @@ _ARROW_OUTCOME = pa.schema(
 
 # Bodies run to megabytes, so few of them are held at a time.
 _PAGES_PER_BATCH = 64
+_BYTES_PER_BATCH = 2 << 20
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _WINDOWS_PER_BLOCK = 10_000
 
@@ -179,13 +181,13 @@ def fetch_windows(
     policy = policy or RetryPolicy()
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (window for batch in batches for window in batch.to_pylist())
-        for some in batched(rows, _PAGES_PER_BATCH):
-            outcomes = [_settle(window, fetcher, policy) for window in some]
-            yield pa.RecordBatch.from_pylist(outcomes, _ARROW_OUTCOME)
+        rows = (batch.slice(n, 1).to_pylist()[0] for batch in batches for n in range(len(batch)))
+        return _in_batches(_settle(window, fetcher, policy) for window in rows)
 
     dealt = windows.repartition(connections, "endpoint", "page_offset") if connections else windows
-    stored = store(dealt.mapInArrow(fetch, _OUTCOME), failed=F.expr("count_if(NOT usable)"))
+    # A window may carry whole bodies, as a recorded one does.
+    with size_at_most(windows.sparkSession, _ARROW_BATCH_BYTES, _BYTES_PER_BATCH):
+        stored = store(dealt.mapInArrow(fetch, _OUTCOME), failed=F.expr("count_if(NOT usable)"))
     return Extract(stored.frame, stored.totals["failed"])
 
 
@@ -212,6 +214,19 @@ def windows_over(stretches: DataFrame, page_limit: int | str) -> DataFrame:
     )
 
 
+def _in_batches(outcomes: Iterable[dict[str, Any]]) -> Iterator[pa.RecordBatch]:
+    """Hand pages on as soon as they are many or large."""
+    held, size = [], 0
+    for outcome in outcomes:
+        held.append(outcome)
+        size += len(outcome["body"] or "")
+        if len(held) == _PAGES_PER_BATCH or size >= _BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(held, _ARROW_OUTCOME)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, _ARROW_OUTCOME)
+
+
 def _settle(window: Mapping[str, Any], fetcher: PageFetcher, policy: RetryPolicy) -> dict[str, Any]:
     """Ask for one window until an answer is usable or the tries or the patience are used up."""
     answer, attempts, failures, contents = Answer(None), 0, 0, None

@@ -1,10 +1,12 @@
 """Reading the web service, which these tests make up; nothing is sent over a network."""
 
+import gc
 import io
 import json
 from itertools import repeat
 from urllib.error import HTTPError
 
+import pyarrow as pa
 import pytest
 
 from newsloom.plans.ingest import pull_whole_collections
@@ -95,6 +97,21 @@ def test_rate_limits_are_waited_out_and_failures_use_up_the_tries(spark):
         extract.require_complete()
 
 
+def test_a_task_holds_few_of_its_large_windows_at_a_time(spark):
+    def fetcher(window):
+        held = sum(own.nbytes for own in gc.get_objects() if type(own) is pa.RecordBatch)
+        yield page_of(window, 40, count=held)
+
+    windows = spark.range(40, numPartitions=1).selectExpr(
+        "'articles' AS endpoint", "id AS page_offset", "1 AS page_limit", "space(1000000) AS body"
+    )
+    batch_bytes = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    extract = fetch_windows(windows, fetcher)
+    assert_rows(extract.listing().select("id"), [(number,) for number in range(40)])
+    assert 1_000_000 < extract.pages.selectExpr("max(count_hint)").first()[0] < 10_000_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == batch_bytes
+
+
 def test_the_http_fetcher_turns_errors_into_answers():
     class Response(io.BytesIO):
         status = 200
