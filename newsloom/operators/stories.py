@@ -5,11 +5,14 @@ by its rarity. Two articles are linked if they appeared within a few days, the c
 their descriptions is high enough, and what they share is too unusual to be chance on a day
 with that many articles. A story is a set of articles connected by such links.
 
-Every two articles that share a term within those days are compared, so no link is missed.
-Time is cut into periods and busy periods into blocks. A tile holds two blocks of the same or
-of adjacent periods and finds its pairs by an index of terms. A long story is a chain of links.
+Time is cut into periods. A tile holds the articles of a period and of the one before, with one
+number per term, and finds its pairs by an index of terms. It passes over only those pairs whose
+shared terms are too common to reach the thresholds, so no link is missed. Periods too busy for
+one task are dealt into blocks, with a tile for every two. A long story is a chain of links.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,6 +24,8 @@ from newsloom.operators.entities import Gazetteer
 from newsloom.operators.graph import connected_components
 from newsloom.operators.joins import lookup
 from newsloom.operators.keywords import Lexicon
+from newsloom.operators.ordering import number_rows
+from newsloom.operators.word_lists import collect_if_short
 from newsloom.workspace import Stored, store
 
 # An article follows the closest earlier one from the first cosine. Further links can join
@@ -39,8 +44,12 @@ _CHANCES_PER_TERM = 100
 # On a day with no more articles than this, the cosine decides alone.
 _QUIET_DAY = 10
 
-# A period is dealt into blocks of about this many articles, so that no task gets all of them.
-_BLOCK_ARTICLES = 4096
+# Two periods are dealt into blocks of at most about this many articles, which bounds a task's
+# memory. Every further block costs a copy of all their articles.
+_BLOCK_ARTICLES = 131_072
+
+# Covers the rounding of the sums that rule out common terms.
+_ROUNDING = 1e-4
 
 
 def group_stories(
@@ -53,8 +62,8 @@ def group_stories(
 
     An article without a time or without terms is a story of its own.
     """
-    described = _descriptions(articles.where("published IS NOT NULL"), gazetteer, lexicon)
-    roots = connected_components(_links(described, block_articles)).frame.toDF("id", "root")
+    described, coding = _descriptions(articles.where("published IS NOT NULL"), gazetteer, lexicon)
+    roots = connected_components(_links(described, coding, block_articles)).frame.toDF("id", "root")
     members = articles.join(roots, "id", "left").selectExpr(
         "id", "coalesce(root, id) AS story_id", "news_site", "published"
     )
@@ -90,43 +99,74 @@ def story_trend(stories: DataFrame, classified_articles: DataFrame) -> DataFrame
     )
 
 
-def _descriptions(articles: DataFrame, gazetteer: Gazetteer, lexicon: Lexicon) -> Stored:
-    """Each article's ``terms``, their ``norm``, and its ``day`` with its ``crowd``.
+@dataclass(frozen=True)
+class _Coding:
+    """A term as one number: its uses times ``slots``, plus twice its own number, plus 1 if a name.
 
-    A term has a ``weight``, and the ``surprise`` of finding it in another article too.
+    So rarer terms have lower codes, and weights need not travel with the articles.
     """
+
+    articles: int
+    slots: int
+
+    def decode(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each term's weight, and the surprise of finding it in another article too."""
+        rarity = self.articles / (codes // self.slots)
+        stress = np.where(codes % 2, _NAME_WEIGHT, 1)
+        return stress * np.log1p(rarity), np.log1p(rarity / _CHANCES_PER_TERM)
+
+
+def _descriptions(
+    articles: DataFrame, gazetteer: Gazetteer, lexicon: Lexicon
+) -> tuple[Stored, _Coding]:
+    """Each article's coded ``terms``, the rarest first, and its ``day`` with its ``crowd``."""
     texts = articles.selectExpr("id", "published", "concat_ws(' ', title, summary) AS summary")
     found = gazetteer.with_spans(lexicon.with_keywords(texts))
-    names = f"transform(mentions.entity, term -> struct(term, {_NAME_WEIGHT}d AS stress))"
-    keywords = "transform(keywords, term -> struct(term, 1d AS stress))"
+    names = "transform(mentions.entity, term -> struct(term, 1 AS is_name))"
+    keywords = "transform(keywords, term -> struct(term, 0 AS is_name))"
     terms = f"array_union({names}, {keywords}) AS terms"
     listed = store(found.selectExpr("id", "published", "unix_date(date(published)) AS day", terms))
-    uses = listed.frame.selectExpr("id", "published", "day", "inline(terms)")
-    entry = "struct(xxhash64(term, stress) AS key, weight, surprise)"
+    counts = listed.frame.selectExpr("inline(terms)").groupBy("term").count()
+    vocabulary = number_rows(counts, ["term"], "number")
+    coding = _Coding(listed.rows, slots=2 * (vocabulary.rows + 1))
+    codes = vocabulary.frame.selectExpr("term", f"count * {coding.slots} + 2 * number AS code")
     described = (
-        lookup(uses, uses.groupBy("term").count(), ["term"])
-        .selectExpr(
-            "*",
-            f"stress * log1p({listed.rows} / count) AS weight",
-            f"log1p({listed.rows} / count / {_CHANCES_PER_TERM}) AS surprise",
-        )
+        _coded(listed.frame.where("size(terms) > 0"), codes)
         .groupBy("id", "published", "day")
-        .agg(
-            F.expr(f"sort_array(collect_set({entry})) AS terms"),
-            F.expr("sqrt(sum(weight * weight)) AS norm"),
-        )
+        .agg(F.expr("sort_array(flatten(collect_list(terms))) AS terms"))
     )
     crowds = listed.frame.groupBy("day").agg(F.expr("count(*) AS crowd"))
-    return store(lookup(described, crowds, ["day"], size_bound=listed.size))
+    return store(lookup(described, crowds, ["day"], size_bound=listed.size)), coding
+
+
+def _coded(listed: DataFrame, codes: DataFrame) -> DataFrame:
+    """Replace ``terms`` by their codes. A long vocabulary is joined, which gives a row per term."""
+    entries = collect_if_short(codes)
+    if entries is None:
+        uses = lookup(listed.selectExpr("* EXCEPT (terms)", "inline(terms)"), codes, ["term"])
+        return uses.withColumn("terms", F.expr("array(code + is_name)"))
+    shared = listed.sparkSession.sparkContext.broadcast(entries)
 
+    @F.arrow_udf("array<long>")
+    def encode(terms: pa.Array) -> pa.Array:
+        term, is_name = terms.flatten().flatten()
+        found = shared.value["code"].take(pc.index_in(term, shared.value["term"]))
+        return pa.ListArray.from_arrays(terms.offsets, pc.add(found.combine_chunks(), is_name))
 
-def _links(described: Stored, block_articles: int) -> DataFrame:
+    return listed.withColumn("terms", encode("terms"))
+
+
+def _links(described: Stored, coding: _Coding, block_articles: int) -> DataFrame:
     """Links from a ``node`` to an earlier ``other`` that connect all that the rule connects."""
     id_type = dict(described.frame.dtypes)["id"]
+
+    def link(tile: pa.Table) -> pa.Table:
+        return _tile_links(tile, coding)
+
     return (
         _tiles(described, block_articles)
-        .groupBy("period", "later_block", "periods_back", "earlier_block")
-        .applyInArrow(_tile_links, f"node {id_type}, other {id_type}, cosine double")
+        .groupBy("period", "later_block", "earlier_block")
+        .applyInArrow(link, f"node {id_type}, other {id_type}, cosine double")
         .selectExpr("*", "max(cosine) OVER (PARTITION BY node) AS best")
         .where(f"cosine = best OR cosine >= {BRIDGING_COSINE}")
     )
@@ -134,67 +174,59 @@ def _links(described: Stored, block_articles: int) -> DataFrame:
 
 def _tiles(described: Stored, block_articles: int) -> DataFrame:
     """Each article in every tile in which it ``follows`` or ``precedes`` others."""
-    dated = described.frame.where("id IS NOT NULL").selectExpr(
-        "*", f"floor(day / {PAUSE_DAYS}) AS period"
-    )
-    shifts = {"blocks_before": 1, "blocks": 0, "blocks_after": -1}
-    sizes = (
-        dated.selectExpr("period", "explode(array(-1, 0, 1)) AS shift")
-        .groupBy(F.expr("period + shift AS period"))
-        .agg(
-            *(
-                F.expr(f"ceil(count_if(shift = {shift}) / {block_articles}) AS {name}")
-                for name, shift in shifts.items()
-            )
-        )
+    dated = (
+        described.frame.where("id IS NOT NULL")
+        .selectExpr("*", "explode(array(0, 1)) AS periods_back")
+        .selectExpr("*", f"floor(day / {PAUSE_DAYS}) + periods_back AS period")
     )
+    sizes = dated.groupBy("period").agg(F.expr(f"ceil(count(*) / {block_articles}) AS blocks"))
 
-    def with_each(blocks: str, period: str, later: str, back: int, earlier: str) -> str:
-        return f"""transform(slice(sequence(0L, {blocks}), 1, int({blocks})), partner -> struct(
-            {period} AS period, {later} AS later_block,
-            {back} AS periods_back, {earlier} AS earlier_block,
-            {period} = period AND {later} = block AS follows,
-            {period} - {back} = period AND {earlier} = block AS precedes))"""
-
-    tiles = (
-        with_each("blocks_before", "period", "block", 1, "partner"),
-        with_each("blocks", "period", "block", 0, "partner"),
-        with_each("blocks", "period", "partner", 0, "block"),
-        with_each("blocks_after", "period + 1", "partner", 1, "block"),
-    )
-    own = ("id", "published", "terms", "norm", f"ln(crowd / {_QUIET_DAY}) AS least_surprise")
+    def with_each(later: str, earlier: str) -> str:
+        tile = f"struct({later} AS later_block, {earlier} AS earlier_block)"
+        return f"transform(sequence(0L, blocks - 1), partner -> {tile})"
+
+    preceding, following = with_each("partner", "block"), with_each("block", "partner")
+    tiles = f"if(periods_back = 0, array_union({preceding}, {following}), {preceding})"
     return (
         lookup(dated, sizes, ["period"], size_bound=described.size)
         .selectExpr("*", "pmod(xxhash64(id, published), blocks) AS block")
-        .selectExpr(*own, f"inline(array_distinct({' || '.join(tiles)}))")
+        .selectExpr("*", f"inline({tiles})")
+        .selectExpr(
+            "* EXCEPT (day, periods_back, blocks, block)",
+            "periods_back = 0 AND later_block = block AS follows",
+            "earlier_block = block AS precedes",
+        )
     )
 
 
-def _tile_links(tile: pa.Table) -> pa.Table:
+def _tile_links(tile: pa.Table, coding: _Coding) -> pa.Table:
     """Each article's bridging links within a tile or, if it has none there, its closest ones.
 
     Of partners that bridging links already connect, one stands for all. So many copies of a
     report give about as many links, and not one for each pair.
     """
     tile = tile.sort_by([("published", "ascending"), ("id", "ascending")])
-    index, least_surprise = _TermIndex(tile), tile["least_surprise"].to_numpy()
+    least_surprise = np.log(tile["crowd"].to_numpy() / _QUIET_DAY)
+    index = _TermIndex(tile, coding, least_surprise)
     groups = np.arange(len(tile))
     nodes, others, cosines = [], [], []
-    for row in np.flatnonzero(tile["follows"].to_numpy()):
-        cosine, surprise = index.shared_with_earlier(row)
+    for row in index.rows_with_candidates:
+        candidates, cosine, surprise = index.shared_with_earlier(row)
         telling = (surprise >= least_surprise[row]) | (cosine >= CERTAIN_COSINE)
         best = cosine[telling].max(initial=0)
         if best < MIN_COSINE:
             continue
         partners = np.flatnonzero(telling & (cosine >= min(best, BRIDGING_COSINE)))
-        met, firsts = np.unique(groups[partners], return_index=True)
+        met, firsts = np.unique(groups[candidates[partners]], return_index=True)
         nodes += [row] * len(met)
-        others += partners[firsts].tolist()
+        others += candidates[partners[firsts]].tolist()
         cosines += cosine[partners[firsts]].tolist()
         if best >= BRIDGING_COSINE:
             groups[row] = met[0]
             if len(met) > 1:
-                groups[np.isin(groups, met)] = met[0]
+                # A group bears the number of its first row, and later rows are still alone.
+                reached = groups[met[1] : row]
+                reached[np.isin(reached, met[1:], kind="sort")] = met[0]
     node, other = (tile["id"].take(pa.array(rows, pa.int64())) for rows in (nodes, others))
     return pa.table({"node": node, "other": other, "cosine": pa.array(cosines, pa.float64())})
 
@@ -202,31 +234,72 @@ def _tile_links(tile: pa.Table) -> pa.Table:
 class _TermIndex:
     """The uses of each term in a tile whose rows are in order of time."""
 
-    def __init__(self, tile: pa.Table):
-        terms = tile["terms"].combine_chunks()
-        rows = pc.list_parent_indices(terms).to_numpy()
-        keys, weights, self._surprises = (field.to_numpy() for field in terms.flatten().flatten())
-        self._weights = weights / tile["norm"].to_numpy()[rows]
-        self._offsets = np.searchsorted(rows, np.arange(len(tile) + 1))
+    def __init__(self, tile: pa.Table, coding: _Coding, least_surprise: np.ndarray):
+        rows = self._read_terms(tile["terms"].combine_chunks(), coding)
+        sought = self._can_link(rows, least_surprise) & tile["follows"].to_numpy()[rows]
+        seekers = rows[sought]
+        self._sought_offsets = np.searchsorted(seekers, np.arange(len(tile) + 1))
 
         # Sorted by term and row, the uses of a term in the days before an article lie together.
-        term_starts = np.unique(keys, return_inverse=True)[1] * len(tile)
-        places = term_starts + rows
-        filed = np.flatnonzero(tile["precedes"].to_numpy()[rows])
-        filed = filed[np.argsort(places[filed])]
+        width = np.int64(len(tile))
+        filed = np.sort((self._terms * width + rows)[tile["precedes"].to_numpy()[rows]])
         times = tile["published"].to_numpy()
         oldest = np.searchsorted(times, times - np.timedelta64(PAUSE_DAYS, "D"))
-        self._starts = np.searchsorted(places[filed], term_starts + oldest[rows])
-        self._counts = np.searchsorted(places[filed], places) - self._starts
-        self._filed_rows, self._filed_weights = rows[filed], self._weights[filed]
+        term_starts = self._terms[sought] * width
+        self._starts = np.searchsorted(filed, term_starts + oldest[seekers])
+        self._counts = np.searchsorted(filed, term_starts + seekers) - self._starts
+        self._filed_rows = filed % width
+        self.rows_with_candidates = np.unique(seekers[self._counts > 0]).tolist()
+
+    def shared_with_earlier(self, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows of the days before that might be linked, their cosine and shared surprise."""
+        sought = slice(self._sought_offsets[row], self._sought_offsets[row + 1])
+        met = np.sort(self._filed_rows[_ranges(self._starts[sought], self._counts[sought])])
+        candidates = np.concatenate([met[:1], met[1:][met[1:] != met[:-1]]])
+        lengths = self._lengths[candidates]
+        uses = _ranges(self._offsets[candidates], lengths)
 
-    def shared_with_earlier(self, row: int) -> tuple[np.ndarray, np.ndarray]:
-        """By row, the cosine and the shared surprise with the articles of the days before."""
         own = slice(self._offsets[row], self._offsets[row + 1])
-        counts = self._counts[own]
-        uses = (self._starts[own] + counts - counts.cumsum()).repeat(counts)
-        uses += np.arange(len(uses))
-        partners = self._filed_rows[uses]
-        products = self._weights[own].repeat(counts) * self._filed_weights[uses]
-        surprises = self._surprises[own].repeat(counts)
-        return np.bincount(partners, products).round(9), np.bincount(partners, surprises).round(9)
+        self._own_weights[self._terms[own]] = self._weights[own]
+        weights = self._own_weights.take(self._terms[uses])
+        self._own_weights[self._terms[own]] = 0
+
+        shared = np.flatnonzero(weights > 0)
+        pairs, uses = np.arange(len(candidates)).repeat(lengths)[shared], uses[shared]
+        cosine = np.bincount(pairs, weights[shared] * self._weights[uses])
+        surprise = np.bincount(pairs, self._surprises.take(self._terms[uses]))
+        return candidates, cosine.round(9), surprise.round(9)
+
+    def _read_terms(self, listed: pa.Array, coding: _Coding) -> np.ndarray:
+        """Keep each article's distinct terms and their normalized weights; return their rows."""
+        encoded = listed.flatten().dictionary_encode()
+        rows, terms = pc.list_parent_indices(listed).to_numpy(), encoded.indices.to_numpy()
+        weights, self._surprises = coding.decode(encoded.dictionary.to_numpy())
+        norms = np.sqrt(np.bincount(rows, weights[terms] ** 2))
+        distinct = (np.diff(rows, prepend=-1) != 0) | (np.diff(terms, prepend=-1) != 0)
+        rows, self._terms = rows[distinct], terms[distinct]
+        self._weights = weights[self._terms] / norms[rows]
+        self._own_weights = np.zeros_like(weights)
+        self._offsets = np.searchsorted(rows, np.arange(len(listed) + 1))
+        self._lengths = np.diff(self._offsets)
+        return rows
+
+    def _can_link(self, rows: np.ndarray, least_surprise: np.ndarray) -> np.ndarray:
+        """The uses that could make a link together with all commoner terms of their article.
+
+        The rarest term that two linked articles share is always one of them, because their
+        cosine is at most the length of the part of either description that they share.
+        """
+
+        def with_commoner(values: np.ndarray) -> np.ndarray:
+            sums = values.cumsum()
+            return sums[self._offsets[1:] - 1][rows] - sums + values + _ROUNDING
+
+        telling = with_commoner(self._surprises[self._terms]) >= least_surprise[rows]
+        return with_commoner(self._weights**2) >= np.where(telling, MIN_COSINE, CERTAIN_COSINE) ** 2
+
+
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """So many consecutive indexes from each start."""
+    indexes = (starts + counts - counts.cumsum()).repeat(counts)
+    return indexes + np.arange(len(indexes))

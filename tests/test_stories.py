@@ -10,13 +10,27 @@ from pyspark.sql import functions as F
 
 from newsloom.operators.entities import Gazetteer
 from newsloom.operators.keywords import Lexicon
-from newsloom.operators.stories import group_stories
+from newsloom.operators.stories import _tile_links, group_stories
 from newsloom.operators.trends import timed
 from newsloom.plans import learning, text
 from newsloom.sources.tables import Tables
 from tests.brute_force import read_rows
 from tests.builders import article, articles
 from tests.comparing import assert_rows
+from tests.sessions import settings
+
+
+@pytest.fixture
+def tile_bytes(spark, monkeypatch):
+    """Adds up the size of all tiles that tasks receive."""
+    received = spark.sparkContext.accumulator(0)
+
+    def counting(tile, *others):
+        received.add(tile.nbytes)
+        return _tile_links(tile, *others)
+
+    monkeypatch.setattr("newsloom.operators.stories._tile_links", counting)
+    return received
 
 
 def precision_and_recall(stories, events: dict) -> tuple[float, float]:
@@ -116,6 +130,21 @@ def test_stories_equal_those_from_all_pairs(spark, options):
     assert_rows(found.select("id", "story_id"), list(enumerate(expected)))
 
 
+def test_a_busy_day_does_not_multiply_what_is_shuffled_per_article(spark, tile_bytes):
+    # Made up: on one day, each of 5,000 events is told twice in the same three nouns.
+    nouns = [f"noun{n}" for n in range(15_000)]
+    rows = [article(n, summary=" ".join(nouns[n // 2 :: 5000])) for n in range(10_000)]
+    found = stories_of(spark, rows, ["Acme"], nouns)
+    assert_rows(found.select("id", "story_id"), [(n, n - n % 2) for n in range(10_000)])
+    assert 0 < tile_bytes.value < 200 * len(rows)
+
+
+def test_a_vocabulary_too_long_to_broadcast_gives_the_same_stories(spark, odd_dir):
+    expected = map(tuple, learning.group_articles_into_stories(spark, odd_dir).collect())
+    with settings(spark, {"spark.newsloom.broadcastEntries": 0}):
+        assert_rows(learning.group_articles_into_stories(spark, odd_dir), expected)
+
+
 def test_stories_agree_with_the_editors(spark, large_dir):
     stories = learning.group_articles_into_stories(spark, large_dir)
     precision, recall = precision_and_recall(stories, editors_events(large_dir))
