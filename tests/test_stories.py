@@ -173,3 +173,8 @@ def test_the_trend_counts_each_story_once(spark, odd_dir):
             cells[cell].append((1, rows[0].story_sites > 1, len(rows)))
     expected = [(*cell, *map(sum, zip(*own, strict=True))) for cell, own in cells.items()]
     assert_rows(learning.story_trend_by_month(spark, odd_dir), expected)
+
+
+def test_the_trend_sends_few_bytes_per_article_to_the_tiles(spark, generated_dir, tile_bytes):
+    trend = learning.story_trend_by_month(spark, generated_dir)
+    assert 0 < tile_bytes.value < 500 * trend.selectExpr("sum(article_count)").first()[0]
