@@ -18,10 +18,11 @@ from newsloom.operators import star
 from newsloom.operators.bylines import bylines
 from newsloom.operators.enrich import ENRICHED_COLUMNS, Enricher
 from newsloom.operators.joins import lookup
+from newsloom.operators.partitions import sortable_splits
 from newsloom.operators.revisions import superseding, undelivered
 from newsloom.operators.star import DIMENSIONS, FACT, GRAIN, Dimension
 from newsloom.schemas import ARTICLE, ARTICLE_FIELDS, FACT_COUNTS, ID_RANGE, ddl
-from newsloom.sinks.history import HISTORY_COLUMNS, dated, year_folder
+from newsloom.sinks.history import HISTORY_COLUMNS, HISTORY_FILES, dated, year_folder
 from newsloom.sinks.keyed_table import KeyedTable
 from newsloom.workspace import scratch_scope, store
 
@@ -47,7 +48,7 @@ class IncrementalWarehouse:
         """
         run_no = self.articles.last_commit() + 1
         load = load if "delivery_no" in load.columns else undelivered(load)
-        with scratch_scope(self.spark):
+        with scratch_scope(self.spark), sortable_splits(self.spark):
             known = self.articles.read(near=load)
             newest = superseding(load.select(*ARTICLE_FIELDS, "delivery_no"), known)
             current = store(self.enricher.dictionary.classify(newest))
@@ -84,9 +85,11 @@ class IncrementalWarehouse:
     ) -> None:
         enriched = bylines(self.enricher.annotator.annotate(current)).select(*ENRICHED_COLUMNS)
         folder = self._path("history", run_no)
-        # Without this, every run would leave each year in more and smaller files.
-        rows = staying.unionByName(dated(enriched)).hint("rebalance", "year")
-        rows.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", "year")
+        # Staying rows already lie in files by year. Only those added to them are dealt by year,
+        # or every run would leave each year in many more and smaller files.
+        added = dated(enriched).hint("rebalance", "year") if run_no else dated(enriched)
+        writer = staying.unionByName(added).write.option("partitionOverwriteMode", "static")
+        writer.options(**HISTORY_FILES).parquet(folder, "overwrite", "year")
         # A year that lost its last row still needs a folder, to hide those of earlier runs.
         for year in years:
             filesystem.make_folder(self.spark, f"{folder}/{year_folder(year)}")

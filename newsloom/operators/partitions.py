@@ -1,8 +1,11 @@
-"""Keeping the cores busy when a small input holds costly rows."""
+"""Sizing tasks: enough of them to keep the cores busy, and none too large to sort in memory."""
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from newsloom import filesystem
+from newsloom.session import size_at_most
 
 # Spark gives a task at least 4 MB of a file, so less than this per core idles half of them.
 _BYTES_PER_CORE = 2 << 20
@@ -10,6 +13,9 @@ _BYTES_PER_CORE = 2 << 20
 # Less than this is not worth a task of its own.
 _BYTES_PER_TASK = 256 << 10
 
+# As rows in memory, compressed texts take about ten times their size in a file.
+_SORTED_BYTES_PER_TASK = 24 << 20
+
 
 def spread_if_small(table: DataFrame, key: str) -> DataFrame:
     """Deal a table of a few small files out to more tasks. A larger one is never shuffled."""
@@ -23,3 +29,11 @@ def spread_if_small(table: DataFrame, key: str) -> DataFrame:
     if tasks <= len(files) or size >= cores * _BYTES_PER_CORE:
         return table
     return table.repartition(tasks, key)
+
+
+def sortable_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, a task reads no more of its files than it can sort without spilling.
+
+    A partitioned write sorts each task's rows by folder.
+    """
+    return size_at_most(spark, "spark.sql.files.maxPartitionBytes", _SORTED_BYTES_PER_TASK)

@@ -20,6 +20,9 @@ HISTORY_COLUMNS = dict.fromkeys(ENRICHED_COLUMNS, "string") | {
     "year": "bigint",
 }
 
+# The history is mostly text. Small row groups let several tasks share a large file.
+HISTORY_FILES = {"compression": "zstd", "parquet.block.size": 16 << 20}
+
 
 def year_folder(year: int | None) -> str:
     """The name that Spark gives the folder of a year."""

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from newsloom.jobs.incremental import IncrementalWarehouse
 from newsloom.jobs.retries import StepFailedError, Steps
@@ -10,7 +11,7 @@ from newsloom.plans import recovery, warehouse
 from newsloom.sinks.keyed_table import KeyedTable
 from newsloom.sinks.stores import UncertainWriteError
 from tests.builders import article, articles, feed
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, physical_plan
 
 
 def test_a_load_moves_what_it_revises_and_a_failed_run_changes_nothing(spark, odd, tmp_path):
@@ -36,6 +37,22 @@ def test_a_load_moves_what_it_revises_and_a_failed_run_changes_nothing(spark, od
     assert_rows(outputs["source_activity"], [("Orbit", 3)])
 
 
+def test_a_load_does_not_shuffle_the_history_that_stays(spark, odd, tmp_path, monkeypatch):
+    stored = IncrementalWarehouse(spark, str(tmp_path), odd.enricher())
+    stored.apply(articles(spark, article(0, "Cy"), article(1, "Bo")))
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recording(writer, folder, *options):
+        plans[folder] = physical_plan(writer._df)
+        write(writer, folder, *options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    stored.apply(feed(spark, article(1, "Al")))
+    above_staying_rows = plans[f"{tmp_path}/history/run=1"].partition("FileScan")[0]
+    assert "LeftAnti" in above_staying_rows and "Exchange" not in above_staying_rows
+    assert_rows(stored.outputs()["history"].select("id", "author_name"), [(0, "Cy"), (1, "Al")])
+
+
 def test_failed_attempts_neither_lose_nor_double_rows(spark, odd, odd_dir):
     landed = odd.read("articles").count()
     history = warehouse.enrich_articles(spark, odd_dir).count()
