@@ -71,7 +71,7 @@ class LinearModel:
         start = dealt.sparkSession.sparkContext.broadcast(self.weights)
 
         def descend(shard: pa.Table) -> pa.Table:
-            return _descend(shard.sort_by("lot"), start.value)
+            return _descend(shard, start.value)
 
         means = (
             F.expr(f"float(sum(double(weights[{column}]) * seen) / sum(seen)) AS `{name}`")
@@ -91,13 +91,19 @@ def as_list_array(rows: np.ndarray) -> pa.Array:
 
 
 def _descend(shard: pa.Table, start: np.ndarray) -> pa.Table:
-    """Run AdaGrad over one shard and return the weights of the features that occur in it."""
-    listed = shard["features"].combine_chunks().flatten().to_numpy()
-    occurring, indexes, seen = np.unique(listed, return_inverse=True, return_counts=True)
-    features, labels = indexes.reshape(len(shard), -1), shard["label"].to_numpy()
-    weights = start[occurring]
+    """Run AdaGrad over one shard and return the weights of the features that occur in it.
+
+    The examples are visited in the order of their lots, but stay where they are: sorting or
+    renumbering their features would take many times the shard's own memory.
+    """
+    listed = np.concatenate([part.flatten().to_numpy() for part in shard["features"].chunks])
+    features, labels = listed.reshape(len(shard), -1), shard["label"].to_numpy()
+    seen = np.zeros(len(start), np.int64)
+    np.add.at(seen, listed, 1)
+    weights = start.copy()
     squares = np.ones_like(weights)
-    steps = np.array_split(np.arange(len(shard)), len(shard) // _EXAMPLES_PER_STEP + 1)
+    order = shard["lot"].to_numpy().argsort(kind="stable")
+    steps = np.array_split(order, len(shard) // _EXAMPLES_PER_STEP + 1)
     for rows in steps * _PASSES_PER_MIXING:
         scores = weights[features[rows]].sum(axis=1)
         odds = np.exp(scores - scores.max(axis=1, keepdims=True))
@@ -108,4 +114,5 @@ def _descend(shard: pa.Table, start: np.ndarray) -> pa.Table:
         gradient = np.column_stack([np.bincount(slots, share) for share in shares.T])
         squares[touched] += gradient**2
         weights[touched] -= _LEARNING_RATE * gradient / np.sqrt(squares[touched])
-    return pa.table({"feature": occurring, "seen": seen, "weights": as_list_array(weights)})
+    met = np.flatnonzero(seen).astype(np.int32)
+    return pa.table({"feature": met, "seen": seen[met], "weights": as_list_array(weights[met])})

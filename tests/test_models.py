@@ -1,11 +1,15 @@
 """Trained models on articles that they have not seen, and the hook for a caller's own model."""
 
 import logging
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from newsloom.models.linear import _descend, as_list_array
 from newsloom.models.token_features import TokenBatch
 from newsloom.operators.text_model import with_model_outputs
 from newsloom.plans import learning
@@ -139,6 +143,21 @@ def test_every_article_with_a_keyword_gets_a_topic(results, odd_dir):
     assert_rows(results.of(learning.discover_topics, odd_dir).select("id"), expected)
 
 
+def test_training_takes_little_more_memory_than_its_shard():
+    random = np.random.default_rng(0)
+    features = random.integers(1000, size=(50_000, 13), dtype=np.int32)
+    columns = {"label": features[:, 0] % 2, "lot": random.permutation(len(features))}
+    shard = pa.table({"features": as_list_array(features), **columns})
+    tracemalloc.start()
+    try:
+        learned = _descend(shard, np.zeros((2000, 2), np.float32))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert learned["seen"].to_pylist() == np.bincount(features.ravel()).tolist()
+    assert peak < 2 * shard.nbytes
+
+
 def test_token_features_ignore_the_other_texts_of_a_batch():
     texts = ["", "𐐀𐐨 Labs_x, 🚀 go!", " ", "Acme"]
     batch = TokenBatch(texts)
