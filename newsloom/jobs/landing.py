@@ -52,9 +52,12 @@ def land_pages(pages: DataFrame, landing: str) -> LandingReport:
 
 
 def land_rows(articles: DataFrame, landing: str, table: str) -> None:
-    """Land a table of articles in place of the earlier ones, and register them as ``table``."""
+    """Land a table of articles in place of the earlier ones, and register them as ``table``.
+
+    The files are gzipped, since plain JSON lines take five times the room of the table.
+    """
     as_records = articles.selectExpr("'article' AS type", "to_variant_object(struct(*)) AS record")
-    replace_landing(as_records, landing)
+    replace_landing(as_records, landing, compression="gzip")
     register_articles(articles.sparkSession, landing, table)
 
 

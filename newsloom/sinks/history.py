@@ -12,6 +12,7 @@ from newsloom import filesystem
 from newsloom.functions.times import PUBLISHED, year_of
 from newsloom.operators.enrich import ENRICHED_COLUMNS
 from newsloom.operators.joins import lookup
+from newsloom.operators.partitions import sortable_splits
 from newsloom.workspace import Stored, store
 
 HISTORY_COLUMNS = dict.fromkeys(ENRICHED_COLUMNS, "string") | {
@@ -99,8 +100,9 @@ class History:
         return set(keeps_rows)
 
     def _swap_in(self, rows: DataFrame) -> None:
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder, "overwrite", "year")
+        writer = rows.write.options(partitionOverwriteMode="dynamic", **HISTORY_FILES)
+        with sortable_splits(self.spark):
+            writer.parquet(self.folder, "overwrite", "year")
 
     def _empty(self, year_folders: Iterable[str]) -> None:
         """A dynamic overwrite passes over the years for which it has no rows."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from newsloom.functions.columns import let, literal
 from newsloom.functions.json_values import members
+from newsloom.operators.partitions import sortable_splits
 from newsloom.schemas import RECORD_FIELDS
 
 
@@ -33,7 +34,7 @@ def type_folder(landing: str, record_type: str) -> str:
     return f"{landing}/type={record_type}"
 
 
-def replace_landing(records: DataFrame, landing: str) -> None:
+def replace_landing(records: DataFrame, landing: str, compression: str | None = None) -> None:
     """Replace the folder of each ``type`` that has records.
 
     The new files are staged and swapped in at the end, so a failed run keeps the
@@ -41,7 +42,8 @@ def replace_landing(records: DataFrame, landing: str) -> None:
     """
     lines = records.selectExpr("type", f"{json_line('type')} AS line")
     writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("type").text(landing)
+    with sortable_splits(records.sparkSession):
+        writer.partitionBy("type").text(landing, compression)
 
 
 def append_lines(lines: DataFrame, landing: str) -> None:

@@ -4,13 +4,13 @@ import json
 
 import pytest
 
-from newsloom.jobs.landing import LandingReport, land_pages
+from newsloom.jobs.landing import LandingReport, land_pages, land_rows
 from newsloom.sinks.landing import append_lines, quarantine
 from newsloom.sources.catalog import MissingTableError, read_articles, read_table, register_table
 from newsloom.sources.crawler import crawl
-from newsloom.sources.landing import register_landing
+from newsloom.sources.landing import read_lines, register_landing
 from newsloom.sources.pages import slice_listing
-from tests.builders import article, page, pages
+from tests.builders import article, articles, page, pages
 from tests.comparing import assert_rows, data_files
 
 
@@ -47,6 +47,14 @@ def test_an_empty_extract_leaves_the_earlier_landing(spark, tmp_path):
     assert data_files(tmp_path) == before
 
 
+def test_a_landed_table_takes_far_less_room_than_its_lines(spark, tmp_path):
+    table = articles(spark, *(article(number, "Ana") for number in range(500)))
+    land_rows(table, str(tmp_path), "landed_table")
+    assert_rows(read_articles(spark, "landed_table"), map(tuple, table.collect()))
+    spelled = read_lines(spark, str(tmp_path)).selectExpr("sum(octet_length(line))").first()[0]
+    assert sum(file.stat().st_size for file in data_files(tmp_path)) < spelled / 3
+
+
 def test_rejected_lines_are_quarantined_with_their_text(spark, tmp_path):
     # The broken lines are made up for the test.
     rejected = [
