@@ -51,6 +51,8 @@ _BLOCK_ARTICLES = 131_072
 # Covers the rounding of the sums that rule out common terms.
 _ROUNDING = 1e-4
 
+_LINKABLE = "id IS NOT NULL AND size(terms) > 0"
+
 
 def group_stories(
     articles: DataFrame,
@@ -62,8 +64,8 @@ def group_stories(
 
     An article without a time or without terms is a story of its own.
     """
-    described, coding = _descriptions(articles.where("published IS NOT NULL"), gazetteer, lexicon)
-    roots = connected_components(_links(described, coding, block_articles)).frame.toDF("id", "root")
+    listed = _listed_terms(articles.where("published IS NOT NULL"), gazetteer, lexicon)
+    roots = connected_components(_links(listed, block_articles)).frame.toDF("id", "root")
     members = articles.join(roots, "id", "left").selectExpr(
         "id", "coalesce(root, id) AS story_id", "news_site", "published"
     )
@@ -116,35 +118,33 @@ class _Coding:
         return stress * np.log1p(rarity), np.log1p(rarity / _CHANCES_PER_TERM)
 
 
-def _descriptions(
-    articles: DataFrame, gazetteer: Gazetteer, lexicon: Lexicon
-) -> tuple[Stored, _Coding]:
-    """Each article's coded ``terms``, the rarest first, and its ``day`` with its ``crowd``."""
+def _listed_terms(articles: DataFrame, gazetteer: Gazetteer, lexicon: Lexicon) -> Stored:
+    """Each article's ``day``, and its distinct names and keywords as ``terms``."""
     texts = articles.selectExpr("id", "published", "concat_ws(' ', title, summary) AS summary")
     found = gazetteer.with_spans(lexicon.with_keywords(texts))
     names = "transform(mentions.entity, term -> struct(term, 1 AS is_name))"
     keywords = "transform(keywords, term -> struct(term, 0 AS is_name))"
     terms = f"array_union({names}, {keywords}) AS terms"
-    listed = store(found.selectExpr("id", "published", "unix_date(date(published)) AS day", terms))
+    return store(found.selectExpr("id", "published", "unix_date(date(published)) AS day", terms))
+
+
+def _descriptions(listed: Stored) -> tuple[DataFrame, _Coding]:
+    """The articles that can be linked, with their ``terms`` coded and the rarest first."""
     counts = listed.frame.selectExpr("inline(terms)").groupBy("term").count()
     vocabulary = number_rows(counts, ["term"], "number")
     coding = _Coding(listed.rows, slots=2 * (vocabulary.rows + 1))
     codes = vocabulary.frame.selectExpr("term", f"count * {coding.slots} + 2 * number AS code")
-    described = (
-        _coded(listed.frame.where("size(terms) > 0"), codes)
-        .groupBy("id", "published", "day")
-        .agg(F.expr("sort_array(flatten(collect_list(terms))) AS terms"))
-    )
-    crowds = listed.frame.groupBy("day").agg(F.expr("count(*) AS crowd"))
-    return store(lookup(described, crowds, ["day"], size_bound=listed.size)), coding
+    coded = _coded(listed.frame.where(_LINKABLE), codes)
+    return coded.withColumn("terms", F.sort_array("terms")), coding
 
 
 def _coded(listed: DataFrame, codes: DataFrame) -> DataFrame:
-    """Replace ``terms`` by their codes. A long vocabulary is joined, which gives a row per term."""
+    """Replace ``terms`` by their codes. Only a long vocabulary takes a join and a shuffle."""
     entries = collect_if_short(codes)
     if entries is None:
         uses = lookup(listed.selectExpr("* EXCEPT (terms)", "inline(terms)"), codes, ["term"])
-        return uses.withColumn("terms", F.expr("array(code + is_name)"))
+        gathered = F.expr("collect_list(code + is_name) AS terms")
+        return uses.groupBy("id", "published", "day").agg(gathered)
     shared = listed.sparkSession.sparkContext.broadcast(entries)
 
     @F.arrow_udf("array<long>")
@@ -156,15 +156,16 @@ def _coded(listed: DataFrame, codes: DataFrame) -> DataFrame:
     return listed.withColumn("terms", encode("terms"))
 
 
-def _links(described: Stored, coding: _Coding, block_articles: int) -> DataFrame:
+def _links(listed: Stored, block_articles: int) -> DataFrame:
     """Links from a ``node`` to an earlier ``other`` that connect all that the rule connects."""
-    id_type = dict(described.frame.dtypes)["id"]
+    described, coding = _descriptions(listed)
+    id_type = dict(described.dtypes)["id"]
 
     def link(tile: pa.Table) -> pa.Table:
         return _tile_links(tile, coding)
 
     return (
-        _tiles(described, block_articles)
+        _tiles(described, _calendar(listed.frame, block_articles))
         .groupBy("period", "later_block", "earlier_block")
         .applyInArrow(link, f"node {id_type}, other {id_type}, cosine double")
         .selectExpr("*", "max(cosine) OVER (PARTITION BY node) AS best")
@@ -172,14 +173,20 @@ def _links(described: Stored, coding: _Coding, block_articles: int) -> DataFrame
     )
 
 
-def _tiles(described: Stored, block_articles: int) -> DataFrame:
-    """Each article in every tile in which it ``follows`` or ``precedes`` others."""
-    dated = (
-        described.frame.where("id IS NOT NULL")
+def _calendar(listed: DataFrame, block_articles: int) -> DataFrame:
+    """Each ``day`` with its ``crowd``, in its own ``period`` and the next, and their ``blocks``."""
+    blocks = f"ceil(sum(linkable) OVER (PARTITION BY period) / {block_articles}) AS blocks"
+    return (
+        listed.groupBy("day")
+        .agg(F.expr("count(*) AS crowd"), F.expr(f"count_if({_LINKABLE}) AS linkable"))
         .selectExpr("*", "explode(array(0, 1)) AS periods_back")
         .selectExpr("*", f"floor(day / {PAUSE_DAYS}) + periods_back AS period")
+        .selectExpr("* EXCEPT (linkable)", blocks)
     )
-    sizes = dated.groupBy("period").agg(F.expr(f"ceil(count(*) / {block_articles}) AS blocks"))
+
+
+def _tiles(described: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each article in every tile in which it ``follows`` or ``precedes`` others."""
 
     def with_each(later: str, earlier: str) -> str:
         tile = f"struct({later} AS later_block, {earlier} AS earlier_block)"
@@ -188,7 +195,7 @@ def _tiles(described: Stored, block_articles: int) -> DataFrame:
     preceding, following = with_each("partner", "block"), with_each("block", "partner")
     tiles = f"if(periods_back = 0, array_union({preceding}, {following}), {preceding})"
     return (
-        lookup(dated, sizes, ["period"], size_bound=described.size)
+        lookup(described, calendar, ["day"])
         .selectExpr("*", "pmod(xxhash64(id, published), blocks) AS block")
         .selectExpr("*", f"inline({tiles})")
         .selectExpr(
@@ -205,7 +212,7 @@ def _tile_links(tile: pa.Table, coding: _Coding) -> pa.Table:
     Of partners that bridging links already connect, one stands for all. So many copies of a
     report give about as many links, and not one for each pair.
     """
-    tile = tile.sort_by([("published", "ascending"), ("id", "ascending")])
+    tile = _merge_repeats(tile.sort_by([("published", "ascending"), ("id", "ascending")]))
     least_surprise = np.log(tile["crowd"].to_numpy() / _QUIET_DAY)
     index = _TermIndex(tile, coding, least_surprise)
     groups = np.arange(len(tile))
@@ -231,6 +238,20 @@ def _tile_links(tile: pa.Table, coding: _Coding) -> pa.Table:
     return pa.table({"node": node, "other": other, "cosine": pa.array(cosines, pa.float64())})
 
 
+def _merge_repeats(tile: pa.Table) -> pa.Table:
+    """Make consecutive rows of one id and time into one row with all their terms, rarest first."""
+    changes = (pc.not_equal(tile[key][1:], tile[key][:-1]) for key in ("id", "published"))
+    is_first = np.concatenate([[True], pc.or_(*changes).to_numpy()])
+    if is_first.all():
+        return tile
+    listed = tile["terms"].combine_chunks()
+    rows = is_first.cumsum()[pc.list_parent_indices(listed).to_numpy()] - 1
+    codes = listed.flatten().to_numpy()
+    offsets = np.searchsorted(rows, np.arange(is_first.sum() + 1))
+    terms = pa.ListArray.from_arrays(offsets, codes[np.lexsort((codes, rows))])
+    return tile.drop_columns("terms").filter(is_first).append_column("terms", terms)
+
+
 class _TermIndex:
     """The uses of each term in a tile whose rows are in order of time."""
 

@@ -1,6 +1,7 @@
 """Stories against planted events and against the editors' own filing."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from math import comb, hypot, log, log1p
@@ -9,14 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsloom.operators.entities import Gazetteer
+from newsloom.operators.graph import connected_components
 from newsloom.operators.keywords import Lexicon
 from newsloom.operators.stories import _tile_links, group_stories
 from newsloom.operators.trends import timed
 from newsloom.plans import learning, text
 from newsloom.sources.tables import Tables
+from newsloom.workspace import store
 from tests.brute_force import read_rows
 from tests.builders import article, articles
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, physical_plan
 from tests.sessions import settings
 
 
@@ -139,6 +142,36 @@ def test_a_busy_day_does_not_multiply_what_is_shuffled_per_article(spark, tile_b
     assert 0 < tile_bytes.value < 200 * len(rows)
 
 
+def test_terms_reach_their_tiles_by_one_table_and_one_shuffle(spark, monkeypatch):
+    computed = []
+
+    def recording(compute):
+        def record(frame):
+            computed.append(frame)
+            return compute(frame)
+
+        return record
+
+    for compute in (store, connected_components):
+        monkeypatch.setattr(f"newsloom.operators.stories.{compute.__name__}", recording(compute))
+    found = stories_of(spark, [article(1), article(2)], ["Acme"], ["rocket"])
+    assert_rows(found.select("id", "story_id"), [(1, 1), (2, 1)])
+    plans = "".join(map(physical_plan, computed))
+    assert sorted(re.findall(r"Exchange hashpartitioning\((\w+)", plans)) == ["node", "period"]
+    assert sum("terms" in frame.columns for frame in computed) == 1
+
+
+@pytest.mark.parametrize("limits", [{}, {"spark.newsloom.broadcastEntries": 0}])
+def test_rows_of_one_id_and_time_are_compared_as_one_article(spark, limits):
+    # Made up: article 2 equals one row of article 1, but is too small a part of both together.
+    nouns = [f"noun{n}" for n in range(100)]
+    texts = [(1, nouns[:1]), (1, nouns[1:]), (2, nouns[:1]), (3, nouns[1:])]
+    rows = [article(number, summary=" ".join(words)) for number, words in texts]
+    with settings(spark, limits):
+        found = stories_of(spark, rows, ["Acme"], nouns, block_articles=2)
+        assert_rows(found.select("id", "story_id"), [(1, 1), (1, 1), (2, 2), (3, 1)])
+
+
 def test_a_vocabulary_too_long_to_broadcast_gives_the_same_stories(spark, odd_dir):
     expected = map(tuple, learning.group_articles_into_stories(spark, odd_dir).collect())
     with settings(spark, {"spark.newsloom.broadcastEntries": 0}):
