pull_whole_collections: request the rest of a short page at once

Symptom: A service that caps its pages at 100 records took 26 waves of requests to pull, each with its own scans, shuffles and stored table.
Evidence: The rest of a short page was requested as one window, so the first 2,553 positions advanced by one page per wave. Event log of the profiler at 1,200 pages: 680,012 rows read, 136 scans, 246 stages, 126 MB shuffled, 34 MB in the largest task.
Fix: Cut that rest into windows of the page size that the service was seen to give, and request them all in the next wave.
Effect: at 1 GB of input CPU 1280 -> 920 s, shuffle 10.52 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 9.33 -> 3.14 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 4278 -> 2752 s, shuffle 63.08 -> 28.62 GB, spill 0.00 -> 0.00 GB, read 55.84 -> 24.62 GB, longest task 42 -> 37 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 1 GB of input CPU 1246 -> 890 s, shuffle 10.52 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 9.33 -> 3.14 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -1,8 +1,9 @@
 """Pulling whole collections from a service whose count misleads and whose pages come short.
 
 Windows are requested in waves. Each wave asks for the rest of every short page, and for a
-stretch beyond all earlier windows of each collection whose end no page has shown yet. The
-service's count only suggests how long that stretch should be.
+stretch beyond all earlier windows of each collection whose end no page has shown yet. Both are
+cut into windows as long as the pages that the service was seen to give. The service's count
+only suggests how long the stretch should be.
 """
 
 from collections.abc import Callable, Sequence
@@ -89,8 +90,7 @@ def pull_collections(
     extract, rests = None, None
     while True:
         unended = {name: own.next_stretch() for name, own in progress.items() if own.end is None}
-        windows = _windows(spark, unended)
-        wave = request(windows if rests is None else windows.unionByName(rests))
+        wave = request(_windows(spark, unended, rests))
         extract = replace(wave, pages=extract.pages.unionByName(wave.pages)) if extract else wave
         if wave.failed_count:
             return extract
@@ -112,14 +112,18 @@ def pull_collections(
         if not short_pages and all(own.end is not None for own in progress.values()):
             uneven = tuple(name for name, own in progress.items() if own.received != own.end)
             return replace(extract, inconsistent=uneven)
+        steps = {name: own.step for name, own in progress.items()}
         rests = wave.pages.where(is_short).selectExpr(
             "endpoint",
-            "page_offset + received AS page_no",
-            "page_offset + received AS page_offset",
-            "page_limit - received AS page_limit",
+            "page_offset + received AS gap_start",
+            "page_limit - received AS missing_count",
+            f"{literal(steps, 'map<string, int>')}[endpoint] AS step",
         )
 
 
-def _windows(spark: SparkSession, stretches: dict[str, dict[str, int]]) -> DataFrame:
+def _windows(
+    spark: SparkSession, stretches: dict[str, dict[str, int]], rests: DataFrame | None = None
+) -> DataFrame:
     rows = [{"endpoint": endpoint, **stretch} for endpoint, stretch in stretches.items()]
-    return windows_over(spark.sql(f"SELECT inline({literal(rows, _STRETCHES)})"), "step")
+    ahead = spark.sql(f"SELECT inline({literal(rows, _STRETCHES)})")
+    return windows_over(ahead if rests is None else ahead.unionByName(rests), "step")

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from newsloom.plans.ingest import pull_whole_collections
-from newsloom.sources.collections import fetch_collections
+from newsloom.sources.collections import fetch_collections, pull_collections
 from newsloom.sources.pages import slice_listing
 from newsloom.sources.service import (
     Answer,
@@ -20,6 +20,7 @@ from newsloom.sources.service import (
     RetryPolicy,
     fetch_windows,
 )
+from tests.builders import page, pages
 from tests.comparing import assert_rows
 
 WINDOW = "endpoint string, page_offset bigint, page_limit int"
@@ -60,6 +61,25 @@ def test_wrong_counts_and_short_pages_lose_no_record(spark):
     assert_rows(extract.listing().select("endpoint", "listing_position", "id"), expected)
 
 
+def test_the_rest_of_a_short_page_is_requested_in_one_wave(spark):
+    caps, waves = {"articles": 7, "blogs": 10}, []
+
+    def fetcher(window):
+        yield page_of(window, 40, caps[window["endpoint"]])
+
+    def request(windows):
+        waves.append(fetch_windows(windows, fetcher))
+        return waves[-1]
+
+    extract = pull_collections(spark, request, list(caps), page_limit=40)
+    extract.require_complete()
+    expected = [(name, n, n) for name in caps for n in range(40)]
+    assert_rows(extract.listing().select("endpoint", "listing_position", "id"), expected)
+    filled = [(name, offset) for name, cap in caps.items() for offset in range(0, 40, cap)]
+    assert_rows(extract.pages.where("received > 0").select("endpoint", "page_offset"), filled)
+    assert len(waves) == 2
+
+
 @pytest.mark.parametrize("trouble", [Answer(429), Answer(200, '{"next": "more", "results": []}')])
 def test_a_failed_pull_keeps_the_earlier_extract(spark, tmp_path, trouble):
     def pull(fetcher) -> None:
@@ -79,6 +99,14 @@ def test_the_pull_from_recorded_pages_returns_their_whole_listings(spark, genera
     assert_rows(pulled, map(tuple, whole.collect()))
 
 
+def test_the_pull_keeps_null_texts_and_passes_over_repeats_and_empty_listings(spark, tmp_path):
+    listed = page(*({"id": number, "title": None} for number in range(250)), {"id": None})
+    log = pages(spark, listed, listed, page(body=None), page(endpoint="blogs"))
+    log.write.parquet(f"{tmp_path}/api_pages.parquet")
+    pulled = pull_whole_collections(spark, str(tmp_path))
+    assert_rows(pulled, [("articles", n, n, None, None, None, None) for n in range(250)])
+
+
 def test_rate_limits_are_waited_out_and_failures_use_up_the_tries(spark):
     good = Answer(200, '{"results": [{"id": 1}]}')
     answers = {
